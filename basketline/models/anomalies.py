@@ -30,6 +30,7 @@ DEEPEST_PROMOTION = 0.4
 _DAY = ["product_id", "date"]
 _SMALLEST_NORMAL_MOVE = 0.02
 _SLIP_TOLERANCE = 0.2
+_CHANGES_FOR_A_SEASON = 5
 
 
 def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5) -> DataFrame:
@@ -47,8 +48,12 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
     """
     usable = usable_prices(prices, _DAY)
     days = materialize(_days_in_context(usable, products))
-    days = Lookup(_category_habits(days), ["category_id", "month"]).join(days, "left").withColumn(
-        "normal_move", F.greatest("normal_move", F.lit(_SMALLEST_NORMAL_MOVE))
+    habits = Lookup(_category_habits(days), ["category_id"])
+    days = habits.join(days, "left").withColumns(
+        {
+            "normal_move": F.greatest("normal_move", F.lit(_SMALLEST_NORMAL_MOVE)),
+            "common_move": F.try_element_at("common_move", F.col("month")),
+        }
     )
 
     # Only days whose lowest or highest price stands out are looked at price by price.
@@ -117,24 +122,22 @@ def _days_in_context(usable: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _category_habits(days: DataFrame) -> DataFrame:
-    """Per category: the median size of a price change, and each month's median change."""
-    change = F.col("level") - F.col("previous")
-    changes = days.where(F.abs(change) >= _SMALLEST_NORMAL_MOVE / 2).dropna(subset="category_id")
-    # Whole percents keep the exact median's state small however many changes there are.
-    percent = F.round(100 * change).cast("int")
-    monthly = changes.groupBy("category_id", "month").agg(
-        (F.median(F.abs(percent)) / 100).alias("size"),
-        (F.median(percent) / 100).alias("common_move"),
-        F.count("*").alias("changes"),
+    """Per category: the median size of a price change, and the median change in each month."""
+    # Counting the changes by whole percent leaves little for the medians, however many there are.
+    change = F.rint(100 * (F.col("level") - F.col("previous"))) / 100
+    changes = days.groupBy("category_id", "month", change.alias("change")).count().dropna()
+    changes = changes.where(F.col("change") != 0)
+    usual = changes.groupBy("category_id").agg(
+        F.percentile(F.abs("change"), 0.5, F.col("count")).alias("normal_move")
     )
-    size = F.median("size").over(Window.partitionBy("category_id"))
-    enough = F.col("changes") >= NEIGHBOUR_DAYS
-    return monthly.select(
-        "category_id",
-        "month",
-        size.alias("normal_move"),
-        F.when(enough, F.col("common_move")).alias("common_move"),
+    seasonal = (
+        changes.groupBy("category_id", "month")
+        .agg(F.percentile("change", 0.5, F.col("count")).alias("move"), F.sum("count").alias("count"))
+        .where(F.col("count") >= _CHANGES_FOR_A_SEASON)
+        .groupBy("category_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "move"))).alias("common_move"))
     )
+    return usual.join(seasonal, "category_id", "left")
 
 
 def _surprise(log_price: Column) -> Column:

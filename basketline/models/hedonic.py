@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from basketline.operators.observations import PRODUCT, usable_prices
 from basketline.schemas import PRODUCTS
 from basketline.sources.scratch import materialize
 
+# How far each kind of trait is expected to move a log price, and how far everything else does.
+# The smaller a trait's spread, the more products it takes to earn an effect.
+TRAIT_SPREADS = {"category": 1.5, "unit": 3.0, "brand": 0.2, "word": 0.1}
+UNEXPLAINED_SPREAD = 0.2
+
 
 @dataclass(frozen=True)
 class HedonicModel:
@@ -28,11 +34,11 @@ class HedonicModel:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, products: DataFrame, traits: int = 1000, penalty: float = 0.1) -> "HedonicModel":
+    def fit(cls, products: DataFrame, traits: int = 1000) -> "HedonicModel":
         """Learn from catalog rows with a `log_price`, on the categories and the commonest traits."""
         examples = _with_traits(products)
         seen = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        ranked = seen.orderBy(~F.col("trait").startswith("category_id="), F.desc("count"), "trait")
+        ranked = seen.orderBy(~F.col("trait").startswith("category="), F.desc("count"), "trait")
         vocabulary = [row.trait for row in ranked.take(traits)]
         if not vocabulary:
             raise ValueError("there are no products to learn from")
@@ -40,11 +46,13 @@ class HedonicModel:
             labelCol="log_price",
             solver="normal",
             standardization=False,
-            regParam=penalty / products.count(),
+            regParam=UNEXPLAINED_SPREAD**2 / products.count(),
         )
+        spreads = Vectors.dense([TRAIT_SPREADS[trait.partition("=")[0]] for trait in vocabulary])
         stages = [
             CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators", binary=True),
-            VectorAssembler(inputCols=["indicators", "log_size"], outputCol="features"),
+            ElementwiseProduct(scalingVec=spreads, inputCol="indicators", outputCol="scaled"),
+            VectorAssembler(inputCols=["scaled", "log_size"], outputCol="features"),
             regression,
         ]
         return cls(Pipeline(stages=stages).fit(examples))
@@ -96,9 +104,9 @@ def _with_traits(products: DataFrame) -> DataFrame:
     sized = F.coalesce(is_positive(F.col("pack_size")), F.lit(False))
     # A size means little without its unit, so the unit's trait goes with having a size.
     facts = F.array(
-        F.concat(F.lit("category_id="), "category_id"),
+        F.concat(F.lit("category="), "category_id"),
         F.concat(F.lit("brand="), "brand"),
-        F.when(sized, F.concat_ws("=", F.lit("sized"), "pack_unit")).otherwise("unsized"),
+        F.concat(F.lit("unit="), F.when(sized, F.coalesce("pack_unit", F.lit("")))),
     )
     without_brand = F.replace(F.lower("name"), F.lower(F.coalesce("brand", F.lit(""))), F.lit(" "))
     words = F.transform(name_words(without_brand), lambda word: F.concat(F.lit("word="), word))

@@ -10,6 +10,7 @@ from basketline.config import DEFAULT_CONFIG, IndexConfig
 from basketline.errors import CheckFailedError
 from basketline.operators import index
 from basketline.quality.index_inputs import input_counts, log_input_counts
+from basketline.schemas import INDEX_PRICES, INDEX_WEIGHTS, conform
 from basketline.sources.csv_tables import write_csv_file
 from basketline.sources.scratch import materialize
 
@@ -31,8 +32,8 @@ def calculate_indexes(
     period remains.
     """
     finest = granularities[0] if len(granularities) == 1 else "day"
-    sums = materialize(index.price_sums(prices, finest, config))
-    weights = index.basket(categories, config.level)
+    sums = materialize(index.price_sums(conform(prices, INDEX_PRICES), finest, config))
+    weights = index.basket(conform(categories, INDEX_WEIGHTS), config.level)
 
     counts = log_input_counts(input_counts(sums, weights, granularities))
     if not all(row.joined_rows for row in counts):

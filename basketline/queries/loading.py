@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.config import BASE_WINDOW
-from basketline.errors import CheckFailedError
 from basketline.operators import cleaning
 from basketline.plans.price_table import PriceTable, monthly_summary
 from basketline.plans.quarantine import quarantine_rejects
@@ -70,10 +69,7 @@ def database_query(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_folder: str) -> DataFrame:
     """Three product rows, to confirm that the table can be read and has data."""
-    preview = Database.of_folder(spark, data_folder).preview("products")
-    if preview.rows is None:
-        raise CheckFailedError("products", preview.message)
-    return preview.rows
+    return Database.of_folder(spark, data_folder).preview("products").require_rows()
 
 
 def _received_in(year: int) -> Column:

@@ -48,6 +48,10 @@ CATEGORIES: Schema = {
     "category_name": "string",
 }
 
+# The least that the index needs of the prices and of the categories.
+INDEX_PRICES: Schema = {"category_id": "string", "price": "double", "date": "date"}
+INDEX_WEIGHTS: Schema = {"category_id": "string", "hierarchy": "string", "weight": "double"}
+
 YEARLY_WEIGHTS: Schema = {"category_id": "string", "weight_year": "int", "weight": "double"}
 
 REPORT: Schema = {

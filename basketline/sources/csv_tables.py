@@ -8,10 +8,11 @@ from basketline.functions.parsing import DATE_FORMAT
 from basketline.schemas import Schema, ddl
 from basketline.sources import storage
 
-# Quotes are doubled, and text keeps its spaces, backslashes and line breaks.
+# Quotes are doubled, and text keeps its spaces, backslashes, line breaks and NUL characters.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "dateFormat": DATE_FORMAT,
     "ignoreLeadingWhiteSpace": False,

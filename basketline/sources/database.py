@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from basketline.errors import CheckFailedError
 from basketline.sources.tables import TABLE_NAMES, Tables
 
 log = logging.getLogger(__name__)
@@ -24,10 +25,17 @@ READ_ERRORS = (PySparkException, Py4JJavaError)
 class Preview:
     """The outcome of looking into a table: `status` is `found`, `empty` or `failed`."""
 
+    table: str
     status: str
     message: str
     rows: DataFrame | None = None
 
+    def require_rows(self) -> DataFrame:
+        """The rows, which may be none; raises if the table could not be read."""
+        if self.rows is None:
+            raise CheckFailedError(self.table, self.message)
+        return self.rows
+
 
 @dataclass(frozen=True)
 class Database:
@@ -81,10 +89,10 @@ class Database:
             found = len(sample.collect())
         except READ_ERRORS as error:
             log.error("%s cannot be read: %s", name, error)
-            return Preview("failed", f"{name} cannot be read: {error}")
+            return Preview(name, "failed", f"{name} cannot be read: {error}")
         message = f"{name} has data; showing {found} rows" if found else f"{name} is empty"
         log.info(message)
-        return Preview("found" if found else "empty", message, sample)
+        return Preview(name, "found" if found else "empty", message, sample)
 
     @contextmanager
     def _view(self, name: str) -> Iterator[None]:

@@ -11,7 +11,7 @@ from basketline.sources.csv_files import NO_ROWS, OK, audit_files
 from basketline.sources.listing import list_files
 
 PRODUCT_KEYS = ("product_id", "category_id")
-BASKET_COLUMNS = ("category_id", "hierarchy", "weight")
+BASKET_COLUMNS = tuple(schemas.INDEX_WEIGHTS)
 
 
 def read_dimension(

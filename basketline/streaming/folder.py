@@ -8,6 +8,14 @@ from basketline.sources import storage
 from basketline.sources.listing import as_listing, file_name, list_files
 from basketline.streaming.job import StreamJob
 
+_SOURCE_OPTIONS = {
+    "pathGlobFilter": "*.csv",
+    # A file that is moved in keeps its old modification time, and must still be taken.
+    "maxFileAge": "36500d",
+    # Otherwise subfolders are taken for partitions. Their files are filtered out by path.
+    "recursiveFileLookup": True,
+}
+
 
 class FolderIngest(StreamJob):
     """Feeds the files that arrive in a folder to a `FileLedger`.
@@ -23,18 +31,20 @@ class FolderIngest(StreamJob):
         super().__init__(spark, root)
         self.ledger = FileLedger(spark, self.root)
         self._folder = storage.qualify(spark, folder)
+        self._prefix = f"{storage.describe(self._folder).path}/"
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of the CSV files in the folder, to start the job on."""
         return (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+            .options(**_SOURCE_OPTIONS, maxFilesPerTrigger=files_per_batch)
             .load(self._folder)
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        names = stream.select(file_name().alias("name"), F.col("length").alias("size_bytes"))
+        arrived = stream.where(F.col("path").endswith(F.concat(F.lit(self._prefix), file_name())))
+        names = arrived.select(file_name().alias("name"), F.col("length").alias("size_bytes"))
         return as_listing(names, self._folder)
 
     def store_batch(self, rows: DataFrame, batch_id: str) -> None:

@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 from basketline.functions.parsing import MISSING_MARKERS
+from tests.support import day
 
 HEADER = "product_id,category_id,name,price,change_date"
 RICE = f"{HEADER}\n001,A,大米,8,2025-05-17\n"
@@ -37,6 +38,17 @@ FILES = {
     "partial.csv.tmp": RICE.encode(),
     "old/earlier.csv": RICE.encode(),
 }
+# What an ingest of those files keeps.
+CLEAN_PRICES = [
+    *[("001", "A", "大米", 8.0, day("2025-05-17"))] * 6,
+    ("002", "A", "镕𠀀", 9.0, day("2025-06-01")),
+    *[("003", "B", "plain", 1.0, day("2025-06-01"))] * 500,
+    ("003", "B", "面粉", 2.0, day("2025-07-01")),
+    ("004", "B", ' a, "b"\r\n\\c\r ', 3.0, day("2025-05-18")),
+    ("005", "B", '5" pot', 4.0, day("2025-05-18")),
+    ("006", "B", None, 7.0, day("2025-05-19")),
+    ("007", "A", "tea", 5.0, day("2025-05-20")),
+]
 NO_PRICE = b"product_id,category_id,name,change_date\n001,A,rice,2025-05-17\n"
 
 _FIELD = re.compile(r'(?:"((?:[^"]|"")*+)("?))?([^,\r\n]*)(,|\r\n|\r|\n|\Z)')

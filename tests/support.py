@@ -1,7 +1,8 @@
 """Building small tables, and comparing results regardless of row order and rounding error."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 import duckdb
@@ -34,6 +35,24 @@ def basket_table(spark: SparkSession, weights: Iterable[tuple]) -> DataFrame:
     return table(spark, CATEGORIES, [(name, "3", weight, None, None) for name, weight in weights])
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+class Stopped(Exception):
+    """Stands for a job being stopped midway."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    raise Stopped
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLE_NAMES:

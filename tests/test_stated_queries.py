@@ -3,21 +3,15 @@
 import pytest
 
 from basketline.errors import CheckFailedError
-from basketline.queries import alternatives, audits, headline, learning, live, loading, products, steps
+from basketline.queries.catalog import all_queries
 from basketline.queries.expected import expected_sql, stated_queries
 from tests.support import assert_same_rows, duck
 
-MODULES = (alternatives, audits, headline, learning, live, loading, products, steps)
 NEED_AN_INDEX = ("cpi_monthly", "cpi_daily", "combined_report", "trend_series", "report_csv_sink")
 
 
-def query_named(name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    return query
-
-
 def check_against_statement(spark, folder, name):
-    result = query_named(name)(spark, folder)
+    result = all_queries()[name](spark, folder)
     stated = duck(folder).sql(expected_sql(name))
     assert result.columns == stated.columns
     assert_same_rows(result, stated.fetchall())
@@ -36,4 +30,4 @@ def test_query_copes_with_empty_tables(spark, empty_folder, name):
 @pytest.mark.parametrize("name", NEED_AN_INDEX)
 def test_index_jobs_fail_on_empty_tables(spark, empty_folder, name):
     with pytest.raises(CheckFailedError, match="joined_rows"):
-        query_named(name)(spark, empty_folder)
+        all_queries()[name](spark, empty_folder)
