@@ -84,7 +84,8 @@ def relaunch_groups(prices: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("last"))
         .drop("last")
     )
-    edges = Lookup(holders, ["category_id", "name"]).join(named.withColumnRenamed("product_id", "b"))
+    first_holders = Lookup(holders, ["category_id", "name"])
+    edges = first_holders.join(named.withColumnRenamed("product_id", "b"))
     members = connected_components(edges).withColumnRenamed("node", "product_id")
 
     groups = members.groupBy("component").agg(

@@ -1,13 +1,19 @@
-"""Indexes built by multiplying links: from month to month, or from one year's weights to the next."""
+"""Indexes built from links: from month to month, or from one year's weights to the next."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.config import DEFAULT_CONFIG, REPORT_WINDOW, DateWindow, IndexConfig
-from basketline.functions.numeric import percent_of, weighted_mean
+from basketline.functions.numeric import geometric_mean, percent_of, weighted_mean
 from basketline.functions.periods import in_previous_month, months_in
 from basketline.operators.index import leaf_weights, positive_weights
-from basketline.operators.observations import CATEGORY, ITEM, complete_months, monthly_means
+from basketline.operators.observations import (
+    CATEGORY,
+    ITEM,
+    complete_months,
+    monthly_means,
+    yearly_ratios,
+)
 
 
 def matched_links(prices: DataFrame, window: DateWindow = REPORT_WINDOW) -> DataFrame:
@@ -24,7 +30,7 @@ def matched_links(prices: DataFrame, window: DateWindow = REPORT_WINDOW) -> Data
         .groupBy("category_id", "month")
         .agg(
             F.count("*").alias("matched_items"),
-            (100 * F.exp(F.avg(F.log(ratio)))).alias("jevons"),
+            (100 * geometric_mean(ratio)).alias("jevons"),
             (100 * F.avg(ratio)).alias("carli"),
             percent_of(F.sum("price"), F.sum("previous")).alias("dutot"),
         )
@@ -75,10 +81,11 @@ def reweighted_chain(
         december_price.over(by_year.rangeBetween(-1, -1)),
         first_price.over(by_year.rangeBetween(0, 0)),
     )
+    weights = positive_weights(yearly_weights, ["weight_year"])
     links = (
         monthly_means(prices, CATEGORY, window)
         .withColumns({"relative": percent_of("price", link_price), "weight_year": year})
-        .join(positive_weights(yearly_weights, ["weight_year"]), ["category_id", "weight_year"], "left")
+        .join(weights, ["category_id", "weight_year"], "left")
         .groupBy("month", link_month.alias("link_month"))
         .agg(
             F.count(F.col("relative") * F.col("weight")).alias("category_count"),
@@ -91,3 +98,33 @@ def reweighted_chain(
     unbroken = F.count(december_link).over(earlier_years) == year - window.start.year
     carried = F.coalesce(F.product(december_link).over(earlier_years), F.lit(1))
     return links.withColumn("chained_index", F.when(unbroken, F.col("link_index") * carried))
+
+
+def superlative_rates(
+    prices: DataFrame, yearly_weights: DataFrame, window: DateWindow = REPORT_WINDOW
+) -> DataFrame:
+    """Each month against a year earlier under both years' weights, which shows substitution bias.
+
+    `laspeyres` uses the earlier year's weights and `paasche` the current year's; `fisher` and
+    `tornqvist` treat the two alike. A category needs a price and a weight in both years.
+    """
+    key = ["category_id", "weight_year"]
+    current = positive_weights(yearly_weights, ["weight_year"])
+    earlier = current.withColumn("weight_year", F.col("weight_year") + 1)
+    ratio, new, old = F.col("ratio"), F.col("weight"), F.col("old_weight")
+    laspeyres, paasche = weighted_mean(ratio, old), 1 / weighted_mean(1 / ratio, new)
+    mean_log = (weighted_mean(F.log(ratio), old) + weighted_mean(F.log(ratio), new)) / 2
+    return (
+        yearly_ratios(prices, window)
+        .withColumn("weight_year", F.year("month"))
+        .join(current, key)
+        .join(earlier.withColumnRenamed("weight", "old_weight"), key)
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("category_count"),
+            laspeyres.alias("laspeyres"),
+            paasche.alias("paasche"),
+            F.sqrt(laspeyres * paasche).alias("fisher"),
+            F.exp(mean_log).alias("tornqvist"),
+        )
+    )

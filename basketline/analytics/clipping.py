@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketline.config import REPORT_WINDOW, DateWindow
 from basketline.functions.numeric import sum_or_zero, weighted_mean
 from basketline.operators.lookup import Lookup
-from basketline.operators.median import crowded_groups, value_counts
+from basketline.operators.median import split_crowded, value_counts
 from basketline.operators.observations import CATEGORY, by_month
 from basketline.schemas import ddl
 from basketline.sources.scratch import materialize
@@ -39,15 +39,9 @@ def clipped_means(
     if deviations < 1:
         raise ValueError("clipping at less than one deviation can remove every price")
     counts = value_counts(by_month(prices, CATEGORY, window), _KEYS, "price")
-    crowded = crowded_groups(counts, _KEYS)
-    if crowded.isEmpty():
-        return _clip_within_tasks(counts, deviations)
-    groups = Lookup(crowded, _KEYS)
-    return reduce(
-        DataFrame.unionByName,
-        _clip_across_tasks(groups.join(counts, "left_semi"), deviations),
-        _clip_within_tasks(groups.join(counts, "left_anti"), deviations),
-    )
+    fitting, crowded = split_crowded(counts, _KEYS)
+    large = () if crowded is None else _clip_across_tasks(crowded, deviations)
+    return reduce(DataFrame.unionByName, large, _clip_within_tasks(fitting, deviations))
 
 
 def _clip_within_tasks(counts: DataFrame, deviations: float) -> DataFrame:
@@ -94,7 +88,8 @@ def _clip_across_tasks(counts: DataFrame, deviations: float) -> Iterator[DataFra
             F.max(log_price).alias("highest"),
         )
         groups = Lookup(spread, _KEYS)
-        yield groups.table.where(settled).withColumn("rounds", F.lit(passes)).select(*_KEYS, *_RESULT)
+        done = groups.table.where(settled).withColumn("rounds", F.lit(passes))
+        yield done.select(*_KEYS, *_RESULT)
         if groups.table.where(~settled).isEmpty():
             return
         kept = F.when(F.abs(log_price - mean) <= limit, F.col("value")).alias("value")

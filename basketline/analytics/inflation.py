@@ -7,7 +7,12 @@ from basketline.config import DEFAULT_CONFIG, REPORT_WINDOW, DateWindow, IndexCo
 from basketline.functions.numeric import percent_of, weighted_mean
 from basketline.functions.periods import a_year_earlier, in_previous_month, month_frame
 from basketline.operators import index
-from basketline.operators.observations import CATEGORY, complete_months, monthly_means
+from basketline.operators.observations import (
+    CATEGORY,
+    complete_months,
+    monthly_means,
+    yearly_ratios,
+)
 from basketline.sources.scratch import materialize
 
 # A ratio must exceed this to count as a rise, so that rounding error does not.
@@ -102,9 +107,7 @@ def core_measures(
     ratio, share, through = F.col("ratio"), F.col("share"), F.col("through")
     untrimmed = F.least(through, F.lit(1 - trim)) - F.greatest(through - share, F.lit(trim))
     return (
-        monthly_means(prices, CATEGORY, config.report)
-        .withColumn("ratio", percent_of("price", a_year_earlier("price", CATEGORY)))
-        .dropna(subset="ratio")
+        yearly_ratios(prices, config.report)
         .join(index.positive_weights(index.leaf_weights(categories, config.level)), "category_id")
         .withColumn("share", F.col("weight") / F.sum("weight").over(month))
         .withColumn("through", F.sum(share).over(ascending))

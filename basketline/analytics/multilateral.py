@@ -1,9 +1,11 @@
 """Indexes that compare all months at once, and so do not drift as chained ones do.
 
-Both depend on a category's items only through months-by-months matrices, which `reduce_items` sums
+They depend on a category's items only through months-by-months matrices, which `reduce_items` sums
 in parallel. What is left per category is algebra on a few dozen months, solved exactly.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,19 @@ def geks_index(prices: DataFrame, window: DateWindow = REPORT_WINDOW) -> DataFra
     return reduce_items(cells, ["log_price"], window, _shared_log_prices, _geks, schema)
 
 
+def rolling_geks_index(
+    prices: DataFrame, window: DateWindow = REPORT_WINDOW, span: int = 13
+) -> DataFrame:
+    """A GEKS-Jevons index that later months never revise, as a published series requires.
+
+    Each month's movement from the category's previous priced month is measured through bridges
+    among the last `span` months, and spliced on. Without `bridge_months` the level stays as it was.
+    """
+    schema = "bridge_months bigint, geks_index double"
+    cells, finish = _log_prices(prices, window), partial(_spliced_geks, span=span)
+    return reduce_items(cells, ["log_price"], window, _shared_log_prices, finish, schema)
+
+
 def time_product_dummy_index(prices: DataFrame, window: DateWindow = REPORT_WINDOW) -> DataFrame:
     """Each category's month effects in the least-squares fit of log price to item and month.
 
@@ -43,10 +58,15 @@ def _shared_log_prices(items: ItemBlock) -> np.ndarray:
     return items.present.T @ np.stack([items.present, items.values["log_price"]])
 
 
-def _geks(totals: np.ndarray) -> dict[str, np.ndarray]:
+def _bilateral(totals: np.ndarray) -> tuple[np.ndarray, np.ma.MaskedArray]:
+    """The priced months, and the log Jevons index from month a to b where they share items."""
     shared, log_sums = totals
-    months = np.flatnonzero(shared.diagonal())
     log_jevons = (log_sums - log_sums.T) / np.ma.masked_equal(shared, 0)
+    return np.flatnonzero(shared.diagonal()), log_jevons
+
+
+def _geks(totals: np.ndarray) -> dict[str, np.ndarray]:
+    months, log_jevons = _bilateral(totals)
     through_bridge = log_jevons[months[0], :, None] + log_jevons[:, months]
     return {
         "month": months,
@@ -55,6 +75,18 @@ def _geks(totals: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
+def _spliced_geks(totals: np.ndarray, span: int) -> dict[str, np.ndarray]:
+    months, log_jevons = _bilateral(totals)
+    age = months[1:] - np.arange(len(log_jevons))[:, None]
+    through_bridge = log_jevons[months[:-1]].T + log_jevons[:, months[1:]]
+    through_bridge[(age < 0) | (age >= span)] = np.ma.masked
+    return {
+        "month": months,
+        "bridge_months": np.append(0, through_bridge.count(axis=0)),
+        "geks_index": 100 * np.exp(np.append(0, through_bridge.mean(axis=0).filled(0)).cumsum()),
+    }
+
+
 def _normal_equations(items: ItemBlock) -> np.ndarray:
     """Rows: the coupling of the months, then their item counts, then the right-hand side.
 

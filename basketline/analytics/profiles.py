@@ -102,7 +102,8 @@ def audit_sample(
     """
     items = usable_prices(prices, ITEM, window).select(*ITEM).distinct()
     totals = items.groupBy("category_id").agg(F.count("*").alias("category_products"))
-    shuffled = Window.partitionBy("category_id").orderBy(F.xxhash64(F.lit(seed), *ITEM), "product_id")
+    lot = F.xxhash64(F.lit(seed), *ITEM)
+    shuffled = Window.partitionBy("category_id").orderBy(lot, "product_id")
     weight = F.col("category_products") / F.least("category_products", F.lit(size))
     # Spark applies a limit on row_number before the shuffle too, so a large category stays spread.
     return (

@@ -15,7 +15,7 @@ def ancestors(categories: DataFrame) -> DataFrame:
     ancestors.
     """
     listed = categories.select(F.col("category_id").alias("target"))
-    links = categories.select(F.col("category_id").alias("source"), F.col("parent_id").alias("target"))
+    links = categories.select("category_id", "parent_id").toDF("source", "target")
     unordered_pair = Window.partitionBy(F.least("source", "target"), F.greatest("source", "target"))
     return shortest_paths(links.join(listed, "target", "left_semi")).select(
         F.col("source").alias("category_id"),
@@ -47,7 +47,8 @@ def indexes_excluding_divisions(
     weights are repeated per division, never prices.
     """
     divisions = categories.where(F.col("hierarchy") == division_level)
-    above = ancestors(categories).groupBy("category_id").agg(F.collect_set("ancestor_id").alias("own"))
+    own = F.collect_set("ancestor_id").alias("own")
+    above = ancestors(categories).groupBy("category_id").agg(own)
     others = F.array_except("divisions", F.coalesce("own", F.array()))
     weights = (
         index.basket(categories, config.level)

@@ -11,7 +11,7 @@ from basketline.operators import index
 from basketline.operators.panel import ItemBlock, reduce_items
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
-# The increment and the two mixing rounds (shift, multiplier) of the SplitMix64 generator.
+# The increment and the two mixing steps (shift, multiplier) of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 

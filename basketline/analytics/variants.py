@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketline.config import DEFAULT_CONFIG, DateWindow, IndexConfig
 from basketline.functions.numeric import finite
-from basketline.functions.periods import month_of, period_start
+from basketline.functions.periods import month_of
 from basketline.operators import index
 from basketline.operators.cleaning import clean_prices, has_shop
 from basketline.operators.median import middle_values
@@ -19,22 +19,11 @@ from basketline.operators.observations import ITEM, usable_prices
 from basketline.sources.scratch import materialize
 
 
-def _sums_by_granularity(
-    prices: DataFrame, granularities: Sequence[str], config: IndexConfig
-) -> DataFrame:
-    periods = (
-        F.struct(F.lit(name).alias("granularity"), period_start("day", name).alias("time_period"))
-        for name in dict.fromkeys(granularities)
-    )
-    daily = index.price_sums(prices, "day", config).withColumnRenamed("time_period", "day")
-    return index.add_sums(daily.select("*", F.inline(F.array(*periods))), ["granularity"])
-
-
 def relatives_by_granularity(
     prices: DataFrame, granularities: Sequence[str], config: IndexConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Every category's price relatives for each `granularity`, with or without a weight."""
-    sums = _sums_by_granularity(prices, granularities, config)
+    sums = index.roll_up(index.price_sums(prices, "day", config), granularities)
     return index.price_relatives(sums, ["granularity"])
 
 
@@ -45,7 +34,7 @@ def indexes_by_granularity(
     config: IndexConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The index for each `granularity`, each rebased on its own first period."""
-    sums = _sums_by_granularity(prices, granularities, config)
+    sums = index.roll_up(index.price_sums(prices, "day", config), granularities)
     return index.index_series(sums, index.basket(categories, config.level), ["granularity"])
 
 
@@ -53,13 +42,11 @@ def shop_reports(
     feed: DataFrame, categories: DataFrame, config: IndexConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The combined daily and monthly report for every named `shop`, on its own base prices."""
-    by = ["shop"]
+    by, both = ["shop"], ["day", "month"]
     prices = clean_prices(feed.where(has_shop()), keep=by)
-    sums = materialize(index.price_sums(prices, "day", config, by))
-    weights = index.basket(categories, config.level)
-    daily = index.index_series(sums, weights, by)
-    monthly = index.index_series(index.roll_up(sums, "month", by), weights, by)
-    return index.side_by_side(index.published(daily, "day"), index.published(monthly, "month"), by)
+    sums = index.roll_up(index.price_sums(prices, "day", config, by), both, by)
+    series = index.index_series(sums, index.basket(categories, config.level), [*by, "granularity"])
+    return index.side_by_side(*index.published_apart(materialize(series), both), by)
 
 
 def vintages(
@@ -150,7 +137,8 @@ def carry_forward_index(
     `observed_items` and `carried_items` count each day's items in all categories.
     """
     reach = DateWindow(config.span.start - timedelta(days=carry_days), config.span.end)
-    days_to_next = F.datediff(F.lead("date").over(Window.partitionBy(*ITEM).orderBy("date")), "date")
+    history = Window.partitionBy(*ITEM).orderBy("date")
+    days_to_next = F.datediff(F.lead("date").over(history), "date")
     # Items that are carried over the same days are added up before those days are written out.
     stretches = (
         usable_prices(prices, ITEM, reach)
@@ -188,7 +176,8 @@ def median_price_index(
     periods = F.array(F.when(in_report, month_of("date")), F.when(in_base, base_period))
     rows = (
         prices.where(F.col("category_id").isNotNull() & (in_report | in_base))
-        .select("category_id", finite(F.col("price")).alias("price"), F.explode(periods).alias("time_period"))
+        .withColumn("price", finite(F.col("price")))
+        .withColumn("time_period", F.explode(periods))
         .dropna(subset="time_period")
     )
     is_base, median = F.col("time_period") == base_period, (F.col("lower") + F.col("upper")) / 2

@@ -29,3 +29,13 @@ def weighted_mean(value: Column, weight: Column) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: a sum that starts at zero, where Spark's is null without values."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def geometric_mean(value: Column | str) -> Column:
+    """Aggregate, for values above zero."""
+    return F.exp(F.avg(F.log(value)))
+
+
+def only_value(value: Column | str) -> Column:
+    """Aggregate: the one distinct non-null value of a group; null if it has none or several."""
+    return F.when(F.min(value) == F.max(value), F.min(value))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LATIN_WORD = r"(\p{IsLatin}{2,})"
+_LATIN_WORD = r"([a-zß-ɏ]{2,})"
 # Chinese is written without spaces, so every two adjacent characters count as a word.
-_HAN_PAIR = r"(?=(\p{IsHan}{2}))"
+_HAN_PAIR = r"(?=([㐀-鿿\x{20000}-\x{3ffff}]{2}))"
 
 
 def name_words(name: Column) -> Column:

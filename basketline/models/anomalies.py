@@ -6,6 +6,7 @@ that fits, and the less innocent the explanation, the more of its size counts to
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ SUSPICION = {
     "price_change": 0.3,
     "spike": 0.8,
 }
-NEIGHBOUR_DAYS = 5
 PROMOTION_DAYS = 30
 DEEPEST_PROMOTION = 0.4
 
@@ -46,21 +46,28 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
 
     A product with a single priced day has nothing to be compared with and is not judged.
     """
+
+    def stands_out(price: str) -> Column:
+        return _surprise(F.log(price)) >= threshold
+
+    # Only days whose lowest or highest price stands out are looked at price by price. Until the
+    # normal moves are known, the smallest one stands in, and days with a change are kept for them.
+    day_stands_out = stands_out("lowest") | stands_out("highest")
     usable = usable_prices(prices, _DAY)
-    days = materialize(_days_in_context(usable, products))
+    days = materialize(
+        _days_in_context(usable, products)
+        .withColumn("normal_move", F.lit(_SMALLEST_NORMAL_MOVE))
+        .where(day_stands_out | (F.col("level") != F.col("previous")))
+    )
     habits = Lookup(_category_habits(days), ["category_id"])
     days = habits.join(days, "left").withColumns(
         {
-            "normal_move": F.greatest("normal_move", F.lit(_SMALLEST_NORMAL_MOVE)),
+            "normal_move": F.greatest("normal_move", "median_move"),
             "common_move": F.try_element_at("common_move", F.col("month")),
         }
     )
 
-    # Only days whose lowest or highest price stands out are looked at price by price.
-    def stands_out(price: str) -> Column:
-        return _surprise(F.log(price)) >= threshold
-
-    suspect = Lookup(days.where(stands_out("lowest") | stands_out("highest")), _DAY)
+    suspect = Lookup(days.where(day_stands_out), _DAY)
     context = suspect.table.columns
     suspicion = F.create_map(*(F.lit(part) for entry in SUSPICION.items() for part in entry))
     return (
@@ -86,13 +93,14 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
 def _days_in_context(usable: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product and day, with the log price levels around it."""
     history = Window.partitionBy("product_id").orderBy("day")
-    soon, lately = history.rangeBetween(1, PROMOTION_DAYS), history.rangeBetween(-PROMOTION_DAYS, -1)
+    soon = history.rangeBetween(1, PROMOTION_DAYS)
+    lately = history.rangeBetween(-PROMOTION_DAYS, -1)
 
-    def median_level(first: int, last: int) -> Column:
-        levels = F.sort_array(F.collect_list("level").over(history.rowsBetween(first, last)))
-        return F.get(levels, (F.size(levels) / 2).cast("int"))
+    def median_of_three(shift: Callable[[str, int], Column]) -> Column:
+        a, b, c = (shift("level", days).over(history) for days in (1, 2, 3))
+        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
 
-    before, after = median_level(-NEIGHBOUR_DAYS, -1), median_level(1, NEIGHBOUR_DAYS)
+    before, after = median_of_three(F.lag), median_of_three(F.lead)
     # The first days have too little behind them for a median to outvote a wrong price.
     settled = F.row_number().over(history) > 3
     listed = products.groupBy("product_id").agg(F.min("category_id").alias("listed_category"))
@@ -128,11 +136,14 @@ def _category_habits(days: DataFrame) -> DataFrame:
     changes = days.groupBy("category_id", "month", change.alias("change")).count().dropna()
     changes = changes.where(F.col("change") != 0)
     usual = changes.groupBy("category_id").agg(
-        F.percentile(F.abs("change"), 0.5, F.col("count")).alias("normal_move")
+        F.percentile(F.abs("change"), 0.5, F.col("count")).alias("median_move")
     )
     seasonal = (
         changes.groupBy("category_id", "month")
-        .agg(F.percentile("change", 0.5, F.col("count")).alias("move"), F.sum("count").alias("count"))
+        .agg(
+            F.percentile("change", 0.5, F.col("count")).alias("move"),
+            F.sum("count").alias("count"),
+        )
         .where(F.col("count") >= _CHANGES_FOR_A_SEASON)
         .groupBy("category_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "move"))).alias("common_move"))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketline.functions.numeric import only_value
 from basketline.functions.text import name_words
 from basketline.models.holdout import TRAIN, product_split
 from basketline.operators.lookup import Lookup
@@ -36,7 +37,8 @@ class NameClassifier:
     @classmethod
     def fit(cls, examples: DataFrame) -> "NameClassifier":
         """Learn from rows of `name` and `category_id`."""
-        seen = materialize(examples.select(_words(), "category_id").groupBy("word", "category_id").count())
+        words = examples.select(_words(), "category_id")
+        seen = materialize(words.groupBy("word", "category_id").count())
         sizes = seen.where(F.col("word") == _EVERY_NAME)
         # One unseen product is added to each word, so that rare words are trusted less.
         precision = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
@@ -47,7 +49,7 @@ class NameClassifier:
             .withColumn("precision", precision)
             .where(F.col("precision") >= MIN_PRECISION)
         )
-        by_category = Lookup(sizes.select("category_id", F.col("count").alias("size")), ["category_id"])
+        by_category = Lookup(sizes.selectExpr("category_id", "count AS size"), ["category_id"])
         votes = by_category.join(telling).select("word", "category_id", vote.alias("vote"))
         largest = sizes.orderBy(F.desc("count"), "category_id").limit(1)
         return cls(votes.unionByName(largest.select("word", "category_id", F.lit(0).alias("vote"))))
@@ -87,16 +89,15 @@ def classify_catalog(products: DataFrame, model_path: str) -> DataFrame:
 
     A fifth of the clear ones have `split` test and are kept from the model, to measure it by.
     """
-    clear = F.when(F.min("category_id") == F.max("category_id"), F.min("category_id"))
     catalog = materialize(
         products.dropna(subset="product_id")
         .groupBy("product_id")
-        .agg(clear.alias("known_category"), F.min("name").alias("name"))
+        .agg(only_value("category_id").alias("known_category"), F.min("name").alias("name"))
         .dropna(subset="name")
     )
     known = F.col("known_category")
-    split = F.when(known.isNull(), UNLABELLED).otherwise(product_split(catalog.where(known.isNotNull())))
-    catalog = catalog.withColumn("split", split)
+    split = product_split(catalog.where(known.isNotNull()))
+    catalog = catalog.withColumn("split", F.when(known.isNull(), UNLABELLED).otherwise(split))
 
     examples = catalog.where(F.col("split") == TRAIN).select("name", known.alias("category_id"))
     NameClassifier.fit(examples).save(model_path)

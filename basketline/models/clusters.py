@@ -1,58 +1,52 @@
 """Grouping the categories whose prices move alike."""
 
 import json
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketline.config import REPORT_WINDOW, DateWindow
 from basketline.operators.observations import CATEGORY, monthly_means
 from basketline.sources.scratch import materialize
 
+Centres = list[list[float]]
+
 # Profiles closer than this differ only by rounding error.
 _SAME_PROFILE = 1e-9
+_DISTANCES = """transform(centres, centre -> sqrt(aggregate(
+    zip_with(profile, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap
+)))"""
 
 
 def trend_clusters(
-    prices: DataFrame, window: DateWindow = REPORT_WINDOW, clusters: int = 5
+    prices: DataFrame, window: DateWindow = REPORT_WINDOW, clusters: int = 5, starts: int = 32
 ) -> DataFrame:
     """K-means over the centred log mean prices of the categories that are priced in every month.
 
-    A cluster is named after its smallest category, and `distance` is to the cluster's mean. Each
-    step is one aggregation that returns only the means. While a cluster is lacking, the worst
-    fitting category starts one. So, unlike with a random start, no cluster ends up empty and the
-    result does not depend on partitioning.
+    A cluster is named after its smallest category, and `distance` is to the cluster's mean.
+
+    Many starts advance together, in one aggregation per step that returns only their means, and
+    the worse half is dropped after each step. Unlike in MLlib's k-means, the starts do not depend
+    on partitioning and no cluster ends up empty.
     """
     profiles = materialize(_profiles(prices, window))
-    centres, memberships = [[0.0] * window.month_count], set()
-    while True:
-        found = (
-            _assign(profiles, centres)
-            .groupBy("cluster")
-            .agg(
-                F.min("category_id").alias("cluster_id"),
-                F.bit_xor(F.xxhash64("category_id")).alias("members"),
-                Summarizer.mean(array_to_vector("profile")).alias("centre"),
-                F.max(F.struct("distance", "profile")).alias("worst"),
-            )
-            .collect()
-        )
-        found.sort(key=lambda cluster: cluster.cluster_id)
-        centres = [cluster.centre.toArray().tolist() for cluster in found]
-        membership = tuple(cluster.members for cluster in found)
-        if membership not in memberships:
+    attempts, best, memberships = _first_centres(profiles, clusters, starts), [], set()
+    while attempts:
+        solutions = _step(profiles, attempts)[: math.ceil(len(attempts) / 2)]
+        attempts, best = [_next_centres(found, clusters) for found in solutions], solutions[0]
+        if len(attempts) == 1 and len(attempts[0]) == len(best):
+            membership = tuple(cluster.members for cluster in best)
+            if membership in memberships:
+                break
             memberships.add(membership)
-            continue
-        worst = max((cluster.worst for cluster in found), default=None)
-        if len(found) == clusters or worst is None or worst.distance <= _SAME_PROFILE:
-            break
-        centres.append(worst.profile)
 
-    names = F.lit([cluster.cluster_id for cluster in found]).cast("array<string>")
-    return _assign(profiles, centres).select(
+    names = F.lit([cluster.cluster_id for cluster in best]).cast("array<string>")
+    return _assign(profiles, attempts).select(
         "category_id", F.get(names, "cluster").alias("cluster_id"), "distance"
     )
 
@@ -72,17 +66,62 @@ def _profiles(prices: DataFrame, window: DateWindow) -> DataFrame:
     )
 
 
-def _assign(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Add the position of the nearest centre as `cluster`, and the `distance` to it."""
+def _first_centres(profiles: DataFrame, clusters: int, starts: int) -> list[Centres]:
+    """For each start, the profiles of the categories that come first under a hash."""
+    shuffled = Window.partitionBy("start").orderBy(F.xxhash64("start", "category_id"))
+    drawn = (
+        profiles.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(starts))))
+        .withColumn("draw", F.row_number().over(shuffled))
+        .where(F.col("draw") <= clusters)
+        .groupBy("start")
+        .agg(F.sort_array(F.collect_list("profile")).alias("centres"))
+    )
+    return [_without_repeats(row.centres) for row in drawn.collect()]
+
+
+def _without_repeats(centres: Centres) -> Centres:
+    return [
+        centre
+        for position, centre in enumerate(centres)
+        if all(math.dist(centre, earlier) > _SAME_PROFILE for earlier in centres[:position])
+    ]
 
-    def distance_to(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
+def _assign(profiles: DataFrame, attempts: Sequence[Centres]) -> DataFrame:
+    """Per `attempt`, the position of the nearest centre as `cluster`, and the `distance` to it."""
     # One JSON literal is much quicker to build than a literal for every number.
-    distances = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance_to)
+    centres = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
     return (
-        profiles.withColumn("distances", distances)
+        profiles.select("*", F.posexplode(centres).alias("attempt", "centres"))
+        .withColumn("distances", F.expr(_DISTANCES))
         .withColumn("distance", F.array_min("distances"))
-        .withColumn("cluster", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
+        .withColumn("cluster", F.expr("int(array_position(distances, distance) - 1)"))
     )
+
+
+def _step(profiles: DataFrame, attempts: Sequence[Centres]) -> list[list[Row]]:
+    """The non-empty clusters of each attempt, with the tightest attempt first."""
+    clusters = _assign(profiles, attempts).groupBy("attempt", "cluster")
+    summaries = clusters.agg(
+        F.min("category_id").alias("cluster_id"),
+        F.bit_xor(F.xxhash64("category_id")).alias("members"),
+        F.sum(F.pow("distance", 2)).alias("cost"),
+        Summarizer.mean(array_to_vector("profile")).alias("centre"),
+        F.max(F.struct("distance", "profile")).alias("worst"),
+    )
+    solutions = defaultdict(list)
+    for cluster in sorted(summaries.collect(), key=lambda row: row.cluster_id):
+        solutions[cluster.attempt].append(cluster)
+    return sorted(
+        solutions.values(),
+        key=lambda found: (round(sum(c.cost for c in found), 9), [c.members for c in found]),
+    )
+
+
+def _next_centres(found: Sequence[Row], clusters: int) -> Centres:
+    """The clusters' means. If a cluster is lacking, the worst-fitting category starts it."""
+    centres = [cluster.centre.toArray().tolist() for cluster in found]
+    worst = max(cluster.worst for cluster in found)
+    if len(centres) < clusters and worst.distance > _SAME_PROFILE:
+        centres.append(worst.profile)
+    return centres

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.config import REPORT_WINDOW, DateWindow
-from basketline.functions.numeric import is_positive
+from basketline.functions.numeric import is_positive, only_value
 from basketline.functions.text import name_words
 from basketline.models.holdout import TRAIN, product_split
 from basketline.operators.observations import PRODUCT, usable_prices
@@ -35,8 +35,8 @@ class HedonicModel:
 
     @classmethod
     def fit(cls, products: DataFrame, traits: int = 1000) -> "HedonicModel":
-        """Learn from catalog rows with a `log_price`, on the categories and the commonest traits."""
-        examples = _with_traits(products)
+        """Learn from catalog rows with a `log_price`, on categories and the commonest traits."""
+        examples = materialize(_with_traits(products).select("traits", "log_size", "log_price"))
         seen = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
         ranked = seen.orderBy(~F.col("trait").startswith("category="), F.desc("count"), "trait")
         vocabulary = [row.trait for row in ranked.take(traits)]
@@ -46,9 +46,9 @@ class HedonicModel:
             labelCol="log_price",
             solver="normal",
             standardization=False,
-            regParam=UNEXPLAINED_SPREAD**2 / products.count(),
+            regParam=UNEXPLAINED_SPREAD**2 / examples.count(),
         )
-        spreads = Vectors.dense([TRAIT_SPREADS[trait.partition("=")[0]] for trait in vocabulary])
+        spreads = Vectors.dense([_spread(trait) for trait in vocabulary])
         stages = [
             CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators", binary=True),
             ElementwiseProduct(scalingVec=spreads, inputCol="indicators", outputCol="scaled"),
@@ -77,12 +77,10 @@ def value_catalog(
 
     A fifth of them have `split` test and are kept from the model, to measure it by.
     """
-    listing = F.struct(*PRODUCTS)
     unambiguous = (
         products.groupBy("product_id")
-        .agg(F.min(listing).alias("first"), F.max(listing).alias("last"))
-        .where(F.col("first") == F.col("last"))
-        .select("first.*")
+        .agg(only_value(F.struct(*PRODUCTS)).alias("listing"))
+        .select("listing.*")
         .dropna(subset="category_id")
     )
     log_prices = usable_prices(prices, PRODUCT, window).groupBy("product_id")
@@ -101,18 +99,21 @@ def value_catalog(
 
 
 def _with_traits(products: DataFrame) -> DataFrame:
-    sized = F.coalesce(is_positive(F.col("pack_size")), F.lit(False))
-    # A size means little without its unit, so the unit's trait goes with having a size.
-    facts = F.array(
-        F.concat(F.lit("category="), "category_id"),
-        F.concat(F.lit("brand="), "brand"),
-        F.concat(F.lit("unit="), F.when(sized, F.coalesce("pack_unit", F.lit("")))),
-    )
+    """Add `log_size` and `traits`: facts written kind=value, and the bare words of the name."""
+    size = F.when(is_positive(F.col("pack_size")), F.col("pack_size"))
+    # The unit's effect offsets the scale of its sizes, so a product without a size has its own.
+    unit = F.when(size.isNull(), "no size").otherwise(F.col("pack_unit"))
+    facts = {"category": "category_id", "brand": "brand", "unit": unit}
+    labelled = F.array(*(F.concat_ws("", F.lit(f"{kind}="), fact) for kind, fact in facts.items()))
     without_brand = F.replace(F.lower("name"), F.lower(F.coalesce("brand", F.lit(""))), F.lit(" "))
-    words = F.transform(name_words(without_brand), lambda word: F.concat(F.lit("word="), word))
     return products.withColumns(
         {
-            "traits": F.concat(F.array_compact(facts), words),
-            "log_size": F.when(sized, F.log("pack_size")).otherwise(0),
+            "traits": F.concat(labelled, name_words(without_brand)),
+            "log_size": F.coalesce(F.log(size), F.lit(0)),
         }
     )
+
+
+def _spread(trait: str) -> float:
+    kind, is_fact, _ = trait.partition("=")
+    return TRAIT_SPREADS[kind if is_fact else "word"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketline.config import DEFAULT_CONFIG, REPORT_WINDOW, DateWindow, IndexConfig
 from basketline.functions.periods import month_number
-from basketline.operators.index import leaf_weights
+from basketline.operators.index import basket
 from basketline.operators.observations import CATEGORY, PRODUCT, by_month, usable_prices
 
 MIN_HISTORY_MONTHS = 12
@@ -75,7 +75,7 @@ def category_forecasts(
             F.map_from_entries(F.collect_list(F.struct("offset", "mean"))).alias("actual"),
         )
         .where(F.size("history") >= MIN_HISTORY_MONTHS)
-        .join(leaf_weights(categories, config.level).select("category_id").distinct(), "category_id")
+        .join(basket(categories, config.level), "category_id")
         .withColumn("ahead", forecast("history.offset", "history.mean_log", "history.mean"))
         .select("category_id", "actual", F.posexplode("ahead").alias("offset", "forecast_price"))
         .select(
@@ -87,7 +87,9 @@ def category_forecasts(
     )
 
 
-def _forecast(offsets: np.ndarray, mean_logs: np.ndarray, means: np.ndarray, months: int) -> np.ndarray:
+def _forecast(
+    offsets: np.ndarray, mean_logs: np.ndarray, means: np.ndarray, months: int
+) -> np.ndarray:
     """Mean prices at offsets 0 and up, from a history at negative offsets."""
     design = np.column_stack([np.ones(len(offsets)), offsets, _wave(offsets)])
     penalty = np.diag([0, 0, _SEASON_PENALTY, _SEASON_PENALTY])

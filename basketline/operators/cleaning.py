@@ -14,6 +14,8 @@ from basketline.schemas import PRICES, RAW_PRICES, require_columns
 UNKNOWN_SHOP = "unknown"
 CATEGORY_FILLER = -1
 
+_TEXT_COLUMNS = ("product_id", "category_id", "name")
+
 
 def _text(name: str) -> Column:
     return F.col(name).cast("string")
@@ -23,7 +25,7 @@ def parse_prices(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row as the `keep` columns and the five price columns, null where unreadable."""
     require_columns(raw, [*RAW_PRICES, *keep])
     parsed = F.struct(
-        *(null_if_missing(_text(name)).alias(name) for name in ("product_id", "category_id", "name")),
+        *(null_if_missing(_text(name)).alias(name) for name in _TEXT_COLUMNS),
         parse_number(_text("price")).alias("price"),
         parse_date(_text("change_date")).alias("date"),
     )

@@ -20,8 +20,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     shortest path of exactly the distance covered so far, so only those are extended.
     """
     not_a_loop = F.col("source") != F.col("target")
-    paths = links.select("source", "target", F.lit(1).alias("distance")).where(not_a_loop).distinct()
-    covered = 1
+    paths = links.where(not_a_loop).select("source", "target", F.lit(1).alias("distance"))
+    paths, covered = paths.distinct(), 1
     while True:
         frontier = paths.where(F.col("distance") == covered).toDF("source", "via", "covered")
         extended = frontier.join(paths.toDF("via", "target", "further"), "via").select(

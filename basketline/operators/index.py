@@ -121,10 +121,16 @@ def add_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def roll_up(daily_sums: DataFrame, granularity: str, by: Sequence[str] = ()) -> DataFrame:
-    """Daily sums as sums of longer periods, so that means stay means of prices, not of means."""
-    period = period_start("time_period", granularity)
-    return add_sums(daily_sums.withColumn("time_period", period), by)
+def roll_up(sums: DataFrame, granularities: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Daily sums as sums for each `granularity`, so that means are of prices and never of means."""
+    periods = (
+        F.struct(F.lit(name).alias("granularity"), period_start("day", name).alias("time_period"))
+        for name in dict.fromkeys(granularities)
+    )
+    repeated = sums.withColumnRenamed("time_period", "day").select("*", F.inline(F.array(*periods)))
+    # A category has at most one row per day by now. Gathering those serves the roll-up and the
+    # base prices after it with one shuffle.
+    return add_sums(repeated.repartition(*by, "category_id"), [*by, "granularity"])
 
 
 def price_relatives(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -201,6 +207,14 @@ def published(series: DataFrame, granularity: str) -> DataFrame:
     )
 
 
+def published_apart(series: DataFrame, granularities: Sequence[str]) -> list[DataFrame]:
+    """A table of several granularities as one published series for each."""
+    return [
+        published(series.where(F.col("granularity") == name).drop("granularity"), name)
+        for name in granularities
+    ]
+
+
 def price_index(
     prices: DataFrame,
     categories: DataFrame,

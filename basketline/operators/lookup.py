@@ -2,53 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DateType, NumericType, StructField
 
 from basketline.functions.numeric import sum_or_zero
 from basketline.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
+# A key is hot from this many rows on, as judged from a sample of the rows.
+HOT_ROWS = 100_000
 HOT_KEYS = 10_000
-_FIELD_BYTES = 16
+SAMPLE_SHARE = 0.01
 
 
 class Lookup:
     """A stored table with one row per key, and a join to it that no hot key can overload.
 
     The table is measured. If it is small it is broadcast, and the rows never move. Otherwise only
-    the entries of the `HOT_KEYS` most frequent keys are broadcast and the other rows are shuffled;
-    none of their keys can hold more than one row in `HOT_KEYS`.
+    the entries of the `HOT_KEYS` hottest keys are broadcast and the other rows are shuffled; none
+    of their keys can hold much more than one row in `HOT_KEYS`. The sample only chooses the route
+    that a row takes, so it has no bearing on the result.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table = materialize(table)
         self.keys = list(keys)
-        self.row_count, self.size_bytes = _measure(self.table)
+        sizes = self.table.agg(*map(_column_bytes, self.table.schema)).first()
+        self._bytes = dict(zip(self.table.columns, sizes))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An `inner`, `left`, `left_semi` or `left_anti` join of `rows` to the table."""
-        if self.size_bytes <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-
-        # Keys are routed by their hash, under which a flood of null keys is a hot key too.
-        route = F.xxhash64(*self.keys)
-        frequent = rows.groupBy(route.alias("_hot")).count().orderBy(F.desc("count"), "_hot")
-        hot = F.broadcast(materialize(frequent.limit(HOT_KEYS).select("_hot")))
-        is_hot = route == F.col("_hot")
-        hot_entries = F.broadcast(self.table.join(hot, is_hot, "left_semi"))
-        hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, self.keys, how)
-        other_rows = rows.join(hot, is_hot, "left_anti").join(self.table, self.keys, how)
-        return hot_rows.unionByName(other_rows)
-
-
-def _measure(table: DataFrame) -> tuple[int, int]:
-    """The table's rows, and roughly its bytes in memory."""
-    variable = [
-        sum_or_zero(F.octet_length(F.col(field.name).cast("string")))
-        for field in table.schema
-        if not isinstance(field.dataType, (NumericType, DateType))
-    ]
-    rows, *lengths = table.agg(F.count("*"), *variable).first()
-    return rows, rows * len(table.columns) * _FIELD_BYTES + sum(lengths)
+        table = self.table.select(*self.keys) if how in ("left_semi", "left_anti") else self.table
+        if sum(self._bytes[name] for name in table.columns) <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), self.keys, how)
+
+        is_hot = self._hot_filter(rows)
+        if is_hot is None:
+            return rows.join(table, self.keys, how)
+        hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), self.keys, how)
+        return hot_rows.unionByName(rows.where(~is_hot).join(table, self.keys, how))
+
+    def _hot_filter(self, rows: DataFrame) -> Column | None:
+        """Keys are known by their hash, under which a flood of null keys is a hot key too."""
+        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
+        counts = rows.sample(SAMPLE_SHARE, seed=1).groupBy(F.expr(key_hash)).count()
+        hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
+        hashes = ", ".join(str(row[0]) for row in hot.take(HOT_KEYS))
+        return F.expr(f"{key_hash} IN ({hashes})") if hashes else None
+
+
+def _column_bytes(field: StructField) -> Column:
+    """Aggregate: about the memory that a column takes in a broadcast."""
+    if isinstance(field.dataType, (NumericType, DateType)):
+        return F.count("*") * 8
+    return F.count("*") * 16 + sum_or_zero(F.octet_length(F.col(field.name).cast("string")))

@@ -15,7 +15,7 @@ from basketline.operators.lookup import Lookup
 from basketline.sources.scratch import materialize
 
 VALUES_PER_TASK = 200_000
-_BUCKETS = 64
+_BUCKET_BITS = 8
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -24,9 +24,13 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     return materialize(counted.agg(F.count(column).alias("copies")))
 
 
-def crowded_groups(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of the groups with more distinct values than one task should take."""
-    return counts.groupBy(*keys).count().where(F.col("count") > VALUES_PER_TASK).select(*keys)
+def split_crowded(counts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The counts of the groups that fit in one task, and of the others if there are any."""
+    crowded = counts.groupBy(*keys).count().where(F.col("count") > VALUES_PER_TASK)
+    if crowded.isEmpty():
+        return counts, None
+    groups = Lookup(crowded, keys)
+    return groups.join(counts, "left_anti"), groups.join(counts, "left_semi")
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -34,10 +38,11 @@ def middle_values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFram
 
     Keys must not be null. Null values are skipped; a group with no others has null middles.
     """
-    counts = value_counts(rows, keys, column)
-    while not (crowded := crowded_groups(counts, keys)).isEmpty():
-        counts = materialize(_narrow(counts, Lookup(crowded, keys), keys))
-    return _middle(counts, keys, "value", "value")
+    fitting, crowded = split_crowded(value_counts(rows, keys, column), keys)
+    while crowded is not None:
+        narrowed, crowded = split_crowded(materialize(_narrow(crowded, keys)), keys)
+        fitting = fitting.unionByName(narrowed)
+    return _middle(fitting, keys, "value", "value")
 
 
 def _middle(ranges: DataFrame, keys: Sequence[str], low: str, high: str) -> DataFrame:
@@ -56,26 +61,26 @@ def _middle(ranges: DataFrame, keys: Sequence[str], low: str, high: str) -> Data
     )
 
 
-def _narrow(counts: DataFrame, crowded: Lookup, keys: Sequence[str]) -> DataFrame:
-    """Leave each crowded group about two in `_BUCKETS` of its distinct values."""
-    values = crowded.join(counts, "left_semi")
-    shares = [step / _BUCKETS for step in range(1, _BUCKETS)]
-    cuts = values.groupBy(*keys).agg(F.percentile_approx("value", shares).alias("cuts"))
-    bucket = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
-    buckets = (
-        Lookup(cuts, keys)
-        .join(values)
-        .groupBy(*keys, bucket.alias("bucket"))
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
+def _narrow(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each group's distinct values into equal buckets, and clamp to the middle ones."""
+    buckets = 1 << _BUCKET_BITS
+    shares = F.expr(f"array({', '.join(f'{step / buckets}D' for step in range(1, buckets))})")
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", shares, buckets).alias("cuts"))
+
+    # A binary search among the cuts, one bit of the bucket number at a time.
+    placed = Lookup(cuts, keys).join(counts).withColumn("bucket", F.lit(0))
+    for bit in reversed(range(_BUCKET_BITS)):
+        higher = F.col("bucket") + (1 << bit)
+        beyond = F.col("value") > F.element_at("cuts", higher)
+        placed = placed.withColumn("bucket", F.when(beyond, higher).otherwise(F.col("bucket")))
+
+    ranges = placed.groupBy(*keys, "bucket").agg(
+        F.sum("copies").alias("copies"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    bounds = Lookup(_middle(buckets, keys, "low", "high"), keys)
     clamped = F.least(F.greatest("value", "lower"), "upper")
     return (
-        bounds.join(counts, "left")
+        Lookup(_middle(ranges, keys, "low", "high"), keys)
+        .join(counts)
         .groupBy(*keys, clamped.alias("value"))
         .agg(F.sum("copies").alias("copies"))
     )

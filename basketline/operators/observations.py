@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.config import DateWindow
-from basketline.functions.numeric import is_positive
-from basketline.functions.periods import month_of, months_in
+from basketline.functions.numeric import is_positive, percent_of
+from basketline.functions.periods import a_year_earlier, month_of, months_in
 
 PRODUCT = ("product_id",)
 CATEGORY = ("category_id",)
@@ -47,6 +47,12 @@ def monthly_means(prices: DataFrame, keys: Sequence[str], window: DateWindow) ->
     return by_month(prices, keys, window).groupBy(*keys, "month").agg(F.avg("price").alias("price"))
 
 
+def yearly_ratios(prices: DataFrame, window: DateWindow) -> DataFrame:
+    """Each category's monthly mean as a percentage, `ratio`, of its mean twelve months earlier."""
+    ratio = percent_of("price", a_year_earlier("price", CATEGORY))
+    return monthly_means(prices, CATEGORY, window).withColumn("ratio", ratio).dropna(subset="ratio")
+
+
 def complete_months(monthly: DataFrame, keys: Sequence[str], window: DateWindow) -> DataFrame:
     """Give every key a row in each `month` of the window, with nulls where it had none."""
     values = F.struct(*(name for name in monthly.columns if name not in (*keys, "month")))

@@ -48,7 +48,8 @@ class FileLedger:
             audited = audit_files(materialize(listing.join(self.entries(), "path", "left_anti")))
             records = audited.records(PRICE_COLUMNS)
             loaded = self._store.write(run, "prices", clean_prices(records, keep=["path"]))
-            entries = audited.files.join(loaded.groupBy("path").count(), "path", "left").withColumns(
+            per_file = loaded.groupBy("path").count()
+            entries = audited.files.join(per_file, "path", "left").withColumns(
                 {"run_no": F.lit(run.number), "rows_loaded": F.coalesce("count", F.lit(0))}
             )
             self._store.write(run, "ledger", entries)

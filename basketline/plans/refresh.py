@@ -27,7 +27,9 @@ class PublishedIndex:
     and base prices exactly as a full run would. Sums and series are replaced together.
     """
 
-    def __init__(self, spark: SparkSession, root: str, config: IndexConfig = DEFAULT_CONFIG) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, config: IndexConfig = DEFAULT_CONFIG
+    ) -> None:
         self._store = BatchStore(spark, root, _TABLES)
         self._config = config
         # The sums hold only for these windows, so the first batch is named after them.

@@ -20,43 +20,19 @@ REPORT_FILE = "combined_cpi_results.csv"
 TREND_FILE = "combined_cpi_trend.csv"
 
 
-def calculate_indexes(
-    prices: DataFrame,
-    categories: DataFrame,
-    granularities: Sequence[str],
-    config: IndexConfig = DEFAULT_CONFIG,
-) -> list[DataFrame]:
-    """One published series per granularity, in period order, from a single scan of the prices.
-
-    Logs what enters the index, warns of missing base prices and negative weights, and fails if no
-    period remains.
-    """
-    finest = granularities[0] if len(granularities) == 1 else "day"
-    sums = materialize(index.price_sums(conform(prices, INDEX_PRICES), finest, config))
-    weights = index.basket(conform(categories, INDEX_WEIGHTS), config.level)
-
-    counts = log_input_counts(input_counts(sums, weights, granularities))
-    if not all(row.joined_rows for row in counts):
-        raise CheckFailedError(
-            "joined_rows", "no category has a weight and prices in both the base and report windows"
-        )
-
-    def series(granularity: str) -> DataFrame:
-        rolled = sums if granularity == finest else index.roll_up(sums, granularity)
-        ordered = index.index_series(rolled, weights).orderBy("time_period")
-        return index.published(ordered, granularity)
-
-    return [series(granularity) for granularity in granularities]
-
-
 def calculate_index(
     prices: DataFrame,
     categories: DataFrame,
     granularity: str = "month",
     config: IndexConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """`calculate_indexes` for one granularity."""
-    return calculate_indexes(prices, categories, [granularity], config)[0]
+    """The published series, in period order.
+
+    Logs what enters the index, warns of missing base prices and negative weights, and fails if no
+    period remains. The prices are scanned once for all of that.
+    """
+    sums, weights = _checked_inputs(prices, categories, [granularity], config)
+    return index.published(index.index_series(sums, weights).orderBy("time_period"), granularity)
 
 
 @dataclass(frozen=True)
@@ -70,7 +46,11 @@ class IndexReport:
     def calculate(
         cls, prices: DataFrame, categories: DataFrame, config: IndexConfig = DEFAULT_CONFIG
     ) -> "IndexReport":
-        return cls(*calculate_indexes(prices, categories, ["day", "month"], config))
+        """Compute both series from one scan, with the guards of `calculate_index`."""
+        both = ["day", "month"]
+        sums, weights = _checked_inputs(prices, categories, both, config)
+        series = index.index_series(index.roll_up(sums, both), weights, ["granularity"])
+        return cls(*index.published_apart(materialize(series), both))
 
     @property
     def combined(self) -> DataFrame:
@@ -88,6 +68,19 @@ class IndexReport:
 
     def write_trend(self, output_folder: str) -> str:
         """Write the table behind the trend chart as one CSV file, and return the file's path."""
-        path = write_csv_file(self.trend, f"{output_folder}/{TREND_FILE}", ["series", "time_period"])
+        order = ["series", "time_period"]
+        path = write_csv_file(self.trend, f"{output_folder}/{TREND_FILE}", order)
         log.info("trend table written to %s", path)
         return path
+
+
+def _checked_inputs(
+    prices: DataFrame, categories: DataFrame, granularities: Sequence[str], config: IndexConfig
+) -> tuple[DataFrame, DataFrame]:
+    """The stored sums at the first and finest of the granularities, and the basket."""
+    sums = materialize(index.price_sums(conform(prices, INDEX_PRICES), granularities[0], config))
+    weights = index.basket(conform(categories, INDEX_WEIGHTS), config.level)
+    counts = log_input_counts(input_counts(sums, weights, granularities))
+    if not all(row.joined_rows for row in counts):
+        raise CheckFailedError("joined_rows", "no weighted category has prices in both windows")
+    return sums, weights

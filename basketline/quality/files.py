@@ -23,7 +23,7 @@ _TWO_LINES = re.compile(r"\n*+[^\n]++\n++[^\n]")
 def ingest_summary(archive: DataFrame, folder: str) -> DataFrame:
     """What an ingest of the folder would find, process, skip, read and keep, in one row."""
     files = archive.where(directly_in(folder))
-    # Rows are counted for every file and matched to the audit afterwards, so no content is shuffled.
+    # Every file is counted and then matched to its audit, so that no content is shuffled.
     records = read_records(archived_pieces(files), PRICE_COLUMNS)
     kept = clean_prices(records, keep=["path"]).groupBy("path").count()
     processed = F.col("status") == OK

@@ -50,7 +50,8 @@ def usual_prices(prices: DataFrame, min_rows: int = 1) -> Lookup:
 def far_from_usual(prices: DataFrame, usual: Lookup, factor: float) -> DataFrame:
     """The rows more than `factor` times above or below the usual price, with that `direction`."""
     price, usual_price = F.col("price"), F.col("usual_price")
-    direction = F.when(price > usual_price * factor, "high").when(price < usual_price / factor, "low")
+    high, low = price > usual_price * factor, price < usual_price / factor
+    direction = F.when(high, "high").when(low, "low")
     return usual.join(prices).withColumn("direction", direction).dropna(subset="direction")
 
 

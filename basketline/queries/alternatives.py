@@ -94,3 +94,14 @@ def geks_index(spark: SparkSession, data_folder: str) -> DataFrame:
 def time_product_dummy_index(spark: SparkSession, data_folder: str) -> DataFrame:
     """A monthly index per category that separates price change from product differences."""
     return multilateral.time_product_dummy_index(Tables(spark, data_folder).prices)
+
+
+def geks_rolling_index(spark: SparkSession, data_folder: str) -> DataFrame:
+    """A GEKS index per category over a rolling thirteen months, which is never revised."""
+    return multilateral.rolling_geks_index(Tables(spark, data_folder).prices)
+
+
+def cpi_superlative(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Yearly inflation by the Laspeyres, Paasche, Fisher and Törnqvist formulas."""
+    tables = Tables(spark, data_folder)
+    return chained.superlative_rates(tables.prices, tables.yearly_weights)

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,15 @@ from basketline.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
     return {
         name: function
-        for module in (headline, alternatives, products, audits, loading, live, learning, steps)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    return queries_of(headline, alternatives, products, audits, loading, live, learning, steps)

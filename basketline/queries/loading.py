@@ -1,6 +1,6 @@
 """Cleaning the feed, bringing it into stored tables, and asking the database."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.config import BASE_WINDOW
@@ -38,7 +38,7 @@ def load_price_table(spark: SparkSession, data_folder: str) -> DataFrame:
     years = sorted(feed.agg(F.collect_set(F.year("received_at"))).first()[0])
     # The last batch is offered twice, as after a lost acknowledgement.
     for year in years + years[-1:]:
-        table.load(f"received-{year}", feed.where(_received_in(year)))
+        table.load(f"received-{year}", feed.where(F.year("received_at") == year))
     return monthly_summary(table.read())
 
 
@@ -70,9 +70,3 @@ def database_query(spark: SparkSession, data_folder: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_folder: str) -> DataFrame:
     """Three product rows, to confirm that the table can be read and has data."""
     return Database.of_folder(spark, data_folder).preview("products").require_rows()
-
-
-def _received_in(year: int) -> Column:
-    """As a range, which unlike a test of the year reaches the Parquet scan."""
-    start, end = (F.lit(f"{y:04d}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
-    return (F.col("received_at") >= start) & (F.col("received_at") < end)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.analytics import assortment, clipping, dynamics, profiles
+from basketline.analytics import assortment, clipping, dynamics, levels, profiles
 from basketline.sources.scratch import scratch_path
 from basketline.sources.tables import Tables
 
@@ -72,3 +72,14 @@ def approx_heavy_products(spark: SparkSession, data_folder: str) -> DataFrame:
 def price_audit_sample(spark: SparkSession, data_folder: str) -> DataFrame:
     """A repeatable random sample of twenty products from every category."""
     return profiles.audit_sample(Tables(spark, data_folder).prices, seed=1)
+
+
+def shop_price_levels(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How dear each shop is each month, against other shops' prices for the same products."""
+    return levels.shop_levels(Tables(spark, data_folder).feed)
+
+
+def category_unit_prices(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each category's monthly price per gram, millilitre or piece."""
+    tables = Tables(spark, data_folder)
+    return levels.unit_prices(tables.prices, tables.products)

@@ -1,9 +1,5 @@
 WITH items AS $item_months,
-bilateral AS (
-    SELECT category_id, a.month AS from_month, b.month AS to_month, geomean(b.price / a.price) AS ratio
-    FROM items a JOIN items b USING (category_id, product_id)
-    GROUP BY ALL
-),
+bilateral AS $bilateral_jevons,
 bridged AS (
     SELECT
         category_id, onward.to_month AS month, count(*) AS bridge_months,

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Sketches per category and month would otherwise sort their input from 128 groups on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
 

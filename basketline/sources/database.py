@@ -51,7 +51,8 @@ class Database:
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str) -> "Database":
         """The Parquet tables of a data folder."""
-        return cls(spark, {name: {"path": Tables(spark, folder).path(name)} for name in TABLE_NAMES})
+        tables = Tables(spark, folder)
+        return cls(spark, {name: {"path": tables.path(name)} for name in TABLE_NAMES})
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "Database":

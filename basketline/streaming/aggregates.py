@@ -13,6 +13,7 @@ from basketline.operators import index
 from basketline.operators.cleaning import clean_prices, has_shop, shop_or_unknown
 from basketline.schemas import Schema
 from basketline.sources.batch_store import BatchStore, KeyedTable
+from basketline.sources.scratch import materialize, scratch_scope
 from basketline.streaming.job import StreamJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,8 +78,10 @@ class DailyIndex(_ReplacingJob):
         return index.price_sums(clean_prices(stream), "day", self._config)
 
     def store_batch(self, rows: DataFrame, batch_id: str) -> None:
-        series = index.published(index.index_series(rows, self._weights), "day")
-        super().store_batch(series, batch_id)
+        # State is saved only as the sums are computed, which an empty basket would let Spark skip.
+        with scratch_scope(self.spark):
+            series = index.index_series(materialize(rows), self._weights)
+            super().store_batch(index.published(series, "day"), batch_id)
 
 
 class DeliveryRuns(_ReplacingJob):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketline.plans.file_ledger import FileLedger
 from basketline.sources import storage
-from basketline.sources.listing import as_listing, file_name, list_files
+from basketline.sources.listing import OPEN_COST_BYTES, as_listing, file_name, list_files
 from basketline.streaming.job import StreamJob
 
 _SOURCE_OPTIONS = {
@@ -24,8 +24,11 @@ class FolderIngest(StreamJob):
     and ignores those that it has. Files must appear whole, by being renamed into the folder.
     """
 
-    # The file source looks up every file of a batch in a task of its own unless told otherwise.
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+    # The file source would look up each file in a task of its own, and plan as if to open them all.
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+    }
 
     def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
         super().__init__(spark, root)

@@ -62,7 +62,9 @@ class PriceAlerts(StreamJob):
     Usual prices are the products' medians in `history`, computed once when the job is set up.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame, factor: float = 2) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, history: DataFrame, factor: float = 2
+    ) -> None:
         super().__init__(spark, root)
         self._store = BatchStore(spark, self.root, {"alerts": _ALERTS})
         self._usual = usual_prices(history)

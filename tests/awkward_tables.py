@@ -61,8 +61,8 @@ EDGE_PRICES = [
 ]
 
 PRODUCT_IDS = ["hot"] * 6 + ["001", "1", "001 ", "", "é", "￮", "𠀀", "p", "q", "r", "s", None]
-CATEGORY_IDS = ["A"] * 5 + ["B"] * 3 + ["C", "C", "", "negative", "weightless", "infinite", "mid", None]
-EDGE_DAYS = ["1970-01-01", "2025-05-16", "2025-05-17", "2026-05-17", "2026-05-18", "2028-05-15", "2028-05-16"]
+CATEGORY_IDS = [*"AAAAABBBCC", "", "negative", "weightless", "infinite", "mid", None]
+EDGE_DAYS = "1970-01-01 2025-05-16 2025-05-17 2026-05-17 2026-05-18 2028-05-15 2028-05-16".split()
 ODD_PRICE_TEXTS = [
     *(" 7 ", "+.5", "5.", "1e2", "25E-1", "0", "-3", "1e999", "1e-999", "12.5f", "1,299.00", "１２"),
     *("0x10", "inf", "Infinity", "NaN", " NaN", "5\n", "\t5", " ", "", ".", "1e", None),
@@ -127,7 +127,8 @@ def _feed(chance: random.Random) -> list[tuple]:
         on = _day(chance)
         price = chance.choice(ODD_PRICE_TEXTS if chance.random() < 0.2 else ["5", "10", "20", "21"])
         written = chance.choice(ODD_DATE_TEXTS) if chance.random() < 0.2 else str(on)
-        received = datetime(on.year, on.month, on.day) + timedelta(days=chance.choice([-2, 0, 7, 8, 90]))
+        lag = timedelta(days=chance.choice([-2, 0, 7, 8, 90]))
+        received = datetime(on.year, on.month, on.day) + lag
         ids = chance.choice([*PRODUCT_IDS, "NULL", "new"]), chance.choice(CATEGORY_IDS)
         name = chance.choice(["a", ' "b",\r\n\\ ', "nan", None])
         shop = chance.choice(["s1", "s1", "s1", "s1 ", "s2", "unknown", "NA", "", None])
@@ -152,7 +153,8 @@ def _products(chance: random.Random) -> list[tuple]:
 
 def _archive() -> list[tuple]:
     files = {f"daily_price/{name}": content for name, content in FILES.items()}
+    files["trial/no price.csv"] = NO_PRICE
     return [
         (path, datetime(2026 + position % 2, 1, 1), content)
-        for position, (path, content) in enumerate({**files, "trial/no price.csv": NO_PRICE}.items())
+        for position, (path, content) in enumerate(files.items())
     ]

@@ -12,6 +12,10 @@ from tests.support import day
 
 HEADER = "product_id,category_id,name,price,change_date"
 RICE = f"{HEADER}\n001,A,大米,8,2025-05-17\n"
+LATE = HEADER + "\n003,B,plain,1,20250601" * 500 + "\n003,B,面粉,2,20250701\n"
+QUOTED = f'{HEADER}\n004,B," a, ""b""\r\n\\c\r ",3,2025-05-18\n005,B,5" pot,4,2025-05-18\n'
+REORDERED = "shop,change_date,price,name,category_id,product_id\ns1,2025-05-19,7,NA,B,006\n"
+SHORT = f'\n\n{HEADER},shop\n\n007,A,tea,5,2025-05-20\n008,A\n""\n009,"NA",x,1,2025-05-20\n'
 
 FILES = {
     "utf8.csv": RICE.encode(),
@@ -21,10 +25,10 @@ FILES = {
     "big 100%.csv": codecs.BOM_UTF16_BE + RICE.replace("\n", "\r").encode("utf-16-be"),
     "_hidden.csv": RICE.encode(),
     "wide.csv": f"{HEADER}\n002,A,镕𠀀,9,2025/6/1".encode("gb18030"),
-    "late.csv": (HEADER + "\n003,B,plain,1,20250601" * 500 + "\n003,B,面粉,2,20250701\n").encode("gbk"),
-    "quoted.csv": f'{HEADER}\n004,B," a, ""b""\r\n\\c\r ",3,2025-05-18\n005,B,5" pot,4,2025-05-18\n'.encode(),
-    "reordered.csv": b"shop,change_date,price,name,category_id,product_id\ns1,2025-05-19,7,NA,B,006\n",
-    "short.csv": f'\n\n{HEADER},shop\n\n007,A,tea,5,2025-05-20\n008,A\n""\n009,"NA",x,1,2025-05-20\n'.encode(),
+    "late.csv": LATE.encode("gbk"),
+    "quoted.csv": QUOTED.encode(),
+    "reordered.csv": REORDERED.encode(),
+    "short.csv": SHORT.encode(),
     "broken.csv": f"{HEADER}\n010,A,".encode() + b"\xb4\xf3\xff\xc3\xd7" + b",8,2025-05-21\n",
     "cut.csv": RICE.encode("utf-16") + b"0",
     "ragged.csv": f"{RICE}011,A,x,1,2025-05-17,extra\n".encode(),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketline.schemas import CATEGORIES, PRICES, Schema, ddl
 from basketline.sources.tables import TABLE_NAMES
 
+Rows = DataFrame | Iterable[tuple]
+
 day = date.fromisoformat
 
 
@@ -60,14 +62,14 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     found, wanted = _ordered(actual), _ordered(expected)
     for row, other in zip(found, wanted):
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} is not {other}"
     assert len(found) == len(wanted)
 
 
-def _ordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+def _ordered(rows: Rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]

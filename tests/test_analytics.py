@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from basketline.analytics import profiles
 from basketline.analytics.clipping import clipped_means
@@ -120,7 +119,8 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, data_folder):
 
 def test_few_products_are_counted_exactly(spark, data_folder):
     periods = defaultdict(list)
-    for (category, month), ids in grouped(data_folder, ["category_id", "month"], ["product_id"]).items():
+    months = grouped(data_folder, ["category_id", "month"], ["product_id"])
+    for (category, month), ids in months.items():
         starts = {"month": month, "year": month.replace(month=1), "all": REPORT_WINDOW.start}
         for period in starts.items():
             periods[category, *period] += ids
@@ -177,15 +177,18 @@ def test_sample_is_complete_and_depends_only_on_the_seed(spark, data_folder):
 def resampled_indexes(folder, replicates):
     """Months by replicates, resampled with an ordinary random generator."""
     rows = duck(folder).sql(expected_sql("filter_date_window")).df().dropna(subset="category_id")
-    weights = duck(folder).sql(expected_sql("leaf_weights")).df().groupby("category_id").weight.sum()
+    listed = duck(folder).sql(expected_sql("leaf_weights")).df()
+    weights = listed.groupby("category_id").weight.sum()
     rows["month"], rows["in_base"] = rows.date.dt.to_period("M"), rows.date <= "2026-05-17"
     rows["product"] = rows.product_id.factorize(use_na_sentinel=False)[0]
-    cells = rows.groupby(["category_id", "month", "in_base", "product"]).price.agg(["size", "count", "sum"])
+    prices = rows.groupby(["category_id", "month", "in_base", "product"]).price
+    cells = prices.agg(["size", "count", "sum"])
     copies = np.random.default_rng(6).poisson(size=(rows["product"].max() + 1, replicates))
     taken = pd.DataFrame(copies[cells.index.get_level_values("product")], cells.index)
 
     def means(chosen, keys):
-        size, count, total = (taken.mul(cells[c], axis=0)[chosen].groupby(keys).sum() for c in cells)
+        resampled = (taken.mul(cells[name], axis=0)[chosen] for name in cells)
+        size, count, total = (values.groupby(keys).sum() for values in resampled)
         return size > 0, total / count
 
     in_base = cells.index.get_level_values("in_base").to_numpy()
@@ -197,7 +200,8 @@ def resampled_indexes(folder, replicates):
 
 
 def test_bootstrap_agrees_with_many_more_replicates(spark, sample_folder):
-    found = headline.cpi_bootstrap_error(spark, sample_folder).orderBy("time_period_month").toPandas()
+    errors = headline.cpi_bootstrap_error(spark, sample_folder)
+    found = errors.orderBy("time_period_month").toPandas()
     many = resampled_indexes(sample_folder, 1500)
     close = abs(found.standard_error / many.std(axis=1, ddof=1) - 1) <= 0.3
     below = (many < found.lower_cpi.to_numpy()[:, None]).mean(axis=1)
@@ -207,7 +211,8 @@ def test_bootstrap_agrees_with_many_more_replicates(spark, sample_folder):
 
 
 def test_bootstrap_keeps_the_index_itself_and_repeats_exactly(spark, awkward_folder):
-    first, second = (headline.cpi_bootstrap_error(spark, awkward_folder).collect() for _ in range(2))
+    first = headline.cpi_bootstrap_error(spark, awkward_folder).collect()
+    second = headline.cpi_bootstrap_error(spark, awkward_folder).collect()
     monthly = duck(awkward_folder).sql(expected_sql("cpi_monthly")).fetchall()
     assert_same_rows([row[:2] for row in first], [row[:2] for row in monthly])
     assert_same_rows(first, second)

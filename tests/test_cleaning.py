@@ -10,8 +10,11 @@ from basketline.schemas import RAW_PRICES
 from tests.support import assert_same_rows, day, session_setting, table
 
 NUMBERS = {" 7 ": 7.0, "+.5": 0.5, "5.": 5.0, "-3": -3.0, "25E-1": 2.5, "007": 7.0, "1e-999": 0.0}
-NOT_NUMBERS = ["1e999", "12.5f", "1d", "0x1p3", "1,299", "1_000", "１２", "inf", "NaN", "5\n", "\t5", "."]
-DATES = ["2026-01-02", " 2026-1-2 ", "2026/1/02", "20260102", "2026/1/2 7:5:0", "2026-01-02 23:59:59"]
+NOT_NUMBERS = [*"1e999 12.5f 1d 0x1p3 1,299 1_000 １２ inf NaN .".split(), "5\n", "\t5"]
+DATES = [
+    *("2026-01-02", " 2026-1-2 ", "2026/1/02", "20260102"),
+    *("2026/1/2 7:5:0", "2026-01-02 23:59:59"),
+]
 NOT_DATES = [
     *("2026-02-30", "20261301", "0000-01-01", "2026-01", "2026-01/02", "02/01/2026", "46012"),
     *("2026-01-02 late", "2026-01-02 24:00:00", "2026-01-02T10:00:00", "20260102 10:00:00"),

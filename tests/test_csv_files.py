@@ -32,7 +32,9 @@ COLUMNS = [*PRICE_COLUMNS, "shop"]
 
 def random_files(count):
     chance = random.Random(3)
-    fields = ["a", "大米", "ਊ഍", '5" pot', "", '"x\ny"', '"\r\n\r\n"', '"a,""b""\n"', '"\n"z', '"""\n"']
+    # In UTF-16, the third field's bytes look like line breaks.
+    fields = ["a", "大米", "ਊ഍", '5" pot', ""]
+    fields += ['"x\ny"', '"\r\n\r\n"', '"a,""b""\n"', '"\n"z', '"""\n"']
     encoders = [
         lambda text: text.encode(),
         lambda text: text.encode("utf-8-sig"),

@@ -17,7 +17,7 @@ numPartitions = 36
 """
 
 
-def test_settings_merge_defaults_and_take_secrets_from_the_environment(spark, tmp_path, monkeypatch):
+def test_settings_have_defaults_and_secrets_from_the_environment(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("PRICE_DATABASE_PASSWORD", "made-up")
     (tmp_path / "database.toml").write_text(SETTINGS)
     database = Database.from_file(spark, tmp_path / "database.toml")

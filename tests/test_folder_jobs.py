@@ -49,7 +49,7 @@ def test_transcoding_writes_each_csv_file_and_nothing_else(spark, tmp_path):
 
     status = transcode_folder(spark, source, target)
 
-    wanted = {name: converted(data) for name, data in before.items() if name.lower().endswith(".csv")}
+    wanted = {name: converted(before[name]) for name in before if name.lower().endswith(".csv")}
     assert contents(target) == wanted
     assert contents(source) == before
     assert sorted(path.name for path in tmp_path.iterdir()) == ["in", "out"]
@@ -120,7 +120,8 @@ def test_a_stopped_rewrite_leaves_the_category_file_as_it_was(spark, data, monke
 
 
 def test_whole_run_recovers_damaged_files_and_can_be_repeated(spark, data, caplog):
-    first = read_csv_table(spark, folder_to_report(spark, data, data / "out").report, REPORT).collect()
+    report = folder_to_report(spark, data, data / "out").report
+    first = read_csv_table(spark, report, REPORT).collect()
     result = folder_to_report(spark, data, data / "out")
     assert result.ingest.rows_kept == len(CLEAN_PRICES) + 2
     assert_same_rows(read_csv_table(spark, result.report, REPORT), first)

@@ -70,7 +70,7 @@ def test_report_is_one_sorted_file_that_a_rerun_replaces(spark, inputs, tmp_path
     assert header.split(",") == list(REPORT) and lines == sorted(lines)
     assert_same_rows(
         read_csv_table(spark, path, REPORT),
-        [point(on, cpi) + point(month, MONTHS[month]) for on, cpi, month in DAYS_AND_NEAREST_MONTHS],
+        [point(on, cpi) + point(near, MONTHS[near]) for on, cpi, near in DAYS_AND_NEAREST_MONTHS],
     )
 
 
@@ -117,7 +117,8 @@ def test_unknown_granularity_and_reversed_window_are_refused(inputs):
 def test_database_types_are_accepted(inputs):
     prices, categories = inputs
     at_noon = F.col("date").cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
-    prices = prices.select("category_id", F.col("price").cast("decimal(9,2)"), at_noon.alias("date"))
+    prices = prices.withColumns({"price": F.col("price").cast("decimal(9,2)"), "date": at_noon})
+    prices = prices.drop("product_id", "name")
     categories = categories.withColumn("hierarchy", F.lit(3))
     assert_same_rows(calculate_index(prices, categories), [point(*m) for m in MONTHS.items()])
 

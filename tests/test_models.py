@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketline.models.anomalies import anomaly_scores
 from basketline.models.classifier import NameClassifier, classify_catalog
 from basketline.models.clusters import trend_clusters
-from basketline.models.hedonic import HedonicModel
+from basketline.models.hedonic import HedonicModel, value_catalog
 from basketline.models.trends import category_forecasts
 from basketline.queries import learning
 from basketline.queries.expected import expected_sql
@@ -45,7 +45,8 @@ def test_classifier_scores_every_named_product_the_same_on_a_rerun(spark, data_f
 
 def test_a_saved_classifier_scores_new_names(spark, tmp_path):
     examples = [("green tea", "drink"), ("black tea", "drink"), ("东北大米", "grain")]
-    NameClassifier.fit(table(spark, {"name": "string", "category_id": "string"}, examples)).save(tmp_path)
+    labelled = table(spark, {"name": "string", "category_id": "string"}, examples)
+    NameClassifier.fit(labelled).save(tmp_path)
     names = ["Iced TEA", "x" * 5000 + "香大米", "never seen", None]
     new = table(spark, {"id": "int", "name": "string"}, enumerate(names))
     predicted = NameClassifier.load(spark, tmp_path).predict(new)
@@ -77,12 +78,20 @@ def test_hedonic_model_values_every_unambiguous_priced_product(spark, data_folde
 def test_a_saved_hedonic_model_values_a_new_pack_size(spark, tmp_path):
     sizes = [100.0 * n for n in range(1, 60)]
     rows = [("p", "A", "tea", "brand", size, "g", math.log(size / 10)) for size in sizes]
-    HedonicModel.fit(table(spark, {**PRODUCTS, "log_price": "double"}, rows)).save(f"{tmp_path}/model")
+    priced = table(spark, {**PRODUCTS, "log_price": "double"}, rows)
+    HedonicModel.fit(priced).save(f"{tmp_path}/model")
     new = table(spark, PRODUCTS, [("new", "A", "tea", "other brand", 250.0, "g")])
     valued = HedonicModel.load(f"{tmp_path}/model").predict(new).first()
     assert valued.predicted_price == pytest.approx(25, rel=0.02)
 
 
+def test_one_product_is_enough_for_both_models(spark, tmp_path):
+    catalog = table(spark, PRODUCTS, [("p", "A", "", None, None, None)])
+    valued = value_catalog(catalog, price_table(spark, [("p", "A", "2026-01-01", 4.0)]))
+    assert_same_rows(valued, [("p", "A", 4.0, "train", 4.0)])
+    assert_same_rows(classify_catalog(catalog, tmp_path), [("p", "A", "train", "A")])
+
+
 def test_forecast_keeps_up_with_repeating_the_last_month(spark, sample_folder):
     rows = learning.category_price_forecast(spark, sample_folder).toPandas()
     months = duck(sample_folder).sql(expected_sql("category_months")).df().sort_values("month")
@@ -112,7 +121,8 @@ def test_forecast_covers_the_basket_and_never_sees_later_prices(spark, data_fold
 
 
 def test_every_category_is_in_the_nearest_of_five_clusters(spark, sample_folder):
-    rows = learning.category_trend_clusters(spark, sample_folder).toPandas().set_index("category_id")
+    clusters = learning.category_trend_clusters(spark, sample_folder)
+    rows = clusters.toPandas().set_index("category_id")
     months = duck(sample_folder).sql(expected_sql("category_months")).df()
     logs = np.log(months.pivot(index="category_id", columns="month", values="price").dropna())
     assert sorted(rows.index) == sorted(logs.index)

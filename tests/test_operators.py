@@ -18,11 +18,15 @@ keys = st.sampled_from(["a", "b", None])
 days = st.none() | st.integers(0, 12).map(lambda n: day("2025-12-25") + timedelta(days=n))
 
 
-@pytest.fixture(params=["broadcast", "split"])
+@pytest.fixture(params=["broadcast", "split", "shuffle"])
 def either_join(request, monkeypatch):
     if request.param == "split":
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+        monkeypatch.setattr(lookup, "HOT_ROWS", 2)
+        monkeypatch.setattr(lookup, "SAMPLE_SHARE", 1.0)
+    if request.param == "shuffle":
+        monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
 
 
 @settings(max_examples=20, deadline=None, derandomize=True, database=None)
@@ -59,7 +63,8 @@ def test_lookup_equals_a_plain_join(spark, either_join, how):
     rows = table(spark, {"n": "int", "key": "string"}, enumerate(names))
     entries = [("hot", 1), ("a", None), ("b", 3), ("unused", 4), (None, 5)]
     per_key = table(spark, {"key": "string", "value": "int"}, entries)
-    assert_same_rows(lookup.Lookup(per_key, ["key"]).join(rows, how), rows.join(per_key, "key", how))
+    joined = lookup.Lookup(per_key, ["key"]).join(rows, how)
+    assert_same_rows(joined, rows.join(per_key, "key", how))
 
 
 @pytest.mark.parametrize("values_per_task", [median.VALUES_PER_TASK, 20])
@@ -77,7 +82,8 @@ def test_middle_values_are_exact(spark, monkeypatch, values_per_task):
     wanted = [("none", 0, None, None)]
     for key, values in groups.items():
         known = [value for value in values if value is not None]
-        wanted.append((key, len(known), statistics.median_low(known), statistics.median_high(known)))
+        middle = statistics.median_low(known), statistics.median_high(known)
+        wanted.append((key, len(known), *middle))
     values = table(spark, {"key": "string", "x": "double"}, rows)
     assert_same_rows(median.middle_values(values, ["key"], "x"), wanted)
 
@@ -92,7 +98,8 @@ def distances_from(start, links):
 
 
 def test_shortest_paths_follow_deep_chains_shortcuts_and_cycles(spark):
-    links = [(n, n + 1) for n in range(20)] + [(3, 9), (3, 9), (15, 12), (30, 30), (31, 32), (32, 31)]
+    links = [(n, n + 1) for n in range(20)]
+    links += [(3, 9), (3, 9), (15, 12), (30, 30), (31, 32), (32, 31)]
     paths = shortest_paths(table(spark, {"source": "int", "target": "int"}, [*links, (None, 1)]))
     wanted = [
         (source, target, distance)
@@ -108,7 +115,8 @@ def test_components_join_long_chains_and_stars(spark, either_join):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 140)] + [(7, 7)]
     edges += [tuple(chance.sample(range(200, 260), 2)) for _ in range(30)]
     found = defaultdict(set)
-    for node, component in connected_components(table(spark, {"a": "int", "b": "int"}, edges)).collect():
+    labels = connected_components(table(spark, {"a": "int", "b": "int"}, edges))
+    for node, component in labels.collect():
         found[component].add(node)
     both_ways = edges + [(b, a) for a, b in edges]
     wanted = {frozenset(distances_from(a, both_ways)) for a, _ in edges}

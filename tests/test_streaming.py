@@ -20,7 +20,7 @@ from basketline.streaming.folder import FolderIngest
 from basketline.streaming.job import feed_stream
 from basketline.streaming.lines import CleanFeed, PriceAlerts
 from tests.price_files import CLEAN_PRICES, FILES, deliveries, parse, write_files
-from tests.support import Stopped, arrow_table, assert_same_rows, duck
+from tests.support import Stopped, arrow_table, assert_same_rows, basket_table, duck
 
 # For each stated result: the job, the static table that it needs, and how to read it.
 JOBS = {
@@ -103,3 +103,9 @@ def test_watched_folder_loads_each_file_once_and_notes_every_file(spark, tmp_pat
         job.ledger.entries().select("path", "status"),
         [(path, parse(content)[0]) for path, content in deliveries(FILES).items()],
     )
+
+
+def test_the_index_stream_goes_on_while_its_series_is_empty(spark, awkward_folder, tmp_path):
+    job = DailyIndex(spark, tmp_path, basket_table(spark, []))
+    job.catch_up(feed_stream(spark, Tables(spark, awkward_folder).path("raw_prices")))
+    assert job.read().count() == 0
