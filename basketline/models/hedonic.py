@@ -19,9 +19,11 @@ from basketline.sources.scratch import materialize
 
 # How far each kind of trait is expected to move a log price, and how far everything else does.
 # The smaller a trait's spread, the more products it takes to earn an effect.
-TRAIT_SPREADS = {"category": 1.5, "unit": 3.0, "brand": 0.2, "word": 0.1}
+TRAIT_SPREADS = {"category": 0.7, "family": 0.7, "unit": 3.0, "brand": 0.2, "word": 0.1}
 UNEXPLAINED_SPREAD = 0.2
 
+_STATED_PACK = r"(?<![\d.])(\d++(?:\.\d++)?) ?(g|ml|pc)(?![a-z])"
+
 
 @dataclass(frozen=True)
 class HedonicModel:
@@ -100,12 +102,21 @@ def value_catalog(
 
 def _with_traits(products: DataFrame) -> DataFrame:
     """Add `log_size` and `traits`: facts written kind=value, and the bare words of the name."""
-    size = F.when(is_positive(F.col("pack_size")), F.col("pack_size"))
-    # The unit's effect offsets the scale of its sizes, so a product without a size has its own.
-    unit = F.when(size.isNull(), "no size").otherwise(F.col("pack_unit"))
-    facts = {"category": "category_id", "brand": "brand", "unit": unit}
-    labelled = F.array(*(F.concat_ws("", F.lit(f"{kind}="), fact) for kind, fact in facts.items()))
-    without_brand = F.replace(F.lower("name"), F.lower(F.coalesce("brand", F.lit(""))), F.lit(" "))
+    name, code = F.lower("name"), F.col("category_id")
+    # Where the catalog lacks the pack, the name usually states it.
+    stated_size, stated_unit = (F.regexp_extract(name, _STATED_PACK, group) for group in (1, 2))
+    sizes = F.col("pack_size"), F.nullif(stated_size, F.lit("")).try_cast("double")
+    size = F.coalesce(*(F.when(is_positive(size), size) for size in sizes))
+    facts = [
+        ("category", code),
+        # Codes grow by two digits per level, so a new category starts from its relatives' prices.
+        *(("family", F.left(code, F.length(code) - digits)) for digits in (2, 4)),
+        ("brand", F.col("brand")),
+        # The unit's effect offsets the scale of its sizes, so having no size is a unit of its own.
+        ("unit", F.when(size.isNull(), "no size").otherwise(F.coalesce("pack_unit", stated_unit))),
+    ]
+    labelled = F.array(*(F.concat_ws("", F.lit(f"{kind}="), fact) for kind, fact in facts))
+    without_brand = F.replace(name, F.lower(F.coalesce("brand", F.lit(""))), F.lit(" "))
     return products.withColumns(
         {
             "traits": F.concat(labelled, name_words(without_brand)),
