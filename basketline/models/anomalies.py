@@ -1,33 +1,38 @@
 """Ranking suspicious prices for review, and telling entry errors from real price movements.
 
 A price is compared with its product's level on the priced days before and after it. How large a
-move is normal is learned for each category. An unusual move is then given the first explanation
-that fits, and the less innocent the explanation, the more of its size counts towards its score.
+move is normal, and how whole categories move with the seasons, is learned from the history. An
+unusual move is then given the first explanation that fits, and the less innocent the explanation,
+the more of the move counts towards its score. Levels and moves are in log prices throughout.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.periods import month_of
 from basketline.operators.lookup import Lookup
-from basketline.operators.observations import usable_prices
+from basketline.operators.observations import CATEGORY, usable_prices
 from basketline.sources.scratch import materialize
 
-# The explanations in the order in which they are tried, and how much each leaves to review.
+# How much of a move each explanation leaves to review.
 SUSPICION = {
     "decimal_slip": 1.0,
+    "spike": 0.8,
+    "unconfirmed": 0.5,
+    "price_change": 0.3,
     "promotion": 0.1,
     "seasonal": 0.1,
-    "price_change": 0.3,
-    "spike": 0.8,
 }
+# Products without a category in the catalog are learned from together, under this name.
+UNLISTED = "unlisted"
 PROMOTION_DAYS = 30
-DEEPEST_PROMOTION = 0.4
+LARGEST_REAL_MOVE = math.log(2.5)
 
 _DAY = ["product_id", "date"]
+_SEASON = ["category_id", "previous_month", "month"]
 _SMALLEST_NORMAL_MOVE = 0.02
 _SLIP_TOLERANCE = 0.2
 _CHANGES_FOR_A_SEASON = 5
@@ -40,7 +45,8 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
 
         decimal_slip  about a power of ten off
         promotion     a plausible cut that is taken back soon
-        seasonal      the rest of the category moved the same way that month
+        seasonal      the rest of the category moved alike over the same months
+        unconfirmed   there is no later price to judge by
         price_change  the product stays at the new price
         spike         none of these
 
@@ -59,51 +65,44 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
         .withColumn("normal_move", F.lit(_SMALLEST_NORMAL_MOVE))
         .where(day_stands_out | (F.col("level") != F.col("previous")))
     )
-    habits = Lookup(_category_habits(days), ["category_id"])
-    days = habits.join(days, "left").withColumns(
-        {
-            "normal_move": F.greatest("normal_move", "median_move"),
-            "common_move": F.try_element_at("common_move", F.col("month")),
-        }
+    usual_moves, seasonal_moves = _learn_moves(days)
+    suspect_days = (
+        usual_moves.join(days, "left")
+        .withColumn("normal_move", F.greatest("normal_move", "usual_move"))
+        .where(day_stands_out)
     )
+    suspect = Lookup(seasonal_moves.join(suspect_days, "left"), _DAY)
 
-    suspect = Lookup(days.where(day_stands_out), _DAY)
-    context = suspect.table.columns
-    suspicion = F.create_map(*(F.lit(part) for entry in SUSPICION.items() for part in entry))
+    suspicion = F.map_from_arrays(F.lit(list(SUSPICION)), F.lit(list(SUSPICION.values())))
     return (
         suspect.join(usable.select(*_DAY, "price"))
         .where(stands_out("price"))
-        .groupBy(*context, "price")
-        .agg(F.count("*").alias("price_rows"))
         .withColumn("kind", _explanation(F.log("price")))
-        .select(
+        .groupBy(
             "product_id",
             "category_id",
             "date",
             "price",
-            "price_rows",
             F.exp("expected").alias("expected_price"),
             "kind",
             (_surprise(F.log("price")) * suspicion[F.col("kind")]).alias("score"),
         )
+        .agg(F.count("*").alias("price_rows"))
         .orderBy(F.desc("score"), *_DAY, "price")
     )
 
 
 def _days_in_context(usable: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per product and day, with the log price levels around it."""
+    """One row per product and day, with the levels around it."""
     history = Window.partitionBy("product_id").orderBy("day")
-    soon = history.rangeBetween(1, PROMOTION_DAYS)
-    lately = history.rangeBetween(-PROMOTION_DAYS, -1)
-
-    def median_of_three(shift: Callable[[str, int], Column]) -> Column:
-        a, b, c = (shift("level", days).over(history) for days in (1, 2, 3))
-        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-
-    before, after = median_of_three(F.lag), median_of_three(F.lead)
+    earlier = [F.lag("level", days).over(history) for days in (1, 2, 3)]
+    later = [F.lead("level", days).over(history) for days in (1, 2, 3)]
+    lately = F.max("level").over(history.rangeBetween(-PROMOTION_DAYS, -1))
+    soon = F.max("level").over(history.rangeBetween(1, PROMOTION_DAYS))
+    before, after = _median_of_three(earlier), _median_of_three(later)
     # The first days have too little behind them for a median to outvote a wrong price.
-    settled = F.row_number().over(history) > 3
-    listed = products.groupBy("product_id").agg(F.min("category_id").alias("listed_category"))
+    expected = F.when(earlier[-1].isNull(), F.coalesce(after, before)).otherwise(before)
+    listed = products.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
     return (
         usable.groupBy(*_DAY)
         .agg(
@@ -112,69 +111,76 @@ def _days_in_context(usable: DataFrame, products: DataFrame) -> DataFrame:
             F.max("price").alias("highest"),
         )
         .join(listed, "product_id", "left")
-        .withColumn("day", F.unix_date("date"))
-        .select(
-            *_DAY,
-            F.col("listed_category").alias("category_id"),
-            month_of("date").alias("month"),
-            "level",
-            "lowest",
-            "highest",
-            F.lag("level").over(history).alias("previous"),
-            F.when(settled, before).otherwise(F.coalesce(after, before)).alias("expected"),
-            after.alias("afterwards"),
-            F.max("level").over(soon).alias("next_peak"),
-            F.max("level").over(lately).alias("last_peak"),
+        .fillna({"category_id": UNLISTED})
+        .withColumns({"day": F.unix_date("date"), "month": month_of("date")})
+        .withColumns(
+            {
+                "previous": earlier[0],
+                "previous_month": F.lag("month").over(history),
+                "expected": expected,
+                "afterwards": after,
+                "last_peak": F.greatest(lately, *earlier),
+                "next_peak": F.greatest(soon, *later),
+            }
         )
     )
 
 
-def _category_habits(days: DataFrame) -> DataFrame:
-    """Per category: the median size of a price change, and the median change in each month."""
+def _median_of_three(levels: Sequence[Column]) -> Column:
+    """Nulls are skipped, and of two levels the higher counts."""
+    a, b, c = levels
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
+
+
+def _learn_moves(days: DataFrame) -> tuple[Lookup, Lookup]:
+    """Each category's median size of a change, and its median change between two given months."""
     # Counting the changes by whole percent leaves little for the medians, however many there are.
-    change = F.rint(100 * (F.col("level") - F.col("previous"))) / 100
-    changes = days.groupBy("category_id", "month", change.alias("change")).count().dropna()
-    changes = changes.where(F.col("change") != 0)
-    usual = changes.groupBy("category_id").agg(
-        F.percentile(F.abs("change"), 0.5, F.col("count")).alias("median_move")
+    change, count = F.col("change"), F.col("count")
+    changes = materialize(
+        days.withColumn("change", F.rint(100 * (F.col("level") - F.col("previous"))) / 100)
+        .where((change != 0) & _is_plausible(change))
+        .groupBy(*_SEASON, "change")
+        .count()
     )
-    seasonal = (
-        changes.groupBy("category_id", "month")
-        .agg(
-            F.percentile("change", 0.5, F.col("count")).alias("move"),
-            F.sum("count").alias("count"),
-        )
-        .where(F.col("count") >= _CHANGES_FOR_A_SEASON)
-        .groupBy("category_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "move"))).alias("common_move"))
+    usual = changes.groupBy(*CATEGORY).agg(
+        F.percentile(F.abs(change), 0.5, count).alias("usual_move")
     )
-    return usual.join(seasonal, "category_id", "left")
+    shared = F.sum(count) >= _CHANGES_FOR_A_SEASON
+    seasonal = changes.groupBy(*_SEASON).agg(
+        F.when(shared, F.percentile(change, 0.5, count)).alias("seasonal_move")
+    )
+    return Lookup(usual, CATEGORY), Lookup(seasonal.dropna(), _SEASON)
+
+
+def _is_plausible(move: Column) -> Column:
+    """Whether a move could be real. Learning from the others would make errors look normal."""
+    return F.abs(move) <= LARGEST_REAL_MOVE
 
 
 def _surprise(log_price: Column) -> Column:
     """The distance, in normal moves, to the nearest level that would be no news.
 
-    Those are the expected level, and any plausible recent one: yesterday's price going on, or the
+    Those are the expected level, and any plausible recent one: the last price going on, or the
     regular price coming back after a promotion.
     """
-    expected = F.col("expected")
 
     def distance_to(level: str) -> Column:
-        plausible = F.abs(F.col(level) - expected) <= -math.log(DEEPEST_PROMOTION)
+        plausible = _is_plausible(F.col(level) - F.col("expected"))
         return F.when(plausible, F.abs(log_price - F.col(level)))
 
     return F.least(*map(distance_to, ["expected", "previous", "last_peak"])) / F.col("normal_move")
 
 
 def _explanation(log_price: Column) -> Column:
-    move = log_price - F.col("expected")
+    move, afterwards = log_price - F.col("expected"), F.col("afterwards")
     decades = move / math.log(10)
-    slipped = (F.round(decades) != 0) & (F.abs(decades - F.round(decades)) <= _SLIP_TOLERANCE)
+    slipped = (F.rint(decades) != 0) & (F.abs(decades - F.rint(decades)) <= _SLIP_TOLERANCE)
     taken_back = F.col("next_peak") > log_price - move / 2
     return (
         F.when(slipped, "decimal_slip")
-        .when(move.between(math.log(DEEPEST_PROMOTION), 0) & taken_back, "promotion")
-        .when(F.try_divide("common_move", move) >= 0.5, "seasonal")
-        .when(F.abs(log_price - F.col("afterwards")) < F.abs(move) / 2, "price_change")
+        .when((move < 0) & _is_plausible(move) & taken_back, "promotion")
+        .when(F.try_divide("seasonal_move", move) >= 0.5, "seasonal")
+        .when(afterwards.isNull(), "unconfirmed")
+        .when(F.abs(log_price - afterwards) < F.abs(move) / 2, "price_change")
         .otherwise("spike")
     )

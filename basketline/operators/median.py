@@ -15,6 +15,7 @@ from basketline.operators.lookup import Lookup
 from basketline.sources.scratch import materialize
 
 VALUES_PER_TASK = 200_000
+_SAMPLED_VALUES = 1000
 _BUCKET_BITS = 8
 
 
@@ -25,8 +26,13 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
 
 def split_crowded(counts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The counts of the groups that fit in one task, and of the others if there are any."""
-    crowded = counts.groupBy(*keys).count().where(F.col("count") > VALUES_PER_TASK)
+    """The counts of the groups that fit in one task, and of the others if there are any.
+
+    Group sizes are judged from a sample. That decides where a group is computed, not its result.
+    """
+    share = min(1.0, _SAMPLED_VALUES / VALUES_PER_TASK)
+    sizes = counts.sample(share, seed=1).groupBy(*keys).count()
+    crowded = sizes.where(F.col("count") > VALUES_PER_TASK * share)
     if crowded.isEmpty():
         return counts, None
     groups = Lookup(crowded, keys)

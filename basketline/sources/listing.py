@@ -38,7 +38,8 @@ _ARROW_TYPES = {
 def list_files(spark: SparkSession, path: str, suffix: str = LOWER_CASE_CSV) -> DataFrame:
     """The files directly in a folder whose names end in the pattern `suffix`.
 
-    A path to a file lists that file, and a path to nothing gives an empty listing.
+    A path to a file lists that file, and a path to nothing gives an empty listing. As with Spark's
+    file sources, the application sees only names and sizes; the tasks read the files.
     """
     folder = storage.qualify(spark, path)
     entry = storage.describe(folder)

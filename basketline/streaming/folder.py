@@ -6,15 +6,7 @@ from pyspark.sql import functions as F
 from basketline.plans.file_ledger import FileLedger
 from basketline.sources import storage
 from basketline.sources.listing import OPEN_COST_BYTES, as_listing, file_name, list_files
-from basketline.streaming.job import StreamJob
-
-_SOURCE_OPTIONS = {
-    "pathGlobFilter": "*.csv",
-    # A file that is moved in keeps its old modification time, and must still be taken.
-    "maxFileAge": "36500d",
-    # Otherwise subfolders are taken for partitions. Their files are filtered out by path.
-    "recursiveFileLookup": True,
-}
+from basketline.streaming.job import StreamJob, file_reader
 
 
 class FolderIngest(StreamJob):
@@ -38,10 +30,13 @@ class FolderIngest(StreamJob):
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of the CSV files in the folder, to start the job on."""
+        # Without the recursive lookup, subfolders are taken for partitions. Their files are
+        # filtered out by path.
         return (
-            self.spark.readStream.format("binaryFile")
+            file_reader(self.spark, files_per_batch)
+            .format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(**_SOURCE_OPTIONS, maxFilesPerTrigger=files_per_batch)
+            .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
             .load(self._folder)
         )
 

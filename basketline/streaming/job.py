@@ -6,27 +6,31 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from basketline.schemas import FEED, ddl
 from basketline.sources import storage
 
 
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, also one moved in with an old modification time."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """The feed as a stream, from a folder in which Parquet files arrive or from one such file."""
     path = storage.qualify(spark, path)
     if storage.describe(path).is_file:
         # A file stream takes a folder or a pattern, so a single file is written as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(ddl(FEED)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_reader(spark, files_per_batch).schema(ddl(FEED)).parquet(path)
 
 
 class StreamJob(ABC):
     """A streaming query whose batches are stored by `store_batch`.
 
-    Spark offers a batch again if it stopped before noting it as done, so `store_batch` has to
-    recognise batches that it already holds.
+    Spark offers a batch again if it stopped before noting it as done, so storing a batch twice
+    has to leave the same result as storing it once.
     """
 
     output_mode: ClassVar[str] = "append"
@@ -43,7 +47,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store_batch(self, rows: DataFrame, batch_id: str) -> None:
-        """Store one batch of the transformed stream, at most once."""
+        """Store one batch of the transformed stream."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every `interval`, such as "1 minute"; without one, catch up and stop."""

@@ -31,10 +31,7 @@ def test_classifier_is_right_on_held_out_products(spark, sample_folder):
 
 def test_classifier_scores_every_named_product_the_same_on_a_rerun(spark, data_folder, tmp_path):
     rows = learning.product_category_classifier(spark, data_folder).collect()
-    labels = duck(data_folder).sql(
-        "SELECT product_id, if(count(DISTINCT category_id) = 1, min(category_id), NULL) "
-        "FROM products WHERE product_id IS NOT NULL GROUP BY ALL HAVING count(name) > 0"
-    )
+    labels = duck(data_folder).sql(expected_sql("known_categories"))
     assert_same_rows([row[:2] for row in rows], labels.fetchall())
     assert all((row.split == "unlabelled") == (row.known_category is None) for row in rows)
     learned = {row.known_category for row in rows if row.split == "train"}
@@ -65,12 +62,7 @@ def test_hedonic_model_beats_the_category_mean_on_held_out_products(spark, sampl
 
 def test_hedonic_model_values_every_unambiguous_priced_product(spark, data_folder):
     rows = learning.hedonic_price_model(spark, data_folder).collect()
-    actual = duck(data_folder).sql(
-        "SELECT product_id, listed.category_id, geomean(price) FROM (FROM (SELECT DISTINCT * "
-        "FROM products) QUALIFY count(*) OVER (PARTITION BY product_id) = 1) listed "
-        f"JOIN ({expected_sql('reported_prices')}) USING (product_id) "
-        "WHERE listed.category_id IS NOT NULL GROUP BY ALL"
-    )
+    actual = duck(data_folder).sql(expected_sql("catalog_prices"))
     assert_same_rows([row[:3] for row in rows], actual.fetchall())
     assert all(0 < row.predicted_price < math.inf for row in rows)
 
@@ -105,13 +97,7 @@ def test_forecast_keeps_up_with_repeating_the_last_month(spark, sample_folder):
 
 def test_forecast_covers_the_basket_and_never_sees_later_prices(spark, data_folder):
     rows = learning.category_price_forecast(spark, data_folder)
-    actual = duck(data_folder).sql(
-        f"WITH means AS ({expected_sql('category_months')}) FROM (SELECT category_id, "
-        "unnest(range(DATE '2027-11-01', DATE '2028-05-01', INTERVAL 1 MONTH))::DATE AS month "
-        "FROM (SELECT category_id FROM means WHERE month < '2027-11-01' GROUP BY ALL "
-        "HAVING count(*) >= 12 INTERSECT SELECT category_id FROM categories WHERE hierarchy = '3')"
-        ") LEFT JOIN means USING (category_id, month)"
-    )
+    actual = duck(data_folder).sql(expected_sql("forecast_months"))
     assert_same_rows(rows.drop("forecast_price"), actual.fetchall())
     assert all(0 < row.forecast_price < math.inf for row in rows.collect())
 

@@ -1,5 +1,6 @@
 """Streaming results do not depend on order, batch sizes, stops or restarts."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -57,7 +58,10 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, awkward_fold
 
     def arrive(*parts):
         for part in parts:
-            pq.write_table(feed.take(order[part::4]), tmp_path / "feed" / f"{part}.parquet")
+            file = tmp_path / "feed" / f"{part}.parquet"
+            pq.write_table(feed.take(order[part::4]), file)
+            # Each file looks years older than the one before it.
+            os.utime(file, (0, 1e9 - part * 1e8))
         return feed_stream(spark, tmp_path / "feed", files_per_batch=1)
 
     def new_job():
