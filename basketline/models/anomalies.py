@@ -46,7 +46,7 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
         decimal_slip  about a power of ten off
         promotion     a plausible cut that is taken back soon
         seasonal      the rest of the category moved alike over the same months
-        unconfirmed   there is no later price to judge by
+        unconfirmed   there is no later price to compare with
         price_change  the product stays at the new price
         spike         none of these
 

@@ -15,7 +15,6 @@ from basketline.operators.lookup import Lookup
 from basketline.sources.scratch import materialize
 
 VALUES_PER_TASK = 200_000
-_SAMPLED_VALUES = 1000
 _BUCKET_BITS = 8
 
 
@@ -26,13 +25,8 @@ def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
 
 
 def split_crowded(counts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The counts of the groups that fit in one task, and of the others if there are any.
-
-    Group sizes are judged from a sample. That decides where a group is computed, not its result.
-    """
-    share = min(1.0, _SAMPLED_VALUES / VALUES_PER_TASK)
-    sizes = counts.sample(share, seed=1).groupBy(*keys).count()
-    crowded = sizes.where(F.col("count") > VALUES_PER_TASK * share)
+    """The counts of the groups that fit in one task, and of the others if there are any."""
+    crowded = counts.groupBy(*keys).count().where(F.col("count") > VALUES_PER_TASK)
     if crowded.isEmpty():
         return counts, None
     groups = Lookup(crowded, keys)
@@ -70,7 +64,7 @@ def _middle(ranges: DataFrame, keys: Sequence[str], low: str, high: str) -> Data
 def _narrow(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each group's distinct values into equal buckets, and clamp to the middle ones."""
     buckets = 1 << _BUCKET_BITS
-    shares = F.expr(f"array({', '.join(f'{step / buckets}D' for step in range(1, buckets))})")
+    shares = [step / buckets for step in range(1, buckets)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", shares, buckets).alias("cuts"))
 
     # A binary search among the cuts, one bit of the bucket number at a time.

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketches per category and month would otherwise sort their input from 128 groups on.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # The default of 100 generated classes is less than one run of the report needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

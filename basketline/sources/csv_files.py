@@ -12,26 +12,26 @@ of these statuses, the first that applies, and the second pass reads the files w
     ok              none of the above
 """
 
-import io
 import logging
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
-from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.functions.parsing import null_if_missing
 from basketline.schemas import RAW_PRICES
-from basketline.sources.encoding import detect_encoding
+from basketline.sources.csv_text import as_line, ends_in_quotes, split_records
+from basketline.sources.encoding import to_utf8
 from basketline.sources.listing import for_each_file
 from basketline.sources.pieces import (
     PIECE_BYTES,
     PIECES,
     archived_pieces,
-    open_piece,
-    parse_rows,
+    piece_content,
     split_files,
 )
 from basketline.sources.scratch import materialize
@@ -140,32 +140,26 @@ def _audit(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def _rows(stream: BinaryIO, encoding: str, errors: str) -> Iterator[list[str]]:
-    stream.seek(0)
-    return parse_rows(io.TextIOWrapper(stream, encoding, errors, newline=""))
+def _inspect_piece(piece: dict) -> Iterator[tuple]:
+    encoding, decodable, text = to_utf8(piece_content(piece), piece["encoding"])
+    first, table, others = split_records(text)
+    widths = Counter(map(len, others))
+    records, widest = bool(first) + len(table) + widths.total(), max([len(first), *widths])
+    place = itemgetter(*PIECES)({**piece, "encoding": encoding})
+    yield (*place, decodable, not ends_in_quotes(text), records, widest, first)
 
 
-def _inspect_piece(piece: dict) -> Iterator[tuple]:
-    stream = open_piece(piece)
-    piece = {**piece, "encoding": detect_encoding(stream, piece["encoding"])}
-    decodable, records, widest, first_record, row = True, 0, 0, None, None
-    try:
-        for row in _rows(stream, piece["encoding"], "strict"):
-            if row:
-                records += 1
-                widest = max(widest, len(row))
-                first_record = first_record or row
-    except UnicodeError:
-        decodable = False
-    yield (*(piece[name] for name in PIECES), decodable, not row, records, widest, first_record)
-
-
-def _read_piece(piece: dict, columns: Sequence[str]) -> Iterator[tuple]:
-    stream = open_piece(piece)
-    records = filter(None, _rows(stream, detect_encoding(stream, piece["encoding"]), "replace"))
-    header = piece["header"] if piece.get("follows_header") else next(records, [])
-    # Each record is extended by nulls and the path, so one lookup also covers short records and
+def _read_piece(piece: dict, columns: Sequence[str]) -> Iterator[tuple | pa.Table]:
+    _, _, text = to_utf8(piece_content(piece), piece["encoding"])
+    if piece.get("follows_header"):
+        text = as_line(piece["header"]) + text
+    header, table, others = split_records(text)
+
+    # Records are extended by nulls and the path, so that one lookup also covers short records and
     # absent columns.
-    tail = [None] * (len(header) + 1) + [piece["path"]]
     pick = itemgetter(-1, *(header.index(name) if name in header else -2 for name in columns))
-    return (pick(record + tail) for record in records)
+    tail = [None] * (len(header) + 1) + [piece["path"]]
+    yield from (pick(record + tail) for record in others)
+    if len(table):
+        extended = [*table.columns, pa.nulls(len(table)), pa.repeat(piece["path"], len(table))]
+        yield pa.table(list(pick(extended)), names=["path", *columns])

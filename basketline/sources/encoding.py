@@ -37,6 +37,17 @@ def is_decodable(stream: BinaryIO, encoding: str) -> bool:
     return True
 
 
+def to_utf8(content: bytes, declared: str | None = None) -> tuple[str, bool, bytes]:
+    """The content's encoding, whether every byte is valid in it, and its text as UTF-8."""
+    encoding = detect_encoding(io.BytesIO(content), declared)
+    if encoding == "utf-8" and not declared:
+        return encoding, True, content
+    try:
+        return encoding, True, content.decode(encoding).encode()
+    except UnicodeError:
+        return encoding, False, content.decode(encoding, errors="replace").encode()
+
+
 def normalized_text(stream: BinaryIO, encoding: str) -> Iterator[str]:
     """The text without its mark and its undecodable bytes, with every line ending in LF."""
     decoder = codecs.getincrementaldecoder(encoding)(errors="ignore")

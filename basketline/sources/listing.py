@@ -9,7 +9,7 @@ import math
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,14 +89,19 @@ def task_count(spark: SparkSession, items: int, total_bytes: int) -> int:
 
 
 def for_each_file(
-    files: DataFrame, step: Callable[[dict], Iterable[tuple]], schema: Schema
+    files: DataFrame, step: Callable[[dict], Iterable[tuple | pa.Table]], schema: Schema
 ) -> DataFrame:
-    """The rows that `step` yields for each input row, passed to the JVM in Arrow batches."""
+    """What `step` yields for each input row: single rows, or whole Arrow tables of them."""
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in step(file))
-        while chunk := list(islice(rows, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        results = (found for batch in batches for file in batch.to_pylist() for found in step(file))
+        for kind, alike in groupby(results, type):
+            if kind is tuple:
+                while rows := list(islice(alike, _BATCH_ROWS)):
+                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+            else:
+                for table in alike:
+                    yield from pa.table(table.columns, schema=arrow_schema).to_batches(_BATCH_ROWS)
 
     return files.mapInArrow(run, ddl(schema))

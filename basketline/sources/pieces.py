@@ -9,18 +9,15 @@ is therefore read under both assumptions, starting inside and outside quotes, an
 file's blocks then works out which one was true.
 """
 
-import csv
-import io
 import re
-from collections import deque
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.sources.encoding import FALLBACK_ENCODING, MARKS, detect_encoding, read_mark
+from basketline.sources.csv_text import ends_in_quotes
+from basketline.sources.encoding import FALLBACK_ENCODING, MARKS, read_mark, to_utf8
 from basketline.sources.listing import LISTING, for_each_file, task_count
 from basketline.sources.storage import open_input
 
@@ -29,7 +26,6 @@ PIECE_BYTES = 32 << 20
 PIECES = {**LISTING, "start": "bigint", "end": "bigint", "encoding": "string"}
 _BLOCKS = {**PIECES, "open_if_outside": "boolean", "open_if_inside": "boolean"}
 _LOOKAHEAD_BYTES = 64 << 10
-_LONGEST_FIELD = 2**31 - 1
 
 
 def split_files(
@@ -66,22 +62,14 @@ def archived_pieces(archive: DataFrame) -> DataFrame:
     return _as_single_pieces(listing, encoding=None)
 
 
-def open_piece(piece: dict) -> BinaryIO:
+def piece_content(piece: dict) -> bytes:
     """The piece's bytes behind its file's byte-order mark, so that it decodes like a file."""
     if "content" in piece:
-        return io.BytesIO(piece["content"])
+        return piece["content"]
     with open_input(piece["location"]) as file:
-        mark = read_mark(file) if piece["start"] else b""
-        return io.BytesIO(mark + file.read_at(piece["end"] - piece["start"], piece["start"]))
-
-
-def parse_rows(lines: Iterable[str]) -> Iterator[list[str]]:
-    """The fields of each line or quoted run of lines; blank lines have none.
-
-    One blank line is added, so the last row is empty unless an open quote swallowed that line.
-    """
-    csv.field_size_limit(_LONGEST_FIELD)
-    return csv.reader(chain(lines, ["\n"]))
+        # Without a mark, a blank line keeps the piece's own first bytes from being taken for one.
+        lead = (read_mark(file) or b"\n") if piece["start"] else b""
+        return lead + file.read_at(piece["end"] - piece["start"], piece["start"])
 
 
 def _as_single_pieces(listing: DataFrame, encoding: str | None) -> DataFrame:
@@ -138,18 +126,12 @@ def _probe_block(block: dict) -> Iterator[tuple]:
         start, end = (_line_start(file, block[edge]) for edge in ("start", "end"))
     if start == end:
         return
-    stream = open_piece({**block, "start": start, "end": end})
-    encoding = detect_encoding(stream, block["encoding"])
-    text = stream.getvalue().decode(encoding, errors="replace")
-    endings = (_ends_open(text), _ends_open('"' + text))
+    content = piece_content({**block, "start": start, "end": end})
+    encoding, _, text = to_utf8(content, block["encoding"])
+    endings = ends_in_quotes(text), ends_in_quotes(b'"' + text)
     yield (*(block[name] for name in LISTING), start, end, encoding, *endings)
 
 
-def _ends_open(text: str) -> bool:
-    (last_row,) = deque(parse_rows(io.StringIO(text, newline="")), maxlen=1)
-    return bool(last_row)
-
-
 def _line_start(file: BinaryIO, offset: int) -> int:
     """The position just after the first CR or LF at or after `offset`, else the file's end.
 

@@ -33,16 +33,18 @@ def _resolve(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
-    """The path with its file system spelled out, as Spark would resolve it."""
-    path = os.fspath(path).rstrip("/")
-    if _URI.fullmatch(path):
-        return path
-    default = spark.sql("SET fs.defaultFS").first()["value"]
-    if default.startswith("file:"):
-        return f"file:{os.path.abspath(path)}"
-    if not path.startswith("/"):
-        raise ValueError(f"{path!r} must be an absolute path on {default}")
-    return default.rstrip("/") + path
+    """The path as Spark would resolve it, in one spelling and with its file system named."""
+    path = os.fspath(path)
+    if not _URI.fullmatch(path):
+        default = spark.sql("SET fs.defaultFS").first()["value"]
+        if default.startswith("file:"):
+            path = os.path.abspath(path)
+        elif not path.startswith("/"):
+            raise ValueError(f"{path!r} must be an absolute path on {default}")
+        path = f"{default.rstrip('/')}/{path.lstrip('/')}"
+    scheme, authority, inner = _URI.fullmatch(path).groups("")
+    host = f"//{authority}" if authority else ""
+    return f"{scheme}:{host}{posixpath.normpath('/' + inner.lstrip('/'))}"
 
 
 def describe(path: str) -> fs.FileInfo:

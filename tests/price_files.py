@@ -81,20 +81,28 @@ def converted(content: bytes) -> bytes:
     return re.sub("\r\n?", "\n", content.decode(encoding_of(content), "ignore")).encode()
 
 
-def parse(content: bytes) -> tuple[str, list[list[str]]]:
-    """The file's status, and its header and records if it can be read."""
-    if is_damaged(content, encoding_of(content)):
-        return "undecodable", []
+def split_by_hand(text: str) -> list[list[str]] | None:
+    """The records, or None if a quote is never closed."""
     records, fields = [], []
-    for match in _FIELD.finditer(content.decode(encoding_of(content))):
+    for match in _FIELD.finditer(text):
         quoted, closing, bare, separator = match.groups()
         if quoted is not None and not closing:
-            return "malformed", []
+            return None
         if fields or quoted is not None or bare or separator == ",":
             fields.append((quoted or "").replace('""', '"') + bare)
         if fields and separator != ",":
             records.append(fields)
             fields = []
+    return records
+
+
+def parse(content: bytes) -> tuple[str, list[list[str]]]:
+    """The file's status, and its header and records if it can be read."""
+    if is_damaged(content, encoding_of(content)):
+        return "undecodable", []
+    records = split_by_hand(content.decode(encoding_of(content)))
+    if records is None:
+        return "malformed", []
     if not records:
         return "empty", []
     if max(map(len, records)) > len(records[0]):

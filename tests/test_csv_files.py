@@ -1,6 +1,7 @@
 """Auditing and reading delivered files. The damaged and random content is made up for the tests."""
 
 import codecs
+import itertools
 import random
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from basketline.quality.checks import Setting, input_checks, require_passed
 from basketline.queries import audits
 from basketline.queries.expected import expected_sql
 from basketline.schemas import RAW_PRICES
+from basketline.sources import csv_text
 from basketline.sources.csv_files import PRICE_COLUMNS, audit_files
 from basketline.sources.listing import list_files
 from basketline.sources.tables import Tables
@@ -23,6 +25,7 @@ from tests.price_files import (
     deliveries,
     parse,
     records_of,
+    split_by_hand,
     write_files,
 )
 from tests.support import assert_same_rows, duck, table
@@ -33,7 +36,7 @@ COLUMNS = [*PRICE_COLUMNS, "shop"]
 def random_files(count):
     chance = random.Random(3)
     # In UTF-16, the third field's bytes look like line breaks.
-    fields = ["a", "大米", "ਊ഍", '5" pot', ""]
+    fields = ["a", "大米", "ਊ഍", '5" pot', "", "\ufeff", "\0", " NA"]
     fields += ['"x\ny"', '"\r\n\r\n"', '"a,""b""\n"', '"\n"z', '"""\n"']
     encoders = [
         lambda text: text.encode(),
@@ -75,8 +78,25 @@ def test_each_kind_of_fault_gets_its_status(spark, tmp_path):
     }
 
 
+@pytest.fixture(params=[range(0), range(1 << 30)], ids=["python", "arrow"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr(csv_text, "ARROW_BYTES", request.param)
+
+
+def test_every_short_text_is_split_as_by_hand(either_reader):
+    for length in range(7):
+        for characters in itertools.product('a,"\r\n', repeat=length):
+            text = "".join(characters)
+            wanted = split_by_hand(text)
+            first, regular, others = csv_text.split_records(text.encode())
+            assert csv_text.ends_in_quotes(text.encode()) == (wanted is None)
+            if wanted:
+                later = [list(row.values()) for row in regular.to_pylist()] + list(others)
+                assert (first, sorted(later)) == (wanted[0], sorted(wanted[1:]))
+
+
 @pytest.mark.parametrize("piece_bytes", [1 << 20, 101, 7])
-def test_files_read_alike_however_they_are_cut(spark, tmp_path, piece_bytes):
+def test_files_read_alike_however_they_are_cut(spark, tmp_path, either_reader, piece_bytes):
     files = FILES | random_files(120)
     listing = list_files(spark, write_files(tmp_path / "daily_price", files))
     audited = audit_files(listing, piece_bytes=piece_bytes)

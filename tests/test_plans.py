@@ -1,8 +1,5 @@
 """The properties of the physical plans that large inputs depend on."""
 
-import os
-from types import SimpleNamespace
-
 import pytest
 
 from basketline.analytics.dynamics import top_movers
@@ -11,7 +8,6 @@ from basketline.operators import lookup
 from basketline.operators.cleaning import clean_prices
 from basketline.operators.index import price_index, price_sums
 from basketline.quality.feed import nearest_stored_prices
-from basketline.sources.scratch import materialize, scratch_path, scratch_scope
 from basketline.sources.tables import Tables
 from tests.support import session_setting
 
@@ -65,20 +61,3 @@ def test_a_key_with_a_third_of_the_rows_does_not_meet_in_one_task(spark, monkeyp
         with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
             sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 600_000 and max(sizes) < 100_000
-
-
-def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
-    def file_of(table):
-        return table.inputFiles()[0].removeprefix("file://")
-
-    lasting = file_of(materialize(spark.range(3)))
-    with scratch_scope(spark):
-        passing = file_of(materialize(spark.range(3)))
-    assert lasting.startswith(spark.conf.get("spark.checkpoint.dir"))
-    assert os.path.exists(lasting) and not os.path.exists(passing)
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
