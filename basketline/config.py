@@ -63,6 +63,7 @@ class IndexConfig:
 
     @property
     def span(self) -> DateWindow:
+        """From the earlier start to the later end of the two windows."""
         return DateWindow.spanning(self.base, self.report)
 
 

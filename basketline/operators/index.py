@@ -158,6 +158,7 @@ def price_relatives(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_price_index(means: DataFrame) -> DataFrame:
+    """Add the relative, `price_index`; null if a mean is null or the base is zero."""
     return means.withColumn("price_index", percent_of("avg_price", "base_price"))
 
 

@@ -17,6 +17,8 @@ UTF8_FOLDER = "utf"
 
 @dataclass(frozen=True)
 class RunResult:
+    """The outcome of the ingest, and the paths of the two output files."""
+
     ingest: IngestResult
     report: str
     trend: str

@@ -32,6 +32,8 @@ SKIPPED_TABLE = "skipped_files.csv"
 
 @dataclass(frozen=True)
 class IngestResult:
+    """Where an ingest wrote, and how much it took."""
+
     price_table: str
     category_file: str
     files_processed: int
@@ -73,7 +75,7 @@ def ingest_prices(
     kept = Observation()
     prices = clean_prices(audited.records(PRICE_COLUMNS)).observe(kept, F.count("*").alias("rows"))
     price_table = write_csv_table(prices, f"{data_folder}/{PRICE_TABLE}")
-    write_csv_table(audited.skipped(), f"{data_folder}/{SKIPPED_TABLE}")
+    write_csv_table(audited.skipped, f"{data_folder}/{SKIPPED_TABLE}")
     rows = kept.get["rows"]
     log.info("processed %d files, skipped %d, kept %d rows", processed, skipped, rows)
 

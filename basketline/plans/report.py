@@ -54,10 +54,12 @@ class IndexReport:
 
     @property
     def combined(self) -> DataFrame:
+        """Each day beside its nearest month."""
         return index.side_by_side(self.daily, self.monthly)
 
     @property
     def trend(self) -> DataFrame:
+        """Both series as labelled points on one time axis."""
         return index.on_one_axis(self.daily, self.monthly)
 
     def write_combined(self, output_folder: str) -> str:

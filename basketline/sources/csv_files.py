@@ -45,7 +45,6 @@ MISSING_COLUMN = "missing_column"
 PRICE_COLUMNS = tuple(RAW_PRICES)
 AUDIT_COLUMNS = ("path", "size_bytes", "encoding", "status", "header", "data_rows")
 
-_LOGGED_FILES = 1000
 _INSPECTED = {
     **PIECES,
     "decodable": "boolean",
@@ -68,22 +67,20 @@ class AuditedFiles:
         """One row per file: its size, encoding, status, header and number of data rows."""
         return self.pieces.where(F.col("start") == 0).select(*AUDIT_COLUMNS)
 
-    def skipped(self, statuses: Sequence[str] = (OK,)) -> DataFrame:
-        """The `path` and `status` of every file whose status is not among `statuses`."""
-        return self.files.where(~F.col("status").isin(*statuses)).select("path", "status")
-
-    def records(self, columns: Sequence[str], statuses: Sequence[str] = (OK,)) -> DataFrame:
-        """The data records of the files with one of `statuses`; see `read_records`."""
-        wanted = self.pieces.where(F.col("status").isin(*statuses))
-        return read_records(wanted.repartition(self.tasks), columns)
-
-    def log_skipped(self, statuses: Sequence[str] = (OK,)) -> None:
-        """Warn of skipped files by name. The log is kept short; `skipped` has them all."""
-        shown = self.skipped(statuses).orderBy("path").take(_LOGGED_FILES + 1)
-        for path, status in shown[:_LOGGED_FILES]:
+    @property
+    def skipped(self) -> DataFrame:
+        """The `path` and `status` of every file that is not `ok`."""
+        return self.files.where(F.col("status") != OK).select("path", "status")
+
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        """The data records of the files that are `ok`; see `read_records`."""
+        sound = self.pieces.where(F.col("status") == OK)
+        return read_records(sound.repartition(self.tasks), columns)
+
+    def log_skipped(self) -> None:
+        """Warn of each skipped file, with the reason."""
+        for path, status in self.skipped.toLocalIterator():
             log.warning("skipped %s: %s", path, status)
-        if len(shown) > _LOGGED_FILES:
-            log.warning("more files were skipped; the table of skipped files lists them all")
 
 
 def audit_files(

@@ -23,10 +23,12 @@ _ALL_QUOTES_CLOSED = re.compile(rb'[^"]*+(?:(?:%s|%s)[^"]*+)*+' % (_QUOTED_FIELD
 
 
 def ends_in_quotes(text: bytes) -> bool:
+    """Whether text that starts between records ends inside a quoted field."""
     return not _ALL_QUOTES_CLOSED.fullmatch(text)
 
 
 def as_line(record: Sequence[str]) -> bytes:
+    """A record as CSV text, with its line end."""
     line = io.StringIO()
     csv.writer(line).writerow(record)
     return line.getvalue().encode()

@@ -13,7 +13,7 @@ from basketline.operators import index
 from basketline.operators.cleaning import clean_prices, has_shop, shop_or_unknown
 from basketline.schemas import Schema
 from basketline.sources.batch_store import BatchStore, KeyedTable
-from basketline.sources.scratch import materialize, scratch_scope
+from basketline.sources.scratch import materialize
 from basketline.streaming.job import StreamJob
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,7 +32,7 @@ class _ReplacingJob(StreamJob):
     def read(self) -> DataFrame:
         return self._store.read_latest("result")
 
-    def store_batch(self, rows: DataFrame, batch_id: str) -> None:
+    def store_batch(self, rows: DataFrame) -> None:
         # A repeated batch is stored again, which is harmless: it has the same result.
         with self._store.new_batch() as batch:
             self._store.write(batch, "result", rows)
@@ -53,7 +53,7 @@ class _UpsertingJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def store_batch(self, rows: DataFrame, batch_id: str) -> None:
+    def store_batch(self, rows: DataFrame) -> None:
         # A repeated batch is applied again, which is harmless: it has the same rows.
         self._table.upsert(rows)
 
@@ -77,11 +77,10 @@ class DailyIndex(_ReplacingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return index.price_sums(clean_prices(stream), "day", self._config)
 
-    def store_batch(self, rows: DataFrame, batch_id: str) -> None:
+    def store_batch(self, rows: DataFrame) -> None:
         # State is saved only as the sums are computed, which an empty basket would let Spark skip.
-        with scratch_scope(self.spark):
-            series = index.index_series(materialize(rows), self._weights)
-            super().store_batch(index.published(series, "day"), batch_id)
+        series = index.index_series(materialize(rows), self._weights)
+        super().store_batch(index.published(series, "day"))
 
 
 class DeliveryRuns(_ReplacingJob):

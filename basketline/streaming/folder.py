@@ -45,7 +45,7 @@ class FolderIngest(StreamJob):
         names = arrived.select(file_name().alias("name"), F.col("length").alias("size_bytes"))
         return as_listing(names, self._folder)
 
-    def store_batch(self, rows: DataFrame, batch_id: str) -> None:
+    def store_batch(self, rows: DataFrame) -> None:
         # The file source never reports empty files or names that it takes for hidden ones.
         overlooked = (F.col("size_bytes") == 0) | file_name().rlike("^[._]")
         others = list_files(self.spark, self._folder).where(overlooked)

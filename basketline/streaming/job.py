@@ -1,5 +1,6 @@
 """What the streaming jobs share: their input, their checkpoint and how they are run."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from basketline.schemas import FEED, ddl
 from basketline.sources import storage
+from basketline.sources.scratch import scratch_scope
+
+log = logging.getLogger(__name__)
 
 
 def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -46,7 +50,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def store_batch(self, rows: DataFrame, batch_id: str) -> None:
+    def store_batch(self, rows: DataFrame) -> None:
         """Store one batch of the transformed stream."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -56,7 +60,7 @@ class StreamJob(ABC):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
-                .foreachBatch(lambda rows, batch_id: self.store_batch(rows, str(batch_id)))
+                .foreachBatch(self._run_batch)
                 .option("checkpointLocation", f"{self.root}/_checkpoint")
                 .trigger(**trigger)
                 .start()
@@ -67,6 +71,11 @@ class StreamJob(ABC):
         with _defaults(self.spark, self.settings):
             self.start(stream).awaitTermination()
 
+    def _run_batch(self, rows: DataFrame, batch_number: int) -> None:
+        with scratch_scope(self.spark):
+            self.store_batch(rows)
+        log.info("batch %d stored at %s", batch_number, self.root)
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -4,22 +4,23 @@ Streaming de-duplication would have to hold every line id ever seen as state. Th
 already hold them, so each batch is checked against those instead.
 """
 
-import operator
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.operators.cleaning import clean_prices, rejected_prices
+from basketline.operators.lookup import Lookup
 from basketline.quality.prices import far_from_usual, usual_prices
 from basketline.schemas import PRICES, QUARANTINE, RAW_PRICES
-from basketline.sources.batch_store import BatchStore
-from basketline.sources.scratch import scratch_scope
+from basketline.sources.batch_store import Batch, BatchStore
+from basketline.sources.scratch import materialize
 from basketline.streaming.job import StreamJob
 
-_ID_RANGES = 32
+IdRange = tuple[int, int]
+
+_ID_RANGES = 1000
 _ALERTS = {
     "line_id": "bigint",
     "product_id": "string",
@@ -47,13 +48,12 @@ class CleanFeed(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("line_id", *RAW_PRICES)
 
-    def store_batch(self, rows: DataFrame, batch_id: str) -> None:
-        if self._store.has(batch_id):
-            return
-        stored = self.prices().select("line_id").union(self.quarantine().select("line_id"))
-        with _unseen_lines(rows, stored) as lines, self._store.new_batch(batch_id) as batch:
-            self._store.write(batch, "prices", clean_prices(lines, keep=["line_id"]))
-            self._store.write(batch, "quarantine", rejected_prices(lines, keep=["line_id"]))
+    def store_batch(self, rows: DataFrame) -> None:
+        outputs = {
+            "prices": partial(clean_prices, keep=["line_id"]),
+            "quarantine": partial(rejected_prices, keep=["line_id"]),
+        }
+        _store_new_lines(self._store, rows, outputs)
 
 
 class PriceAlerts(StreamJob):
@@ -76,31 +76,42 @@ class PriceAlerts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return clean_prices(stream, keep=["line_id"]).drop("category_id", "name")
 
-    def store_batch(self, rows: DataFrame, batch_id: str) -> None:
-        if self._store.has(batch_id):
-            return
-        with scratch_scope(self.spark):
-            far = far_from_usual(rows, self._usual, self._factor)
-            with _unseen_lines(far, self.alerts()) as new, self._store.new_batch(batch_id) as batch:
-                self._store.write(batch, "alerts", new)
+    def store_batch(self, rows: DataFrame) -> None:
+        far = far_from_usual(rows, self._usual, self._factor)
+        _store_new_lines(self._store, far, {"alerts": lambda lines: lines})
 
 
-@contextmanager
-def _unseen_lines(rows: DataFrame, stored: DataFrame) -> Iterator[DataFrame]:
-    """One row for each `line_id` that is not stored yet.
+def _store_new_lines(
+    store: BatchStore, rows: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
+) -> None:
+    """Fill each output table from the lines that none of the tables holds yet.
 
-    Ids are given on receipt, so a batch covers a few narrow ranges of them. Those ranges are pushed
-    to the scan of the stored ids, which then skips most of the history by its Parquet statistics.
+    A stored batch is named after the range of its ids. Ids are given on receipt, so arriving lines
+    fall into few of those ranges, and the rest of the history is never opened.
     """
-    lines = rows.distinct().persist()
-    try:
-        lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        if lowest is None:
-            yield lines
-            return
-        band = F.floor(F.col("line_id") / ((highest - lowest + 1) / _ID_RANGES))
-        bands = lines.groupBy(band).agg(F.min("line_id"), F.max("line_id")).collect()
-        near = reduce(operator.or_, (F.col("line_id").between(low, high) for _, low, high in bands))
-        yield lines.join(stored.where(near), "line_id", "left_anti")
-    finally:
-        lines.unpersist()
+    lines = materialize(rows.distinct())
+    ranges = _id_ranges(lines)
+    if near := [batch for batch in store.batches() if _overlaps(batch, ranges)]:
+        stored = reduce(DataFrame.union, (store.read(t, near).select("line_id") for t in outputs))
+        replayed = Lookup(stored.join(lines, "line_id", "left_semi"), ["line_id"])
+        lines = replayed.join(lines, "left_anti")
+        ranges = _id_ranges(lines)
+    if ranges:
+        with store.new_batch(f"{ranges[0][0]}_{ranges[-1][1]}") as batch:
+            for table, derive in outputs.items():
+                store.write(batch, table, derive(lines))
+
+
+def _id_ranges(lines: DataFrame) -> list[IdRange]:
+    """About `_ID_RANGES` ascending ranges at most, which together hold every id."""
+    extremes = F.min("line_id"), F.max("line_id")
+    lowest, highest = lines.agg(*extremes).first()
+    if lowest is None:
+        return []
+    band = F.expr(f"line_id DIV {(highest - lowest) // _ID_RANGES + 1}")
+    return sorted((low, high) for _, low, high in lines.groupBy(band).agg(*extremes).collect())
+
+
+def _overlaps(batch: Batch, ranges: list[IdRange]) -> bool:
+    first, last = map(int, batch.batch_id.split("_"))
+    return any(low <= last and first <= high for low, high in ranges)

@@ -66,7 +66,7 @@ def files_in(archive, folder="daily_price"):
 
 def test_each_kind_of_fault_gets_its_status(spark, tmp_path):
     audited = audit_files(list_files(spark, write_files(tmp_path / "in", FILES)))
-    assert dict(audited.skipped().collect()) == {
+    assert dict(audited.skipped.collect()) == {
         "in/broken.csv": "undecodable",
         "in/cut.csv": "undecodable",
         "in/empty.csv": "empty",

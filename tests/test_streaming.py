@@ -21,7 +21,7 @@ from basketline.streaming.folder import FolderIngest
 from basketline.streaming.job import feed_stream
 from basketline.streaming.lines import CleanFeed, PriceAlerts
 from tests.price_files import CLEAN_PRICES, FILES, deliveries, parse, write_files
-from tests.support import Stopped, arrow_table, assert_same_rows, basket_table, duck
+from tests.support import Stopped, arrow_table, assert_same_rows, basket_table, duck, table
 
 # For each stated result: the job, the static table that it needs, and how to read it.
 JOBS = {
@@ -39,8 +39,8 @@ def stop_after_storing_a_batch(job, stream):
     """The batch is stored but not noted as done, so the next start is offered it again."""
     store_batch = job.store_batch
 
-    def store_and_stop(rows, batch_id):
-        store_batch(rows, batch_id)
+    def store_and_stop(rows):
+        store_batch(rows)
         raise Stopped
 
     job.store_batch = store_and_stop
@@ -75,6 +75,29 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, awkward_fold
     assert_same_rows(read(new_job()), stated)
 
 
+def test_replays_are_found_without_opening_unrelated_history(spark, tmp_path):
+    def lines(*line_ids):
+        fields = "p", "A", None, "1", "20260101", None, datetime(2026, 1, 1)
+        return table(spark, FEED, [(line_id, *fields) for line_id in line_ids])
+
+    job, top = CleanFeed(spark, tmp_path), 2**63 - 1
+    job.store_batch(lines(-top - 1, -1))
+    before = set(tmp_path.rglob("*.parquet"))
+    job.store_batch(lines(10, 20))
+    unrelated = {file: file.read_bytes() for file in set(tmp_path.rglob("*.parquet")) - before}
+
+    # The second batch's files are damaged on purpose while the next two are stored.
+    for file in unrelated:
+        file.write_bytes(b"unreadable")
+    for _ in range(2):
+        job.store_batch(lines(-1, top, top))
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+
+    assert_same_rows(job.prices().select("line_id"), zip([-top - 1, -1, 10, 20, top]))
+    assert len(list(tmp_path.glob("batch-*"))) == 3
+
+
 def test_a_late_row_joins_two_runs_that_are_exactly_two_days_from_it(spark, tmp_path):
     start, second = datetime(2026, 3, 7), timedelta(seconds=1)
     moments = [start + timedelta(days=days) for days in (0, 2, 4, 6)]
