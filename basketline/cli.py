@@ -20,17 +20,28 @@ from basketline.session import build_session
 from basketline.sources.csv_files import audit_files
 from basketline.sources.database import Database
 from basketline.sources.listing import ANY_CASE_CSV, list_files
+from basketline.sources.tables import Tables
+from basketline.streaming import aggregates, lines
 from basketline.streaming.folder import FolderIngest
+from basketline.streaming.job import StreamJob, feed_stream
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+_FEED_JOBS: dict[str, Callable[[Tables, str], StreamJob]] = {
+    "clean": lambda tables, root: lines.CleanFeed(tables.spark, root),
+    "alerts": lambda tables, root: lines.PriceAlerts(tables.spark, root, tables.prices),
+    "index": lambda tables, root: aggregates.DailyIndex(tables.spark, root, tables.categories),
+    "latest": lambda tables, root: aggregates.LatestPrices(tables.spark, root),
+    "sliding": lambda tables, root: aggregates.SlidingCategoryPrices(tables.spark, root),
+    "runs": lambda tables, root: aggregates.DeliveryRuns(tables.spark, root),
+}
 _HELP = {
     "folder": "folder of delivered CSV files",
     "data_folder": "folder with daily_price/, products.csv and categories.csv",
     "output_folder": "folder to write to; created if absent",
-    "store": "folder that keeps the loaded prices and their ledger",
+    "store": "folder in which this job keeps its tables and its progress",
     "database": "TOML file that describes the tables, or a folder of Parquet tables",
     "tables": "folder of Parquet tables",
     "table": "name of a table",
@@ -58,13 +69,21 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the files that are new since the last run, or keep watching for them."""
     if args.every:
         job = FolderIngest(spark, args.store, args.folder)
-        job.start(job.arrivals(), args.every).awaitTermination()
+        job.run(job.arrivals(), args.every)
         return job.ledger.entries()
     ledger = FileLedger(spark, args.store)
     run_no = ledger.ingest_folder(args.folder)
     return ledger.entries().where(f"run_no = {run_no}")
 
 
+def follow(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring a stored table up to date with the live feed, or keep it so."""
+    tables = Tables(spark, args.tables)
+    job = _FEED_JOBS[args.job](tables, args.store)
+    job.run(feed_stream(spark, tables.path("raw_prices")), args.every)
+    return job.read()
+
+
 def index(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute the index for one granularity."""
     return calculate_index(*_index_inputs(spark, args), args.granularity, _config(args))
@@ -104,6 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=40, help="rows to print otherwise")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--encoding", help="of files without a byte-order mark; detected if absent")
+    repeat = argparse.ArgumentParser(add_help=False)
+    repeat.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"')
     windows = argparse.ArgumentParser(add_help=False)
     for flag, window in (("--base", BASE_WINDOW), ("--period", REPORT_WINDOW)):
         ends = window.start, window.end
@@ -125,8 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--to", default="utf-8", help="target encoding")
     option = add(ingest, ["data_folder"], files)
     option("--deliveries", default=ingest_jobs.DELIVERY_FOLDER, help="subfolder of price files")
-    option = add(load, ["folder", "store"], result)
-    option("--every", metavar="INTERVAL", help='keep running and look this often, as in "1 minute"')
+    add(load, ["folder", "store"], repeat, result)
+    option = add(follow, ["tables", "store"], repeat, result)
+    option("job", choices=_FEED_JOBS)
     option = add(index, ["database"], windows, result)
     option("--granularity", choices=GRANULARITIES, default="month")
     add(report, ["database", "output_folder"], windows)

@@ -10,51 +10,46 @@ from basketline.streaming.aggregates import (
     LatestPrices,
     SlidingCategoryPrices,
 )
-from basketline.streaming.job import feed_stream
+from basketline.streaming.job import StreamJob, feed_stream
 from basketline.streaming.lines import CleanFeed, PriceAlerts
 
 
 def stream_clean_prices(spark: SparkSession, data_folder: str) -> DataFrame:
     """The clean lines of the feed, each once however often it was replayed."""
     job = CleanFeed(spark, scratch_path(spark, "clean-feed"))
-    job.catch_up(_feed(spark, data_folder))
-    return job.prices()
+    return _caught_up(job, data_folder)
 
 
 def stream_price_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
     """The lines whose price is more than twice or less than half the product's usual price."""
     job = PriceAlerts(spark, scratch_path(spark, "alerts"), Tables(spark, data_folder).prices)
-    job.catch_up(_feed(spark, data_folder))
-    return job.alerts()
+    return _caught_up(job, data_folder)
 
 
 def stream_cpi_daily(spark: SparkSession, data_folder: str) -> DataFrame:
     """The daily index of the feed, kept current batch by batch."""
     job = DailyIndex(spark, scratch_path(spark, "index"), Tables(spark, data_folder).categories)
-    job.catch_up(_feed(spark, data_folder))
-    return job.read()
+    return _caught_up(job, data_folder)
 
 
 def stream_latest_prices(spark: SparkSession, data_folder: str) -> DataFrame:
     """The current price of every product in every shop."""
     job = LatestPrices(spark, scratch_path(spark, "latest-prices"))
-    job.catch_up(_feed(spark, data_folder))
-    return job.read()
+    return _caught_up(job, data_folder)
 
 
 def stream_sliding_category_prices(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each category's prices over a sliding seven-day window."""
     job = SlidingCategoryPrices(spark, scratch_path(spark, "sliding-prices"))
-    job.catch_up(_feed(spark, data_folder))
-    return job.read()
+    return _caught_up(job, data_folder)
 
 
 def stream_shop_delivery_runs(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each shop's unbroken runs of deliveries."""
     job = DeliveryRuns(spark, scratch_path(spark, "delivery-runs"))
-    job.catch_up(_feed(spark, data_folder))
-    return job.read()
+    return _caught_up(job, data_folder)
 
 
-def _feed(spark: SparkSession, data_folder: str) -> DataFrame:
-    return feed_stream(spark, Tables(spark, data_folder).path("raw_prices"))
+def _caught_up(job: StreamJob, data_folder: str) -> DataFrame:
+    job.run(feed_stream(job.spark, Tables(job.spark, data_folder).path("raw_prices")))
+    return job.read()

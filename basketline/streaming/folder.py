@@ -40,6 +40,9 @@ class FolderIngest(StreamJob):
             .load(self._folder)
         )
 
+    def read(self) -> DataFrame:
+        return self.ledger.prices()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         arrived = stream.where(F.col("path").endswith(F.concat(F.lit(self._prefix), file_name())))
         names = arrived.select(file_name().alias("name"), F.col("length").alias("size_bytes"))

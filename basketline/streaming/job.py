@@ -53,6 +53,10 @@ class StreamJob(ABC):
     def store_batch(self, rows: DataFrame) -> None:
         """Store one batch of the transformed stream."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result as stored so far."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every `interval`, such as "1 minute"; without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -66,10 +70,10 @@ class StreamJob(ABC):
                 .start()
             )
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, then return."""
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """`start` the job and wait until it has caught up or is stopped."""
         with _defaults(self.spark, self.settings):
-            self.start(stream).awaitTermination()
+            self.start(stream, interval).awaitTermination()
 
     def _run_batch(self, rows: DataFrame, batch_number: int) -> None:
         with scratch_scope(self.spark):

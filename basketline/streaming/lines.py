@@ -39,10 +39,11 @@ class CleanFeed(StreamJob):
         tables = {"prices": {"line_id": "bigint", **PRICES}, "quarantine": QUARANTINE}
         self._store = BatchStore(spark, self.root, tables)
 
-    def prices(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self._store.read("prices")
 
     def quarantine(self) -> DataFrame:
+        """The rejected lines as they were sent, with their reasons."""
         return self._store.read("quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ class PriceAlerts(StreamJob):
         self._usual = usual_prices(history)
         self._factor = factor
 
-    def alerts(self) -> DataFrame:
+    def read(self) -> DataFrame:
         return self._store.read("alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 from basketline.cli import main
 from tests.price_files import FILES, write_files
+from tests.support import assert_same_rows
 
 
 def test_from_files_to_the_report(spark, tmp_path, capsys):
@@ -22,6 +23,15 @@ def test_index_takes_its_period_from_the_command_line(spark, sample_folder, tmp_
     assert spark.read.parquet(f"{tmp_path}/index").count() == 4
 
 
+def test_following_the_feed_resumes_where_it_stopped(spark, awkward_folder, tmp_path):
+    for name in ("first", "second"):
+        command = ["follow", awkward_folder, f"{tmp_path}/store", "runs"]
+        assert main([*command, "--save", f"{tmp_path}/{name}"]) == 0
+    first, second = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("first", "second"))
+    assert not first.isEmpty()
+    assert_same_rows(second, first)
+
+
 def test_questions_to_the_database(spark, awkward_folder, capsys):
     request = "SELECT category_name FROM categories WHERE category_id = :id"
     assert main(["sql", awkward_folder, request, "--set", "id", "top"]) == 0

@@ -25,9 +25,9 @@ from tests.support import Stopped, arrow_table, assert_same_rows, basket_table,
 
 # For each stated result: the job, the static table that it needs, and how to read it.
 JOBS = {
-    "stream_clean_prices": (CleanFeed, None, CleanFeed.prices),
+    "stream_clean_prices": (CleanFeed, None, CleanFeed.read),
     "price_quarantine": (CleanFeed, None, CleanFeed.quarantine),
-    "stream_price_alerts": (PriceAlerts, "prices", PriceAlerts.alerts),
+    "stream_price_alerts": (PriceAlerts, "prices", PriceAlerts.read),
     "stream_cpi_daily": (DailyIndex, "categories", DailyIndex.read),
     "stream_latest_prices": (LatestPrices, None, LatestPrices.read),
     "stream_sliding_category_prices": (SlidingCategoryPrices, None, SlidingCategoryPrices.read),
@@ -45,7 +45,7 @@ def stop_after_storing_a_batch(job, stream):
 
     job.store_batch = store_and_stop
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        job.catch_up(stream)
+        job.run(stream)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -67,9 +67,9 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, awkward_fold
     def new_job():
         return job_class(spark, tmp_path / "job", *static)
 
-    new_job().catch_up(arrive(0))
+    new_job().run(arrive(0))
     stop_after_storing_a_batch(new_job(), arrive(1, 2))
-    new_job().catch_up(arrive(3))
+    new_job().run(arrive(3))
 
     stated = duck(awkward_folder).sql(expected_sql(name)).distinct().fetchall()
     assert_same_rows(read(new_job()), stated)
@@ -94,7 +94,7 @@ def test_replays_are_found_without_opening_unrelated_history(spark, tmp_path):
     for file, content in unrelated.items():
         file.write_bytes(content)
 
-    assert_same_rows(job.prices().select("line_id"), zip([-top - 1, -1, 10, 20, top]))
+    assert_same_rows(job.read().select("line_id"), zip([-top - 1, -1, 10, 20, top]))
     assert len(list(tmp_path.glob("batch-*"))) == 3
 
 
@@ -107,7 +107,7 @@ def test_a_late_row_joins_two_runs_that_are_exactly_two_days_from_it(spark, tmp_
     for arrival, line_ids in enumerate([(0, 2, 3), (1,)]):
         lines = [(n, None, None, None, None, None, "s", moments[n]) for n in line_ids]
         pq.write_table(arrow_table(FEED, lines), tmp_path / "feed" / f"{arrival}.parquet")
-        job.catch_up(feed_stream(spark, tmp_path / "feed"))
+        job.run(feed_stream(spark, tmp_path / "feed"))
     assert_same_rows(job.read(), [("s", start, moments[2], 3), ("s", moments[3], moments[3], 1)])
     assert spark.conf.getAll == settings
 
@@ -134,5 +134,5 @@ def test_watched_folder_loads_each_file_once_and_notes_every_file(spark, tmp_pat
 
 def test_the_index_stream_goes_on_while_its_series_is_empty(spark, awkward_folder, tmp_path):
     job = DailyIndex(spark, tmp_path, basket_table(spark, []))
-    job.catch_up(feed_stream(spark, Tables(spark, awkward_folder).path("raw_prices")))
+    job.run(feed_stream(spark, Tables(spark, awkward_folder).path("raw_prices")))
     assert job.read().count() == 0
