@@ -23,7 +23,7 @@ LISTING: Schema = {"location": "string", "path": "string", "size_bytes": "bigint
 LOWER_CASE_CSV = r"\.csv"
 ANY_CASE_CSV = r"\.[cC][sS][vV]"
 
-TASK_BYTES = 64 << 20
+TASK_BYTES = 256 << 20
 # Opening a file takes about as long as reading this much of it.
 OPEN_COST_BYTES = 16 << 10
 _BATCH_ROWS = 8192

@@ -128,16 +128,17 @@ def test_few_products_are_counted_exactly(spark, data_folder):
     assert_same_rows(products.approx_distinct_products(spark, data_folder), wanted)
 
 
-def test_many_products_are_estimated_closely_whatever_their_repeats(spark, tmp_path):
-    prices = spark.range(60_000).selectExpr(
+@pytest.mark.parametrize("count", [8193, 12_000, 60_000])
+def test_many_products_are_estimated_closely_whatever_their_repeats(spark, tmp_path, count):
+    prices = spark.range(count).selectExpr(
         "string(id) AS product_id", "'A' AS category_id", "1D AS price", "DATE'2026-01-05' AS date"
     )
     once, twice = (profiles.ProductSketches(spark, tmp_path / name) for name in ("once", "twice"))
     once.add("all", prices.coalesce(1))
-    twice.add("some", prices.limit(20_000))
+    twice.add("some", prices.limit(count // 3))
     twice.add("all", prices.union(prices).repartition(5))
     (estimate,) = {row.product_estimate for s in (once, twice) for row in s.estimates().collect()}
-    assert estimate == pytest.approx(60_000, rel=0.05)
+    assert estimate == pytest.approx(count, rel=0.05)
 
 
 def test_dominant_products_are_all_found(spark, data_folder):

@@ -1,4 +1,8 @@
+import re
+from pathlib import Path
+
 from basketline.cli import main
+from basketline.queries.catalog import all_queries
 from tests.price_files import FILES, write_files
 from tests.support import assert_same_rows
 
@@ -39,3 +43,8 @@ def test_questions_to_the_database(spark, awkward_folder, capsys):
     assert main(["query", awkward_folder, "weight_audit"]) == 0
     assert "child_weight" in capsys.readouterr().out
     assert main(["preview", awkward_folder, "absent"]) == 1
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == all_queries().keys()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from basketline.analytics.variants import indexes_by_granularity
 from basketline.config import DateWindow, IndexConfig
 from basketline.errors import CheckFailedError
 from basketline.operators.index import price_index
@@ -110,6 +111,8 @@ def test_no_matching_category_stops_the_job(spark):
 def test_unknown_granularity_and_reversed_window_are_refused(inputs):
     with pytest.raises(ValueError, match="fortnight"):
         calculate_index(*inputs, "fortnight")
+    with pytest.raises(ValueError, match="fortnight"):
+        indexes_by_granularity(*inputs, ["week", "fortnight"])
     with pytest.raises(ValueError, match="after its end"):
         DateWindow(day("2026-01-02"), day("2026-01-01"))
 
