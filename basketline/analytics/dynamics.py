@@ -79,12 +79,15 @@ def price_gaps(prices: DataFrame, min_days: int = 30) -> DataFrame:
     history = _product_history()
     return (
         daily_lows(prices)
+        .withColumns(
+            {"last_day": F.lag("date").over(history), "price_before": F.lag("price").over(history)}
+        )
         .select(
             "product_id",
-            F.date_add(F.lag("date").over(history), 1).alias("gap_start"),
+            F.date_add("last_day", 1).alias("gap_start"),
             F.date_sub("date", 1).alias("gap_end"),
-            (F.datediff("date", F.lag("date").over(history)) - 1).alias("gap_days"),
-            F.lag("price").over(history).alias("price_before"),
+            (F.datediff("date", "last_day") - 1).alias("gap_days"),
+            "price_before",
             F.col("price").alias("price_after"),
         )
         .where(F.col("gap_days") >= min_days)

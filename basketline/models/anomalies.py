@@ -56,20 +56,18 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
     def stands_out(price: str) -> Column:
         return _surprise(F.log(price)) >= threshold
 
-    # Only days whose lowest or highest price stands out are looked at price by price. Until the
-    # normal moves are known, the smallest one stands in, and days with a change are kept for them.
-    day_stands_out = stands_out("lowest") | stands_out("highest")
+    # Days with a change are kept to learn from, and days that might stand out to be examined.
+    reach = F.greatest(*(F.abs(F.log(end) - F.col("expected")) for end in ("lowest", "highest")))
+    eventful = (F.col("level") != F.col("previous")) | (reach / _SMALLEST_NORMAL_MOVE >= threshold)
     usable = usable_prices(prices, _DAY)
-    days = materialize(
-        _days_in_context(usable, products)
-        .withColumn("normal_move", F.lit(_SMALLEST_NORMAL_MOVE))
-        .where(day_stands_out | (F.col("level") != F.col("previous")))
-    )
+    days = materialize(_days_in_context(usable, products).where(eventful))
     usual_moves, seasonal_moves = _learn_moves(days)
+
+    # Only days whose lowest or highest price stands out are looked at price by price.
     suspect_days = (
         usual_moves.join(days, "left")
-        .withColumn("normal_move", F.greatest("normal_move", "usual_move"))
-        .where(day_stands_out)
+        .withColumn("normal_move", F.greatest("usual_move", F.lit(_SMALLEST_NORMAL_MOVE)))
+        .where(stands_out("lowest") | stands_out("highest"))
     )
     suspect = Lookup(seasonal_moves.join(suspect_days, "left"), _DAY)
 
@@ -95,10 +93,16 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
 def _days_in_context(usable: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product and day, with the levels around it."""
     history = Window.partitionBy("product_id").orderBy("day")
-    earlier = [F.lag("level", days).over(history) for days in (1, 2, 3)]
-    later = [F.lead("level", days).over(history) for days in (1, 2, 3)]
-    lately = F.max("level").over(history.rangeBetween(-PROMOTION_DAYS, -1))
-    soon = F.max("level").over(history.rangeBetween(1, PROMOTION_DAYS))
+    # Spark evaluates a window expression once for each use, so these become columns first.
+    neighbours = {
+        **{f"earlier_{days}": F.lag("level", days).over(history) for days in (1, 2, 3)},
+        **{f"later_{days}": F.lead("level", days).over(history) for days in (1, 2, 3)},
+        "lately": F.max("level").over(history.rangeBetween(-PROMOTION_DAYS, -1)),
+        "soon": F.max("level").over(history.rangeBetween(1, PROMOTION_DAYS)),
+        "previous_month": F.lag("month").over(history),
+    }
+    earlier = [F.col(f"earlier_{days}") for days in (1, 2, 3)]
+    later = [F.col(f"later_{days}") for days in (1, 2, 3)]
     before, after = _median_of_three(earlier), _median_of_three(later)
     # The first days have too little behind them for a median to outvote a wrong price.
     expected = F.when(earlier[-1].isNull(), F.coalesce(after, before)).otherwise(before)
@@ -113,15 +117,18 @@ def _days_in_context(usable: DataFrame, products: DataFrame) -> DataFrame:
         .join(listed, "product_id", "left")
         .fillna({"category_id": UNLISTED})
         .withColumns({"day": F.unix_date("date"), "month": month_of("date")})
-        .withColumns(
-            {
-                "previous": earlier[0],
-                "previous_month": F.lag("month").over(history),
-                "expected": expected,
-                "afterwards": after,
-                "last_peak": F.greatest(lately, *earlier),
-                "next_peak": F.greatest(soon, *later),
-            }
+        .withColumns(neighbours)
+        .select(
+            *_DAY,
+            *_SEASON,
+            "level",
+            "lowest",
+            "highest",
+            earlier[0].alias("previous"),
+            expected.alias("expected"),
+            after.alias("afterwards"),
+            F.greatest("lately", *earlier).alias("last_peak"),
+            F.greatest("soon", *later).alias("next_peak"),
         )
     )
 

@@ -116,24 +116,29 @@ def read_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _audit(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
     """The pieces, each with the verdict on its whole file."""
     file = Window.partitionBy("location")
-    has_records = F.col("records") > 0
-    head = F.min(F.when(has_records, F.struct("start", "first_record"))).over(file)
-    header = head["first_record"]
-    records = F.sum("records").over(file)
-    too_wide = F.max("widest").over(file) > F.size(header)
+    first_record = F.when(F.col("records") > 0, F.struct("start", "first_record"))
+    whole_file = {
+        "head": F.min(first_record).over(file),
+        "records": F.sum("records").over(file),
+        "widest": F.max("widest").over(file),
+        "decodable": F.bool_and("decodable").over(file),
+        "closed": F.bool_and("closed").over(file),
+    }
+    header, records = F.col("head.first_record"), F.col("records")
     fault = (
-        F.when(~F.bool_and("decodable").over(file), "undecodable")
+        F.when(~F.col("decodable"), "undecodable")
         .when(records == 0, "empty")
-        .when(~F.bool_and("closed").over(file) | too_wide, "malformed")
+        .when(~F.col("closed") | (F.col("widest") > F.size(header)), "malformed")
     )
     lacking = F.array_except(F.lit(list(required)).cast("array<string>"), header)
     verdict = F.when(records == 1, NO_ROWS).when(F.size(lacking) > 0, MISSING_COLUMN).otherwise(OK)
-    return for_each_file(pieces, _inspect_piece, _INSPECTED).select(
+    inspected = for_each_file(pieces, _inspect_piece, _INSPECTED)
+    return inspected.withColumns(whole_file).select(
         *PIECES,
         F.coalesce(fault, verdict).alias("status"),
         F.when(fault.isNull(), header).alias("header"),
         F.when(fault.isNull(), records - 1).alias("data_rows"),
-        (F.col("start") > head["start"]).alias("follows_header"),
+        (F.col("start") > F.col("head.start")).alias("follows_header"),
     )
 
 
