@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from basketline.operators.lookup import Lookup
 from basketline.sources.scratch import materialize
 
+_STEPS_BY_NAME = 3
+
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """Each `source` with every other `target` that it reaches, and the `distance` in links.
@@ -40,36 +42,39 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` on an edge between `a` and `b` with a `component`: one of its members.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). Nodes are ranked by a hash,
-    each takes the name of the first among itself and its neighbours, and the edges are renamed.
-    The graph shrinks by a constant share per step, even if it is one long chain.
+    Each node takes the name of the first among itself and its neighbours, and the edges are
+    renamed. At first nodes are ranked by name, which finishes stars and cliques at once. What is
+    left is ranked by a hash, which shrinks even one long chain by a constant share per step
+    (randomised contraction; Boegeholz, Brand and Todor, 2020).
     """
     arcs = edges.select(F.inline(F.array(_arc("a", "b"), _arc("b", "a"))))
     arcs = materialize(arcs.where(F.col("node") != F.col("neighbour")).distinct())
     renamings = []
     for step in count():
         first = F.min(F.least(_ranked("node", step), _ranked("neighbour", step)))["id"]
-        names = Lookup(arcs.groupBy("node").agg(first.alias("component")), ["node"])
-        renamings.append(names)
+        firsts = arcs.groupBy("node").agg(first.alias("component"), F.count("*").alias("degree"))
+        names = Lookup(firsts, ["node"], row_count="degree")
+        renamings.append(names.table)
         # Renaming one end and turning the arc around, twice, renames both ends.
         for _ in range(2):
             arcs = names.join(arcs).select("neighbour", "component").toDF("node", "neighbour")
         arcs = materialize(arcs.where(F.col("node") != F.col("neighbour")).distinct())
         if arcs.isEmpty():
-            break
-    return reduce(_rename_components, renamings[1:], renamings[0].table)
+            return reduce(_rename_through, reversed(renamings))
 
 
 def _ranked(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("id"))
+    rank = F.lit(0) if step < _STEPS_BY_NAME else F.xxhash64(F.lit(step), node)
+    return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 
 
 def _arc(node: str, neighbour: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
 
-def _rename_components(labels: DataFrame, names: Lookup) -> DataFrame:
-    renamed = names.join(labels.toDF("member", "node"), "left")
-    return materialize(
-        renamed.select("member", F.coalesce("component", "node")).toDF("node", "component")
-    )
+def _rename_through(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give the nodes of an earlier step the names that their components got later."""
+    members = earlier.toDF("member", "node")
+    names = Lookup(later.join(members.groupBy("node").count(), "node"), ["node"], row_count="count")
+    renamed = names.join(members, "left")
+    return renamed.select("member", F.coalesce("component", "node")).toDF("node", "component")

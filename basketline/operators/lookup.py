@@ -1,6 +1,8 @@
 """Joining many rows to a table with one row per key, when a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,47 +11,75 @@ from pyspark.sql.types import DateType, NumericType, StructField
 from basketline.functions.numeric import sum_or_zero
 from basketline.sources.scratch import materialize
 
-BROADCAST_BYTES = 64 << 20
-# A key is hot from this many rows on, as judged from a sample of the rows.
+BROADCAST_BYTES = 32 << 20
+# The rows of a key are dealt out in portions of this size.
 HOT_ROWS = 100_000
-HOT_KEYS = 10_000
-SAMPLE_SHARE = 0.01
+# A hot key is broadcast as a hash and a number, so these take under two megabytes.
+HOT_KEYS = 100_000
+
+_HASH, _PORTIONS, _SALT = "lookup_hash", "lookup_portions", "lookup_salt"
 
 
 class Lookup:
     """A stored table with one row per key, and a join to it that no hot key can overload.
 
-    The table is measured. If it is small it is broadcast, and the rows never move. Otherwise only
-    the entries of the `HOT_KEYS` hottest keys are broadcast and the other rows are shuffled; none
-    of their keys can hold much more than one row in `HOT_KEYS`. The sample only chooses the route
-    that a row takes, so it has no bearing on the result.
+    The table is measured. If it is small it is broadcast, and the rows never move. Otherwise one
+    salted join deals the rows of each hot key over several tasks, each with a copy of its entry.
+    Both ways give the same result.
+
+    `row_count` names a column of the table that says how many rows to expect for its key. It tells
+    the hot keys without a look at the rows, and is not joined to them.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None) -> None:
+        stored = materialize(table)
         self.keys = list(keys)
+        self.table = stored.drop(row_count) if row_count else stored
+        self._counts = stored.select(*keys, F.col(row_count).alias("count")) if row_count else None
         sizes = self.table.agg(*map(_column_bytes, self.table.schema)).first()
         self._bytes = dict(zip(self.table.columns, sizes))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An `inner`, `left`, `left_semi` or `left_anti` join of `rows` to the table."""
+        """An `inner`, `left`, `left_semi` or `left_anti` join of `rows` to the table.
+
+        The join reads the rows once. A large table without `row_count` first counts their keys.
+        """
         table = self.table.select(*self.keys) if how in ("left_semi", "left_anti") else self.table
         if sum(self._bytes[name] for name in table.columns) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(table), self.keys, how)
 
-        is_hot = self._hot_filter(rows)
-        if is_hot is None:
-            return rows.join(table, self.keys, how)
-        hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), self.keys, how)
-        return hot_rows.unionByName(rows.where(~is_hot).join(table, self.keys, how))
-
-    def _hot_filter(self, rows: DataFrame) -> Column | None:
-        """Keys are known by their hash, under which a flood of null keys is a hot key too."""
-        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in self.keys)})"
-        counts = rows.sample(SAMPLE_SHARE, seed=1).groupBy(F.expr(key_hash)).count()
-        hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
-        hashes = ", ".join(str(row[0]) for row in hot.take(HOT_KEYS))
-        return F.expr(f"{key_hash} IN ({hashes})") if hashes else None
+        # Equal keys hash alike only in one type: that to which a union widens the two sides.
+        common = rows.select(*self.keys).union(table.select(*self.keys)).schema
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+        hot = F.broadcast(self._hot_keys(rows, key_hash))
+        portions = F.coalesce(_PORTIONS, F.lit(1))
+        spread = F.xxhash64(F.spark_partition_id(), *_hashable(rows))
+        # A null key matches nothing, so its rows may go anywhere.
+        has_null = reduce(or_, (F.col(name).isNull() for name in self.keys))
+        salt = F.when(has_null, spread).otherwise(F.pmod(spread, portions))
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), portions - 1))
+        salted, copied = (
+            side.join(hot, key_hash == F.col(_HASH), "left")
+            .withColumn(_SALT, value)
+            .drop(_HASH, _PORTIONS)
+            for side, value in ((rows, salt), (table, every_salt))
+        )
+        return salted.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+
+    def _hot_keys(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """The hottest keys; none of the others has more than one row in `HOT_KEYS`."""
+        counts = rows.groupBy(*self.keys).count() if self._counts is None else self._counts
+        hot = counts.where(F.col("count") > HOT_ROWS).groupBy(key_hash.alias(_HASH))
+        portions = hot.agg(F.ceil(F.max("count") / HOT_ROWS).alias(_PORTIONS))
+        return materialize(portions.orderBy(F.desc(_PORTIONS), _HASH).limit(HOT_KEYS))
+
+
+def _hashable(rows: DataFrame) -> list[Column]:
+    return [
+        rows[place]
+        for place, (_, kind) in enumerate(rows.dtypes)
+        if "map<" not in kind and "variant" not in kind
+    ]
 
 
 def _column_bytes(field: StructField) -> Column:

@@ -13,11 +13,13 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketline.session import session_setting
 from basketline.sources.storage import OwnedFolder, qualify
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, OwnedFolder] = {}
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
@@ -53,10 +55,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute the table once and return it as read from shared storage."""
+    """Compute the table once and return it as read from shared storage.
+
+    Spark frees the shuffles behind it as soon as it is written, so a job of many steps needs the
+    disk of its largest step only.
+    """
     spark = table.sparkSession
     path = scratch_path(spark, "table")
-    table.write.parquet(path)
+    with session_setting(spark, _FREE_SHUFFLES, "true"):
+        table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

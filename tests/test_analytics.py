@@ -18,7 +18,8 @@ from basketline.queries import alternatives, headline, products
 from basketline.queries.catalog import all_queries
 from basketline.queries.expected import expected_sql, stated_queries
 from basketline.sources.tables import Tables
-from tests.support import assert_same_rows, day, duck, price_table, session_setting
+from basketline.session import session_setting
+from tests.support import assert_same_rows, day, duck, price_table
 
 
 def grouped(folder, keys, values, source="reported_prices"):

@@ -7,7 +7,8 @@ from basketline.errors import MissingColumnsError
 from basketline.functions.parsing import parse_date, parse_number
 from basketline.operators.cleaning import clean_prices, fill_missing, rejected_prices
 from basketline.schemas import RAW_PRICES
-from tests.support import assert_same_rows, day, session_setting, table
+from basketline.session import session_setting
+from tests.support import assert_same_rows, day, table
 
 NUMBERS = {" 7 ": 7.0, "+.5": 0.5, "5.": 5.0, "-3": -3.0, "25E-1": 2.5, "007": 7.0, "1e-999": 0.0}
 NOT_NUMBERS = [*"1e999 12.5f 1d 0x1p3 1,299 1_000 １２ inf NaN .".split(), "5\n", "\t5"]

@@ -9,7 +9,7 @@ from basketline.operators.cleaning import clean_prices
 from basketline.operators.index import price_index, price_sums
 from basketline.quality.feed import nearest_stored_prices
 from basketline.sources.tables import Tables
-from tests.support import session_setting
+from basketline.session import session_setting
 
 
 @pytest.fixture
