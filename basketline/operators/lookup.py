@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField
 
 from basketline.functions.numeric import sum_or_zero
+from basketline.schemas import unused_name
 from basketline.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -17,8 +18,6 @@ HOT_ROWS = 100_000
 # A hot key is broadcast as a hash and a number, so these take under two megabytes.
 HOT_KEYS = 100_000
 
-_HASH, _PORTIONS, _SALT = "lookup_hash", "lookup_portions", "lookup_salt"
-
 
 class Lookup:
     """A stored table with one row per key, and a join to it that no hot key can overload.
@@ -51,33 +50,34 @@ class Lookup:
         # Equal keys hash alike only in one type: that to which a union widens the two sides.
         common = rows.select(*self.keys).union(table.select(*self.keys)).schema
         key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
-        hot = F.broadcast(self._hot_keys(rows, key_hash))
-        portions = F.coalesce(_PORTIONS, F.lit(1))
+        hashed, ways, salt = (unused_name(rows, f"lookup_{n}") for n in ("hash", "ways", "salt"))
+        hot = F.broadcast(self._hot_keys(rows, key_hash).toDF(hashed, ways))
+        portions = F.coalesce(ways, F.lit(1))
         spread = F.xxhash64(F.spark_partition_id(), *_hashable(rows))
         # A null key matches nothing, so its rows may go anywhere.
         has_null = reduce(or_, (F.col(name).isNull() for name in self.keys))
-        salt = F.when(has_null, spread).otherwise(F.pmod(spread, portions))
+        own_salt = F.when(has_null, spread).otherwise(F.pmod(spread, portions))
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), portions - 1))
         salted, copied = (
-            side.join(hot, key_hash == F.col(_HASH), "left")
-            .withColumn(_SALT, value)
-            .drop(_HASH, _PORTIONS)
-            for side, value in ((rows, salt), (table, every_salt))
+            side.join(hot, key_hash == F.col(hashed), "left")
+            .withColumn(salt, value)
+            .drop(hashed, ways)
+            for side, value in ((rows, own_salt), (table, every_salt))
         )
-        return salted.join(copied, [*self.keys, _SALT], how).drop(_SALT)
+        return salted.join(copied, [*self.keys, salt], how).drop(salt)
 
     def _hot_keys(self, rows: DataFrame, key_hash: Column) -> DataFrame:
-        """The hottest keys; none of the others has more than one row in `HOT_KEYS`."""
+        """The hottest keys' hashes and portions. No other key has over one row in `HOT_KEYS`."""
         counts = rows.groupBy(*self.keys).count() if self._counts is None else self._counts
-        hot = counts.where(F.col("count") > HOT_ROWS).groupBy(key_hash.alias(_HASH))
-        portions = hot.agg(F.ceil(F.max("count") / HOT_ROWS).alias(_PORTIONS))
-        return materialize(portions.orderBy(F.desc(_PORTIONS), _HASH).limit(HOT_KEYS))
+        hot = counts.where(F.col("count") > HOT_ROWS).groupBy(key_hash.alias("hash"))
+        portions = hot.agg(F.ceil(F.max("count") / HOT_ROWS).alias("portions"))
+        return materialize(portions.orderBy(F.desc("portions"), "hash").limit(HOT_KEYS))
 
 
 def _hashable(rows: DataFrame) -> list[Column]:
     return [
-        rows[place]
-        for place, (_, kind) in enumerate(rows.dtypes)
+        F.col(f"`{name.replace('`', '``')}`")
+        for name, kind in rows.dtypes
         if "map<" not in kind and "variant" not in kind
     ]
 

@@ -92,3 +92,11 @@ def conform(table: DataFrame, schema: Schema) -> DataFrame:
             for name, kind in schema.items()
         )
     )
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

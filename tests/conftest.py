@@ -10,7 +10,7 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        os.environ.get("TEST_MASTER", "local[*]"),
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
