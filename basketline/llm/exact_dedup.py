@@ -12,7 +12,8 @@ that still tie, such as repeated rows, exactly one stays. An empty table gives a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.llm.frames import SPACE, document_id, unused_name, whole_text
+from basketline.llm.frames import SPACE, document_id, whole_text
+from basketline.schemas import unused_name
 from basketline.sources.scratch import materialize
 
 COUNTERS = 2_000

@@ -26,14 +26,6 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def unused_name(table: DataFrame, name: str) -> str:
-    """A name for a working column that none of the table's own columns has."""
-    taken = {column.lower() for column in table.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def per_text(
     compute: Callable[[pa.StringArray], Sequence], fields: pa.Schema, max_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -93,5 +85,16 @@ def sum_over_tasks(
 
 
 def bounded_sample(table: DataFrame, max_rows: int) -> pa.Table:
-    """The rows with the smallest hashes: a sample that does not depend on the partitioning."""
-    return table.orderBy(F.xxhash64(*table.columns)).limit(max_rows).toArrow()
+    """The distinct rows with the least hashes: a sample that does not depend on the partitioning.
+
+    Only about twice as many rows as are wanted leave their tasks, however large the table is.
+    """
+    draw = uniform(F.xxhash64(*table.columns))
+    distinct = table.agg(F.approx_count_distinct(draw)).first()[0]
+    drawn = table.where(draw * distinct <= 2 * max_rows + 100).distinct()
+    return drawn.orderBy(draw).limit(max_rows).toArrow()
+
+
+def uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 to below 1, in the same order."""
+    return F.shiftright(hashed, 11) / 2**53 + 0.5

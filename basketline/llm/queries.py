@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from basketline.llm.bpe import BytePairCodec
 from basketline.llm.exact_dedup import duplicate_groups
 from basketline.llm.frames import SPACE
+from basketline.llm.jaccard import JaccardJoin
 from basketline.llm.language import train_identifier
+from basketline.llm.masked_lm import train_language_model
+from basketline.llm.mixing import DRAW_COLUMNS, TemperatureMix, token_count
+from basketline.llm.neighbours import build_index
+from basketline.llm.pii import train_tagger
+from basketline.llm.pii_examples import starter_examples
+from basketline.llm.pii_rules import RULE_KINDS
+from basketline.llm.quality import train_quality_model
 from basketline.llm.substrings import remove_repeats
 
 
@@ -37,6 +45,28 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of what rules find, and all spans."""
+    docs = read_table(spark, folder)
+    return (
+        train_tagger(starter_examples(docs))
+        .find(docs)
+        .select(
+            "doc_id",
+            *(_count_of(kind, "rule_spans").alias(f"n_{kind}") for kind in RULE_KINDS),
+            F.sha2(_spelled_spans("rule_spans"), 256).alias("base_sha256"),
+            _spelled_spans("spans").alias("spans"),
+        )
+    )
+
+
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pseudo-log-likelihood and perplexity under a model of the whole corpus."""
+    docs = read_table(spark, folder)
+    scored = train_language_model(docs).score(docs)
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+
+
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     codec = BytePairCodec.load()
@@ -49,6 +79,40 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates: five-word shingles, similarity 0.75 or more."""
+    return JaccardJoin().groups(read_table(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality, by a model without a third of the labels."""
+    docs, held_out = read_table(spark, folder), _in_fold(1, 3)
+    model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every draw of a document in a flattened mix of as many tokens as the corpus has."""
+    docs = read_table(spark, folder).withColumn("n_tokens", token_count())
+    return TemperatureMix().draw(docs).select("doc_id", "source", "n_tokens", *DRAW_COLUMNS)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings, among all, of each embedding whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def _count_of(kind: str, spans: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _spelled_spans(spans: str) -> Column:
+    each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(each, ",")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of several fixed folds; one without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

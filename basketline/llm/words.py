@@ -78,10 +78,14 @@ def text_slices(texts: pa.StringArray, max_bytes: int = SLICE_BYTES) -> Iterator
         yield texts[start:end]
 
 
+def joined(strings: pa.StringArray, separator: str = "") -> str:
+    """All strings in a row, with the separator around each."""
+    inner = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), separator)
+    return f"{separator}{inner[0].as_py()}{separator}"
+
+
 def code_points(strings: pa.StringArray, separator: str = "") -> np.ndarray:
-    """The characters of all strings in a row, with the separator around each string."""
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), separator)
-    return np.frombuffer(f"{separator}{joined[0].as_py()}{separator}".encode("utf-32-le"), "<u4")
+    return np.frombuffer(joined(strings, separator).encode("utf-32-le"), "<u4")
 
 
 def classify(points: np.ndarray, rule: Callable[[str], int]) -> np.ndarray:
