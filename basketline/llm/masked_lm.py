@@ -29,9 +29,9 @@ RESULT = pa.schema(
     {"n_tokens": pa.int64(), "log_likelihood": pa.float64(), "perplexity": pa.float64()}
 )
 
-_ENDING_TOKENS = 1_024
+_ENDING_TOKENS = 512
 _BYTE_PAIRS = 256 * 256
-_SCORING_BATCH = 4_096
+_SCORING_BATCH = 8_192
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class MaskedLanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, epochs: int = 1, rounds: int = 4, batch_size: int = 4_096, rate: float = 0.02
+    docs: DataFrame, epochs: int = 1, rounds: int = 4, batch_size: int = 8_192, rate: float = 0.02
 ) -> MaskedLanguageModel:
     """Count the words of every `text`, then train on all of them for `epochs`.
 

@@ -1,7 +1,7 @@
 """A network that predicts a masked token from a window of tokens on each side of it.
 
 The neighbours' embeddings are laid side by side and pass one hidden layer. The output is factored
-into a class and a member of that class, which takes two softmaxes of 64 instead of one of 4,096.
+into a class and a member of that class, which takes two softmaxes of 48 instead of one of 2,304.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from basketline.llm.adam import flat_size, views
 from basketline.llm.words import bounds_of
 
 REACH = 2
-_CLASSES = _MEMBERS = 64
+_CLASSES = _MEMBERS = 48
 TOKENS = _CLASSES * _MEMBERS
 
 _BEYOND_TEXT = TOKENS
@@ -29,7 +29,7 @@ _SHAPES = (
 
 
 class WindowNetwork:
-    """Token `t` is member `t // 64` of class `t % 64`."""
+    """Token `t` is member `t // _CLASSES` of class `t % _CLASSES`."""
 
     def __init__(self, parameters: np.ndarray) -> None:
         self.parameters = parameters
@@ -71,7 +71,7 @@ class WindowNetwork:
         for number, rows in _class_rows(targets):
             d_to_member[number] = hidden[rows].T @ member_error[rows]
             error[rows] += member_error[rows] @ to_member[number].T
-        error *= 1 - hidden * hidden
+        error *= np.abs(hidden) < 1
         d_to_hidden[:], d_bias[:] = inputs.T @ error, error.sum(axis=0)
         neighbours = contexts.ravel().astype(np.intp)
         for column, values in enumerate((error @ to_hidden.T).reshape(-1, _EMBEDDING).T):
@@ -86,7 +86,7 @@ class WindowNetwork:
         """
         embeddings, to_hidden, hidden_bias, to_class, to_member = views(self.parameters, _SHAPES)
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(inputs @ to_hidden + hidden_bias)
+        hidden = (inputs @ to_hidden + hidden_bias).clip(-1, 1)
         hidden[:, 0] = 1
         members = np.empty((len(targets), _MEMBERS), hidden.dtype)
         for number, rows in _class_rows(targets):
