@@ -20,7 +20,7 @@ from basketline.operators.lookup import Lookup
 from basketline.operators.median import split_crowded, value_counts
 from basketline.operators.observations import CATEGORY, by_month
 from basketline.schemas import ddl
-from basketline.sources.scratch import materialize
+from basketline.sources.scratch import materialize, release
 
 _KEYS = ["category_id", "month"]
 _RESULT = {"kept_rows": "bigint", "removed_rows": "bigint", "rounds": "int", "avg_price": "double"}
@@ -71,26 +71,31 @@ def _clip(prices: np.ndarray, copies: np.ndarray, deviations: float) -> tuple:
 
 def _clip_across_tasks(counts: DataFrame, deviations: float) -> Iterator[DataFrame]:
     """The results of the groups that settle in each pass."""
-    copies, mean = F.col("copies"), F.col("mean")
+    copies = F.col("copies")
     # A removed price becomes null, which the aggregates skip.
     log_price = F.log("value")
-    variance = F.greatest(F.col("mean_square") - mean * mean, F.lit(0))
-    limit = deviations * F.sqrt(variance) + _SLACK
-    settled = F.greatest(F.col("highest") - mean, mean - F.col("lowest")) <= limit
+    distance = F.abs(log_price - F.col("mean"))
+    settled = F.col("farthest") <= F.col("limit")
     for passes in count():
-        spread = counts.groupBy(*_KEYS).agg(
+        # The variance is taken around the mean: a difference of squares loses near-equal prices.
+        means = counts.groupBy(*_KEYS).agg(
+            weighted_mean(log_price, copies).alias("mean"), F.count("*").alias("rows")
+        )
+        centred = Lookup(means, _KEYS, "rows").join(counts)
+        spread = centred.groupBy(*_KEYS, "mean").agg(
             F.sum(F.when(log_price.isNotNull(), copies)).alias("kept_rows"),
             sum_or_zero(F.when(log_price.isNull(), copies)).alias("removed_rows"),
             weighted_mean(F.col("value"), copies).alias("avg_price"),
-            weighted_mean(log_price, copies).alias("mean"),
-            weighted_mean(log_price * log_price, copies).alias("mean_square"),
-            F.min(log_price).alias("lowest"),
-            F.max(log_price).alias("highest"),
+            (deviations * F.sqrt(weighted_mean(distance**2, copies)) + _SLACK).alias("limit"),
+            F.max(distance).alias("farthest"),
+            F.count("*").alias("rows"),
         )
-        groups = Lookup(spread, _KEYS)
+        groups = Lookup(spread, _KEYS, "rows")
         done = groups.table.where(settled).withColumn("rounds", F.lit(passes))
         yield done.select(*_KEYS, *_RESULT)
         if groups.table.where(~settled).isEmpty():
             return
-        kept = F.when(F.abs(log_price - mean) <= limit, F.col("value")).alias("value")
-        counts = materialize(groups.join(counts).where(~settled).select(*_KEYS, kept, copies))
+        kept = F.when(distance <= F.col("limit"), F.col("value")).alias("value")
+        remaining = materialize(groups.join(counts).where(~settled).select(*_KEYS, kept, copies))
+        release(counts)
+        counts = remaining

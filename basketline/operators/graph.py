@@ -3,14 +3,14 @@
 Every step is written to shared storage, so plans stay short and a lost executor costs one step.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.operators.lookup import Lookup
-from basketline.sources.scratch import materialize
+from basketline.sources.scratch import materialize, release
 
 _STEPS_BY_NAME = 3
 
@@ -29,23 +29,24 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         extended = frontier.join(paths.toDF("via", "target", "further"), "via").select(
             "source", "target", (F.col("covered") + F.col("further")).alias("distance")
         )
-        paths = materialize(
+        longer = materialize(
             paths.unionByName(extended.where(not_a_loop))
             .groupBy("source", "target")
             .agg(F.min("distance").alias("distance"))
         )
-        covered *= 2
+        release(paths)
+        paths, covered = longer, 2 * covered
         if paths.where(F.col("distance") == covered).isEmpty():
             return paths
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, may_broadcast: bool = True) -> DataFrame:
     """Label each `node` on an edge between `a` and `b` with a `component`: one of its members.
 
     Each node takes the name of the first among itself and its neighbours, and the edges are
     renamed. At first nodes are ranked by name, which finishes stars and cliques at once. What is
     left is ranked by a hash, which shrinks even one long chain by a constant share per step
-    (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    (randomised contraction; Boegeholz, Brand and Todor, 2020). `may_broadcast` is as for `Lookup`.
     """
     arcs = edges.select(F.inline(F.array(_arc("a", "b"), _arc("b", "a"))))
     arcs = materialize(arcs.where(F.col("node") != F.col("neighbour")).distinct())
@@ -53,14 +54,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         first = F.min(F.least(_ranked("node", step), _ranked("neighbour", step)))["id"]
         firsts = arcs.groupBy("node").agg(first.alias("component"), F.count("*").alias("degree"))
-        names = Lookup(firsts, ["node"], row_count="degree")
+        names = Lookup(firsts, ["node"], "degree", may_broadcast)
         renamings.append(names.table)
         # Renaming one end and turning the arc around, twice, renames both ends.
+        renamed = arcs
         for _ in range(2):
-            arcs = names.join(arcs).select("neighbour", "component").toDF("node", "neighbour")
-        arcs = materialize(arcs.where(F.col("node") != F.col("neighbour")).distinct())
+            renamed = names.join(renamed).select("neighbour", "component").toDF("node", "neighbour")
+        contracted = materialize(renamed.where(F.col("node") != F.col("neighbour")).distinct())
+        release(arcs)
+        arcs = contracted
         if arcs.isEmpty():
-            return reduce(_rename_through, reversed(renamings))
+            return reduce(partial(_rename_through, may_broadcast), reversed(renamings))
 
 
 def _ranked(node: str, step: int) -> Column:
@@ -72,9 +76,9 @@ def _arc(node: str, neighbour: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
 
-def _rename_through(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _rename_through(may_broadcast: bool, later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Give the nodes of an earlier step the names that their components got later."""
     members = earlier.toDF("member", "node")
-    names = Lookup(later.join(members.groupBy("node").count(), "node"), ["node"], row_count="count")
-    renamed = names.join(members, "left")
+    counted = later.join(members.groupBy("node").count(), "node")
+    renamed = Lookup(counted, ["node"], "count", may_broadcast).join(members, "left")
     return renamed.select("member", F.coalesce("component", "node")).toDF("node", "component")

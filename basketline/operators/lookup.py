@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField
 
 from basketline.functions.numeric import sum_or_zero
-from basketline.schemas import unused_name
+from basketline.schemas import empty_table, unused_name
 from basketline.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -27,16 +27,25 @@ class Lookup:
     Both ways give the same result.
 
     `row_count` names a column of the table that says how many rows to expect for its key. It tells
-    the hot keys without a look at the rows, and is not joined to them.
+    the hot keys without a look at the rows, and is not joined to them. A table that is to stay on
+    the executors at any size sets `may_broadcast` to false.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        row_count: str | None = None,
+        may_broadcast: bool = True,
+    ) -> None:
         stored = materialize(table)
         self.keys = list(keys)
         self.table = stored.drop(row_count) if row_count else stored
         self._counts = stored.select(*keys, F.col(row_count).alias("count")) if row_count else None
-        sizes = self.table.agg(*map(_column_bytes, self.table.schema)).first()
+        hot = F.count_if(F.col(row_count) > HOT_ROWS) if row_count else F.lit(True)
+        self._may_be_hot, *sizes = stored.agg(hot, *map(_column_bytes, self.table.schema)).first()
         self._bytes = dict(zip(self.table.columns, sizes))
+        self._may_broadcast = may_broadcast
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """An `inner`, `left`, `left_semi` or `left_anti` join of `rows` to the table.
@@ -44,7 +53,7 @@ class Lookup:
         The join reads the rows once. A large table without `row_count` first counts their keys.
         """
         table = self.table.select(*self.keys) if how in ("left_semi", "left_anti") else self.table
-        if sum(self._bytes[name] for name in table.columns) <= BROADCAST_BYTES:
+        if self._may_broadcast and sum(map(self._bytes.get, table.columns)) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(table), self.keys, how)
 
         # Equal keys hash alike only in one type: that to which a union widens the two sides.
@@ -68,6 +77,8 @@ class Lookup:
 
     def _hot_keys(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         """The hottest keys' hashes and portions. No other key has over one row in `HOT_KEYS`."""
+        if not self._may_be_hot:
+            return empty_table(rows.sparkSession, {"hash": "bigint", "portions": "bigint"})
         counts = rows.groupBy(*self.keys).count() if self._counts is None else self._counts
         hot = counts.where(F.col("count") > HOT_ROWS).groupBy(key_hash.alias("hash"))
         portions = hot.agg(F.ceil(F.max("count") / HOT_ROWS).alias("portions"))

@@ -44,7 +44,8 @@ def usual_prices(prices: DataFrame, min_rows: int = 1) -> Lookup:
     """Each product's `usual_price`, the lower median of its usable prices, if it has `min_rows`."""
     medians = middle_values(usable_prices(prices, PRODUCT), PRODUCT, "price")
     usual = medians.where(F.col("value_count") >= min_rows)
-    return Lookup(usual.select("product_id", F.col("lower").alias("usual_price")), PRODUCT)
+    usual = usual.select("product_id", F.col("lower").alias("usual_price"), "value_count")
+    return Lookup(usual, PRODUCT, row_count="value_count")
 
 
 def far_from_usual(prices: DataFrame, usual: Lookup, factor: float) -> DataFrame:

@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, OwnedFolder] = {}
+_stored_in: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 _scope: ContextVar[OwnedFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -61,10 +63,18 @@ def materialize(table: DataFrame) -> DataFrame:
     disk of its largest step only.
     """
     spark = table.sparkSession
-    path = scratch_path(spark, "table")
+    folder = OwnedFolder(_current_folder(spark).path, "table")
     with session_setting(spark, _FREE_SHUFFLES, "true"):
-        table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+        table.write.parquet(folder.path)
+    stored = spark.read.schema(table.schema).parquet(folder.path)
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned and nothing will read again; ignore any other."""
+    if table in _stored_in:
+        _discard(_stored_in.pop(table))
 
 
 @contextmanager

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from basketline.operators import lookup
 from basketline.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
@@ -42,3 +43,10 @@ def empty_folder(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_folder", "awkward_folder"])
 def data_folder(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def salted_joins(monkeypatch) -> None:
+    """Make small tables take the route of large ones, with most keys hot."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "HOT_ROWS", 3)

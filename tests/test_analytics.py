@@ -91,6 +91,25 @@ def test_clipping_of_groups_too_large_for_a_task(spark, monkeypatch):
     assert_same_rows(clipped_means(price_table(spark, rows)), wanted)
 
 
+def test_both_clipping_routes_agree_on_near_equal_prices(spark, monkeypatch):
+    groups = {
+        f"level {level}": [level] * 2_000 + [level * (1 + 1e-12), level * (1 + 1.09e-6)]
+        for level in (7e3, 3e5, 9e6, 4e8, 2e10, 6e12)
+    }
+    prices = price_table(spark, [("p", c, "2026-01-05", p) for c in groups for p in groups[c]])
+    wanted = [(name, day("2026-01-01"), *clipped_by_hand(groups[name])) for name in groups]
+    assert all(row[3] == 1 for row in wanted)
+    assert_same_rows(clipped_means(prices), wanted)
+    monkeypatch.setattr(median, "VALUES_PER_TASK", 1)
+    assert_same_rows(clipped_means(prices), wanted)
+
+
+def test_relaunch_groups_are_the_same_by_salted_joins(spark, awkward_folder, request):
+    broadcast = products.product_relaunch_groups(spark, awkward_folder).collect()
+    request.getfixturevalue("salted_joins")
+    assert_same_rows(products.product_relaunch_groups(spark, awkward_folder), broadcast)
+
+
 def test_relaunch_groups(spark, data_folder):
     query = "SELECT DISTINCT product_id, category_id, name FROM commodity_prices"
     rows = [row for row in duck(data_folder).sql(query).fetchall() if row[0] is not None]

@@ -24,7 +24,6 @@ def either_join(request, monkeypatch):
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
         monkeypatch.setattr(lookup, "HOT_KEYS", 2)
         monkeypatch.setattr(lookup, "HOT_ROWS", 2)
-        monkeypatch.setattr(lookup, "SAMPLE_SHARE", 1.0)
     if request.param == "shuffle":
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
 
@@ -67,6 +66,13 @@ def test_lookup_equals_a_plain_join(spark, either_join, how):
     assert_same_rows(joined, rows.join(per_key, "key", how))
 
 
+@pytest.mark.parametrize("kinds", [("int", "bigint"), ("bigint", "int")])
+def test_lookup_loses_no_row_when_the_key_types_differ(spark, either_join, kinds):
+    rows = spark.range(40).selectExpr(f"CAST(if(id % 2 = 0, 0, id) AS {kinds[0]}) AS key")
+    per_key = rows.groupBy(rows.key.cast(kinds[1]).alias("key")).count()
+    assert_same_rows(lookup.Lookup(per_key, ["key"], row_count="count").join(rows), rows)
+
+
 @pytest.mark.parametrize("values_per_task", [median.VALUES_PER_TASK, 20])
 def test_middle_values_are_exact(spark, monkeypatch, values_per_task):
     monkeypatch.setattr(median, "VALUES_PER_TASK", values_per_task)

@@ -22,6 +22,11 @@ def test_query_gives_the_stated_rows(spark, data_folder, name):
     check_against_statement(spark, data_folder, name)
 
 
+@pytest.mark.parametrize("name", ["price_outliers", "price_upsert", "stream_price_alerts"])
+def test_query_gives_the_same_rows_by_salted_joins(spark, awkward_folder, salted_joins, name):
+    check_against_statement(spark, awkward_folder, name)
+
+
 @pytest.mark.parametrize("name", sorted(set(stated_queries()) - set(NEED_AN_INDEX)))
 def test_query_copes_with_empty_tables(spark, empty_folder, name):
     check_against_statement(spark, empty_folder, name)
