@@ -1,11 +1,10 @@
 """How products come, go, change category and return under new ids."""
 
-import string
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.config import REPORT_WINDOW, DateWindow
+from basketline.functions.text import normalized_name
 from basketline.operators.graph import connected_components
 from basketline.operators.lookup import Lookup
 from basketline.operators.observations import CATEGORY, ITEM, by_month, complete_months
@@ -67,8 +66,7 @@ def relaunch_groups(prices: DataFrame) -> DataFrame:
     Two products are linked if they ever had the same name in the same category, apart from the case
     of A to Z and extra spaces. A group follows links to any length and takes its smallest id.
     """
-    lowered = F.translate("name", string.ascii_uppercase, string.ascii_lowercase)
-    name = F.nullif(F.trim(F.regexp_replace(lowered, " {2,}", " ")), F.lit(""))
+    name = F.nullif(normalized_name(F.col("name")), F.lit(""))
     labels = materialize(
         prices.dropna(subset="product_id")
         .select("product_id", "category_id", "name")
@@ -80,21 +78,26 @@ def relaunch_groups(prices: DataFrame) -> DataFrame:
     named = labels.dropna()
     holders = (
         named.groupBy("category_id", "name")
-        .agg(F.min("product_id").alias("a"), F.max("product_id").alias("last"))
+        .agg(
+            F.min("product_id").alias("a"),
+            F.max("product_id").alias("last"),
+            F.count("*").alias("rows"),
+        )
         .where(F.col("a") != F.col("last"))
         .drop("last")
     )
-    first_holders = Lookup(holders, ["category_id", "name"])
+    first_holders = Lookup(holders, ["category_id", "name"], row_count="rows")
     edges = first_holders.join(named.withColumnRenamed("product_id", "b"))
     members = connected_components(edges).withColumnRenamed("node", "product_id")
 
     groups = members.groupBy("component").agg(
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
     )
+    by_component = Lookup(groups.withColumn("rows", F.col("group_size")), ["component"], "rows")
     return (
         labels.select("product_id")
         .distinct()
-        .join(Lookup(groups, ["component"]).join(members), "product_id", "left")
+        .join(by_component.join(members), "product_id", "left")
         .select(
             "product_id",
             F.coalesce("group_id", "product_id").alias("group_id"),

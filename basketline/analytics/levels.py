@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketline.config import REPORT_WINDOW, DateWindow
-from basketline.functions.numeric import geometric_mean, is_positive, only_value
+from basketline.functions.numeric import geometric_mean, is_positive
+from basketline.functions.text import pack_of, stated_pack
 from basketline.operators.cleaning import clean_prices, has_shop
-from basketline.operators.observations import ITEM, monthly_means
+from basketline.operators.observations import ITEM, by_month, monthly_means
 
 
 def shop_levels(feed: DataFrame, window: DateWindow = REPORT_WINDOW) -> DataFrame:
@@ -36,21 +37,27 @@ def unit_prices(
 ) -> DataFrame:
     """Each category's monthly geometric mean price per `pack_unit`, which rises when packs shrink.
 
-    A product counts if the catalog gives it exactly one usable size and unit.
+    A price is divided by the size that its own row's name states, so a pack that shrinks under one
+    id shows in the month that it does. Where the name states none, the catalog's size counts, or
+    the mean of several. Prices with neither are left out.
     """
-    pack = F.struct("pack_size", "pack_unit")
-    packs = (
+    listed = (
         products.where(is_positive(F.col("pack_size")) & F.col("pack_unit").isNotNull())
-        .groupBy("product_id")
-        .agg(only_value(pack).alias("pack"))
-        .dropna()
+        .groupBy(F.col("product_id").alias("listed_id"), "pack_unit")
+        .agg(F.expr("avg(DISTINCT pack_size)").alias("pack_size"))
+        .select("listed_id", F.struct("pack_size", "pack_unit").alias("listed"))
     )
+    unit_total = F.col("total") / F.col("pack.pack_size")
     return (
-        monthly_means(prices, ITEM, window)
-        .join(packs, "product_id")
-        .groupBy("category_id", "month", "pack.pack_unit")
-        .agg(
-            F.count("*").alias("item_count"),
-            geometric_mean(F.col("price") / F.col("pack.pack_size")).alias("unit_price"),
-        )
+        by_month(prices, ITEM, window)
+        .groupBy(*ITEM, "month", stated_pack(F.col("name")).alias("amount"))
+        .agg(F.sum("price").alias("total"), F.count("*").alias("rows"))
+        .withColumn("stated", pack_of(F.col("amount")))
+        .join(listed, (F.col("product_id") == F.col("listed_id")) & F.isnull("stated"), "left")
+        .withColumn("pack", F.coalesce("stated", "listed"))
+        .dropna(subset="pack")
+        .groupBy(*ITEM, "month", "pack.pack_unit")
+        .agg((F.sum(unit_total) / F.sum("rows")).alias("unit_price"))
+        .groupBy("category_id", "month", "pack_unit")
+        .agg(F.count("*").alias("item_count"), geometric_mean("unit_price").alias("unit_price"))
     )

@@ -1,15 +1,49 @@
-"""Words of product names, which may be Chinese or English."""
+"""What product names say, in any script: their words and their pack sizes."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LATIN_WORD = r"([a-zß-ɏ]{2,})"
-# Chinese is written without spaces, so every two adjacent characters count as a word.
-_HAN_PAIR = r"(?=([㐀-鿿\x{20000}-\x{3ffff}]{2}))"
+from basketline.functions.numeric import is_positive
+
+# Units that names state, as multiples of the catalog's units.
+PACK_UNITS = {"g": (1, "g"), "kg": (1000, "g"), "ml": (1, "ml"), "l": (1000, "ml"), "pc": (1, "pc")}
+
+# Scripts that are written without spaces between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"([{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++)"
+_UNSPACED_PAIR = rf"(?=([{_UNSPACED}]{{2}}))"
+_STATED_PACK = rf"(?<![\d.])(\d++(?:\.\d++)?) ?({'|'.join(PACK_UNITS)})(?![a-z])"
 
 
 def name_words(name: Column) -> Column:
-    """Array of the distinct words in the whole name, in lower case; empty for a null name."""
+    """Array of the distinct words in the whole name, in lower case; empty for a null name.
+
+    Where a script has no spaces, each character and each two adjacent ones count as a word.
+    """
     text = F.lower(F.coalesce(name, F.lit("")))
-    latin, han = (F.regexp_extract_all(text, F.lit(word)) for word in (_LATIN_WORD, _HAN_PAIR))
-    return F.array_union(latin, han)
+    words, pairs = (F.regexp_extract_all(text, F.lit(form)) for form in (_WORD, _UNSPACED_PAIR))
+    return F.array_union(words, pairs)
+
+
+def normalized_name(name: Column) -> Column:
+    """The name with A to Z in lower case, and without repeated or surrounding spaces."""
+    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.trim(F.regexp_replace(lowered, " {2,}", " "))
+
+
+def stated_pack(name: Column) -> Column:
+    """The first amount in a name, such as `1.5 kg`, for `pack_of`; empty if there is none."""
+    return F.regexp_extract(F.lower(name), _STATED_PACK, 0)
+
+
+def pack_of(amount: Column) -> Column:
+    """Struct of `pack_size` and `pack_unit` in the catalog's units; null unless above zero."""
+    number, unit = (F.regexp_extract(amount, _STATED_PACK, group) for group in (1, 2))
+    factor, base_unit = (
+        F.try_element_at(F.map_from_arrays(F.lit(list(PACK_UNITS)), F.lit(list(values))), unit)
+        for values in zip(*PACK_UNITS.values())
+    )
+    size = F.nullif(number, F.lit("")).try_cast("double") * factor
+    return F.when(is_positive(size), F.struct(size.alias("pack_size"), base_unit.alias("pack_unit")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketline.functions.periods import month_of
 from basketline.operators.lookup import Lookup
-from basketline.operators.observations import CATEGORY, usable_prices
+from basketline.operators.observations import CATEGORY, PRODUCT, usable_prices
 from basketline.sources.scratch import materialize
 
 # How much of a move each explanation leaves to review.
@@ -31,7 +31,9 @@ UNLISTED = "unlisted"
 PROMOTION_DAYS = 30
 LARGEST_REAL_MOVE = math.log(2.5)
 
-_DAY = ["product_id", "date"]
+_DAY = ["product_id", "day"]
+# The day number of prices without a date, far from every real one.
+_UNDATED = -(1 << 30)
 _SEASON = ["category_id", "previous_month", "month"]
 _SMALLEST_NORMAL_MOVE = 0.02
 _SLIP_TOLERANCE = 0.2
@@ -46,11 +48,12 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
         decimal_slip  about a power of ten off
         promotion     a plausible cut that is taken back soon
         seasonal      the rest of the category moved alike over the same months
-        unconfirmed   there is no later price to compare with
+        unconfirmed   there is no later price to compare with, or no date
         price_change  the product stays at the new price
         spike         none of these
 
-    A product with a single priced day has nothing to be compared with and is not judged.
+    A day's level is its median price, so a product's only day is judged against itself. Prices
+    without a date are compared with the product's median level.
     """
 
     def stands_out(price: str) -> Column:
@@ -59,7 +62,8 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
     # Days with a change are kept to learn from, and days that might stand out to be examined.
     reach = F.greatest(*(F.abs(F.log(end) - F.col("expected")) for end in ("lowest", "highest")))
     eventful = (F.col("level") != F.col("previous")) | (reach / _SMALLEST_NORMAL_MOVE >= threshold)
-    usable = usable_prices(prices, _DAY)
+    day = F.coalesce(F.unix_date("date"), F.lit(_UNDATED))
+    usable = usable_prices(prices, PRODUCT).withColumn("day", day)
     days = materialize(_days_in_context(usable, products).where(eventful))
     usual_moves, seasonal_moves = _learn_moves(days)
 
@@ -69,7 +73,7 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
         .withColumn("normal_move", F.greatest("usual_move", F.lit(_SMALLEST_NORMAL_MOVE)))
         .where(stands_out("lowest") | stands_out("highest"))
     )
-    suspect = Lookup(seasonal_moves.join(suspect_days, "left"), _DAY)
+    suspect = Lookup(seasonal_moves.join(suspect_days, "left"), _DAY, row_count="rows")
 
     suspicion = F.map_from_arrays(F.lit(list(SUSPICION)), F.lit(list(SUSPICION.values())))
     return (
@@ -86,41 +90,53 @@ def anomaly_scores(prices: DataFrame, products: DataFrame, threshold: float = 5)
             (_surprise(F.log("price")) * suspicion[F.col("kind")]).alias("score"),
         )
         .agg(F.count("*").alias("price_rows"))
-        .orderBy(F.desc("score"), *_DAY, "price")
+        .orderBy(F.desc("score"), "product_id", "date", "price")
     )
 
 
 def _days_in_context(usable: DataFrame, products: DataFrame) -> DataFrame:
     """One row per product and day, with the levels around it."""
     history = Window.partitionBy("product_id").orderBy("day")
+    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dated_level = F.when(F.col("date").isNotNull(), F.col("level"))
     # Spark evaluates a window expression once for each use, so these become columns first.
     neighbours = {
-        **{f"earlier_{days}": F.lag("level", days).over(history) for days in (1, 2, 3)},
+        **{f"earlier_{days}": F.lag(dated_level, days).over(history) for days in (1, 2, 3)},
         **{f"later_{days}": F.lead("level", days).over(history) for days in (1, 2, 3)},
         "lately": F.max("level").over(history.rangeBetween(-PROMOTION_DAYS, -1)),
         "soon": F.max("level").over(history.rangeBetween(1, PROMOTION_DAYS)),
         "previous_month": F.lag("month").over(history),
+        "usual": F.percentile_approx("level", 0.5).over(whole_history),
     }
     earlier = [F.col(f"earlier_{days}") for days in (1, 2, 3)]
     later = [F.col(f"later_{days}") for days in (1, 2, 3)]
     before, after = _median_of_three(earlier), _median_of_three(later)
-    # The first days have too little behind them for a median to outvote a wrong price.
-    expected = F.when(earlier[-1].isNull(), F.coalesce(after, before)).otherwise(before)
+    # The first days have too little behind them for a median to outvote a wrong price, so they
+    # take the median of both sides and themselves.
+    around = F.array_sort(F.array_compact(F.array(*earlier, "level", *later)))
+    expected = (
+        F.when(F.col("date").isNull(), F.col("usual"))
+        .when(earlier[-1].isNull(), F.get(around, F.shiftright(F.size(around), 1)))
+        .otherwise(before)
+    )
     listed = products.groupBy("product_id").agg(F.min("category_id").alias("category_id"))
     return (
-        usable.groupBy(*_DAY)
+        usable.groupBy(*_DAY, "date")
         .agg(
-            F.avg(F.log("price")).alias("level"),
+            F.log(F.percentile_approx("price", 0.5)).alias("level"),
+            F.count("*").alias("rows"),
             F.min("price").alias("lowest"),
             F.max("price").alias("highest"),
         )
         .join(listed, "product_id", "left")
         .fillna({"category_id": UNLISTED})
-        .withColumns({"day": F.unix_date("date"), "month": month_of("date")})
+        .withColumn("month", month_of("date"))
         .withColumns(neighbours)
         .select(
             *_DAY,
             *_SEASON,
+            "date",
+            "rows",
             "level",
             "lowest",
             "highest",
@@ -185,6 +201,7 @@ def _explanation(log_price: Column) -> Column:
     taken_back = F.col("next_peak") > log_price - move / 2
     return (
         F.when(slipped, "decimal_slip")
+        .when(F.col("date").isNull(), "unconfirmed")
         .when((move < 0) & _is_plausible(move) & taken_back, "promotion")
         .when(F.try_divide("seasonal_move", move) >= 0.5, "seasonal")
         .when(afterwards.isNull(), "unconfirmed")

@@ -13,8 +13,6 @@ from basketline.sources.batch_store import BatchStore
 from basketline.sources.scratch import materialize
 
 UNLABELLED = "unlabelled"
-# A word says nothing about a category that holds less than this share of the word's products.
-MIN_PRECISION = 0.05
 
 # A word that every name is given. It counts the products of a category, and casts the default vote.
 _EVERY_NAME = ""
@@ -44,11 +42,7 @@ class NameClassifier:
         precision = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
         recall = F.col("count") / F.col("size")
         vote = F.ceil(_VOTE_SCALE * F.col("precision") ** 2 * F.sqrt(recall))
-        telling = (
-            seen.where(F.col("word") != _EVERY_NAME)
-            .withColumn("precision", precision)
-            .where(F.col("precision") >= MIN_PRECISION)
-        )
+        telling = seen.where(F.col("word") != _EVERY_NAME).withColumn("precision", precision)
         by_category = Lookup(sizes.selectExpr("category_id", "count AS size"), ["category_id"])
         votes = by_category.join(telling).select("word", "category_id", vote.alias("vote"))
         largest = sizes.orderBy(F.desc("count"), "category_id").limit(1)

@@ -1,20 +1,23 @@
 """What a product should cost, given its characteristics."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.config import REPORT_WINDOW, DateWindow
 from basketline.functions.numeric import is_positive, only_value
-from basketline.functions.text import name_words
+from basketline.functions.text import name_words, pack_of, stated_pack
 from basketline.models.holdout import TRAIN, product_split
+from basketline.operators.lookup import Lookup
 from basketline.operators.observations import PRODUCT, usable_prices
-from basketline.schemas import PRODUCTS
+from basketline.schemas import PRODUCTS, ddl
+from basketline.sources.batch_store import BatchStore
 from basketline.sources.scratch import materialize
 
 # How far each kind of trait is expected to move a log price, and how far everything else does.
@@ -22,54 +25,71 @@ from basketline.sources.scratch import materialize
 TRAIT_SPREADS = {"category": 0.7, "family": 0.7, "unit": 3.0, "brand": 0.2, "word": 0.1}
 UNEXPLAINED_SPREAD = 0.2
 
-_STATED_PACK = r"(?<![\d.])(\d++(?:\.\d++)?) ?(g|ml|pc)(?![a-z])"
+# The model's table also holds the intercept and the slope of the log size, under these names.
+_INTERCEPT, _SIZE = "=intercept", "=size"
+_EFFECTS = {"trait": "string", "effect": "double"}
 
 
 @dataclass(frozen=True)
 class HedonicModel:
     """A ridge regression of log price on log pack size, category, unit, brand and name words.
 
-    With a fixed number of traits the normal equations are summed in one pass and solved exactly,
-    so the fit does not depend on how the products are partitioned. An unseen trait has no effect.
+    The model is a table with an effect for every trait that was seen, so the traits need not fit
+    on one machine. No step iterates, so the fit does not depend on how the products are
+    partitioned. An unseen trait has no effect.
     """
 
-    pipeline: PipelineModel
+    effects: DataFrame
 
     @classmethod
-    def fit(cls, products: DataFrame, traits: int = 1000) -> "HedonicModel":
-        """Learn from catalog rows with a `log_price`, on categories and the commonest traits."""
+    def fit(cls, products: DataFrame, joint_traits: int = 1000) -> "HedonicModel":
+        """Learn from catalog rows with a `log_price`.
+
+        The `joint_traits` commonest traits overlap most, so they are solved together from their
+        normal equations. All the others then share out what those leave unexplained.
+        """
         examples = materialize(_with_traits(products).select("traits", "log_size", "log_price"))
         seen = examples.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-        ranked = seen.orderBy(~F.col("trait").startswith("category="), F.desc("count"), "trait")
-        vocabulary = [row.trait for row in ranked.take(traits)]
-        if not vocabulary:
+        seen = seen.withColumn("spread", _spread(F.col("trait")))
+        telling = F.col("count") * F.col("spread")
+        common = seen.orderBy(telling.desc(), "trait").take(joint_traits)
+        if not common:
             raise ValueError("there are no products to learn from")
-        regression = LinearRegression(
-            labelCol="log_price",
-            solver="normal",
-            standardization=False,
-            regParam=UNEXPLAINED_SPREAD**2 / examples.count(),
-        )
-        spreads = Vectors.dense([_spread(trait) for trait in vocabulary])
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators", binary=True),
-            ElementwiseProduct(scalingVec=spreads, inputCol="indicators", outputCol="scaled"),
-            VectorAssembler(inputCols=["scaled", "log_size"], outputCol="features"),
-            regression,
-        ]
-        return cls(Pipeline(stages=stages).fit(examples))
+        names, spreads = [row.trait for row in common], [row.spread for row in common]
+        # A column that never varies would send Spark to an inexact solver. One average product
+        # without traits and of another size prevents that; the units' effects absorb its pull.
+        plain = examples.agg(F.array().cast("array<string>"), F.avg("log_size") + 1, F.avg("log_price"))
+        pipeline = _regression(names, spreads, examples.count()).fit(examples.union(plain))
+        solved = pipeline.stages[-1]
+        values = [*(solved.coefficients.toArray() * [*spreads, 1]).tolist(), solved.intercept]
+        joint = list(zip([*names, _SIZE, _INTERCEPT], values))
+        rare = _share_residuals(pipeline.transform(examples), names)
+        return cls(rare.union(products.sparkSession.createDataFrame(joint, ddl(_EFFECTS))))
 
     @classmethod
-    def load(cls, path: str) -> "HedonicModel":
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> "HedonicModel":
+        store = BatchStore(spark, path, {"effects": _EFFECTS})
+        if not store.batches():
+            raise FileNotFoundError(f"no hedonic model is saved at {path}")
+        return cls(store.read_latest("effects"))
 
     def save(self, path: str) -> None:
-        self.pipeline.save(path)
+        """Store the model as the newest version at the path."""
+        store = BatchStore(self.effects.sparkSession, path, {"effects": _EFFECTS})
+        with store.new_batch() as version:
+            store.write(version, "effects", self.effects)
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add `predicted_price` to catalog rows."""
-        scored = self.pipeline.transform(_with_traits(products))
-        return scored.select(*products.columns, F.exp("prediction").alias("predicted_price"))
+        """Add `predicted_price` to the distinct catalog rows."""
+        trait = F.explode(F.concat("traits", F.lit([_INTERCEPT, _SIZE]))).alias("trait")
+        terms = _with_traits(products.distinct()).select(*products.columns, "log_size", trait)
+        amount = F.when(F.col("trait") == _SIZE, F.col("log_size")).otherwise(1)
+        return (
+            Lookup(self.effects, ["trait"])
+            .join(terms)
+            .groupBy(*products.columns)
+            .agg(F.exp(F.sum(amount * F.col("effect"))).alias("predicted_price"))
+        )
 
 
 def value_catalog(
@@ -104,27 +124,65 @@ def _with_traits(products: DataFrame) -> DataFrame:
     """Add `log_size` and `traits`: facts written kind=value, and the bare words of the name."""
     name, code = F.lower("name"), F.col("category_id")
     # Where the catalog lacks the pack, the name usually states it.
-    stated_size, stated_unit = (F.regexp_extract(name, _STATED_PACK, group) for group in (1, 2))
-    sizes = F.col("pack_size"), F.nullif(stated_size, F.lit("")).try_cast("double")
-    size = F.coalesce(*(F.when(is_positive(size), size) for size in sizes))
+    stated = pack_of(stated_pack(name))
+    is_listed = is_positive(F.col("pack_size"))
+    size = F.when(is_listed, F.col("pack_size")).otherwise(stated["pack_size"])
+    unit = F.coalesce(F.when(is_listed, F.col("pack_unit")), stated["pack_unit"])
     facts = [
         ("category", code),
         # Codes grow by two digits per level, so a new category starts from its relatives' prices.
         *(("family", F.left(code, F.length(code) - digits)) for digits in (2, 4)),
         ("brand", F.col("brand")),
         # The unit's effect offsets the scale of its sizes, so having no size is a unit of its own.
-        ("unit", F.when(size.isNull(), "no size").otherwise(F.coalesce("pack_unit", stated_unit))),
+        ("unit", F.when(size.isNull(), "no size").otherwise(unit)),
     ]
     labelled = F.array(*(F.concat_ws("", F.lit(f"{kind}="), fact) for kind, fact in facts))
     without_brand = F.replace(name, F.lower(F.coalesce("brand", F.lit(""))), F.lit(" "))
     return products.withColumns(
         {
-            "traits": F.concat(labelled, name_words(without_brand)),
+            "traits": F.array_union(labelled, name_words(without_brand)),
             "log_size": F.coalesce(F.log(size), F.lit(0)),
         }
     )
 
 
-def _spread(trait: str) -> float:
-    kind, is_fact, _ = trait.partition("=")
-    return TRAIT_SPREADS[kind if is_fact else "word"]
+def _spread(trait: Column) -> Column:
+    kind = F.when(trait.contains("="), F.substring_index(trait, "=", 1)).otherwise("word")
+    return F.map_from_arrays(F.lit(list(TRAIT_SPREADS)), F.lit(list(TRAIT_SPREADS.values())))[kind]
+
+
+def _regression(traits: list[str], spreads: list[float], examples: int) -> Pipeline:
+    ridge = LinearRegression(
+        labelCol="log_price",
+        solver="normal",
+        standardization=False,
+        regParam=UNEXPLAINED_SPREAD**2 / examples,
+    )
+    scaling = Vectors.dense(spreads)
+    return Pipeline(
+        stages=[
+            CountVectorizerModel.from_vocabulary(traits, "traits", "indicators", binary=True),
+            ElementwiseProduct(scalingVec=scaling, inputCol="indicators", outputCol="scaled"),
+            VectorAssembler(inputCols=["scaled", "log_size"], outputCol="features"),
+            ridge,
+        ]
+    )
+
+
+def _share_residuals(scored: DataFrame, solved: list[str]) -> DataFrame:
+    """The effects of all traits but the solved ones, from their products' residuals.
+
+    A product's traits share its residual by their variances. This is the ridge solution where such
+    traits come alone or always together, and errs towards no effect elsewhere.
+    """
+    known = F.from_json(F.lit(json.dumps(solved)), "array<string>")
+    variance = F.aggregate("traits", F.lit(0.0), lambda total, trait: total + _spread(trait) ** 2)
+    residual = F.sum(F.col("log_price") - F.col("prediction"))
+    effect = _spread(F.col("trait")) ** 2 * residual / (UNEXPLAINED_SPREAD**2 + F.sum("variance"))
+    return (
+        scored.withColumn("traits", F.array_except("traits", known))
+        .withColumn("variance", variance)
+        .withColumn("trait", F.explode("traits"))
+        .groupBy("trait")
+        .agg(effect.alias("effect"))
+    )

@@ -14,7 +14,7 @@ from basketline.models.hedonic import HedonicModel, value_catalog
 from basketline.models.trends import category_forecasts
 from basketline.queries import learning
 from basketline.queries.expected import expected_sql
-from basketline.schemas import PRODUCTS
+from basketline.schemas import PRICES, PRODUCTS
 from basketline.sources.tables import Tables
 from tests.support import assert_same_rows, day, duck, price_table, table
 
@@ -50,6 +50,16 @@ def test_a_saved_classifier_scores_new_names(spark, tmp_path):
     assert_same_rows(predicted, enumerate(["drink", "grain", "drink", "drink"]))
 
 
+def test_single_characters_all_scripts_and_widespread_words_vote(spark):
+    names = ["茶", "молоко", "おにぎり", "우유", "米 5kg", "दूध", "x"]
+    examples = [(name, name) for name in names] + [("other", "largest")] * 3
+    examples += [("everywhere", f"shelf {number}") for number in range(10, 40)]
+    model = NameClassifier.fit(table(spark, {"name": "string", "category_id": "string"}, examples))
+    wanted = [*zip(names, names), ("everywhere", "shelf 10")]
+    new = table(spark, {"id": "string", "name": "string"}, [(name, name) for name, _ in wanted])
+    assert_same_rows(model.predict(new), wanted)
+
+
 def test_hedonic_model_beats_the_category_mean_on_held_out_products(spark, sample_folder):
     rows = learning.hedonic_price_model(spark, sample_folder).toPandas()
     rows["log_price"] = np.log(rows.actual_price)
@@ -73,10 +83,22 @@ def test_a_saved_hedonic_model_values_a_new_pack_size(spark, tmp_path):
     priced = table(spark, {**PRODUCTS, "log_price": "double"}, rows)
     HedonicModel.fit(priced).save(f"{tmp_path}/model")
     new = table(spark, PRODUCTS, [("new", "A", "tea", "other brand", 250.0, "g")])
-    valued = HedonicModel.load(f"{tmp_path}/model").predict(new).first()
+    valued = HedonicModel.load(spark, f"{tmp_path}/model").predict(new).first()
     assert valued.predicted_price == pytest.approx(25, rel=0.02)
 
 
+def test_a_rare_brand_counts_among_thousands_of_traits_on_any_partitioning(spark):
+    rows = [("p", "A", "tea", f"brand {n % 1_500}", 1.0, "pc", math.log(10)) for n in range(4_500)]
+    rows += [("p", "A", "tea", "rare", 1.0, "pc", math.log(80))] * 2
+    priced = table(spark, {**PRODUCTS, "log_price": "double"}, rows)
+    new = table(spark, PRODUCTS, [(name, "A", "tea", name, 1.0, "pc") for name in ("rare", "new")])
+    valued = HedonicModel.fit(priced).predict(new).collect()
+    # Two products earn a brand two thirds of its difference in log price.
+    wanted = {"rare": 40, "new": 10}
+    assert {row.brand: row.predicted_price for row in valued} == pytest.approx(wanted, rel=0.01)
+    assert_same_rows(HedonicModel.fit(priced.repartition(5)).predict(new), valued)
+
+
 def test_one_product_is_enough_for_both_models(spark, tmp_path):
     catalog = table(spark, PRODUCTS, [("p", "A", "", None, None, None)])
     valued = value_catalog(catalog, price_table(spark, [("p", "A", "2026-01-01", 4.0)]))
@@ -155,6 +177,25 @@ def test_entry_errors_rank_above_real_price_movements(spark):
     assert [row.product_id for row in ranked[:3]] == ["slip", "first day", "typo"]
 
 
+def test_only_the_slip_is_flagged_in_short_histories(spark):
+    histories = {
+        "last": [(1, 10.0), (2, 10.0), (3, 10.0), (4, 1000.0)],
+        "middle": [(1, 10.0), (2, 1000.0), (3, 10.0)],
+        "one day": [(1, 10.0)] * 20 + [(1, 1000.0)],
+        "undated": [(1, 10.0), (2, 10.0), (None, 10.0), (None, 1000.0)],
+    }
+    rows = [
+        (product, "A", None, price, on and day(f"2026-01-0{on}"))
+        for product, history in histories.items()
+        for on, price in history
+    ]
+    flagged = anomaly_scores(table(spark, PRICES, rows), table(spark, PRODUCTS, []))
+    assert_same_rows(
+        flagged.select("product_id", "price", "expected_price", "kind"),
+        [(product, 1000.0, 10.0, "decimal_slip") for product in histories],
+    )
+
+
 def test_the_top_anomalies_are_the_gross_outliers(spark, sample_folder):
     outliers = duck(sample_folder).sql(expected_sql("price_outliers")).filter("date IS NOT NULL")
     gross = set(outliers.select("product_id, date, price").fetchall())
