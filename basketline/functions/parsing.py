@@ -1,5 +1,9 @@
 """Reading the text that shops send as ids, numbers and dates."""
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,10 +35,36 @@ MISSING_MARKERS = (
 DATE_FORMAT = "yyyy-MM-dd"
 
 # Spark's casts also accept "12.5f", "2026-01" and "2026-01-02 late", so the shape is checked first.
-_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_DIGITS = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_NUMBER = rf"\A *{_DIGITS} *\z"
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 _SEPARATED_DATE = rf"\A *(?!0000)\d{{4}}([-/])\d\d?\1\d\d?(?: {_TIME})? *\z"
 _COMPACT_DATE = r"\A *(?!0000)(\d{4})(\d\d)(\d\d) *\z"
+# What the letters of a date layout stand for. A single letter takes one or two digits.
+_LAYOUT_FIELDS = {
+    "yyyy": r"(?!0000)(?<y>\d{4})",
+    "MM": r"(?<M>\d\d)",
+    "M": r"(?<M>\d\d?)",
+    "dd": r"(?<d>\d\d)",
+    "d": r"(?<d>\d\d?)",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "H": r"(?:[01]?\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "m": r"[0-5]?\d",
+    "ss": r"[0-5]\d",
+    "s": r"[0-5]?\d",
+}
+
+
+@dataclass(frozen=True)
+class Notation:
+    """Further ways in which a feed writes dates and prices; see `parse_date` and `parse_number`."""
+
+    date_layouts: Sequence[str] = ()
+    currency_marks: Sequence[str] = ()
+
+
+STANDARD_NOTATION = Notation()
 
 
 def null_if_missing(text: Column) -> Column:
@@ -42,21 +72,45 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
-def parse_number(text: Column) -> Column:
-    """A finite decimal number with optional sign, point and exponent; otherwise null."""
+def parse_number(text: Column, currency_marks: Sequence[str] = ()) -> Column:
+    """A finite decimal number with optional sign, point and exponent; otherwise null.
+
+    One of the currency marks may stand directly before or after it.
+    """
+    if currency_marks:
+        mark = "|".join(map(_literal, currency_marks))
+        marked = rf"\A *(?:(?:{mark})({_DIGITS})|({_DIGITS})(?:{mark})) *\z"
+        text = F.regexp_replace(text, marked, "$1$2")
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
-def parse_date(text: Column) -> Column:
-    """A real date written yyyyMMdd, yyyy-M-d or yyyy/M/d; otherwise null.
+def parse_date(text: Column, layouts: Sequence[str] = ()) -> Column:
+    """A real date written yyyyMMdd, yyyy-M-d, yyyy/M/d or in one of the layouts; otherwise null.
 
-    The last two forms may be followed by a real time of day, which is dropped.
+    The second and third form may be followed by a real time of day, which is dropped. A layout,
+    such as `d.M.yyyy` or `yyyy-MM-ddTHH:mm:ss`, takes all other characters literally. The first
+    form that gives a real date counts.
     """
     iso = F.when(text.rlike(_SEPARATED_DATE), F.replace(text, F.lit("/"), F.lit("-"))).when(
         text.rlike(_COMPACT_DATE), F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3")
     )
-    return iso.try_cast("date")
+    others = (
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${y}-${M}-${d}"))
+        for pattern in map(_layout_pattern, layouts)
+    )
+    return F.coalesce(*(form.try_cast("date") for form in (iso, *others)))
 
 
 def format_date(day: Column) -> Column:
     return F.date_format(day, DATE_FORMAT)
+
+
+def _layout_pattern(layout: str) -> str:
+    parts = re.findall("|".join([*_LAYOUT_FIELDS, "."]), layout, re.DOTALL)
+    if sorted(part[0] for part in parts if part[0] in "yMd") != sorted("yMd") or "y" in parts:
+        raise ValueError(f"the date layout {layout!r} needs yyyy, a month and a day, once each")
+    return rf"\A *{''.join(_LAYOUT_FIELDS.get(part) or _literal(part) for part in parts)} *\z"
+
+
+def _literal(text: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in text)

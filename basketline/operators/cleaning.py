@@ -8,7 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketline.functions.parsing import null_if_missing, parse_date, parse_number
+from basketline.functions.parsing import (
+    STANDARD_NOTATION,
+    Notation,
+    null_if_missing,
+    parse_date,
+    parse_number,
+)
 from basketline.schemas import PRICES, RAW_PRICES, require_columns
 
 UNKNOWN_SHOP = "unknown"
@@ -21,13 +27,15 @@ def _text(name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def parse_prices(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_prices(
+    raw: DataFrame, keep: Sequence[str] = (), notation: Notation = STANDARD_NOTATION
+) -> DataFrame:
     """Every raw row as the `keep` columns and the five price columns, null where unreadable."""
     require_columns(raw, [*RAW_PRICES, *keep])
     parsed = F.struct(
         *(null_if_missing(_text(name)).alias(name) for name in _TEXT_COLUMNS),
-        parse_number(_text("price")).alias("price"),
-        parse_date(_text("change_date")).alias("date"),
+        parse_number(_text("price"), notation.currency_marks).alias("price"),
+        parse_date(_text("change_date"), notation.date_layouts).alias("date"),
     )
     # Filters are not pushed through a generator. After a plain projection, every later condition
     # on price or date would parse the text again.
@@ -51,9 +59,11 @@ def is_clean() -> Column:
     return has_ids() & has_positive_price() & has_date()
 
 
-def clean_prices(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_prices(
+    raw: DataFrame, keep: Sequence[str] = (), notation: Notation = STANDARD_NOTATION
+) -> DataFrame:
     """The rows with both ids, a price above zero and a real date, typed. Repeats are kept."""
-    return parse_prices(raw, keep).where(is_clean()).select(*keep, *PRICES)
+    return parse_prices(raw, keep, notation).where(is_clean()).select(*keep, *PRICES)
 
 
 def rejected_prices(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

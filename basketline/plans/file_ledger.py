@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketline.operators.cleaning import clean_prices
 from basketline.schemas import PRICES
 from basketline.sources.batch_store import BatchStore
-from basketline.sources.csv_files import PRICE_COLUMNS, audit_files
+from basketline.sources.csv_files import PRICE_COLUMNS, AuditedFiles, audit_files
 from basketline.sources.listing import list_files
 from basketline.sources.scratch import materialize, scratch_scope
 
@@ -38,14 +38,22 @@ class FileLedger:
         """One row per file: the run that took it, its audit status and the rows that it gave."""
         return self._store.read("ledger")
 
-    def ingest_folder(self, folder: str) -> int:
-        """Take the folder's new files and return the number of this run."""
-        return self.ingest(list_files(self._store.spark, folder))
+    def ingest_folder(self, folder: str) -> int | None:
+        """Take the folder's new files; see `ingest`."""
+        with scratch_scope(self._store.spark):
+            return self.ingest(list_files(self._store.spark, folder))
 
-    def ingest(self, listing: DataFrame) -> int:
-        """Take the listed files that are not in the ledger; the others are never opened."""
-        with scratch_scope(self._store.spark), self._store.new_batch() as run:
-            audited = audit_files(materialize(listing.join(self.entries(), "path", "left_anti")))
+    def ingest(self, listing: DataFrame) -> int | None:
+        """Take the listed files that are not in the ledger; the others are never opened.
+
+        Return the number of the run. Without a new file there is no run, and nothing is stored.
+        """
+        with scratch_scope(self._store.spark):
+            new = materialize(listing.join(self.entries(), "path", "left_anti"))
+            return None if new.isEmpty() else self._load(audit_files(new))
+
+    def _load(self, audited: AuditedFiles) -> int:
+        with self._store.new_batch() as run:
             records = audited.records(PRICE_COLUMNS)
             loaded = self._store.write(run, "prices", clean_prices(records, keep=["path"]))
             per_file = loaded.groupBy("path").count()

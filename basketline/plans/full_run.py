@@ -5,12 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from basketline.config import DEFAULT_CONFIG, IndexConfig
-from basketline.plans.ingest import DELIVERY_FOLDER, IngestResult, ingest_prices
+from basketline.functions.parsing import STANDARD_NOTATION, Notation
+from basketline.plans.ingest import DELIVERY_FOLDER, IngestResult, ingest_files
 from basketline.plans.report import IndexReport
 from basketline.plans.transcode import transcode_folder
 from basketline.schemas import PRICES
 from basketline.sources.csv_tables import read_csv_table
 from basketline.sources.dimensions import read_categories
+from basketline.sources.listing import LOWER_CASE_CSV, as_listing, has_suffix
+from basketline.sources.storage import qualify
 
 UTF8_FOLDER = "utf"
 
@@ -25,15 +28,26 @@ class RunResult:
 
 
 def folder_to_report(
-    spark: SparkSession, data_folder: str, output_folder: str, config: IndexConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_folder: str,
+    output_folder: str,
+    config: IndexConfig = DEFAULT_CONFIG,
+    encoding: str | None = None,
+    notation: Notation = STANDARD_NOTATION,
 ) -> RunResult:
     """Transcode the deliveries, ingest them, and write the report and the trend table.
 
     Every step replaces its own output, so a stopped run is resumed by running it again. The index
     reads the filled category file, in which a missing weight is -1; that is logged as a warning.
+
+    `encoding` declares that of the deliveries without a byte-order mark. Only the files converted
+    in this run are ingested, not copies left from deliveries that have since been withdrawn.
     """
-    transcode_folder(spark, f"{data_folder}/{DELIVERY_FOLDER}", f"{data_folder}/{UTF8_FOLDER}")
-    ingested = ingest_prices(spark, data_folder, UTF8_FOLDER, encoding="utf-8")
+    target = qualify(spark, f"{data_folder}/{UTF8_FOLDER}")
+    converted = transcode_folder(spark, f"{data_folder}/{DELIVERY_FOLDER}", target, "utf-8", encoding)
+    names = converted.select("file_name", "out_bytes").toDF("name", "size_bytes")
+    listing = as_listing(names, target).where(has_suffix(LOWER_CASE_CSV))
+    ingested = ingest_files(listing, data_folder, "utf-8", notation)
     prices = read_csv_table(spark, ingested.price_table, PRICES)
     report = IndexReport.calculate(prices, read_categories(spark, ingested.category_file), config)
     return RunResult(

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.errors import CheckFailedError, MissingColumnsError
+from basketline.functions.parsing import STANDARD_NOTATION, Notation
 from basketline.operators.cleaning import clean_prices, fill_missing
+from basketline.sources import storage
 from basketline.sources.csv_files import (
     MISSING_COLUMN,
     OK,
@@ -44,12 +46,16 @@ class IngestResult:
 def scan_folder(
     spark: SparkSession,
     folder: str,
+    skipped_table: str,
     columns: Sequence[str] = (*PRICE_COLUMNS, "shop"),
     encoding: str | None = None,
 ) -> DataFrame:
-    """The uncleaned records of every readable file in a folder, each with its file's `path`."""
+    """The uncleaned records of every readable file in a folder, each with its file's `path`.
+
+    The other files are written to the CSV table `skipped_table`, each with the reason.
+    """
     audited = audit_files(list_files(spark, folder), required=(), encoding=encoding)
-    audited.log_skipped()
+    log.info("skipped files are listed in %s", write_csv_table(audited.skipped, skipped_table))
     return audited.records(columns)
 
 
@@ -58,26 +64,41 @@ def ingest_prices(
     data_folder: str,
     delivery_folder: str = DELIVERY_FOLDER,
     encoding: str | None = None,
+    notation: Notation = STANDARD_NOTATION,
+) -> IngestResult:
+    """Rebuild a data folder's price table from all its deliveries; see `ingest_files`."""
+    deliveries = list_files(spark, f"{data_folder}/{delivery_folder}")
+    return ingest_files(deliveries, data_folder, encoding, notation)
+
+
+def ingest_files(
+    listing: DataFrame,
+    data_folder: str,
+    encoding: str | None = None,
+    notation: Notation = STANDARD_NOTATION,
 ) -> IngestResult:
-    """Rebuild a data folder's price table from its deliveries, then fill its category file.
+    """Rebuild a data folder's price table from the listed files, then fill its category file.
 
     Unreadable price files are skipped whole and listed in `SKIPPED_TABLE`. Nothing is written if
-    a dimension is unreadable, a readable price file lacks a column, or no file has a record.
+    a dimension is unreadable, the categories are not a single file, a readable price file lacks a
+    column, or no file has a record.
     """
-    category_file = f"{data_folder}/{CATEGORY_FILE}"
+    spark, category_file = listing.sparkSession, f"{data_folder}/{CATEGORY_FILE}"
     read_products(spark, f"{data_folder}/{PRODUCT_FILE}")
     categories = _category_text(spark, category_file)
 
-    audited = audit_files(list_files(spark, f"{data_folder}/{delivery_folder}"), encoding=encoding)
-    audited.log_skipped()
+    audited = audit_files(listing, encoding=encoding)
     processed, skipped = _require_usable_files(audited)
 
     kept = Observation()
-    prices = clean_prices(audited.records(PRICE_COLUMNS)).observe(kept, F.count("*").alias("rows"))
-    price_table = write_csv_table(prices, f"{data_folder}/{PRICE_TABLE}")
-    write_csv_table(audited.skipped, f"{data_folder}/{SKIPPED_TABLE}")
+    prices = clean_prices(audited.records(PRICE_COLUMNS), notation=notation)
+    counted = prices.observe(kept, F.count("*").alias("rows"))
+    price_table = write_csv_table(counted, f"{data_folder}/{PRICE_TABLE}")
+    skipped_table = write_csv_table(audited.skipped, f"{data_folder}/{SKIPPED_TABLE}")
     rows = kept.get["rows"]
-    log.info("processed %d files, skipped %d, kept %d rows", processed, skipped, rows)
+    log.info("processed %d files and kept %d rows", processed, rows)
+    if skipped:
+        log.warning("skipped %d files, which are listed in %s", skipped, skipped_table)
 
     category_file = write_csv_file(fill_missing(categories), category_file)
     return IngestResult(price_table, category_file, processed, skipped, rows)
@@ -93,6 +114,9 @@ def rewrite_categories(spark: SparkSession, path: str) -> str:
 
 
 def _category_text(spark: SparkSession, path: str) -> DataFrame:
+    """The categories of a file that can be replaced by its filled copy."""
+    if not storage.describe(storage.qualify(spark, path)).is_file:
+        raise CheckFailedError("categories", f"{path} must be a single CSV file")
     return read_dimension(spark, path, "categories", BASKET_COLUMNS)
 
 

@@ -10,18 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.numeric import sum_or_zero
-from basketline.sources.encoding import BLOCK_BYTES, detect_encoding, is_decodable, write_normalized
+from basketline.sources.encoding import BLOCK_BYTES, detect_encoding, write_normalized
 from basketline.sources.listing import ANY_CASE_CSV, for_each_file, list_files, task_count
 from basketline.sources.scratch import materialize
-from basketline.sources.storage import (
-    exists,
-    make_folder,
-    open_input,
-    open_output,
-    publish,
-    qualify,
-    staging_beside,
-)
+from basketline.sources.storage import exists, make_folder, open_input, open_output, publish, qualify
 
 CONVERTED = {
     "file_name": "string",
@@ -41,9 +33,12 @@ def transcode_folder(
 ) -> DataFrame:
     """Convert every CSV file directly in a folder, and return one status row per file.
 
-    The byte-order mark and undecodable bytes are dropped (`lossy` tells of the latter), and lines
-    end in LF. Tasks stream their files, so size is no limit. A file is written outside the output
-    folder and renamed into it, so neither a stop nor a retried task leaves a partial file there.
+    The byte-order mark is dropped and lines end in LF. A file is `lossy` if it had undecodable
+    bytes, which are dropped, or characters that the target encoding lacks, which become `?`. Tasks
+    stream their files, so size is no limit.
+
+    A file is written under a hidden name and then renamed. That name is the same in every run, so
+    a rerun takes over what a stopped run left half written.
     """
     source, target = qualify(spark, input_folder), qualify(spark, output_folder)
     codecs.lookup(target_encoding)
@@ -55,17 +50,19 @@ def transcode_folder(
     listing = list_files(spark, source, ANY_CASE_CSV)
     tasks = task_count(spark, *listing.agg(F.count("*"), sum_or_zero("size_bytes")).first())
     make_folder(target)
-    with staging_beside(target) as staging:
+    # Speculative attempts at a file run side by side, and must not write to one name.
+    side_by_side = spark.conf.get("spark.speculation", "false").lower() == "true"
 
-        def convert(file: dict) -> Iterator[tuple]:
-            name, staged = posixpath.basename(file["path"]), f"{staging}/{uuid.uuid4().hex}"
-            with open_input(file["location"]) as original, open_output(staged) as output:
-                small = file["size_bytes"] <= BLOCK_BYTES
-                stream = io.BytesIO(original.read()) if small else original
-                encoding = detect_encoding(stream, source_encoding)
-                lossy = not is_decodable(stream, encoding)
-                size, digest = write_normalized(stream, encoding, output, target_encoding)
-            publish(staged, f"{target}/{name}")
-            yield name, encoding, lossy, size, digest
+    def convert(file: dict) -> Iterator[tuple]:
+        name = posixpath.basename(file["path"])
+        token = uuid.uuid4() if side_by_side else uuid.uuid5(uuid.NAMESPACE_URL, name)
+        staged = f"{target}/.{token.hex}.partial"
+        with open_input(file["location"]) as original, open_output(staged) as output:
+            small = file["size_bytes"] <= BLOCK_BYTES
+            stream = io.BytesIO(original.read()) if small else original
+            encoding, decodable = detect_encoding(stream, source_encoding)
+            replaced, size, digest = write_normalized(stream, encoding, output, target_encoding)
+        publish(staged, f"{target}/{name}")
+        yield name, encoding, replaced or not decodable, size, digest
 
-        return materialize(for_each_file(listing.repartition(tasks), convert, CONVERTED))
+    return materialize(for_each_file(listing.repartition(tasks), convert, CONVERTED))

@@ -3,12 +3,11 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline import schemas
 from basketline.config import DEFAULT_CONFIG, IndexConfig
 from basketline.errors import CheckFailedError, MissingColumnsError
 from basketline.functions.numeric import sum_or_zero
@@ -16,6 +15,7 @@ from basketline.operators import index
 from basketline.sources.csv_files import OK, audit_archive
 from basketline.sources.database import READ_ERRORS
 from basketline.sources.listing import directly_in
+from basketline.sources.scratch import materialize
 from basketline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -32,47 +32,33 @@ class Setting:
 def input_checks(tables: Tables, settings: Mapping[str, Setting]) -> DataFrame:
     """Five checks per `setting`: what each `check_name` `found`, and whether it `passed`.
 
-    The dimensions pass if they can be read; the other checks need to find something. A table that
-    cannot be read counts as empty, so a failure is returned rather than raised.
+    The dimensions pass if all their values can be read; the other checks need to find something.
+    A check that cannot read its tables finds nothing, so a failure is returned rather than raised.
     """
 
-    def attempt(read: Callable[[], DataFrame], schema: schemas.Schema) -> tuple[DataFrame, bool]:
+    def attempt(names: list[str], count: Callable[[], DataFrame], least: int) -> DataFrame:
         try:
-            return read(), True
+            counts, passed = materialize(count().toDF(*names)), F.col("found") >= least
         except (*READ_ERRORS, MissingColumnsError) as error:
-            log.error("an input table cannot be read: %s", error)
-            return schemas.empty_table(tables.spark, schema), False
-
-    products, has_products = attempt(lambda: tables.products, schemas.PRODUCTS)
-    categories, has_categories = attempt(lambda: tables.categories, schemas.CATEGORIES)
-    archive, _ = attempt(lambda: tables.price_files, schemas.PRICE_FILES)
-    prices, _ = attempt(lambda: tables.prices, schemas.PRICES)
-
-    def counts(setting: Setting) -> list[DataFrame]:
-        files = audit_archive(archive.where(directly_in(setting.folder)))
-        relatives = index.price_relatives(index.price_sums(prices, "month", setting.config))
-        joined = index.join_weights(relatives, index.basket(categories, setting.config.level))
-        return [
-            products.agg(F.count("*").alias("products")),
-            categories.agg(F.count("*").alias("categories")),
-            files.agg(F.count_if(F.col("status") == OK).alias("price_files")),
-            joined.agg(
-                sum_or_zero("listings").alias("joined_rows"),
-                F.count_distinct("time_period").alias("index_rows"),
-            ),
-        ]
-
+            log.error("the input of check %s cannot be read: %s", names[0], error)
+            counts = tables.spark.range(1).select(*(F.col("id").alias(name) for name in names))
+            passed = F.lit(False)
+        return counts.unpivot([], names, "check_name", "found").withColumn("passed", passed)
+
+    dimensions = [
+        attempt(["products"], lambda: _readable_rows(tables.products), least=0),
+        attempt(["categories"], lambda: _readable_rows(tables.categories), least=0),
+    ]
     checks = (
-        row.withColumn("setting", F.lit(name)).unpivot("setting", None, "check_name", "found")
+        check.select(F.lit(name).alias("setting"), "*")
         for name, setting in settings.items()
-        for row in counts(setting)
-    )
-    passed = (
-        F.when(F.col("check_name") == "products", has_products)
-        .when(F.col("check_name") == "categories", has_categories)
-        .otherwise(F.col("found") > 0)
+        for check in (
+            *dimensions,
+            attempt(["price_files"], partial(_sound_files, tables, setting), least=1),
+            attempt(["joined_rows", "index_rows"], partial(_index_rows, tables, setting), least=1),
+        )
     )
-    return reduce(DataFrame.unionByName, checks).withColumn("passed", passed)
+    return reduce(DataFrame.unionByName, checks)
 
 
 def require_passed(checks: DataFrame) -> None:
@@ -80,3 +66,19 @@ def require_passed(checks: DataFrame) -> None:
     failed = checks.where(~F.col("passed")).orderBy("setting", "check_name").first()
     if failed:
         raise CheckFailedError(failed.check_name, f"found {failed.found} under '{failed.setting}'")
+
+
+def _readable_rows(table: DataFrame) -> DataFrame:
+    """A count that has to decode every value; a plain one is answered from Parquet's footers."""
+    return table.agg(F.count(F.to_json(F.struct("*"))))
+
+
+def _sound_files(tables: Tables, setting: Setting) -> DataFrame:
+    files = audit_archive(tables.price_files.where(directly_in(setting.folder))).files
+    return files.agg(F.count_if(F.col("status") == OK))
+
+
+def _index_rows(tables: Tables, setting: Setting) -> DataFrame:
+    relatives = index.price_relatives(index.price_sums(tables.prices, "month", setting.config))
+    joined = index.join_weights(relatives, index.basket(tables.categories, setting.config.level))
+    return joined.agg(sum_or_zero("listings"), F.count_distinct("time_period"))

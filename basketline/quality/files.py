@@ -8,13 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketline.functions.numeric import sum_or_zero
-from basketline.operators.cleaning import clean_prices
+from basketline.operators.cleaning import is_clean, parse_prices
 from basketline.operators.lookup import Lookup
-from basketline.sources.csv_files import OK, PRICE_COLUMNS, audit_archive, read_records
+from basketline.sources.csv_files import OK, PRICE_COLUMNS, audit_archive
 from basketline.sources.encoding import detect_encoding, normalized_text
 from basketline.sources.listing import ANY_CASE_CSV, directly_in
-from basketline.sources.pieces import archived_pieces
 from basketline.sources.scratch import materialize
 
 _TWO_LINES = re.compile(r"\n*+[^\n]++\n++[^\n]")
@@ -22,21 +20,14 @@ _TWO_LINES = re.compile(r"\n*+[^\n]++\n++[^\n]")
 
 def ingest_summary(archive: DataFrame, folder: str) -> DataFrame:
     """What an ingest of the folder would find, process, skip, read and keep, in one row."""
-    files = archive.where(directly_in(folder))
-    # Every file is counted and then matched to its audit, so that no content is shuffled.
-    records = read_records(archived_pieces(files), PRICE_COLUMNS)
-    kept = clean_prices(records, keep=["path"]).groupBy("path").count()
+    rows = audit_archive(archive.where(directly_in(folder))).statuses_and_records(PRICE_COLUMNS)
     processed = F.col("status") == OK
-    return (
-        audit_archive(files)
-        .join(kept, "path", "left")
-        .agg(
-            F.count("*").alias("files_found"),
-            F.count_if(processed).alias("files_processed"),
-            F.count_if(~processed).alias("files_skipped"),
-            sum_or_zero(F.when(processed, F.col("data_rows"))).alias("rows_read"),
-            sum_or_zero(F.when(processed, F.col("count"))).alias("rows_kept"),
-        )
+    return parse_prices(rows, keep=["status", "is_record"]).agg(
+        F.count("status").alias("files_found"),
+        F.count_if(processed).alias("files_processed"),
+        F.count_if(~processed).alias("files_skipped"),
+        F.count_if("is_record").alias("rows_read"),
+        F.count_if(is_clean()).alias("rows_kept"),
     )
 
 
@@ -64,7 +55,7 @@ def redelivered_files(archive: DataFrame, folder: str) -> DataFrame:
         .where(F.col("deliveries") > 1)
     )
     return (
-        Lookup(originals, ["text_digest"])
+        Lookup(originals, ["text_digest"], row_count="deliveries")
         .join(digests)
         .where(F.col("path") != F.col("original.path"))
         .select(
@@ -82,5 +73,6 @@ def _text_digests(contents: pd.Series) -> pd.Series:
 def _text_digest(content: bytes) -> bytes | None:
     """Null for a file without two non-empty lines, which brings no prices to count twice."""
     stream = io.BytesIO(content)
-    text = "".join(normalized_text(stream, detect_encoding(stream)))
+    encoding, _ = detect_encoding(stream)
+    text = "".join(normalized_text(stream, encoding))
     return hashlib.sha256(text.encode()).digest() if _TWO_LINES.match(text) else None

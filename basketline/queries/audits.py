@@ -22,7 +22,8 @@ CHECKED_SETTINGS = {
 
 def encoding_audit(spark: SparkSession, data_folder: str) -> DataFrame:
     """The encoding, header and health of every delivered CSV file."""
-    return audit_archive(Tables(spark, data_folder).price_files.where(has_suffix(ANY_CASE_CSV)))
+    archive = Tables(spark, data_folder).price_files
+    return audit_archive(archive.where(has_suffix(ANY_CASE_CSV))).files
 
 
 def ingest_summary(spark: SparkSession, data_folder: str) -> DataFrame:

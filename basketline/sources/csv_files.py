@@ -1,8 +1,8 @@
 """Auditing and reading CSV files that each have their own encoding, header and faults.
 
 One Spark CSV scan has one encoding and one column order, and cannot skip a damaged file as a whole.
-Delivered files are therefore read in two passes over their pieces. The audit gives every file one
-of these statuses, the first that applies, and the second pass reads the files worth reading.
+Tasks therefore decode each file once, note its faults and find where its records end. Spark stores
+that, gives every file the first of these statuses that applies, and splits the sound files' fields.
 
     undecodable     some byte is invalid in the file's encoding
     empty           there are only blank lines, or none
@@ -12,19 +12,17 @@ of these statuses, the first that applies, and the second pass reads the files w
     ok              none of the above
 """
 
-import logging
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.functions.parsing import null_if_missing
+from basketline.operators.lookup import Lookup
 from basketline.schemas import RAW_PRICES
-from basketline.sources.csv_text import as_line, ends_in_quotes, split_records
+from basketline.sources.csv_text import ends_in_quotes, find_records, most_fields, split_fields
 from basketline.sources.encoding import to_utf8
 from basketline.sources.listing import for_each_file
 from basketline.sources.pieces import (
@@ -36,8 +34,6 @@ from basketline.sources.pieces import (
 )
 from basketline.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 OK = "ok"
 NO_ROWS = "no_rows"
 MISSING_COLUMN = "missing_column"
@@ -45,27 +41,29 @@ MISSING_COLUMN = "missing_column"
 PRICE_COLUMNS = tuple(RAW_PRICES)
 AUDIT_COLUMNS = ("path", "size_bytes", "encoding", "status", "header", "data_rows")
 
-_INSPECTED = {
-    **PIECES,
+# A decoded piece is one row for each run of its `records`, the first of which has number `offset`.
+# Every such row repeats the findings on the whole piece.
+_FINDINGS = {
     "decodable": "boolean",
     "closed": "boolean",
-    "records": "bigint",
+    "record_count": "bigint",
     "widest": "bigint",
-    "first_record": "array<string>",
+    "first_record": "string",
 }
+_DECODED = {**PIECES, **_FINDINGS, "offset": "bigint", "records": "array<string>"}
+_RECORDS_PER_ROW = 128
 
 
 @dataclass(frozen=True)
 class AuditedFiles:
-    """A set of files whose audit is stored, ready to be reported on and read."""
+    """Decoded pieces of files, each with the verdict on its whole file."""
 
     pieces: DataFrame
-    tasks: int
 
     @property
     def files(self) -> DataFrame:
         """One row per file: its size, encoding, status, header and number of data rows."""
-        return self.pieces.where(F.col("start") == 0).select(*AUDIT_COLUMNS)
+        return self.pieces.where(_opens_file()).select(*AUDIT_COLUMNS)
 
     @property
     def skipped(self) -> DataFrame:
@@ -73,14 +71,25 @@ class AuditedFiles:
         return self.files.where(F.col("status") != OK).select("path", "status")
 
     def records(self, columns: Sequence[str]) -> DataFrame:
-        """The data records of the files that are `ok`; see `read_records`."""
-        sound = self.pieces.where(F.col("status") == OK)
-        return read_records(sound.repartition(self.tasks), columns)
+        """One row per data record of an `ok` file: its `path`, and `columns` bound by its header.
+
+        Fields keep their text verbatim. They are null where the file lacks the column, the record
+        is too short, or the text is a missing marker.
+        """
+        rows = self.pieces.select("path", _places(columns), _data_records())
+        return _bind(rows.withColumn("record", F.explode("data")), ["path"], columns)
 
-    def log_skipped(self) -> None:
-        """Warn of each skipped file, with the reason."""
-        for path, status in self.skipped.toLocalIterator():
-            log.warning("skipped %s: %s", path, status)
+    def statuses_and_records(self, columns: Sequence[str]) -> DataFrame:
+        """The records, in the same pass as the `status` of each file on exactly one of its rows.
+
+        Rows that only carry a status have null columns, and `is_record` false.
+        """
+        status = F.when(_opens_file(), F.col("status")).alias("status")
+        rows = self.pieces.select(status, _places(columns), _data_records())
+        rows = rows.select("status", "places", F.posexplode_outer("data").alias("number", "record"))
+        once = F.when(F.coalesce("number", F.lit(0)) == 0, F.col("status"))
+        rows = rows.withColumns({"status": once, "is_record": F.col("number").isNotNull()})
+        return _bind(rows, ["status", "is_record"], columns)
 
 
 def audit_files(
@@ -90,78 +99,85 @@ def audit_files(
     piece_bytes: int = PIECE_BYTES,
 ) -> AuditedFiles:
     """Audit the listed files. A damaged file gets a status and never fails the job."""
-    pieces, tasks = split_files(listing, encoding, piece_bytes)
-    return AuditedFiles(materialize(_audit(pieces.repartition(tasks), required)), tasks)
+    pieces, some_are_cut = split_files(listing, encoding, piece_bytes)
+    decoded = materialize(_judge(_decode(pieces), required))
+    if not some_are_cut:
+        return AuditedFiles(decoded)
+    whole = F.col("end") - F.col("start") == F.col("size_bytes")
+    cut = _judge(_pool_findings(decoded.where(~whole)), required)
+    return AuditedFiles(decoded.where(whole).unionByName(cut))
+
 
+def audit_archive(archive: DataFrame, required: Sequence[str] = PRICE_COLUMNS) -> AuditedFiles:
+    """Audit files that a table holds as `path` and `content`, lazily and without a shuffle."""
+    return AuditedFiles(_judge(_decode(archived_pieces(archive)), required))
 
-def audit_archive(archive: DataFrame, required: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
-    """Audit files that a table holds as `path` and `content`, giving one row per file."""
-    return _audit(archived_pieces(archive), required).select(*AUDIT_COLUMNS)
 
+def _decode(pieces: DataFrame) -> DataFrame:
+    return for_each_file(pieces, _decode_piece, _DECODED).withColumn("header_start", F.col("start"))
 
-def read_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per data record: its file's `path`, and `columns` bound by the file's own header.
 
-    Fields keep their text verbatim. They are null where the file lacks the column, the record is
-    too short, or the text is a missing marker.
-    """
-    fields = [f"field_{position}" for position in range(len(columns))]
-    schema = dict.fromkeys(["path", *fields], "string")
-    records = for_each_file(pieces, lambda piece: _read_piece(piece, columns), schema)
-    return records.select(
-        "path", *(null_if_missing(F.col(field)).alias(name) for field, name in zip(fields, columns))
+def _decode_piece(piece: dict) -> Iterator[tuple]:
+    encoding, decodable, text = to_utf8(piece_content(piece), piece["encoding"])
+    records = find_records(text)
+    place = itemgetter(*PIECES)({**piece, "encoding": encoding})
+    first = records[0] if records else None
+    findings = decodable, not ends_in_quotes(text), len(records), most_fields(text), first
+    for offset in range(0, max(len(records), 1), _RECORDS_PER_ROW):
+        yield (*place, *findings, offset, records[offset : offset + _RECORDS_PER_ROW])
+
+
+def _pool_findings(pieces: DataFrame) -> DataFrame:
+    """Replace the findings on each piece by those on its whole file."""
+    filled_start = F.when(F.col("record_count") > 0, F.col("start"))
+    files = pieces.groupBy("location").agg(
+        F.bool_and("decodable").alias("decodable"),
+        F.bool_and("closed").alias("closed"),
+        F.sum(F.when(F.col("offset") == 0, F.col("record_count"))).alias("record_count"),
+        F.max("widest").alias("widest"),
+        F.min_by("first_record", filled_start).alias("first_record"),
+        F.min(filled_start).alias("header_start"),
+        F.count("*").alias("rows"),
     )
+    return Lookup(files, ["location"], "rows").join(pieces.drop(*_FINDINGS, "header_start"))
 
 
-def _audit(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The pieces, each with the verdict on its whole file."""
-    file = Window.partitionBy("location")
-    first_record = F.when(F.col("records") > 0, F.struct("start", "first_record"))
-    whole_file = {
-        "head": F.min(first_record).over(file),
-        "records": F.sum("records").over(file),
-        "widest": F.max("widest").over(file),
-        "decodable": F.bool_and("decodable").over(file),
-        "closed": F.bool_and("closed").over(file),
-    }
-    header, records = F.col("head.first_record"), F.col("records")
+def _judge(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Add the `status`, `header` and `data_rows` that follow from the findings."""
+    header, count = F.col("header"), F.col("record_count")
     fault = (
         F.when(~F.col("decodable"), "undecodable")
-        .when(records == 0, "empty")
+        .when(count == 0, "empty")
         .when(~F.col("closed") | (F.col("widest") > F.size(header)), "malformed")
     )
     lacking = F.array_except(F.lit(list(required)).cast("array<string>"), header)
-    verdict = F.when(records == 1, NO_ROWS).when(F.size(lacking) > 0, MISSING_COLUMN).otherwise(OK)
-    inspected = for_each_file(pieces, _inspect_piece, _INSPECTED)
-    return inspected.withColumns(whole_file).select(
-        *PIECES,
-        F.coalesce(fault, verdict).alias("status"),
-        F.when(fault.isNull(), header).alias("header"),
-        F.when(fault.isNull(), records - 1).alias("data_rows"),
-        (F.col("start") > F.col("head.start")).alias("follows_header"),
+    verdict = F.when(count == 1, NO_ROWS).when(F.size(lacking) > 0, MISSING_COLUMN).otherwise(OK)
+    return pieces.withColumn("header", split_fields(F.col("first_record"))).withColumns(
+        {
+            "status": F.coalesce(fault, verdict),
+            "header": F.when(fault.isNull(), header),
+            "data_rows": F.when(fault.isNull(), count - 1),
+        }
     )
 
 
-def _inspect_piece(piece: dict) -> Iterator[tuple]:
-    encoding, decodable, text = to_utf8(piece_content(piece), piece["encoding"])
-    first, table, others = split_records(text)
-    widths = Counter(map(len, others))
-    records, widest = bool(first) + len(table) + widths.total(), max([len(first), *widths])
-    place = itemgetter(*PIECES)({**piece, "encoding": encoding})
-    yield (*place, decodable, not ends_in_quotes(text), records, widest, first)
-
-
-def _read_piece(piece: dict, columns: Sequence[str]) -> Iterator[tuple | pa.Table]:
-    _, _, text = to_utf8(piece_content(piece), piece["encoding"])
-    if piece.get("follows_header"):
-        text = as_line(piece["header"]) + text
-    header, table, others = split_records(text)
-
-    # Records are extended by nulls and the path, so that one lookup also covers short records and
-    # absent columns.
-    pick = itemgetter(-1, *(header.index(name) if name in header else -2 for name in columns))
-    tail = [None] * (len(header) + 1) + [piece["path"]]
-    yield from (pick(record + tail) for record in others)
-    if len(table):
-        extended = [*table.columns, pa.nulls(len(table)), pa.repeat(piece["path"], len(table))]
-        yield pa.table(list(pick(extended)), names=["path", *columns])
+def _opens_file() -> Column:
+    return (F.col("start") == 0) & (F.col("offset") == 0)
+
+
+def _data_records() -> Column:
+    has_header = (F.col("start") == F.col("header_start")) & (F.col("offset") == 0)
+    data = F.slice("records", 1 + has_header.cast("int"), _RECORDS_PER_ROW)
+    return F.when(F.col("status") == OK, data).alias("data")
+
+
+def _places(columns: Sequence[str]) -> Column:
+    """Where the file's header has each column, from 1; null if it lacks it."""
+    places = (F.nullif(F.array_position("header", name), F.lit(0)) for name in columns)
+    return F.array(*places).cast("array<int>").alias("places")
+
+
+def _bind(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    split = rows.select(*keep, "places", split_fields(F.col("record")).alias("fields"))
+    values = (F.try_element_at("fields", F.col("places")[n]) for n in range(len(columns)))
+    return split.select(*keep, *map(null_if_missing, values)).toDF(*keep, *columns)

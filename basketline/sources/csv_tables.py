@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketline.functions.parsing import DATE_FORMAT
 from basketline.schemas import Schema, ddl
 from basketline.sources import storage
+from basketline.sources.scratch import materialize
 
 # Quotes are doubled, and text keeps its spaces, backslashes, line breaks and NUL characters.
 DIALECT = {
@@ -31,7 +32,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 def write_csv_table(table: DataFrame, path: str) -> str:
     """Write a table of any size as a folder of parts, in place of an earlier such table.
 
-    Anything else found at the path is someone's data, and stops the write.
+    The earlier table stays until all new rows are computed and stored, so a failure to compute them
+    costs nothing, and they may come from it. Anything else found at the path is someone's data,
+    and stops the write.
     """
     path = storage.qualify(table.sparkSession, path)
     target = storage.describe(path)
@@ -39,7 +42,8 @@ def write_csv_table(table: DataFrame, path: str) -> str:
     foreign = [e.base_name for e in entries if not e.base_name.startswith(_WRITTEN_BY_SPARK)]
     if foreign:
         raise FileExistsError(f"will not overwrite {path}: {foreign[0]} is not a part of a table")
-    table.write.mode("overwrite").options(**DIALECT).csv(path)
+    staged = materialize(table) if entries else table
+    staged.write.mode("overwrite").options(**DIALECT).csv(path)
     return path
 
 

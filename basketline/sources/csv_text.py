@@ -1,25 +1,20 @@
-"""Splitting one piece of CSV text, given as UTF-8, into records inside a task.
+"""The CSV dialect of delivered files: tasks find where records end, and Spark splits their fields.
 
 A quote opens a quoted field only at the start of a field; elsewhere it is text. Lines end in CRLF,
 LF or CR, and blank lines are not records.
 """
 
-import csv
-import io
 import re
-from collections.abc import Iterator, Sequence
+from itertools import repeat
 
-import pyarrow as pa
-from pyarrow import csv as arrow_csv
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Arrow's reader is several times faster than Python's, but slow to start and limited to 2 GB.
-ARROW_BYTES = range(64 << 10, 1 << 30)
-
-_NO_RECORDS = pa.table({})
-_LONGEST_FIELD = 2**31 - 1
-_QUOTED_FIELD = rb'(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = rf'"(?<![^,\r\n]"){_INSIDE_QUOTES}"'.encode()
 _QUOTE_AS_TEXT = rb'(?<=[^,\r\n])"'
 _ALL_QUOTES_CLOSED = re.compile(rb'[^"]*+(?:(?:%s|%s)[^"]*+)*+' % (_QUOTED_FIELD, _QUOTE_AS_TEXT))
+_RECORD = re.compile(rb'(?:[^"\r\n]++|%s|")++' % _QUOTED_FIELD)
 
 
 def ends_in_quotes(text: bytes) -> bool:
@@ -27,37 +22,28 @@ def ends_in_quotes(text: bytes) -> bool:
     return not _ALL_QUOTES_CLOSED.fullmatch(text)
 
 
-def as_line(record: Sequence[str]) -> bytes:
-    """A record as CSV text, with its line end."""
-    line = io.StringIO()
-    csv.writer(line).writerow(record)
-    return line.getvalue().encode()
+def find_records(text: bytes) -> list[bytes]:
+    """The text of each record, as written."""
+    return _RECORD.findall(text)
 
 
-def split_records(text: bytes) -> tuple[list[str], pa.Table, Iterator[list[str]]]:
-    """The first record, then the later ones: a table of some that are as wide, and the rest."""
-    records = _records_in(text)
-    first = next(records, [])
-    if not first or len(text) not in ARROW_BYTES:
-        return first, _NO_RECORDS, records
+def most_fields(text: bytes) -> int:
+    """The number of fields in the widest record."""
+    lines = re.sub(_QUOTED_FIELD, b"", text).splitlines()
+    return 1 + max(map(bytes.count, lines, repeat(b",")), default=0)
 
-    others = []
 
-    def set_aside(row: arrow_csv.InvalidRow) -> str:
-        others.append(row.text)
-        return "skip"
+def split_fields(record: Column) -> Column:
+    """Array of a record's fields, with their quoting undone.
 
-    names = [str(position) for position in range(len(first))]
-    table = arrow_csv.read_csv(
-        # The blank line keeps Arrow from taking a leading U+FEFF for a byte-order mark.
-        pa.BufferReader(b"\n" + text),
-        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
-    )
-    return first, table.slice(1), _records_in("\n".join(others).encode())
+    `from_csv` needs the number of fields beforehand, whereas here each file has its own.
+    """
 
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"(.*)', n) for n in (1, 2))
+        undone = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), undone).otherwise(field)
 
-def _records_in(text: bytes) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_FIELD)
-    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(text), "utf-8", newline="")))
+    field = F.lit(f'((?:"{_INSIDE_QUOTES}")?+[^,]*+),')
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), field), unquoted)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))

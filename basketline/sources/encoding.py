@@ -4,6 +4,8 @@ import codecs
 import hashlib
 import io
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import chain, repeat
 from typing import BinaryIO
 
 # Byte-order marks and the encodings that they announce.
@@ -19,33 +21,24 @@ def read_mark(stream: BinaryIO) -> bytes:
     return next((mark for mark in MARKS if head.startswith(mark)), b"")
 
 
-def detect_encoding(stream: BinaryIO, declared: str | None = None) -> str:
-    """The encoding by mark, else as declared, else UTF-8 if every byte fits, else GB18030.
+def detect_encoding(stream: BinaryIO, declared: str | None = None) -> tuple[str, bool]:
+    """The encoding, and whether every byte is valid in it.
 
-    A prefix is not enough: a file can be plain ASCII up to its last record.
+    It goes by the mark, else as declared, else it is UTF-8 if every byte fits, else GB18030. A
+    prefix is not enough: a file can be plain ASCII up to its last record.
     """
-    known = MARKS.get(read_mark(stream), declared)
-    return known or ("utf-8" if is_decodable(stream, "utf-8") else FALLBACK_ENCODING)
-
-
-def is_decodable(stream: BinaryIO, encoding: str) -> bool:
-    try:
-        for _ in _decode(stream, codecs.getincrementaldecoder(encoding)()):
-            pass
-    except UnicodeError:
-        return False
-    return True
+    for encoding in _candidates(stream, declared):
+        if _is_decodable(stream, encoding):
+            return encoding, True
+    return encoding, False
 
 
 def to_utf8(content: bytes, declared: str | None = None) -> tuple[str, bool, bytes]:
     """The content's encoding, whether every byte is valid in it, and its text as UTF-8."""
-    encoding = detect_encoding(io.BytesIO(content), declared)
-    if encoding == "utf-8" and not declared:
-        return encoding, True, content
-    try:
-        return encoding, True, content.decode(encoding).encode()
-    except UnicodeError:
-        return encoding, False, content.decode(encoding, errors="replace").encode()
+    for encoding in _candidates(io.BytesIO(content), declared):
+        with suppress(UnicodeError):
+            return encoding, True, content.decode(encoding).encode()
+    return encoding, False, content.decode(encoding, errors="replace").encode()
 
 
 def normalized_text(stream: BinaryIO, encoding: str) -> Iterator[str]:
@@ -56,13 +49,37 @@ def normalized_text(stream: BinaryIO, encoding: str) -> Iterator[str]:
 
 def write_normalized(
     stream: BinaryIO, encoding: str, output: BinaryIO, target_encoding: str
-) -> tuple[int, str]:
-    """Write the normalized text in the target encoding; return its length and SHA-256."""
-    size, digest = 0, hashlib.sha256()
-    for block in codecs.iterencode(normalized_text(stream, encoding), target_encoding):
+) -> tuple[bool, int, str]:
+    """Write the normalized text in the target encoding, with `?` for characters that it lacks.
+
+    Return whether there were any such, and the length and SHA-256 of what was written.
+    """
+    encoder, size, digest = codecs.getincrementalencoder(target_encoding)(), 0, hashlib.sha256()
+    for text, final in chain(zip(normalized_text(stream, encoding), repeat(False)), [("", True)]):
+        state = encoder.getstate()
+        try:
+            block = encoder.encode(text, final)
+        except UnicodeEncodeError:
+            encoder.setstate(state)
+            encoder.errors = "replace"
+            block = encoder.encode(text, final)
         size += output.write(block)
         digest.update(block)
-    return size, digest.hexdigest()
+    return encoder.errors == "replace", size, digest.hexdigest()
+
+
+def _candidates(stream: BinaryIO, declared: str | None) -> tuple[str, ...]:
+    known = MARKS.get(read_mark(stream), declared)
+    return (known,) if known else ("utf-8", FALLBACK_ENCODING)
+
+
+def _is_decodable(stream: BinaryIO, encoding: str) -> bool:
+    try:
+        for _ in _decode(stream, codecs.getincrementaldecoder(encoding)()):
+            pass
+    except UnicodeError:
+        return False
+    return True
 
 
 def _decode(stream: BinaryIO, decoder: codecs.IncrementalDecoder) -> Iterator[str]:

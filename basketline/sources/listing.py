@@ -1,22 +1,27 @@
 """Files as rows, and running a small Python step on each of them.
 
 A listing has the columns `location` (where the file is), `path` (its folder's name and its own,
-which identifies it in reports and ledgers) and `size_bytes`. Spark's file sources pass over empty
-files and names that start with a dot or an underscore; a delivery report has to show those too.
+which identifies it in reports and ledgers) and `size_bytes`. It comes from Spark's file source.
+That passes over empty files and names that start with a dot or an underscore, which a delivery
+report has to show too, so a task sweeps the folder for those.
 """
 
 import math
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, islice
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from basketline.schemas import Schema, ddl
+from basketline.schemas import Schema, ddl, empty_table
+from basketline.session import session_setting
 from basketline.sources import storage
+from basketline.sources.scratch import materialize
 
 LISTING: Schema = {"location": "string", "path": "string", "size_bytes": "bigint"}
 
@@ -26,7 +31,9 @@ ANY_CASE_CSV = r"\.[cC][sS][vV]"
 TASK_BYTES = 256 << 20
 # Opening a file takes about as long as reading this much of it.
 OPEN_COST_BYTES = 16 << 10
-_BATCH_ROWS = 8192
+_NAMES: Schema = {"name": "string", "size_bytes": "bigint", "modified_ms": "bigint"}
+_HIDDEN = "^[._]"
+_BATCH_ROWS = 512
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -38,32 +45,61 @@ _ARROW_TYPES = {
 def list_files(spark: SparkSession, path: str, suffix: str = LOWER_CASE_CSV) -> DataFrame:
     """The files directly in a folder whose names end in the pattern `suffix`.
 
-    A path to a file lists that file, and a path to nothing gives an empty listing. As with Spark's
-    file sources, the application sees only names and sizes; the tasks read the files.
+    A path to a file lists that file, and a path to nothing gives an empty listing. No file is
+    opened. `modified_ms` tells when each was last written.
     """
-    folder = storage.qualify(spark, path)
-    entry = storage.describe(folder)
+    path = storage.qualify(spark, path)
+    entry = storage.describe(path)
     if entry.is_file:
-        folder, files = posixpath.dirname(folder), [entry]
-    else:
-        wanted = re.compile(rf"{suffix}\Z")
-        files = [f for f in storage.list_folder(folder) if f.is_file and wanted.search(f.base_name)]
-    names = pa.table(
-        {
-            "name": pa.array([file.base_name for file in files], pa.string()),
-            "size_bytes": pa.array([file.size for file in files], pa.int64()),
-        }
+        described = spark.range(1, numPartitions=1).select(*map(F.lit, _describe(entry)))
+        return as_listing(described.toDF(*_NAMES), posixpath.dirname(path))
+    if not storage.exists(path):
+        return as_listing(empty_table(spark, _NAMES), path)
+    files = files_of(file_source(spark.read, path), path).unionByName(overlooked_files(spark, path))
+    with session_setting(spark, "spark.sql.files.openCostInBytes", str(OPEN_COST_BYTES)):
+        return materialize(files.where(has_suffix(suffix)))
+
+
+def file_source(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Spark's table or stream of the CSV files under a folder, to pass to `files_of`."""
+    # Without the recursive lookup, subfolders would be taken for partitions.
+    return (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+        .load(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder))
     )
-    return as_listing(spark.createDataFrame(names), folder)
+
+
+def files_of(source: DataFrame, folder: str) -> DataFrame:
+    """The listing of the source's files that lie directly in the folder."""
+    parent = F.lit(f"{storage.describe(folder).path}/")
+    inside = source.where(F.col("path").endswith(F.concat(parent, file_name())))
+    regular = inside.where((F.col("length") > 0) & ~file_name().rlike(_HIDDEN))
+    names = regular.select(file_name(), "length", F.unix_millis("modificationTime"))
+    return as_listing(names.toDF(*_NAMES), folder)
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of the folder's empty and hidden files, whatever their suffix."""
+
+    def sweep(_: dict) -> Iterator[tuple]:
+        for entry in storage.list_folder(folder):
+            if entry.is_file and (entry.size == 0 or re.match(_HIDDEN, entry.base_name)):
+                yield _describe(entry)
+
+    return as_listing(for_each_file(spark.range(1, numPartitions=1), sweep, _NAMES), folder)
 
 
 def as_listing(names: DataFrame, folder: str) -> DataFrame:
     """The listing for rows of `name` and `size_bytes` that describe files in `folder`."""
-    return names.select(
-        F.concat(F.lit(f"{folder}/"), "name").alias("location"),
-        F.concat(F.lit(f"{posixpath.basename(folder)}/"), "name").alias("path"),
-        "size_bytes",
-    )
+    return names.withColumns(
+        {
+            "location": F.concat(F.lit(f"{folder}/"), "name"),
+            "path": F.concat(F.lit(f"{posixpath.basename(folder)}/"), "name"),
+            "size_bytes": F.col("size_bytes").cast("bigint"),
+        }
+    ).drop("name")
 
 
 def file_name() -> Column:
@@ -76,7 +112,10 @@ def has_suffix(suffix: str) -> Column:
 
 def directly_in(folder: str, suffix: str = LOWER_CASE_CSV) -> Column:
     """The filter on an archive of files that selects what `list_files` would find on disk."""
-    return (F.col("path") == F.concat(F.lit(f"{folder}/"), file_name())) & has_suffix(suffix)
+    path, prefix = F.col("path"), f"{folder}/"
+    # Only the test of the prefix can reach a Parquet scan.
+    inside = path.startswith(prefix) & (path == F.concat(F.lit(prefix), file_name()))
+    return inside & has_suffix(suffix)
 
 
 def task_count(spark: SparkSession, items: int, total_bytes: int) -> int:
@@ -89,19 +128,18 @@ def task_count(spark: SparkSession, items: int, total_bytes: int) -> int:
 
 
 def for_each_file(
-    files: DataFrame, step: Callable[[dict], Iterable[tuple | pa.Table]], schema: Schema
+    files: DataFrame, step: Callable[[dict], Iterable[tuple]], schema: Schema
 ) -> DataFrame:
-    """What `step` yields for each input row: single rows, or whole Arrow tables of them."""
+    """The rows that `step` yields for each input row."""
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (found for batch in batches for file in batch.to_pylist() for found in step(file))
-        for kind, alike in groupby(results, type):
-            if kind is tuple:
-                while rows := list(islice(alike, _BATCH_ROWS)):
-                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-            else:
-                for table in alike:
-                    yield from pa.table(table.columns, schema=arrow_schema).to_batches(_BATCH_ROWS)
+        while rows := list(islice(results, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return files.mapInArrow(run, ddl(schema))
+
+
+def _describe(entry: fs.FileInfo) -> tuple:
+    return entry.base_name, entry.size, entry.mtime_ns // 1_000_000

@@ -30,8 +30,8 @@ _LOOKAHEAD_BYTES = 64 << 10
 
 def split_files(
     listing: DataFrame, encoding: str | None = None, piece_bytes: int = PIECE_BYTES
-) -> tuple[DataFrame, int]:
-    """The pieces of the listed files, and the number of tasks that should read them.
+) -> tuple[DataFrame, bool]:
+    """The pieces of the listed files, dealt out over tasks, and whether any file was cut.
 
     `encoding` declares the encoding of files without a byte-order mark, in place of detection.
     """
@@ -41,14 +41,15 @@ def split_files(
         F.sum(F.when(F.col("size_bytes") > piece_bytes, F.col("size_bytes"))),
     ).first()
     spark = listing.sparkSession
-    whole = _as_single_pieces(listing, encoding)
+    whole = _as_single_pieces(listing.select(*LISTING), encoding)
     if not large_bytes:
-        return whole, task_count(spark, files, total_bytes or 0)
+        return whole.repartition(task_count(spark, files, total_bytes or 0)), False
 
     blocks = large_bytes // piece_bytes
     large = F.col("size_bytes") > piece_bytes
     cut = _cut(whole.where(large), piece_bytes, task_count(spark, blocks, large_bytes))
-    return whole.where(~large).unionByName(cut), task_count(spark, files + blocks, total_bytes)
+    pieces = whole.where(~large).unionByName(cut)
+    return pieces.repartition(task_count(spark, files + blocks, total_bytes)), True
 
 
 def archived_pieces(archive: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ _ARROW_SCHEMES = {"s3a": "s3"}
 _filesystems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+def resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it."""
     uri = _URI.fullmatch(path)
     if not uri:
         raise ValueError(f"{path!r} names no file system; pass it through qualify() first")
@@ -48,7 +49,7 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
 
 
 def describe(path: str) -> fs.FileInfo:
-    filesystem, inner = _resolve(path)
+    filesystem, inner = resolve(path)
     return filesystem.get_file_info(inner)
 
 
@@ -58,22 +59,22 @@ def exists(path: str) -> bool:
 
 def list_folder(folder: str) -> list[fs.FileInfo]:
     """The entries directly in the folder; none if it does not exist."""
-    filesystem, inner = _resolve(folder)
+    filesystem, inner = resolve(folder)
     return filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
 def make_folder(folder: str) -> None:
-    filesystem, inner = _resolve(folder)
+    filesystem, inner = resolve(folder)
     filesystem.create_dir(inner)
 
 
 def open_input(path: str) -> pa.NativeFile:
-    filesystem, inner = _resolve(path)
+    filesystem, inner = resolve(path)
     return filesystem.open_input_file(inner)
 
 
 def open_output(path: str) -> pa.NativeFile:
-    filesystem, inner = _resolve(path)
+    filesystem, inner = resolve(path)
     return filesystem.open_output_stream(inner, compression=None)
 
 
@@ -81,8 +82,8 @@ def publish(staged: str, target: str) -> None:
     """Give a finished file its final name, so that readers never see a part of it."""
     if describe(target).type == fs.FileType.Directory:
         raise IsADirectoryError(f"{target} is a folder and cannot be replaced by a file")
-    filesystem, inner = _resolve(staged)
-    filesystem.move(inner, _resolve(target)[1])
+    filesystem, inner = resolve(staged)
+    filesystem.move(inner, resolve(target)[1])
 
 
 class OwnedFolder:
@@ -94,7 +95,7 @@ class OwnedFolder:
 
     def remove(self) -> None:
         if exists(self.path):
-            filesystem, inner = _resolve(self.path)
+            filesystem, inner = resolve(self.path)
             filesystem.delete_dir(inner)
 
 

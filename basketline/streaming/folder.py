@@ -1,11 +1,20 @@
 """Watching the delivery folder and loading each price file as it arrives."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from basketline.plans.file_ledger import FileLedger
 from basketline.sources import storage
-from basketline.sources.listing import OPEN_COST_BYTES, as_listing, file_name, list_files
+from basketline.sources.listing import (
+    LOWER_CASE_CSV,
+    OPEN_COST_BYTES,
+    file_source,
+    files_of,
+    has_suffix,
+    overlooked_files,
+)
 from basketline.streaming.job import StreamJob, file_reader
 
 
@@ -14,6 +23,9 @@ class FolderIngest(StreamJob):
 
     The stream carries only names and sizes; the ledger reads the files, notes the status of each,
     and ignores those that it has. Files must appear whole, by being renamed into the folder.
+
+    Spark's stream never reports empty or hidden files. `run` sweeps the folder for them when it has
+    caught up, and every `sweep_seconds` until then; a caller of `start` calls `sweep` itself.
     """
 
     # The file source would look up each file in a task of its own, and plan as if to open them all.
@@ -22,34 +34,38 @@ class FolderIngest(StreamJob):
         "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
     }
 
-    def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, folder: str, sweep_seconds: int = 300
+    ) -> None:
         super().__init__(spark, root)
         self.ledger = FileLedger(spark, self.root)
         self._folder = storage.qualify(spark, folder)
-        self._prefix = f"{storage.describe(self._folder).path}/"
+        self._sweep_seconds = sweep_seconds
+        self._writing = Lock()
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
         """The stream of the CSV files in the folder, to start the job on."""
-        # Without the recursive lookup, subfolders are taken for partitions. Their files are
-        # filtered out by path.
-        return (
-            file_reader(self.spark, files_per_batch)
-            .format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-            .load(self._folder)
-        )
+        return file_source(file_reader(self.spark, files_per_batch), self._folder)
 
     def read(self) -> DataFrame:
         return self.ledger.prices()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        arrived = stream.where(F.col("path").endswith(F.concat(F.lit(self._prefix), file_name())))
-        names = arrived.select(file_name().alias("name"), F.col("length").alias("size_bytes"))
-        return as_listing(names, self._folder)
-
-    def store_batch(self, rows: DataFrame) -> None:
-        # The file source never reports empty files or names that it takes for hidden ones.
-        overlooked = (F.col("size_bytes") == 0) | file_name().rlike("^[._]")
-        others = list_files(self.spark, self._folder).where(overlooked)
-        self.ledger.ingest(others.unionByName(rows.where(~overlooked)))
+        return files_of(stream, self._folder)
+
+    def store_batch(self, rows: DataFrame, number: int) -> None:
+        self._take(rows)
+
+    def sweep(self) -> None:
+        """Take the new files that the stream cannot see."""
+        self._take(overlooked_files(self.spark, self._folder))
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(self._sweep_seconds)
+            self.sweep()
+
+    def _take(self, listing: DataFrame) -> None:
+        with self._writing:
+            self.ledger.ingest(listing.where(has_suffix(LOWER_CASE_CSV)))

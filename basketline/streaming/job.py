@@ -15,6 +15,14 @@ from basketline.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
+# Settings for a job whose state is too large for the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every new file, also one moved in with an old modification time."""
@@ -50,8 +58,8 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def store_batch(self, rows: DataFrame) -> None:
-        """Store one batch of the transformed stream."""
+    def store_batch(self, rows: DataFrame, number: int) -> None:
+        """Store one batch of the transformed stream; if it comes again, it has the same number."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -73,11 +81,15 @@ class StreamJob(ABC):
     def run(self, stream: DataFrame, interval: str | None = None) -> None:
         """`start` the job and wait until it has caught up or is stopped."""
         with _defaults(self.spark, self.settings):
-            self.start(stream, interval).awaitTermination()
+            self.wait_for(self.start(stream, interval))
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Block until the started query ends."""
+        query.awaitTermination()
 
     def _run_batch(self, rows: DataFrame, batch_number: int) -> None:
         with scratch_scope(self.spark):
-            self.store_batch(rows)
+            self.store_batch(rows, batch_number)
         log.info("batch %d stored at %s", batch_number, self.root)
 
 

@@ -1,26 +1,20 @@
 """Jobs that store each line of the feed once, however far apart its replays come.
 
-Streaming de-duplication would have to hold every line id ever seen as state. The stored tables
-already hold them, so each batch is checked against those instead.
+The ids seen so far are streaming state in RocksDB, on the executors' disks and in the checkpoint. A
+batch looks up its own ids there, in any order, and never opens what earlier batches stored.
 """
 
-from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketline.operators.cleaning import clean_prices, rejected_prices
-from basketline.operators.lookup import Lookup
 from basketline.quality.prices import far_from_usual, usual_prices
 from basketline.schemas import PRICES, QUARANTINE, RAW_PRICES
-from basketline.sources.batch_store import Batch, BatchStore
+from basketline.sources.batch_store import BatchStore
 from basketline.sources.scratch import materialize
-from basketline.streaming.job import StreamJob
+from basketline.streaming.job import STATE_ON_DISK, StreamJob
 
-IdRange = tuple[int, int]
-
-_ID_RANGES = 1000
 _ALERTS = {
     "line_id": "bigint",
     "product_id": "string",
@@ -34,6 +28,8 @@ _ALERTS = {
 class CleanFeed(StreamJob):
     """Cleans the feed into a price table and sets the rejected lines aside with their reasons."""
 
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         tables = {"prices": {"line_id": "bigint", **PRICES}, "quarantine": QUARANTINE}
@@ -47,14 +43,15 @@ class CleanFeed(StreamJob):
         return self._store.read("quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("line_id", *RAW_PRICES)
+        return stream.select("line_id", *RAW_PRICES).dropDuplicates(["line_id"])
 
-    def store_batch(self, rows: DataFrame) -> None:
-        outputs = {
-            "prices": partial(clean_prices, keep=["line_id"]),
-            "quarantine": partial(rejected_prices, keep=["line_id"]),
+    def store_batch(self, rows: DataFrame, number: int) -> None:
+        lines = materialize(rows)
+        tables = {
+            "prices": clean_prices(lines, keep=["line_id"]),
+            "quarantine": rejected_prices(lines, keep=["line_id"]),
         }
-        _store_new_lines(self._store, rows, outputs)
+        _store_once(self._store, number, tables)
 
 
 class PriceAlerts(StreamJob):
@@ -63,6 +60,8 @@ class PriceAlerts(StreamJob):
     Usual prices are the products' medians in `history`, computed once when the job is set up.
     """
 
+    settings = STATE_ON_DISK
+
     def __init__(
         self, spark: SparkSession, root: str, history: DataFrame, factor: float = 2
     ) -> None:
@@ -75,44 +74,17 @@ class PriceAlerts(StreamJob):
         return self._store.read("alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return clean_prices(stream, keep=["line_id"]).drop("category_id", "name")
+        lines = clean_prices(stream, keep=["line_id"]).drop("category_id", "name")
+        # Only the ids of alerts need to be remembered.
+        return far_from_usual(lines, self._usual, self._factor).dropDuplicates(["line_id"])
 
-    def store_batch(self, rows: DataFrame) -> None:
-        far = far_from_usual(rows, self._usual, self._factor)
-        _store_new_lines(self._store, far, {"alerts": lambda lines: lines})
+    def store_batch(self, rows: DataFrame, number: int) -> None:
+        _store_once(self._store, number, {"alerts": materialize(rows)})
 
 
-def _store_new_lines(
-    store: BatchStore, rows: DataFrame, outputs: Mapping[str, Callable[[DataFrame], DataFrame]]
-) -> None:
-    """Fill each output table from the lines that none of the tables holds yet.
-
-    A stored batch is named after the range of its ids. Ids are given on receipt, so arriving lines
-    fall into few of those ranges, and the rest of the history is never opened.
-    """
-    lines = materialize(rows.distinct())
-    ranges = _id_ranges(lines)
-    if near := [batch for batch in store.batches() if _overlaps(batch, ranges)]:
-        stored = reduce(DataFrame.union, (store.read(t, near).select("line_id") for t in outputs))
-        replayed = Lookup(stored.join(lines, "line_id", "left_semi"), ["line_id"])
-        lines = replayed.join(lines, "left_anti")
-        ranges = _id_ranges(lines)
-    if ranges:
-        with store.new_batch(f"{ranges[0][0]}_{ranges[-1][1]}") as batch:
-            for table, derive in outputs.items():
-                store.write(batch, table, derive(lines))
-
-
-def _id_ranges(lines: DataFrame) -> list[IdRange]:
-    """About `_ID_RANGES` ascending ranges at most, which together hold every id."""
-    extremes = F.min("line_id"), F.max("line_id")
-    lowest, highest = lines.agg(*extremes).first()
-    if lowest is None:
-        return []
-    band = F.expr(f"line_id DIV {(highest - lowest) // _ID_RANGES + 1}")
-    return sorted((low, high) for _, low, high in lines.groupBy(band).agg(*extremes).collect())
-
-
-def _overlaps(batch: Batch, ranges: list[IdRange]) -> bool:
-    first, last = map(int, batch.batch_id.split("_"))
-    return any(low <= last and first <= high for low, high in ranges)
+def _store_once(store: BatchStore, number: int, tables: Mapping[str, DataFrame]) -> None:
+    """Skip a batch that is offered again. It must have been evaluated, to bring the state along."""
+    if not store.has(f"stream-{number}"):
+        with store.new_batch(f"stream-{number}") as batch:
+            for name, rows in tables.items():
+                store.write(batch, name, rows)

@@ -3,6 +3,8 @@
 import codecs
 import itertools
 import random
+import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +17,7 @@ from basketline.queries.expected import expected_sql
 from basketline.schemas import RAW_PRICES
 from basketline.sources import csv_text
 from basketline.sources.csv_files import PRICE_COLUMNS, audit_files
+from basketline.sources.dimensions import read_products
 from basketline.sources.listing import list_files
 from basketline.sources.tables import Tables
 from tests.price_files import (
@@ -78,25 +81,23 @@ def test_each_kind_of_fault_gets_its_status(spark, tmp_path):
     }
 
 
-@pytest.fixture(params=[range(0), range(1 << 30)], ids=["python", "arrow"])
-def either_reader(request, monkeypatch):
-    monkeypatch.setattr(csv_text, "ARROW_BYTES", request.param)
-
-
-def test_every_short_text_is_split_as_by_hand(either_reader):
+def test_every_short_text_is_split_as_by_hand(spark):
+    wanted_fields = {}
     for length in range(7):
-        for characters in itertools.product('a,"\r\n', repeat=length):
-            text = "".join(characters)
-            wanted = split_by_hand(text)
-            first, regular, others = csv_text.split_records(text.encode())
+        for text in map("".join, itertools.product('a,"\r\n', repeat=length)):
+            wanted, records = split_by_hand(text), csv_text.find_records(text.encode())
             assert csv_text.ends_in_quotes(text.encode()) == (wanted is None)
             if wanted:
-                later = [list(row.values()) for row in regular.to_pylist()] + list(others)
-                assert (first, sorted(later)) == (wanted[0], sorted(wanted[1:]))
+                assert csv_text.most_fields(text.encode()) == max(map(len, wanted))
+                for record, fields in zip(records, wanted, strict=True):
+                    assert wanted_fields.setdefault(record.decode(), fields) == fields
+    records = table(spark, {"record": "string"}, zip(wanted_fields))
+    split = records.withColumn("fields", csv_text.split_fields(records["record"]))
+    assert_same_rows(split, wanted_fields.items())
 
 
 @pytest.mark.parametrize("piece_bytes", [1 << 20, 101, 7])
-def test_files_read_alike_however_they_are_cut(spark, tmp_path, either_reader, piece_bytes):
+def test_files_read_alike_however_they_are_cut(spark, tmp_path, piece_bytes):
     files = FILES | random_files(120)
     listing = list_files(spark, write_files(tmp_path / "daily_price", files))
     audited = audit_files(listing, piece_bytes=piece_bytes)
@@ -177,3 +178,26 @@ def test_unreadable_tables_fail_their_checks_without_raising(spark, tmp_path):
     (tmp_path / "products.parquet").write_text("not Parquet")
     checks = input_checks(Tables(spark, str(tmp_path)), {"only": Setting("daily_price")})
     assert [(row.found, row.passed) for row in checks.collect()] == [(0, False)] * 5
+
+
+def test_a_table_with_one_damaged_part_fails_only_its_own_check(spark, awkward_folder, tmp_path):
+    shutil.copytree(awkward_folder, tmp_path / "data", ignore=shutil.ignore_patterns("products*"))
+    sound = Path(awkward_folder, "products.parquet").read_bytes()
+    # The footer stays intact, so a plain count would still succeed.
+    damaged = sound[:4] + bytes(200) + sound[204:]
+    write_files(tmp_path / "data" / "products.parquet", {"a.parquet": sound, "b.parquet": damaged})
+    checks = input_checks(Tables(spark, f"{tmp_path}/data"), {"only": Setting("daily_price")})
+    assert_same_rows(checks.where("NOT passed"), [("only", "products", 0, False)])
+
+
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    folder = write_files(tmp_path / "in [1]{a}*", {"a.csv": b"x", "b=1/c.csv": b"x"})
+    assert_same_rows(list_files(spark, folder).select("path"), [("in [1]{a}*/a.csv",)])
+
+
+def test_products_keep_their_ids_as_text_and_get_typed_sizes(spark, tmp_path):
+    text = 'pack_size,product_id,note,category_id,name\n0.5,007,x,0101,"米, 5"" pot"\nbig,08 ,,NA\n'
+    write_files(tmp_path, {"products.csv": text.encode("gbk")})
+    products = read_products(spark, tmp_path / "products.csv")
+    assert products.columns == ["product_id", "category_id", "name", "pack_size"]
+    assert_same_rows(products, [("007", "0101", '米, 5" pot', 0.5), ("08 ", None, None, None)])

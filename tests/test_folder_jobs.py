@@ -5,6 +5,8 @@ import hashlib
 import pytest
 
 from basketline.errors import CheckFailedError, MissingColumnsError
+from basketline.functions.parsing import Notation
+from basketline.plans import transcode
 from basketline.plans.full_run import folder_to_report
 from basketline.plans.ingest import ingest_prices, rewrite_categories, scan_folder
 from basketline.plans.transcode import transcode_folder
@@ -15,13 +17,14 @@ from basketline.sources.encoding import BLOCK_BYTES
 from tests.price_files import (
     CLEAN_PRICES,
     FILES,
+    HEADER,
     NO_PRICE,
     converted,
     encoding_of,
     is_damaged,
     write_files,
 )
-from tests.support import Stopped, assert_same_rows, stop, table
+from tests.support import Stopped, assert_same_rows, day, stop, table
 
 CATEGORY_TEXT = 'category_id,hierarchy,weight,note.1\nA,3,2," 米, ""面"" "\nB,3,,NA\n007,,NaN\n'
 FILLED_TEXT = 'category_id,hierarchy,weight,note.1\nA,3,2," 米, ""面"" "\nB,3,-1,-1\n007,-1,-1,-1\n'
@@ -72,11 +75,29 @@ def test_transcoding_to_another_encoding_and_never_in_place(spark, tmp_path):
         transcode_folder(spark, source, f"{source}/")
 
 
-def test_scan_keeps_files_that_lack_a_column_and_names_the_skipped(spark, tmp_path, caplog):
+def test_a_character_that_the_target_lacks_flags_only_its_own_file(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"gift.csv": "米🎁".encode(), "rice.csv": "米".encode()})
+    status = transcode_folder(spark, source, tmp_path / "out", "gbk")
+    assert_same_rows(status.select("file_name", "lossy"), [("gift.csv", True), ("rice.csv", False)])
+    assert contents(tmp_path / "out")["gift.csv"] == "米?".encode("gbk")
+
+
+def test_a_rerun_takes_over_the_half_written_files_of_a_stopped_one(spark, tmp_path):
+    source, target = write_files(tmp_path / "in", {"a.csv": b"a\n"}), tmp_path / "out"
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(transcode, "publish", lambda *paths: 1 / 0)
+        transcode_folder(spark, source, target)
+    assert [name[0] for name in contents(target)] == ["."]
+    transcode_folder(spark, source, target)
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["a.csv", "a.csv", "in", "out"]
+
+
+def test_scan_keeps_files_that_lack_a_column_and_names_the_skipped(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": NO_PRICE, "b.csv": FILES["ragged.csv"]})
     wanted = [("in/a.csv", "001", "A", "rice", None, "2025-05-17", None)]
-    assert_same_rows(scan_folder(spark, folder), wanted)
-    assert "skipped in/b.csv: malformed" in caplog.text
+    assert_same_rows(scan_folder(spark, folder, tmp_path / "skipped"), wanted)
+    skipped = spark.read.csv(str(tmp_path / "skipped"), header=True)
+    assert_same_rows(skipped, [("in/b.csv", "malformed")])
 
 
 def test_ingest_replaces_the_price_table_and_fills_the_categories(spark, data):
@@ -129,6 +150,32 @@ def test_whole_run_recovers_damaged_files_and_can_be_repeated(spark, data, caplo
     assert "1 weights are negative" in caplog.text
 
 
+def test_whole_run_leaves_out_withdrawn_deliveries_and_takes_other_notations(spark, data):
+    folder = data / "second"
+    text = f"{HEADER}\n1,A,臺灣米,$8,2026-01-02T10:00:00\n"
+    write_files(folder, contents(data) | {"utf/withdrawn.csv": FILES["utf8.csv"]})
+    write_files(folder, {"daily_price/a.csv": text.encode("big5")})
+    notation = Notation(["yyyy-MM-ddTHH:mm:ss"], ["$"])
+    result = folder_to_report(spark, folder, folder / "out", encoding="big5", notation=notation)
+    stored = read_csv_table(spark, result.ingest.price_table, PRICES)
+    assert_same_rows(stored, [("1", "A", "臺灣米", 8.0, day("2026-01-02"))])
+
+
+def test_categories_in_parts_are_refused_before_anything_is_written(spark, data):
+    parts = {"categories.csv/part.csv": CATEGORY_TEXT.encode(), "daily_price/a.csv": FILES["utf8.csv"]}
+    folder = write_files(data / "second", parts | {"products.csv": contents(data)["products.csv"]})
+    with pytest.raises(CheckFailedError, match="single"):
+        ingest_prices(spark, folder)
+    assert not (data / "second" / "price.csv").exists()
+
+
+def test_a_csv_table_outlives_a_failed_attempt_to_replace_it(spark, tmp_path):
+    path = write_csv_table(spark.range(3), tmp_path / "table")
+    with pytest.raises(Exception, match="no rows today"):
+        write_csv_table(spark.range(1).where("raise_error('no rows today') IS NULL"), path)
+    assert_same_rows(read_csv_table(spark, path, {"id": "bigint"}), spark.range(3))
+
+
 def test_any_text_survives_a_csv_table(spark, tmp_path):
     alphabet = [" ", '"', ",", "\\", "\n", "\r", "\t", "#", "'", "\0", "﻿", "a", "🎁"]
     texts = [a + b + c for a in alphabet for b in ["", *alphabet] for c in ["", *alphabet]]

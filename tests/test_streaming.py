@@ -2,6 +2,7 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -39,8 +40,8 @@ def stop_after_storing_a_batch(job, stream):
     """The batch is stored but not noted as done, so the next start is offered it again."""
     store_batch = job.store_batch
 
-    def store_and_stop(rows):
-        store_batch(rows)
+    def store_and_stop(rows, number):
+        store_batch(rows, number)
         raise Stopped
 
     job.store_batch = store_and_stop
@@ -75,27 +76,23 @@ def test_shuffled_batches_with_a_stop_give_the_stated_result(spark, awkward_fold
     assert_same_rows(read(new_job()), stated)
 
 
-def test_replays_are_found_without_opening_unrelated_history(spark, tmp_path):
-    def lines(*line_ids):
-        fields = "p", "A", None, "1", "20260101", None, datetime(2026, 1, 1)
-        return table(spark, FEED, [(line_id, *fields) for line_id in line_ids])
-
-    job, top = CleanFeed(spark, tmp_path), 2**63 - 1
-    job.store_batch(lines(-top - 1, -1))
-    before = set(tmp_path.rglob("*.parquet"))
-    job.store_batch(lines(10, 20))
-    unrelated = {file: file.read_bytes() for file in set(tmp_path.rglob("*.parquet")) - before}
-
-    # The second batch's files are damaged on purpose while the next two are stored.
-    for file in unrelated:
-        file.write_bytes(b"unreadable")
-    for _ in range(2):
-        job.store_batch(lines(-1, top, top))
-    for file, content in unrelated.items():
+def test_shuffled_replays_are_found_without_opening_stored_batches(spark, tmp_path):
+    line_ids = [-(2**63), *range(58), 2**63 - 1]
+    arriving = random.Random(1).sample(line_ids * 2, 120)
+    fields = "p", "A", None, "1", "20260101", None, datetime(2026, 1, 1)
+    job, intact = CleanFeed(spark, tmp_path / "job"), {}
+    (tmp_path / "feed").mkdir()
+    for batch in range(6):
+        lines = arrow_table(FEED, [(line_id, *fields) for line_id in arriving[batch::6]])
+        pq.write_table(lines, tmp_path / "feed" / f"{batch}.parquet")
+        job.run(feed_stream(spark, tmp_path / "feed"))
+        # Everything stored so far is damaged on purpose until the last batch is in.
+        for file in set(tmp_path.glob("job/batch-*/*/*.parquet")) - intact.keys():
+            intact[file] = file.read_bytes()
+            file.write_bytes(b"unreadable")
+    for file, content in intact.items():
         file.write_bytes(content)
-
-    assert_same_rows(job.read().select("line_id"), zip([-top - 1, -1, 10, 20, top]))
-    assert len(list(tmp_path.glob("batch-*"))) == 3
+    assert_same_rows(job.read().select("line_id"), zip(line_ids))
 
 
 def test_a_late_row_joins_two_runs_that_are_exactly_two_days_from_it(spark, tmp_path):
@@ -123,6 +120,7 @@ def test_watched_folder_loads_each_file_once_and_notes_every_file(spark, tmp_pat
     job = FolderIngest(spark, tmp_path / "job", folder)
     watching = job.start(job.arrivals(files_per_batch=8), interval="1 second")
     watching.processAllAvailable()
+    job.sweep()
     watching.stop()
 
     assert_same_rows(job.ledger.prices().drop("path"), CLEAN_PRICES)
@@ -132,6 +130,23 @@ def test_watched_folder_loads_each_file_once_and_notes_every_file(spark, tmp_pat
     )
 
 
+def test_hidden_files_are_loaded_on_catching_up_and_while_idle(spark, tmp_path):
+    folder = write_files(tmp_path / "daily_price", {"_b.csv": FILES["utf8.csv"]})
+    job = FolderIngest(spark, tmp_path / "job", folder, sweep_seconds=1)
+    job.run(job.arrivals())
+    assert job.read().count() == 1
+
+    watching = job.start(job.arrivals(), interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        waiting = pool.submit(job.wait_for, watching)
+        write_files(tmp_path, {".c.csv": FILES["utf8.csv"]})
+        (tmp_path / ".c.csv").rename(f"{folder}/.c.csv")
+        loaded_while_idle = any(job.read().count() == 2 for _ in range(500))
+        watching.stop()
+        waiting.result()
+    assert loaded_while_idle
+
+
 def test_the_index_stream_goes_on_while_its_series_is_empty(spark, awkward_folder, tmp_path):
     job = DailyIndex(spark, tmp_path, basket_table(spark, []))
     job.run(feed_stream(spark, Tables(spark, awkward_folder).path("raw_prices")))
