@@ -6,14 +6,20 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketline.config import BASE_WINDOW, BASKET_LEVEL, REPORT_WINDOW, DateWindow, IndexConfig
 from basketline.errors import CheckFailedError, MissingColumnsError
+from basketline.functions.parsing import Notation
 from basketline.functions.periods import GRANULARITIES
+from basketline.models.classifier import NameClassifier, classify_catalog
 from basketline.plans import ingest as ingest_jobs
 from basketline.plans.file_ledger import FileLedger
 from basketline.plans.full_run import folder_to_report
+from basketline.plans.price_table import PriceTable
+from basketline.plans.quarantine import Quarantine
 from basketline.plans.report import IndexReport, calculate_index
+from basketline.plans.restatement import RestatedHistory
 from basketline.plans.transcode import transcode_folder
 from basketline.queries.catalog import all_queries
 from basketline.session import build_session
@@ -44,6 +50,8 @@ _HELP = {
     "store": "folder in which this job keeps its tables and its progress",
     "database": "TOML file that describes the tables, or a folder of Parquet tables",
     "tables": "folder of Parquet tables",
+    "quarantine": "folder of a stored quarantine table",
+    "model": "folder in which the model is kept",
     "table": "name of a table",
     "statement": "Spark SQL, with :name for each parameter",
 }
@@ -61,7 +69,9 @@ def transcode(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the clean price table from the deliveries, and fill the category file."""
-    result = ingest_jobs.ingest_prices(spark, args.data_folder, args.deliveries, args.encoding)
+    result = ingest_jobs.ingest_prices(
+        spark, args.data_folder, args.deliveries, args.encoding, _notation(args)
+    )
     print(result.price_table)
 
 
@@ -73,7 +83,37 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
         return job.ledger.entries()
     ledger = FileLedger(spark, args.store)
     run_no = ledger.ingest_folder(args.folder)
-    return ledger.entries().where(f"run_no = {run_no}")
+    return ledger.entries().where(F.col("run_no") == run_no)
+
+
+def restate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Follow a folder's added, corrected and withdrawn files, and show how the index is revised."""
+    history = RestatedHistory(spark, args.store, _config(args))
+    history.run(args.folder, _database(spark, args).table("categories"), args.encoding)
+    return history.revisions()
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge a stored price table's small files, and print the folders that it no longer needs."""
+    table = PriceTable(spark, args.store)
+    log.info("rewrote %d months", len(table.compact(args.megabytes << 20)))
+    print(*table.superseded_folders(), sep="\n")
+
+
+def repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Move the quarantined rows that further notations can read to a stored price table."""
+    return Quarantine(spark, args.quarantine).repair(_notation(args), PriceTable(spark, args.store))
+
+
+def learn(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn categories from the catalog's product names, and save the model."""
+    return classify_catalog(Tables(spark, args.tables).products, args.model)
+
+
+def classify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Propose a category for each product with a saved model."""
+    products = _database(spark, args).table(args.table).select("product_id", "name")
+    return NameClassifier.load(spark, args.model).predict(products)
 
 
 def follow(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -98,7 +138,9 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Transcode, ingest and report in one go."""
-    result = folder_to_report(spark, args.data_folder, args.output_folder, _config(args))
+    result = folder_to_report(
+        spark, args.data_folder, args.output_folder, _config(args), args.encoding, _notation(args)
+    )
     print(result.report, result.trend, sep="\n")
 
 
@@ -123,6 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=40, help="rows to print otherwise")
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--encoding", help="of files without a byte-order mark; detected if absent")
+    notation = argparse.ArgumentParser(add_help=False)
+    for flag, example in (("--date-layout", "d.M.yyyy"), ("--currency-mark", "$")):
+        notation.add_argument(flag, action="append", default=[], help=f"also read, as in {example}")
     repeat = argparse.ArgumentParser(add_help=False)
     repeat.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"')
     windows = argparse.ArgumentParser(add_help=False)
@@ -144,15 +189,21 @@ def build_parser() -> argparse.ArgumentParser:
     add(audit, ["folder"], files, result)
     option = add(transcode, ["folder", "output_folder"], files, result)
     option("--to", default="utf-8", help="target encoding")
-    option = add(ingest, ["data_folder"], files)
+    option = add(ingest, ["data_folder"], files, notation)
     option("--deliveries", default=ingest_jobs.DELIVERY_FOLDER, help="subfolder of price files")
     add(load, ["folder", "store"], repeat, result)
+    add(restate, ["folder", "database", "store"], files, windows, result)
+    option = add(compact, ["store"])
+    option("--megabytes", type=int, default=128, help="target size of a file")
+    add(repair, ["quarantine", "store"], notation, result)
+    add(learn, ["tables", "model"], result)
+    add(classify, ["database", "table", "model"], result)
     option = add(follow, ["tables", "store"], repeat, result)
     option("job", choices=_FEED_JOBS)
     option = add(index, ["database"], windows, result)
     option("--granularity", choices=GRANULARITIES, default="month")
     add(report, ["database", "output_folder"], windows)
-    add(run, ["data_folder", "output_folder"], windows)
+    add(run, ["data_folder", "output_folder"], windows, files, notation)
     option = add(sql, ["database", "statement"], result)
     option("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     add(preview, ["database", "table"], result)
@@ -182,6 +233,10 @@ def _config(args: Arguments) -> IndexConfig:
     return IndexConfig(DateWindow(*args.base), DateWindow(*args.period), args.level)
 
 
+def _notation(args: Arguments) -> Notation:
+    return Notation(args.date_layout, args.currency_mark)
+
+
 def _database(spark: SparkSession, args: Arguments) -> Database:
     described = args.database.endswith(".toml")
     return (Database.from_file if described else Database.of_folder)(spark, args.database)

@@ -61,6 +61,11 @@ class IndexConfig:
     report: DateWindow = REPORT_WINDOW
     level: str = BASKET_LEVEL
 
+    @property
+    def windows_label(self) -> str:
+        """Both windows as text, to mark stored sums, which hold only for them."""
+        return f"{self.base.start}_{self.base.end}_{self.report.start}_{self.report.end}"
+
     @property
     def span(self) -> DateWindow:
         """From the earlier start to the later end of the two windows."""

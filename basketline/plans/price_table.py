@@ -1,27 +1,26 @@
 """The stored price table that the index reads: loading batches into it and merging the feed."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.numeric import finite
 from basketline.functions.periods import month_of
 from basketline.operators.cleaning import clean_prices
 from basketline.operators.lookup import Lookup
+from basketline.plans.compaction import TARGET_BYTES, files_wanted, write_compacted
 from basketline.schemas import PRICES, conform
 from basketline.sources import storage
-from basketline.sources.batch_store import Batch, BatchStore
-from basketline.sources.scratch import scratch_scope
+from basketline.sources.batch_store import Batch, BatchStore, read_folders
+from basketline.sources.monthly import APPENDED, REWRITTEN, MonthlyTable, months_of
+from basketline.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 MERGE_KEY = ("product_id", "date")
 
-_APPENDED, _REWRITTEN = "appended", "rewritten"
-_TABLES = {_APPENDED: PRICES, _REWRITTEN: {**PRICES, "action": "string"}}
-
 
 class PriceTable:
     """Prices in Parquet, partitioned by the month of their date.
@@ -31,27 +30,28 @@ class PriceTable:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._store = BatchStore(spark, root, _TABLES)
+        self._store = BatchStore(spark, root, {})
+        self._months = MonthlyTable(self._store, PRICES)
 
     def batch_ids(self) -> list[str]:
         return [batch.batch_id for batch in self._store.batches()]
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, optionally only those of some months, written yyyy-MM."""
-        folders = self._month_folders(self._store.batches())
-        chosen = folders if months is None else [month for month in months if month in folders]
-        return self._store.read_folders(_APPENDED, [f for month in chosen for f in folders[month]])
+        return self._months.read(months)
 
     def read_with_actions(self) -> DataFrame:
         """The current rows, with what the last batch did to each: kept, updated or inserted."""
         batches = self._store.batches()
-        rewritten = self._partitions(batches[-1], _REWRITTEN) if batches else {}
-        appended = self._partitions(batches[-1], _APPENDED) if batches else {}
-        earlier = self._month_folders(batches[:-1])
+        rewritten = self._months.written(batches[-1], REWRITTEN) if batches else {}
+        appended = self._months.written(batches[-1], APPENDED) if batches else {}
+        earlier = self._months.folders(batches[:-1])
         untouched = [f for month in earlier.keys() - rewritten.keys() for f in earlier[month]]
-        table = self._store.read_folders(_REWRITTEN, list(rewritten.values()))
+        with_action = {**PRICES, "action": "string"}
+        table = read_folders(self._store.spark, with_action, list(rewritten.values()))
+        table = table.fillna({"action": "kept"})
         for action, folders in (("kept", untouched), ("inserted", list(appended.values()))):
-            rows = self._store.read_folders(_APPENDED, folders)
+            rows = self._months.rows_in(folders)
             table = table.unionByName(rows.withColumn("action", F.lit(action)))
         return table
 
@@ -61,7 +61,7 @@ class PriceTable:
         if self._seen(batch_id):
             return False
         with self._store.new_batch(batch_id) as batch:
-            _write_by_month(prices, batch.path(_APPENDED))
+            self._months.append(batch, prices)
         return True
 
     def load(self, batch_id: str, raw: DataFrame) -> bool:
@@ -73,35 +73,56 @@ class PriceTable:
         if self._seen(batch_id):
             return False
         with scratch_scope(self._store.spark), self._store.new_batch(batch_id) as batch:
-            winners = Lookup(_latest_deliveries(feed), MERGE_KEY)
-            months = winners.table.agg(F.collect_set(_partition_name())).first()[0]
-            _write_by_month(_merged(self.read(months), winners), batch.path(_REWRITTEN))
+            winners = materialize(_latest_deliveries(feed))
+            months = months_of(winners)
+            self._months.rewrite(batch, _merged(self.read(months), winners), months)
         return True
 
+    def compact(self, target_bytes: int = TARGET_BYTES) -> set[str]:
+        """Rewrite the months that have several files under a quarter of the target; return them.
+
+        The new files take over once they are seen to hold the same rows, and the record of loaded
+        batches stays. Files that this object wrote are removed when all of their batch is
+        superseded. Those of other runs are left for their owner; see `superseded_folders`.
+        """
+        rewritten: set[str] = set()
+        # Merged files compress better than small ones, so a month can need a second pass.
+        while files := files_wanted(self.read(rewritten or None), target_bytes):
+            with self._store.new_batch(f"compaction:{len(self.batch_ids())}") as batch:
+                write_compacted(self.read(files), files, batch.path(REWRITTEN))
+            rewritten.update(files)
+        self._store.release([batch.number for batch in self._superseded()])
+        return rewritten
+
+    def superseded_folders(self) -> list[str]:
+        """The batch folders that the table no longer reads, and that are safe to delete."""
+        return [batch.folder for batch in self._superseded() if storage.exists(batch.folder)]
+
+    def _superseded(self) -> list[Batch]:
+        batches = self._store.batches()
+        current = self._months.folders(batches).values()
+        in_use = {folder.rsplit("/", 2)[0] for folders in current for folder in folders}
+        return [batch for batch in batches if batch.folder not in in_use]
+
     def _seen(self, batch_id: str) -> bool:
         seen = self._store.has(batch_id)
         if seen:
             log.info("batch %s is already in %s", batch_id, self._store.root)
         return seen
 
-    def _month_folders(self, batches: Sequence[Batch]) -> dict[str, list[str]]:
-        """The folders that hold each month's rows once these batches are applied."""
-        folders: dict[str, list[str]] = {}
-        for batch in batches:
-            for month, folder in self._partitions(batch, _REWRITTEN).items():
-                folders[month] = [folder]
-            for month, folder in self._partitions(batch, _APPENDED).items():
-                folders.setdefault(month, []).append(folder)
-        return folders
-
-    @staticmethod
-    def _partitions(batch: Batch, table: str) -> dict[str, str]:
-        names = (entry.base_name for entry in storage.list_folder(batch.path(table)))
-        return {
-            name.removeprefix("month="): f"{batch.path(table)}/{name}"
-            for name in names
-            if name.startswith("month=")
-        }
+
+def receipt_batches(feed: DataFrame, period: str) -> list[tuple[str, DataFrame]]:
+    """The feed as a named batch for each `month` or `year` of receipt, oldest first.
+
+    A batch is a range of `received_at`, which lets a Parquet scan skip the rest of the feed.
+    """
+    by_period = feed.groupBy(F.trunc(F.col("received_at").cast("date"), period))
+    spans = by_period.agg(*(end("received_at").cast("string") for end in (F.min, F.max)))
+    batches = []
+    for start, *ends in sorted(spans.collect()):
+        inside = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in ends))
+        batches.append((f"received-{period}-{start}", feed.where(inside)))
+    return batches
 
 
 def monthly_summary(prices: DataFrame) -> DataFrame:
@@ -115,16 +136,6 @@ def monthly_summary(prices: DataFrame) -> DataFrame:
     )
 
 
-def _partition_name() -> Column:
-    return F.coalesce(F.substring_index(F.col("date").cast("string"), "-", 2), F.lit("undated"))
-
-
-def _write_by_month(prices: DataFrame, path: str) -> None:
-    # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-    by_month = prices.withColumn("month", _partition_name()).hint("rebalance", "month")
-    by_month.write.partitionBy("month").parquet(path)
-
-
 def _latest_deliveries(feed: DataFrame) -> DataFrame:
     line = F.struct("received_at", "line_id", "category_id", "name", "price")
     return (
@@ -135,10 +146,10 @@ def _latest_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def _merged(stored: DataFrame, winners: Lookup) -> DataFrame:
-    replaced = winners.join(stored.select(*MERGE_KEY), "left_semi").distinct()
-    incoming = winners.table.join(
-        replaced.withColumn("action", F.lit("updated")), list(MERGE_KEY), "left"
-    ).fillna({"action": "inserted"})
-    kept = winners.join(stored, "left_anti").withColumn("action", F.lit("kept"))
-    return kept.unionByName(incoming).select(*_TABLES[_REWRITTEN])
+def _merged(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """A count of the stored keys tells both what is replaced and which keys are hot."""
+    counted = winners.join(stored.groupBy(*MERGE_KEY).count(), list(MERGE_KEY), "left")
+    action = F.when(F.col("count").isNull(), "inserted").otherwise("updated")
+    incoming = Lookup(counted.withColumn("action", action), MERGE_KEY, row_count="count")
+    kept = incoming.join(stored, "left_anti").withColumn("action", F.lit("kept"))
+    return kept.unionByName(incoming.table).select(*PRICES, "action")

@@ -1,16 +1,62 @@
-"""Keeping the feed rows that cleaning rejects, so that they can be repaired."""
+"""Keeping the feed rows that cleaning rejects, and repairing them later."""
 
-from pyspark.sql import DataFrame
+import posixpath
+from collections.abc import Sequence
 
-from basketline.operators.cleaning import rejected_prices
-from basketline.schemas import QUARANTINE
-from basketline.sources.batch_store import BatchStore
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketline.functions.parsing import Notation
+from basketline.operators.cleaning import has_positive_price, is_clean, parse_prices, rejected_prices
+from basketline.plans.price_table import PriceTable
+from basketline.schemas import PRICES, QUARANTINE
+from basketline.sources.batch_store import Batch, BatchStore
 
-def quarantine_rejects(feed: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """Add a batch's rejected rows to the quarantine table, once, and return the whole table."""
-    store = BatchStore(feed.sparkSession, root, {"quarantine": QUARANTINE})
-    if not store.has(batch_id):
-        with store.new_batch(batch_id) as batch:
-            store.write(batch, "quarantine", rejected_prices(feed, keep=["line_id"]))
-    return store.read("quarantine")
+_REPAIR = "repair:"
+_TABLES = {
+    "quarantine": QUARANTINE,
+    "outcomes": {"line_id": "bigint", **PRICES, "recovered": "boolean"},
+}
+
+
+class Quarantine:
+    """Rejected lines as they were sent, with their reasons."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._store = BatchStore(spark, root, _TABLES)
+
+    def read(self) -> DataFrame:
+        """What the last repair left, and everything rejected since."""
+        batches = self._store.batches()
+        last_repair = max((batch.number for batch in _repairs(batches)), default=1)
+        return self._store.read("quarantine", batches[last_repair - 1 :])
+
+    def add(self, batch_id: str, feed: DataFrame) -> None:
+        """Add the rejected lines of a batch of the feed, unless it was added before."""
+        if not self._store.has(f"feed:{batch_id}"):
+            with self._store.new_batch(f"feed:{batch_id}") as batch:
+                self._store.write(batch, "quarantine", rejected_prices(feed, keep=["line_id"]))
+
+    def repair(self, notation: Notation, prices: PriceTable) -> DataFrame:
+        """Move the lines that a wider notation can read to the price table that the feed loads.
+
+        Return every line as read now, with whether it was `recovered`. The recovered lines leave
+        the quarantine in the same step that records them, and the table takes each such record
+        once, so a repair that stopped in between is completed by the next.
+        """
+        lines = self.read().withColumn("sent", F.struct(*QUARANTINE))
+        parsed = parse_prices(lines, ["line_id", "sent"], notation)
+        valid = {"recovered": is_clean(), "price": F.when(has_positive_price(), F.col("price"))}
+        with self._store.new_batch(f"{_REPAIR}{len(self._store.batches())}") as batch:
+            outcomes = self._store.write(batch, "outcomes", parsed.withColumns(valid))
+            self._store.write(batch, "quarantine", parsed.where(~is_clean()).select("sent.*"))
+
+        loaded = set(prices.batch_ids())
+        for repair in _repairs(self._store.batches()):
+            if (batch_id := f"{_REPAIR}{posixpath.basename(repair.folder)}") not in loaded:
+                prices.append(batch_id, self._store.read("outcomes", [repair]).where("recovered"))
+        return outcomes
+
+
+def _repairs(batches: Sequence[Batch]) -> list[Batch]:
+    return [batch for batch in batches if batch.batch_id.startswith(_REPAIR)]

@@ -10,14 +10,12 @@ from basketline.sources.batch_store import BatchStore
 
 log = logging.getLogger(__name__)
 
-_TABLES = {
-    "sums": {
-        "category_id": "string",
-        "time_period": "date",
-        **{name: "double" if name.endswith("_sum") else "bigint" for name in index.SUMS},
-    },
-    "series": {"time_period_month": "date", "cpi": "double", "cpi_index_month": "double"},
+STORED_SUMS = {
+    "category_id": "string",
+    "time_period": "date",
+    **{name: "double" if name.endswith("_sum") else "bigint" for name in index.SUMS},
 }
+SERIES = {"time_period_month": "date", "cpi": "double", "cpi_index_month": "double"}
 
 
 class PublishedIndex:
@@ -30,11 +28,10 @@ class PublishedIndex:
     def __init__(
         self, spark: SparkSession, root: str, config: IndexConfig = DEFAULT_CONFIG
     ) -> None:
-        self._store = BatchStore(spark, root, _TABLES)
+        self._store = BatchStore(spark, root, {"sums": STORED_SUMS, "series": SERIES})
         self._config = config
         # The sums hold only for these windows, so the first batch is named after them.
-        edges = (config.base.start, config.base.end, config.report.start, config.report.end)
-        self._history_id = "_".join(["history", *map(str, edges)])
+        self._history_id = f"history_{config.windows_label}"
 
     def publish(self, history: DataFrame, categories: DataFrame) -> bool:
         """Store the first edition. False if there is one already."""

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.config import BASE_WINDOW
+from basketline.functions.parsing import Notation
 from basketline.operators import cleaning
-from basketline.plans.price_table import PriceTable, monthly_summary
-from basketline.plans.quarantine import quarantine_rejects
+from basketline.plans.compaction import month_files
+from basketline.plans.price_table import PriceTable, monthly_summary, receipt_batches
+from basketline.plans.quarantine import Quarantine
 from basketline.plans.refresh import PublishedIndex
 from basketline.sources.database import Database
-from basketline.sources.scratch import scratch_path
+from basketline.sources.scratch import materialize, scratch_path
 from basketline.sources.tables import Tables
 
+REPAIR_NOTATION = Notation(("d/M/yyyy", "yyyy年M月d日", "yyyy-M-dTH:m:s"), ("¥", "元"))
+
 BASE_PRICE_REQUEST = """
     SELECT category_id, avg(price) FILTER (WHERE abs(price) < double('infinity')) AS base_price
     FROM commodity_prices
@@ -27,21 +31,49 @@ def clean_prices(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def price_quarantine(spark: SparkSession, data_folder: str) -> DataFrame:
     """The feed's rejected rows with all their reasons, as stored in a quarantine table."""
-    root = scratch_path(spark, "quarantine")
-    return quarantine_rejects(Tables(spark, data_folder).feed, root, batch_id="feed")
+    quarantine = Quarantine(spark, scratch_path(spark, "quarantine"))
+    quarantine.add("feed", Tables(spark, data_folder).feed)
+    return quarantine.read()
+
+
+def quarantine_repair(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The rejected rows read again with more date layouts and currency marks, and which recover."""
+    feed = Tables(spark, data_folder).feed
+    table = PriceTable(spark, scratch_path(spark, "prices"))
+    quarantine = Quarantine(spark, scratch_path(spark, "quarantine"))
+    table.load("feed", feed)
+    quarantine.add("feed", feed)
+    return quarantine.repair(REPAIR_NOTATION, table)
 
 
 def load_price_table(spark: SparkSession, data_folder: str) -> DataFrame:
     """The months of a price table that is loaded from the feed, a year of receipts at a time."""
-    feed = Tables(spark, data_folder).feed
     table = PriceTable(spark, scratch_path(spark, "prices"))
-    years = sorted(feed.agg(F.collect_set(F.year("received_at"))).first()[0])
+    batches = receipt_batches(Tables(spark, data_folder).feed, "year")
     # The last batch is offered twice, as after a lost acknowledgement.
-    for year in years + years[-1:]:
-        table.load(f"received-{year}", feed.where(F.year("received_at") == year))
+    for batch in batches + batches[-1:]:
+        table.load(*batch)
     return monthly_summary(table.read())
 
 
+def price_table_compaction(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each month's rows and files around the compaction of a table that is loaded every month."""
+    table = PriceTable(spark, scratch_path(spark, "prices"))
+    batches = receipt_batches(Tables(spark, data_folder).feed, "month")
+    for batch in batches:
+        table.load(*batch)
+
+    def files(name: str) -> DataFrame:
+        return month_files(table.read()).select(F.col("month").cast("date"), F.col("files").alias(name))
+
+    before = materialize(files("files_before"))
+    table.compact()
+    for batch in batches[:1]:
+        table.load(*batch)
+    months = monthly_summary(table.read()).select("month", "row_count", "price_sum")
+    return months.join(before, "month").join(files("files_after"), "month")
+
+
 def price_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
     """A copy of the price history with the feed merged in, and what happened to each row."""
     tables = Tables(spark, data_folder)

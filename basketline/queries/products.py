@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketline.analytics import assortment, clipping, dynamics, levels, profiles
+from basketline.analytics import assortment, clipping, dynamics, levels, mix, profiles, replacements
 from basketline.sources.scratch import scratch_path
 from basketline.sources.tables import Tables
 
@@ -83,3 +83,13 @@ def category_unit_prices(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each category's monthly price per gram, millilitre or piece."""
     tables = Tables(spark, data_folder)
     return levels.unit_prices(tables.prices, tables.products)
+
+
+def price_mix_decomposition(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each category's monthly change in mean price, split into exits, prices, mix and entries."""
+    return mix.decompose_mean_changes(Tables(spark, data_folder).prices)
+
+
+def product_replacements(spark: SparkSession, data_folder: str) -> DataFrame:
+    """For every discontinued product, the most similar one that was still on sale."""
+    return replacements.replacements(Tables(spark, data_folder).prices)

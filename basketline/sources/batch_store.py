@@ -10,7 +10,7 @@ overwritten. No rename is needed, which makes this as safe on object stores as o
 A store has one writer at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -83,23 +83,24 @@ class BatchStore:
     def read(self, table: str, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table's rows in the given batches, by default in all of them."""
         batches = self.batches() if batches is None else batches
-        return self.read_folders(table, [batch.path(table) for batch in batches])
+        return read_folders(self.spark, self.tables[table], [batch.path(table) for batch in batches])
 
     def read_latest(self, table: str) -> DataFrame:
         """The current rows of a table that every batch writes in full."""
         return self.read(table, self.batches()[-1:])
 
-    def read_folders(self, table: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.tables[table])
-        return self.spark.read.schema(ddl(self.tables[table])).parquet(*folders)
-
-    def release_before(self, number: int) -> None:
+    def release(self, numbers: Iterable[int]) -> None:
         """Free the space of superseded batches, as far as this very object wrote them."""
-        for superseded in [written for written in self._written_here if written < number]:
+        for superseded in self._written_here.keys() & numbers:
             self._written_here.pop(superseded).remove()
 
 
+def read_folders(spark: SparkSession, schema: Schema, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(ddl(schema)).parquet(*folders)
+
+
 class KeyedTable:
     """A table with one row per key, in which a batch replaces the rows with its keys.
 
@@ -122,7 +123,7 @@ class KeyedTable:
             with self._store.new_batch() as batch:
                 self._store.write(batch, "full", self.read())
             # What was current until now stays, for readers that are still on it.
-            self._store.release_before(live[0].number)
+            self._store.release(range(live[0].number))
 
     def read(self) -> DataFrame:
         """Each key's newest row. Only the changes since the last full copy are regrouped."""

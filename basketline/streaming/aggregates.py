@@ -14,9 +14,7 @@ from basketline.operators.cleaning import clean_prices, has_shop, shop_or_unknow
 from basketline.schemas import Schema
 from basketline.sources.batch_store import BatchStore, KeyedTable
 from basketline.sources.scratch import materialize
-from basketline.streaming.job import StreamJob
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from basketline.streaming.job import STATE_ON_DISK, StreamJob
 
 
 class _ReplacingJob(StreamJob):
@@ -32,11 +30,11 @@ class _ReplacingJob(StreamJob):
     def read(self) -> DataFrame:
         return self._store.read_latest("result")
 
-    def store_batch(self, rows: DataFrame) -> None:
+    def store_batch(self, rows: DataFrame, number: int) -> None:
         # A repeated batch is stored again, which is harmless: it has the same result.
         with self._store.new_batch() as batch:
             self._store.write(batch, "result", rows)
-        self._store.release_before(batch.number - 1)
+        self._store.release(range(batch.number - 1))
 
 
 class _UpsertingJob(StreamJob):
@@ -53,7 +51,7 @@ class _UpsertingJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def store_batch(self, rows: DataFrame) -> None:
+    def store_batch(self, rows: DataFrame, number: int) -> None:
         # A repeated batch is applied again, which is harmless: it has the same rows.
         self._table.upsert(rows)
 
@@ -77,10 +75,10 @@ class DailyIndex(_ReplacingJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return index.price_sums(clean_prices(stream), "day", self._config)
 
-    def store_batch(self, rows: DataFrame) -> None:
+    def store_batch(self, rows: DataFrame, number: int) -> None:
         # State is saved only as the sums are computed, which an empty basket would let Spark skip.
         series = index.index_series(materialize(rows), self._weights)
-        super().store_batch(index.published(series, "day"))
+        super().store_batch(index.published(series, "day"), number)
 
 
 class DeliveryRuns(_ReplacingJob):
@@ -125,7 +123,7 @@ class LatestPrices(_UpsertingJob):
     }
     keys = ("product_id", "shop")
     # One entry per product and shop is too much state for the executors' heaps.
-    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    settings = STATE_ON_DISK
 
     def transform(self, stream: DataFrame) -> DataFrame:
         line = F.struct("date", "received_at", "line_id", "category_id", "name", "price")

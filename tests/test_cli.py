@@ -13,7 +13,8 @@ def test_from_files_to_the_report(spark, tmp_path, capsys):
 
     (tmp_path / "products.csv").write_text("product_id,category_id\n")
     (tmp_path / "categories.csv").write_text("category_id,hierarchy,weight\nA,2,1\n")
-    assert main(["run", str(tmp_path), f"{tmp_path}/out", "--level", "2"]) == 0
+    options = ["--level", "2", "--encoding", "utf-8", "--date-layout", "d.M.yyyy"]
+    assert main(["run", str(tmp_path), f"{tmp_path}/out", *options]) == 0
     assert "out/combined_cpi_results.csv" in capsys.readouterr().out
 
     for command in (["audit", folder], ["load", folder, f"{tmp_path}/loaded"]):
@@ -45,6 +46,12 @@ def test_questions_to_the_database(spark, awkward_folder, capsys):
     assert main(["preview", awkward_folder, "absent"]) == 1
 
 
+def test_a_saved_classifier_serves_a_later_command(spark, awkward_folder, tmp_path, capsys):
+    assert main(["learn", awkward_folder, f"{tmp_path}/model", "--show", "0"]) == 0
+    assert main(["classify", awkward_folder, "products", f"{tmp_path}/model"]) == 0
+    assert "unpriced" in capsys.readouterr().out
+
+
 def test_the_guide_lists_every_query():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == all_queries().keys()

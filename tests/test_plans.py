@@ -7,9 +7,12 @@ from basketline.analytics.profiles import audit_sample
 from basketline.operators import lookup
 from basketline.operators.cleaning import clean_prices
 from basketline.operators.index import price_index, price_sums
+from basketline.plans.price_table import receipt_batches
 from basketline.quality.feed import nearest_stored_prices
-from basketline.sources.tables import Tables
+from basketline.quality.files import ingest_summary
+from basketline.quality.prices import outliers
 from basketline.session import session_setting
+from basketline.sources.tables import Tables
 
 
 @pytest.fixture
@@ -53,7 +56,8 @@ def test_rankings_are_cut_before_their_shuffle(tables, plan_of, top_of_each_grou
 
 def test_a_key_with_a_third_of_the_rows_does_not_meet_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    rows = spark.range(600_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    monkeypatch.setattr(lookup, "HOT_ROWS", 1_000)
+    rows = spark.range(600_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     per_key = lookup.Lookup(spark.range(600_000).toDF("key"), ["key"])
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         joined = per_key.join(rows).selectExpr("spark_partition_id() AS task")
@@ -61,3 +65,26 @@ def test_a_key_with_a_third_of_the_rows_does_not_meet_in_one_task(spark, monkeyp
         with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
             sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 600_000 and max(sizes) < 100_000
+
+
+def test_a_salted_join_scans_its_rows_once(tables, plan_of, salted_joins):
+    assert plan_of(outliers(tables.prices), "formatted").count("commodity_prices.parquet") == 1
+
+
+def test_stored_counts_spare_a_salted_join_any_look_at_its_rows(spark, salted_joins):
+    per_key = lookup.Lookup(spark.range(9).selectExpr("id", "id AS rows"), ["id"], "rows")
+    unreadable = spark.range(1).where("raise_error('the rows were read') IS NULL")
+    assert per_key.join(unreadable).columns == ["id"]
+
+
+def test_the_ingest_summary_reads_only_its_folder_and_only_once(tables, plan_of):
+    plan = plan_of(ingest_summary(tables.price_files, "daily_price"), "formatted")
+    assert plan.count("price_files.parquet") == 1 and "Join" not in plan
+    assert "StringStartsWith(path,daily_price/)" in plan
+
+
+def test_a_batch_of_receipts_reaches_the_scan_as_a_range(tables, plan_of):
+    _, batch = receipt_batches(tables.feed, "year")[1]
+    plan = plan_of(batch, "formatted")
+    assert "GreaterThanOrEqual(received_at,2026-01" in plan
+    assert "LessThanOrEqual(received_at,2026-12" in plan

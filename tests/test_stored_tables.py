@@ -1,5 +1,6 @@
 """Stored tables take each batch once, wherever a job stops."""
 
+import os
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -7,15 +8,19 @@ import pytest
 
 from basketline.config import BASE_WINDOW, IndexConfig
 from basketline.errors import MissingColumnsError
+from basketline.functions.parsing import Notation
 from basketline.operators.index import price_index
+from basketline.plans.compaction import month_files
 from basketline.plans.file_ledger import FileLedger
 from basketline.plans.price_table import PriceTable
-from basketline.plans.quarantine import quarantine_rejects
+from basketline.plans.quarantine import Quarantine
 from basketline.plans.refresh import PublishedIndex
+from basketline.plans.restatement import RestatedHistory
+from basketline.queries.loading import REPAIR_NOTATION
 from basketline.schemas import FEED
 from basketline.sources import storage
 from basketline.sources.batch_store import KeyedTable
-from tests.price_files import CLEAN_PRICES, FILES, NO_PRICE, write_files
+from tests.price_files import CLEAN_PRICES, FILES, HEADER, NO_PRICE, write_files
 from tests.support import Stopped, assert_same_rows, basket_table, day, price_table, stop, table
 
 HISTORY = [
@@ -74,10 +79,81 @@ def test_a_merge_rewrites_only_its_months_and_loses_nothing_when_stopped(spark,
     assert_same_rows(prices.read(), [row[:-1] for row in merged])
 
 
-def test_quarantine_takes_a_batch_once(spark, tmp_path):
+def test_compaction_merges_only_crumbled_months_and_remembers_its_batches(spark, tmp_path):
+    PriceTable(spark, tmp_path).append("history", price_table(spark, HISTORY[:1]))
+    (from_another_run,) = tmp_path.glob("batch-*")
+    prices = PriceTable(spark, tmp_path)
+    prices.append("june", price_table(spark, HISTORY[:3]))
+    prices.append("all", price_table(spark, HISTORY))
+    rows, august = prices.read().collect(), prices.read(["2025-08"]).inputFiles()
+    with stopped_before_the_marker():
+        prices.compact()
+    assert_same_rows(prices.read(), rows)
+
+    assert [prices.compact(), prices.compact()] == [{"2025-06"}, set()]
+    assert not prices.append("june", price_table(spark, HISTORY))
+    assert_same_rows(prices.read(), rows)
+    assert len(prices.read(["2025-06"]).inputFiles()) == 1
+    assert prices.read(["2025-08"]).inputFiles() == august
+    assert prices.superseded_folders() == [f"file:{from_another_run}"]
+
+
+def test_compaction_spreads_a_large_month_over_files_near_the_target(spark, tmp_path):
+    prices = PriceTable(spark, tmp_path)
+    for batch in range(8):
+        rows = [(f"{batch} {n}", "A", "2025-06-01", (batch + n) ** 0.5) for n in range(1_000)]
+        prices.append(str(batch), price_table(spark, rows))
+    prices.compact(target_bytes=70_000)
+    (month,) = month_files(prices.read(), 70_000).collect()
+    assert (month.files, month.small, prices.read().distinct().count()) == (2, 0, 8_000)
+
+
+def test_a_repair_moves_each_readable_row_once_wherever_it_stops(spark, tmp_path):
+    sent = [("¥5", "1/6/2025"), (" 5元", "2025年6月1日 "), ("5", "2025-6-1T23:59:59")]
+    sent += [("¥5元", "31/6/2025"), ("¥ 5", "2025-6-1T24:00:00"), ("¥0", "1/6/25")]
+    lines = [(n, "p", "A", "NA", *fields, "s", LINES[0][-1]) for n, fields in enumerate(sent)]
+    quarantine, prices = Quarantine(spark, tmp_path / "aside"), PriceTable(spark, tmp_path / "prices")
     for _ in range(2):
-        kept = quarantine_rejects(table(spark, FEED, LINES), tmp_path, "first")
-    assert_same_rows(kept.select("line_id", "reasons"), [(4, ["non_positive_price"])])
+        quarantine.add("feed", table(spark, FEED, lines + lines[:1]))
+    assert quarantine.repair(Notation(), prices).where("recovered").isEmpty()
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(prices, "append", stop)
+        quarantine.repair(REPAIR_NOTATION, prices)
+    left = quarantine.repair(REPAIR_NOTATION, prices)
+    assert_same_rows(left, [(n, "p", "A", None, None, None, False) for n in (3, 4, 5)])
+    assert_same_rows(prices.read(), [("p", "A", None, 5.0, day("2025-06-01"))] * 4)
+    assert_same_rows(quarantine.read().select("price", "change_date"), sent[3:])
+
+
+def test_a_restatement_equals_a_first_run_on_the_changed_folder(spark, tmp_path):
+    def delivery(*prices):
+        return "\n".join([HEADER, *(f"1,A,米,{price},{on}" for on, price in prices)]).encode("big5")
+
+    folder, categories = tmp_path / "daily_price", basket_table(spark, [("A", 1.0)])
+    files = {"kept.csv": delivery(("20250601", 10)), "empty.csv": b""}
+    files |= {"wrong.csv": delivery(("20250701", 90)), "withdrawn.csv": delivery(("20250801", 20))}
+    history = RestatedHistory(spark, tmp_path / "history")
+    history.run(write_files(folder, files), categories, "big5")
+
+    (folder / "withdrawn.csv").unlink()
+    write_files(folder, {"wrong.csv": delivery(("20250701", 30)), "new.csv": delivery(("20250501", 1))})
+    # Damaged without a change of size or time, this file shows whether it is opened again.
+    before = (folder / "kept.csv").stat()
+    (folder / "kept.csv").write_bytes(bytes(before.st_size))
+    os.utime(folder / "kept.csv", ns=(before.st_atime_ns, before.st_mtime_ns))
+    with stopped_before_the_marker():
+        history.run(folder, categories, "big5")
+    history.run(folder, categories, "big5")
+
+    wanted = [
+        (day("2025-06-01"), 1, 1, 25.0, 100.0, 50.0, 100.0),
+        (day("2025-07-01"), 1, 1, 225.0, 900.0, 150.0, 300.0),
+        (day("2025-08-01"), 1, 0, 50.0, 200.0, None, None),
+    ]
+    assert_same_rows(history.revisions(), wanted)
+    assert_same_rows(history.prices().select("name", "price"), zip("米米米", [1.0, 10.0, 30.0]))
+    assert sorted(row.status for row in history.files().collect()) == ["empty", "ok", "ok", "ok"]
 
 
 def test_refreshes_add_up_to_a_full_run(spark, tmp_path):
@@ -103,7 +179,7 @@ def test_the_ledger_loads_each_file_once_and_never_reopens_it(spark, tmp_path):
     write_files(folder, FILES | {"late.csv": b"changed after loading"})
     with stopped_before_the_marker():
         ledger.ingest_folder(folder)
-    assert [ledger.ingest_folder(folder) for _ in range(2)] == [2, 3]
+    assert [ledger.ingest_folder(folder) for _ in range(2)] == [2, None]
 
     assert_same_rows(ledger.prices().drop("path"), CLEAN_PRICES)
     entries = {path: rest for path, *rest in ledger.entries().collect()}
