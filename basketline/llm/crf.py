@@ -5,7 +5,7 @@ chains of a batch advance together, one token per step, so the loops are as long
 chain and not as the number of tokens.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,26 +27,23 @@ class Chains:
     lengths: np.ndarray
 
     @cached_property
-    def steps(self) -> list[slice]:
-        """Where each step's tokens lie in `order`. The chains still running always come first."""
-        running = np.cumsum(np.bincount(self.lengths, minlength=1)[::-1])[::-1][1:]
-        bounds = bounds_of(running).tolist()
-        return list(map(slice, bounds, bounds[1:]))
+    def steps(self) -> np.ndarray:
+        """Where each step's tokens start in `order`, and where the last ends."""
+        return bounds_of(np.cumsum(np.bincount(self.lengths, minlength=2)[::-1])[::-1][1:])
 
     @cached_property
     def order(self) -> np.ndarray:
         """The tokens by step, and within a step by falling length of their chain."""
         firsts = bounds_of(self.lengths)[np.argsort(-self.lengths, kind="stable")]
-        tokens = [firsts[: step.stop - step.start] + at for at, step in enumerate(self.steps)]
-        return np.concatenate([firsts[:0], *tokens])
+        step = np.repeat(np.arange(len(self.steps) - 1), np.diff(self.steps))
+        return firsts[np.arange(len(step)) - self.steps[step]] + step
 
-    @cached_property
-    def moves(self) -> list[tuple[slice, slice]]:
+    def moves(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
         """For each step but the first, the tokens before its tokens, and its tokens."""
-        return [
-            (slice(before.start, before.start + step.stop - step.start), step)
-            for before, step in zip(self.steps, self.steps[1:])
-        ]
+        bounds = self.steps.tolist()
+        for step in range(1, len(bounds) - 1)[:: -1 if backwards else 1]:
+            before, start, end = bounds[step - 1 : step + 2]
+            yield slice(before, before + end - start), slice(start, end)
 
     @cached_property
     def neighbourhoods(self) -> list[np.ndarray]:
@@ -77,13 +74,13 @@ class Crf:
     def decode(self, chains: Chains) -> np.ndarray:
         """Each token's label on the best path through its chain, by the Viterbi algorithm."""
         best = self.scores(chains, chains.numbered(self.numbers))
-        for before, step in chains.moves:
+        for before, step in chains.moves():
             best[:, step] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
 
         path = np.empty(len(chains.order), np.intp)
         ends = np.flatnonzero(chains.neighbourhoods[2] == len(chains.features))
         path[ends] = best[:, ends].argmax(axis=0)
-        for before, step in reversed(chains.moves):
+        for before, step in chains.moves(backwards=True):
             path[before] = (best[:, before] + self.transitions[:, path[step]]).argmax(axis=0)
         labels = np.empty_like(path)
         labels[chains.order] = path
@@ -94,8 +91,7 @@ class Crf:
         scores = np.zeros((len(self.transitions), len(chains.order)), self.weights.dtype)
         for weights, kinds in zip(self.weights, chains.neighbourhoods):
             scores += sum(weights.take(slot, axis=1) for slot in numbered).take(kinds, axis=1)
-        for first in chains.steps[:1]:
-            scores[:, first] += self.transitions[0][:, None]
+        scores[:, : chains.steps[1]] += self.transitions[0][:, None]
         return scores
 
     def expectations(self, chains: Chains, numbered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +99,16 @@ class Crf:
         scores = self.scores(chains, numbered)
         odds, moving = np.exp(scores - scores.max(axis=0)), np.exp(self.transitions)
         forward, backward = odds.copy(), np.ones_like(odds)
-        for before, step in chains.moves:
+        for before, step in chains.moves():
             forward[:, step] *= moving.T @ _normalised(forward[:, before])
         counts = np.zeros_like(moving)
-        for before, step in reversed(chains.moves):
+        for before, step in chains.moves(backwards=True):
             ahead = _normalised(odds[:, step] * backward[:, step])
             backward[:, before] = moving @ ahead
             totals = (forward[:, before] * backward[:, before]).sum(axis=0)
             counts += moving * ((forward[:, before] / totals) @ ahead.T)
         marginals = _normalised(forward * backward)
-        for first in chains.steps[:1]:
-            counts[0] += marginals[:, first].sum(axis=1)
+        counts[0] += marginals[:, : chains.steps[1]].sum(axis=1)
         return marginals, counts
 
 
