@@ -4,8 +4,8 @@ The two halves of the vectors are quantised separately, and a vector is filed in
 pair of centroids. A query visits cells in order of their summed distance, which a heap yields
 without sorting them all, and the entries found are ranked by their exact distance.
 
-Cells lie side by side in slabs of equal size, so a crowded cell spreads over several. A block of
-queries meets only the slabs that it visits, and neither queries nor entries are broadcast.
+Cells lie side by side in slabs of equal size, so a crowded cell spreads over several. A slab is
+copied once for each block of the queries that visit it, and neither of the two is broadcast.
 
 A vector takes no part, as entry or query, if it or its `vec_id` is null, if it is all zeros or has
 a null or non-finite component, or if its length is not the most common one. Other columns are
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from basketline.llm.frames import bounded_sample
 from basketline.llm.words import bounds_of, run_starts
+from basketline.operators.lookup import Lookup
 from basketline.sources.scratch import materialize
 
 SLAB_ENTRIES = 8_192
@@ -33,7 +34,7 @@ BLOCK_QUERIES = 4_096
 MAX_CENTROIDS = 1_024
 
 _CELL_ENTRIES = 16
-_VISITS = "slab long, block long, query string, query_id long, vector array<double>, cells array<int>"
+_VISITS = "slab long, query string, query_id long, vector array<double>, cells array<int>"
 _FOUND = "query string, query_id long, vec_id long, cell int, score double"
 
 
@@ -89,10 +90,8 @@ class MultiIndex:
     def _nearest(self, queries: DataFrame, k: int) -> DataFrame:
         quantiser, sizes, probes, slab_size = self.quantiser, self.sizes, self.probes, SLAB_ENTRIES
         starts = bounds_of(sizes)
-        queries = queries.distinct().select(_query_key().alias("query"), "vec_id", "vector")
-        blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-        block = F.pmod(F.xxhash64("query"), F.lit(blocks)).alias("block")
-        queries = queries.select(block, "query", F.col("vec_id").alias("query_id"), "vector")
+        queries = queries.distinct().select(_query_key(), "vec_id", "vector")
+        queries = queries.toDF("query", "query_id", "vector")
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -107,11 +106,15 @@ class MultiIndex:
             own = cells.to_numpy()
             return pa.array((starts[own] + spread.to_numpy() % sizes[own]) // slab_size)
 
-        entries = self.entries.withColumn("slab", slab_of("cell", "spread")).withColumn(
-            "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
-        )
-        tasks = max(blocks, queries.sparkSession.sparkContext.defaultParallelism)
-        visits = queries.repartition(tasks, "query").mapInArrow(plan, _VISITS)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(queries.count() / BLOCK_QUERIES))
+        visits = materialize(queries.repartition(tasks, "query").mapInArrow(plan, _VISITS))
+        demand = visits.groupBy("slab").count()
+        blocks = F.ceil(F.col("count") / BLOCK_QUERIES)
+        slabs = Lookup(demand.withColumn("block", blocks), ["slab"], row_count="count")
+        visits = slabs.join(visits).withColumn("block", F.pmod(F.xxhash64("query"), F.col("block")))
+        entries = slabs.join(self.entries.withColumn("slab", slab_of("cell", "spread")))
+        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("block") - 1)))
         found = (
             entries.groupBy("slab", "block")
             .cogroup(visits.groupBy("slab", "block"))
