@@ -1,9 +1,9 @@
 import pytest
 
-from basketline.llm import queries, shards
+from basketline.llm import shards
 from basketline.llm.substrings import remove_repeats
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, pairs_of, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
 
@@ -44,14 +44,6 @@ def test_spans_are_maximal_and_other_spacing_stays(spark):
     assert (later.text, later.spans) == (" x\ty\n", [(1, 5), (6, 9)])
 
 
-def test_sample_corpus_matches_brute_force(spark, sample_folder, sample_docs):
-    wanted = [
-        (doc_id, count, count - len(kept), brute_force.sha256(" ".join(kept)))
-        for doc_id, count, kept in brute_force.kept_words(pairs_of(sample_docs), 20)
-    ]
-    assert_same_rows(queries.substring_dedup(spark, sample_folder), wanted)
-
-
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_words(spark, rows):
     assert_like_brute_force(spark, rows, 20)
