@@ -5,9 +5,10 @@ Equal sets are merged, and the rest are put in canopies such that every similar
 tasks traverse (`signature_tree.py`); most canopies are one tile. In a crowded canopy, tiles hang
 under branches, and Spark traverses those two levels by joins, pruning in the same way.
 
-For groups, each tile is first joined with itself. Sets that this connects become one branch, which
-need not be joined with itself again. A family of near copies thus costs work in proportion to its
-size, not to its pairs, and no link that could join two groups is passed over.
+For groups, each tile is first joined with itself, with every set of a crowded canopy in two tiles so
+that the tiles interlock. Sets that this connects become one branch, which need not be joined with
+itself again. A family of near copies thus costs work in proportion to its size, not to its pairs,
+and no link that could join two groups is passed over.
 
 A text's set holds its distinct runs of `width` words, with A-Z lowered; fewer words make one
 shingle. A null text, or one without words, has an empty set and links with nothing. Rows with the
@@ -122,7 +123,9 @@ class JaccardJoin:
     def _connect(self, sets: DataFrame) -> DataFrame:
         """The sets, without their shingles, with a `label` that is the same throughout a group."""
         members = self._tiled(self._members(sets).withColumn("branch", F.lit(_MIXED)), least_sets=2)
-        tiles = _with_shingles(members, sets).withColumn("side", F.lit(0))
+        second = F.pmod(F.xxhash64("set", "canopy", "tile"), F.col("tiles"))
+        both = F.explode(F.array_distinct(F.array("tile", second)))
+        tiles = _with_shingles(members, sets).withColumn("tile", both).withColumn("side", F.lit(0))
         labels = sets.drop("shared").withColumn("label", F.col("set"))
         labels = _merge_labels(labels, self._join_tiles(tiles, _TILE, _spanning_forest))
 

@@ -58,13 +58,26 @@ def test_nodes_are_pruned_by_bitmaps_and_by_sizes():
     assert verdicts == [True, False, False]
 
 
-def test_groups_are_exact_in_crowded_canopies_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+def test_groups_are_exact_in_crowded_canopies_with_hot_keys(spark, monkeypatch):
     monkeypatch.setattr(lookup, "HOT_ROWS", 10)
     join = JaccardJoin(tile_shingles=2_500, shard_bytes=60_000)
     assert_same_rows(join.groups(documents(spark, ROWS)), brute_force.near_duplicate_groups(ROWS))
 
 
+def test_a_large_family_is_connected_without_pairing_its_tiles(spark, monkeypatch):
+    join_tiles, rows_joined = JaccardJoin._join_tiles, []
+
+    def counted(self, members, *others):
+        rows_joined.append(members.count())
+        return join_tiles(self, members, *others)
+
+    monkeypatch.setattr(JaccardJoin, "_join_tiles", counted)
+    family = documents(spark, [(number, f"{prose(1, 50)} copy{number}") for number in range(900)])
+    groups = JaccardJoin(tile_shingles=8_000).groups(family)
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, 900)])
+    assert sum(rows_joined) <= 2 * 900
+
+
 def test_pairs_and_members_give_every_link(spark):
     rows = [(number, text) for number, (_, text) in enumerate(ROWS)]
     links, members = JaccardJoin(tile_shingles=2_000).pairs(documents(spark, rows))
