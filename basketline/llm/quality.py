@@ -25,6 +25,7 @@ from basketline.llm.words import (
     split_words,
     window_hashes,
 )
+from basketline.operators.lookup import Lookup
 from basketline.sources.scratch import materialize
 
 STATISTICS = (
@@ -116,7 +117,8 @@ def train_quality_model(
         sums = np.zeros((_FOLDS, size + 1, size + 1))
         for statistics, quality, folds in map(_unpack, batches):
             for fold in range(_FOLDS):
-                rows = np.column_stack([features(statistics[folds == fold]), quality[folds == fold]])
+                own = folds == fold
+                rows = np.column_stack([features(statistics[own]), quality[own]])
                 sums[fold] += rows.T @ rows
         return sums
 
@@ -205,12 +207,11 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fields = pa.schema({name: pa.float64() for name in STATISTICS})
     statistics = per_text(lambda texts: text_statistics(texts).T, fields)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(document_id())
-    return (
-        docs.select(document_id(), statistics.alias("statistics"))
-        .join(known.agg(F.avg("quality").alias("quality")), "doc_id")
-        # Copies have equal statistics and so share a fold.
-        .select("statistics.*", "quality", F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS)).alias("fold"))
-    )
+    described = docs.select(document_id(), statistics.alias("statistics"))
+    labelled = Lookup(known.agg(F.avg("quality").alias("quality")), ["doc_id"]).join(described)
+    # Copies have equal statistics and so share a fold.
+    fold = F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS))
+    return labelled.select("statistics.*", "quality", fold.alias("fold"))
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
