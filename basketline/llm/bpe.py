@@ -41,7 +41,8 @@ class BytePairCodec:
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
         """Read lines of base64 bytes and rank, by default from `RANK_FILE` in `$TOKENIZER_DIR`."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as lines:
-            by_rank = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+            entries = map(bytes.split, lines)
+            by_rank = {int(rank): base64.b64decode(token) for token, rank in entries}
         if not {bytes([byte]) for byte in range(256)} <= set(by_rank.values()):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         return cls(pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary()), pattern)
@@ -64,7 +65,8 @@ class BytePairCodec:
             bounds = bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy()).astype(np.int32)
             ids = rows.flatten().fill_null(-1).to_numpy()
             pieces = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
-            return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=rows.is_null()), b"")
+            by_row = pa.ListArray.from_arrays(bounds, pieces, mask=rows.is_null())
+            return pc.binary_join(by_row, b"")
 
         return join_tokens(token_ids)
 
@@ -107,7 +109,8 @@ class BytePairCodec:
         by_word = pa.ListArray.from_arrays(bounds, encoded["id"].combine_chunks())
         asked_as = np.argsort(_by_bucket(words.vocabulary, shard.count)["number"].to_numpy())
         by_position = by_word.take(asked_as[words.ids])
-        return [pa.ListArray.from_arrays(by_position.offsets.take(words.bounds), by_position.values)]
+        text_bounds = by_position.offsets.take(words.bounds)
+        return [pa.ListArray.from_arrays(text_bounds, by_position.values)]
 
 
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -47,7 +47,7 @@ class Chains:
 
     @cached_property
     def neighbourhoods(self) -> list[np.ndarray]:
-        """The kinds before, at and after the tokens of `order`; an extra kind lies between chains."""
+        """The kinds before, at and after each token of `order`, with an extra kind for an edge."""
         places = np.arange(len(self.kinds)) + np.repeat(np.arange(len(self.lengths)), self.lengths)
         spaced = np.full(len(self.kinds) + len(self.lengths) + 1, len(self.features))
         spaced[places + 1] = self.kinds
@@ -65,7 +65,7 @@ class Chains:
 
 @dataclass(frozen=True)
 class Crf:
-    """`weights[neighbour, label, feature]` and `transitions[from, to]`; chains start from label 0."""
+    """`weights[neighbour, label, feature]` and `transitions[from, to]`, starting from label 0."""
 
     numbers: dict[str, int]
     weights: np.ndarray
@@ -126,7 +126,8 @@ def train_crf(
     model, optimiser = Crf(numbers, *views(parameters, shapes)), Adam(parameters, rate=0.3)
 
     numbered, wanted = chains.numbered(numbers), labels[chains.order]
-    previous = np.where(chains.neighbourhoods[0] == len(chains.features), 0, labels[chains.order - 1])
+    is_first = chains.neighbourhoods[0] == len(chains.features)
+    previous = np.where(is_first, 0, labels[chains.order - 1])
     seen = np.zeros(shapes[1])
     np.add.at(seen, (previous, wanted), 1)
     for _ in range(steps):

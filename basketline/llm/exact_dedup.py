@@ -51,8 +51,8 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
     """The row that stays of each group, with all of its columns, whatever their names."""
     own, best, place = (unused_name(docs, name) for name in ("own", "best", "place"))
     key = F.struct(_digest().alias("digest"), _rank(F.xxhash64(whole_text())).alias("rank"))
-    winners = frequent_winners(materialize(docs.select(key.alias(own)).select(f"{own}.*")), counters)
-    winners = winners.select(F.struct("digest", "winner").alias(best))
+    keys = materialize(docs.select(key.alias(own)).select(f"{own}.*"))
+    winners = frequent_winners(keys, counters).select(F.struct("digest", "winner").alias(best))
 
     digest, rank = F.col(own)["digest"], F.col(own)["rank"]
     return (

@@ -48,7 +48,9 @@ def with_fields(table: DataFrame, struct: Column, fields: pa.Schema) -> DataFram
 
 
 def sum_over_tasks(
-    table: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: Sequence[int]
+    table: DataFrame,
+    partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: Sequence[int],
 ) -> np.ndarray:
     """Add up the array of a fixed shape that `partial` makes of each partition.
 

@@ -56,7 +56,7 @@ class TemperatureMix:
         return self._drawn(docs, ())
 
     def weights(self, docs: DataFrame) -> DataFrame:
-        """Each `source` with its `tokens`, the `exponent`, its `weight` and its `quota` of tokens."""
+        """Each `source` with its `tokens`, the `exponent`, its `weight` and its token `quota`."""
         quotas = self._quotas(docs.select(_origin(), token_count().alias("tokens")))
         source = F.col("origin")[0].alias("source")
         return quotas.select(source, "tokens", "exponent", "weight", "quota")
@@ -164,7 +164,7 @@ def _origin() -> Column:
 
 
 def _first_overrun(rows: DataFrame, within: list[str], unit: str) -> DataFrame:
-    """The first unit whose tokens no longer fit into `rest`, with the `rest` that is left for it."""
+    """The first unit whose tokens no longer fit into `rest`, with the `rest` left for it."""
     units = rows.groupBy(*within, unit, "rest")
     units = units.agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
     before = F.sum("tokens").over(Window.partitionBy(*within).orderBy(unit)) - F.col("tokens")

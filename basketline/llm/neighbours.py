@@ -65,9 +65,10 @@ class MultiIndex:
     probes: int
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and Euclidean `score`.
+        """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-        Queries have a `vec_id` and an `embedding`. Ties go to the smaller id.
+        Queries have a `vec_id` and an `embedding`. The score is the Euclidean distance, and ties
+        go to the smaller id.
         """
         width = self.quantiser.first.shape[1] + self.quantiser.second.shape[1]
         usable = _usable(queries).where(F.size("vector") == width)
@@ -246,7 +247,7 @@ def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, count: int, steps: int = 12) -> np.ndarray:
-    """Lloyd's algorithm from the first distinct points, of which there may be fewer than `count`."""
+    """Lloyd's algorithm from the first `count` distinct points, or from as many as there are."""
     centroids = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:count]]
     for _ in range(steps):
         parts = np.array_split(points, 1 + len(points) // 2_048)

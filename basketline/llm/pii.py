@@ -201,7 +201,8 @@ class _Lines:
         split = pc.split_pattern(texts, "\n")
         lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
         starts = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
-        return cls(lines, owners, starts[:-1] - starts[split.offsets.to_numpy()[owners]], len(texts))
+        text_starts = starts[split.offsets.to_numpy()]
+        return cls(lines, owners, starts[:-1] - text_starts[owners], len(texts))
 
     def by_text(self, by_line: dict[int, list[Span]]) -> list[list[Span]]:
         spans = [[] for _ in range(self.count)]

@@ -64,7 +64,7 @@ _LOOK_ALIKES = (
     'w = "&&&&&&&&&&"',
 )
 # Capitalised words that are no name: headings, short sentences, abbreviations.
-_CAPITALS = ("W", "W", "W", "W.", "W.", "W,", "W:", "I", "I.", "W-W", "III", "II-II #.#", "W???", "W.?")
+_CAPITALS = (*"W W W W. W. W, W: I I. W-W III".split(), "II-II #.#", "W???", "W.?")
 _LONGEST_LINE = 300
 
 

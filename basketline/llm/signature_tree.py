@@ -21,7 +21,7 @@ _WORDS_AT_ONCE = 1 << 18
 
 
 class Sets(NamedTuple):
-    """Sets of the given `sizes`, of which only the `lengths` tokens that may be shared are listed."""
+    """Sets of the given `sizes`, listing only the `lengths` tokens that each may share."""
 
     tokens: np.ndarray
     lengths: np.ndarray
@@ -84,17 +84,16 @@ def similar_sets(sides: Sequence[Sets], threshold: Fraction) -> tuple[np.ndarray
         wanted = (pairs[0] < len(left.smallest)) & (pairs[1] < len(right.smallest))
         if len(sides) == 1:
             wanted &= pairs[0] < pairs[1] if level is levels[-1] else pairs[0] <= pairs[1]
-        parts = np.array_split(
-            pairs[:, wanted], 1 + wanted.sum() * left.bitmaps.shape[1] // _WORDS_AT_ONCE, axis=1
-        )
-        pairs = np.hstack(
-            [part[:, may_link(left.take(part[0]), right.take(part[1]), threshold)] for part in parts]
-        )
+        pairs = pairs[:, wanted]
+        steps = 1 + pairs.shape[1] * left.bitmaps.shape[1] // _WORDS_AT_ONCE
+        parts = np.array_split(pairs, steps, axis=1)
+        promising = [may_link(left.take(a), right.take(b), threshold) for a, b in parts]
+        pairs = pairs[:, np.concatenate(promising)]
     return trees[0][0][pairs[0]], trees[-1][0][pairs[1]]
 
 
 def _leaves(sets: Sets, bits: np.ndarray, width: int) -> tuple[np.ndarray, Nodes]:
-    """An order of the sets and their leaves in it. Sets with the same least token become siblings."""
+    """An order of the sets, by least token so that similar ones are siblings, and its leaves."""
     least = np.minimum.reduceat(sets.tokens, bounds_of(sets.lengths)[:-1])
     order = np.lexsort((sets.sizes, least))
     bitmaps = _bitmaps(sets.owners()[bits >= 0], bits[bits >= 0], len(order), width)

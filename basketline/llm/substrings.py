@@ -65,7 +65,8 @@ def _probes(window: int, shard: Shard, _: None) -> pa.Table:
     probes = bucketed_keys(hashes, shard.count)
     keys, counts = np.unique(probes[whole], return_counts=True)
     is_block = np.zeros(len(keys), bool)
-    is_block[np.searchsorted(keys, np.sort(probes[whole & (words.positions() % block == 0)]))] = True
+    blocks = np.sort(probes[whole & (words.positions() % block == 0)])
+    is_block[np.searchsorted(keys, blocks)] = True
     return pa.table({**split_keys(keys), "is_block": is_block, "recurs": counts > 1})
 
 
@@ -101,12 +102,13 @@ def _extend_hits(window: int, shard: Shard, anchors: pa.Table | None) -> pa.Tabl
     settled = _starts_later(**windows)
     buckets = np.where(settled, shard.number, windows["high"] % shard.count).astype(np.int32)
     unsettled = {name: column * ~settled for name, column in windows.items()}
-    return pa.table({"to": buckets, "place": places.astype(np.int32), "settled": settled, **unsettled})
+    routed = {"to": buckets, "place": places.astype(np.int32), "settled": settled}
+    return pa.table(routed | unsettled)
 
 
 def _find_repeats(windows: pa.Table) -> pa.Table:
     """Tell each shard the places at which a repeated window starts."""
-    later = _starts_later(*(windows[name].to_numpy() for name in ("high", "low", "doc_id", "start")))
+    later = _starts_later(*(windows[n].to_numpy() for n in ("high", "low", "doc_id", "start")))
     repeats = windows.select(["shard", "place"]).filter(later | windows["settled"].to_numpy())
     return repeats.rename_columns(["to", "place"])
 

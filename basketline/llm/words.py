@@ -42,7 +42,8 @@ class Words:
 
     def bags(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, id and count of each text's distinct words, in order of text."""
-        pairs, counts = np.unique(self.owners().astype(np.int64) << 32 | self.ids, return_counts=True)
+        owners = self.owners().astype(np.int64)
+        pairs, counts = np.unique(owners << 32 | self.ids, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
     def vocabulary_hashes(self) -> np.ndarray:

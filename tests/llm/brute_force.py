@@ -92,4 +92,4 @@ def near_duplicate_groups(documents: Documents, percent: int = 75, width: int =
 
 def library_encoder(codec: BytePairCodec) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(codec.tokens.to_pylist())}
-    return tiktoken.Encoding("test", pat_str=codec.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=codec.pattern, mergeable_ranks=ranks, special_tokens={})

@@ -28,7 +28,7 @@ ROWS = [
     # Documents that are mostly one passage, yet too different to link.
     *((300 + number, f"{prose(4, 84)} {prose(50 + number, 20)}") for number in range(15)),
     # Three of four shingles in common is just enough, and two of three is not.
-    *[(400, "a b c d e f g"), (401, "A B C D E F G H"), (402, "a b c d e f"), (403, "É"), (404, "é")],
+    *enumerate(["a b c d e f g", "A B C D E F G H", "a b c d e f", "É", "é"], start=400),
 ]
 
 
@@ -38,7 +38,7 @@ def as_sets(collection) -> Sets:
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
-@given(left=collections, right=collections, threshold=st.fractions(Fraction(1, 4), 1, max_denominator=9))
+@given(collections, collections, st.fractions(Fraction(1, 4), 1, max_denominator=9))
 def test_dual_traversal_prunes_no_similar_pair(left, right, threshold):
     def similar(one, other):
         return len(one & other) >= threshold * len(one | other)
@@ -47,7 +47,7 @@ def test_dual_traversal_prunes_no_similar_pair(left, right, threshold):
     within = [(a, b) for a, b in combinations(rows, 2) if similar(left[a], left[b])]
     across = [(a, b) for a, b in product(rows, others) if similar(left[a], right[b])]
     sides = as_sets(left), as_sets(right)
-    assert sorted(tuple(sorted(pair)) for pair in zip(*similar_sets(sides[:1], threshold))) == within
+    assert sorted(zip(*np.sort(similar_sets(sides[:1], threshold), axis=0))) == within
     assert sorted(zip(*similar_sets(sides, threshold))) == across
     assert may_link(*map(folded_root, sides), threshold)[0] or not across
 

@@ -48,7 +48,7 @@ def tagger(sample_docs):
 
 
 @settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([*"a@.-+( 1\n", "b.c", "0.", "256.", "0000000", "+12"]), max_size=25))
+@given(st.lists(st.sampled_from([*"a@.-+( 1\n", "b.c", "0.", "256.", "0" * 7, "+12"]), max_size=25))
 def test_rules_match_the_plain_patterns(pieces):
     assert pii_rules.rule_spans("".join(pieces)) == plain_spans("".join(pieces))
 
@@ -59,7 +59,8 @@ def test_rules_take_linear_time_on_long_runs():
 
 def test_viterbi_and_marginals_equal_a_search_of_all_paths():
     chance = np.random.default_rng(1)
-    chains = Chains([["a"], ["b"], ["a", "b"]], chance.integers(3, size=11), np.array([2, 0, 5, 1, 3]))
+    lengths = np.array([2, 0, 5, 1, 3])
+    chains = Chains([["a"], ["b"], ["a", "b"]], chance.integers(3, size=11), lengths)
     field = Crf({"a": 1, "b": 2}, chance.normal(size=(3, 3, 3)), chance.normal(size=(3, 3)))
     numbered, by_token = chains.numbered(field.numbers), np.argsort(chains.order)
     scores = field.scores(chains, numbered)[:, by_token]

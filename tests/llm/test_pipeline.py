@@ -3,7 +3,14 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketline.llm.bpe import BytePairCodec
 from basketline.sources.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, assert_columns_untouched, edited, pairs_of, prose, with_clashes
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_columns_untouched,
+    edited,
+    pairs_of,
+    prose,
+    with_clashes,
+)
 from tests.support import assert_same_rows, table
 
 SCHEMA = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
