@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. All but the last return the column
 given, whatever else is among them, and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketline.llm.bpe import BytePairCodec
@@ -12,7 +14,8 @@ from basketline.llm.jaccard import JaccardJoin
 from basketline.llm.language import train_identifier
 from basketline.llm.mixing import TemperatureMix
 from basketline.llm.queries import read_table
-from basketline.sources.scratch import materialize
+from basketline.session import build_session
+from basketline.sources.scratch import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +60,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result for the next to read."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = materialize(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = result
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
