@@ -16,9 +16,10 @@ def decompose_mean_changes(prices: DataFrame, window: DateWindow = REPORT_WINDOW
     (`entry_effect`). 100 is no change. The effects are null if no product is in both months.
     """
     items = by_month(prices, CATEGORY, window).groupBy(*ITEM, "month")
-    items = items.agg(F.struct(F.avg("price").alias("price"), F.count("*").alias("rows")).alias("own"))
+    summary = F.struct(F.avg("price").alias("price"), F.count("*").alias("rows"))
+    successor = F.when(F.col("product_id").isNotNull(), _next_month("own", ITEM))
+    items = items.agg(summary.alias("own")).withColumn("later", successor)
     own, later = F.col("own"), F.col("later")
-    items = items.withColumn("later", F.when(F.col("product_id").isNotNull(), _next_month("own", ITEM)))
     # The means that lead from a month to the next are all taken in the earlier one.
     means = items.groupBy(*CATEGORY, "month").agg(
         F.count(later).alias("matched_products"),

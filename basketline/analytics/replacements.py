@@ -47,14 +47,16 @@ def replacements(
         # Both sides stem from one table, so their columns have to be told apart.
         return copied.toDF(*copied.columns).groupBy(*CATEGORY, "leaver_block", "candidate_block")
 
-    leavers = products.where(is_leaver).withColumn("needed_on", F.date_add("last_date", on_sale_after))
+    needed_on = F.date_add("last_date", on_sale_after)
+    leavers = products.where(is_leaver).withColumn("needed_on", needed_on)
     proposals = (
         dealt(leavers, "leaver_block", "candidate_block")
         .cogroup(dealt(products, "candidate_block", "leaver_block"))
         .applyInArrow(_best_in_block, "product_id string, replacement_id string, similarity double")
     )
     best = F.min(F.struct(-F.col("similarity"), "replacement_id", "similarity")).alias("best")
-    chosen = proposals.where(F.col("similarity") >= least_similarity).groupBy("product_id").agg(best)
+    similar = proposals.where(F.col("similarity") >= least_similarity)
+    chosen = similar.groupBy("product_id").agg(best)
     return leavers.join(chosen, "product_id", "left").select(
         "product_id", "category_id", "last_date", "best.replacement_id", "best.similarity"
     )
@@ -86,12 +88,13 @@ def _best_in_block(leavers: pa.Table, candidates: pa.Table) -> pa.Table:
     encoded = pairs.flatten().dictionary_encode()
     numbers = encoded.indices.to_numpy()
     by_pair = pc.list_parent_indices(pairs).to_numpy()[np.argsort(numbers)]
-    holders = dict(zip(encoded.dictionary.to_pylist(), np.split(by_pair, np.bincount(numbers).cumsum())))
+    postings = np.split(by_pair, np.bincount(numbers).cumsum())
+    holders = dict(zip(encoded.dictionary.to_pylist(), postings))
     sizes = pairs.value_lengths().to_numpy()
     firsts, lasts = (candidates[name].to_numpy() for name in ("first_date", "last_date"))
 
-    found = []
-    for row, (own, day) in enumerate(zip(leavers["pairs"].to_pylist(), leavers["needed_on"].to_numpy())):
+    found, days = [], leavers["needed_on"].to_numpy()
+    for row, (own, day) in enumerate(zip(leavers["pairs"].to_pylist(), days)):
         if hits := [holders[pair] for pair in own if pair in holders]:
             common = np.bincount(np.concatenate(hits), minlength=len(sizes))
             similarity = common / (len(own) + sizes - common) * ((firsts <= day) & (day <= lasts))

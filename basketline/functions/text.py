@@ -46,4 +46,5 @@ def pack_of(amount: Column) -> Column:
         for values in zip(*PACK_UNITS.values())
     )
     size = F.nullif(number, F.lit("")).try_cast("double") * factor
-    return F.when(is_positive(size), F.struct(size.alias("pack_size"), base_unit.alias("pack_unit")))
+    pack = F.struct(size.alias("pack_size"), base_unit.alias("pack_unit"))
+    return F.when(is_positive(size), pack)

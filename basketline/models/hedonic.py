@@ -58,7 +58,7 @@ class HedonicModel:
         names, spreads = [row.trait for row in common], [row.spread for row in common]
         # A column that never varies would send Spark to an inexact solver. One average product
         # without traits and of another size prevents that; the units' effects absorb its pull.
-        plain = examples.agg(F.array().cast("array<string>"), F.avg("log_size") + 1, F.avg("log_price"))
+        plain = examples.agg(F.array(), F.avg("log_size") + 1, F.avg("log_price"))
         pipeline = _regression(names, spreads, examples.count()).fit(examples.union(plain))
         solved = pipeline.stages[-1]
         values = [*(solved.coefficients.toArray() * [*spreads, 1]).tolist(), solved.intercept]

@@ -65,4 +65,5 @@ def write_compacted(prices: DataFrame, files: dict[str, int], path: str) -> None
 def _fingerprint(rows: DataFrame) -> Row:
     """A count and a sum of hashes, which a lost, added or changed row would alter."""
     nulls = (F.col(name).isNull() for name in rows.columns)
-    return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns, *nulls).cast("decimal(38)"))).first()
+    hashed = F.xxhash64(*rows.columns, *nulls).cast("decimal(38)")
+    return rows.agg(F.count("*"), F.sum(hashed)).first()

@@ -44,7 +44,8 @@ def folder_to_report(
     in this run are ingested, not copies left from deliveries that have since been withdrawn.
     """
     target = qualify(spark, f"{data_folder}/{UTF8_FOLDER}")
-    converted = transcode_folder(spark, f"{data_folder}/{DELIVERY_FOLDER}", target, "utf-8", encoding)
+    deliveries = f"{data_folder}/{DELIVERY_FOLDER}"
+    converted = transcode_folder(spark, deliveries, target, source_encoding=encoding)
     names = converted.select("file_name", "out_bytes").toDF("name", "size_bytes")
     listing = as_listing(names, target).where(has_suffix(LOWER_CASE_CSV))
     ingested = ingest_files(listing, data_folder, "utf-8", notation)

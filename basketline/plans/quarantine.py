@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketline.functions.parsing import Notation
-from basketline.operators.cleaning import has_positive_price, is_clean, parse_prices, rejected_prices
+from basketline.operators.cleaning import (
+    has_positive_price,
+    is_clean,
+    parse_prices,
+    rejected_prices,
+)
 from basketline.plans.price_table import PriceTable
 from basketline.schemas import PRICES, QUARANTINE
 from basketline.sources.batch_store import Batch, BatchStore

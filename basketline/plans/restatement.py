@@ -97,7 +97,8 @@ class RestatedHistory:
         for name, edition in editions.items():
             counts = self._store.read("counts", edition).toDF(month, f"rows_{name}")
             both = both.join(counts, month, "left").fillna({f"rows_{name}": 0})
-        return both.select(month, "rows_before", "rows_after", *before.columns[1:], *after.columns[1:])
+        values = [*before.columns[1:], *after.columns[1:]]
+        return both.select(month, "rows_before", "rows_after", *values)
 
     def _restate(
         self, edition: Batch, withdrawn: DataFrame, added: DataFrame

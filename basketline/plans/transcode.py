@@ -13,7 +13,14 @@ from basketline.functions.numeric import sum_or_zero
 from basketline.sources.encoding import BLOCK_BYTES, detect_encoding, write_normalized
 from basketline.sources.listing import ANY_CASE_CSV, for_each_file, list_files, task_count
 from basketline.sources.scratch import materialize
-from basketline.sources.storage import exists, make_folder, open_input, open_output, publish, qualify
+from basketline.sources.storage import (
+    exists,
+    make_folder,
+    open_input,
+    open_output,
+    publish,
+    qualify,
+)
 
 CONVERTED = {
     "file_name": "string",

@@ -64,7 +64,8 @@ def price_table_compaction(spark: SparkSession, data_folder: str) -> DataFrame:
         table.load(*batch)
 
     def files(name: str) -> DataFrame:
-        return month_files(table.read()).select(F.col("month").cast("date"), F.col("files").alias(name))
+        by_month = month_files(table.read())
+        return by_month.select(F.col("month").cast("date"), F.col("files").alias(name))
 
     before = materialize(files("files_before"))
     table.compact()

@@ -83,7 +83,8 @@ class BatchStore:
     def read(self, table: str, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The table's rows in the given batches, by default in all of them."""
         batches = self.batches() if batches is None else batches
-        return read_folders(self.spark, self.tables[table], [batch.path(table) for batch in batches])
+        folders = [batch.path(table) for batch in batches]
+        return read_folders(self.spark, self.tables[table], folders)
 
     def read_latest(self, table: str) -> DataFrame:
         """The current rows of a table that every batch writes in full."""

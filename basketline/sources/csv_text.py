@@ -40,7 +40,8 @@ def split_fields(record: Column) -> Column:
     """
 
     def unquoted(field: Column) -> Column:
-        inside, after = (F.regexp_extract(field, f'(?s)"({_INSIDE_QUOTES})"(.*)', n) for n in (1, 2))
+        pattern = f'(?s)"({_INSIDE_QUOTES})"(.*)'
+        inside, after = (F.regexp_extract(field, pattern, group) for group in (1, 2))
         undone = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), undone).otherwise(field)
 

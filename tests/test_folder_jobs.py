@@ -162,7 +162,7 @@ def test_whole_run_leaves_out_withdrawn_deliveries_and_takes_other_notations(spa
 
 
 def test_categories_in_parts_are_refused_before_anything_is_written(spark, data):
-    parts = {"categories.csv/part.csv": CATEGORY_TEXT.encode(), "daily_price/a.csv": FILES["utf8.csv"]}
+    parts = {"categories.csv/a.csv": CATEGORY_TEXT.encode(), "daily_price/a.csv": FILES["utf8.csv"]}
     folder = write_files(data / "second", parts | {"products.csv": contents(data)["products.csv"]})
     with pytest.raises(CheckFailedError, match="single"):
         ingest_prices(spark, folder)

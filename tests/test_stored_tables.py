@@ -112,7 +112,7 @@ def test_a_repair_moves_each_readable_row_once_wherever_it_stops(spark, tmp_path
     sent = [("¥5", "1/6/2025"), (" 5元", "2025年6月1日 "), ("5", "2025-6-1T23:59:59")]
     sent += [("¥5元", "31/6/2025"), ("¥ 5", "2025-6-1T24:00:00"), ("¥0", "1/6/25")]
     lines = [(n, "p", "A", "NA", *fields, "s", LINES[0][-1]) for n, fields in enumerate(sent)]
-    quarantine, prices = Quarantine(spark, tmp_path / "aside"), PriceTable(spark, tmp_path / "prices")
+    quarantine, prices = Quarantine(spark, tmp_path / "aside"), PriceTable(spark, tmp_path / "kept")
     for _ in range(2):
         quarantine.add("feed", table(spark, FEED, lines + lines[:1]))
     assert quarantine.repair(Notation(), prices).where("recovered").isEmpty()
@@ -137,7 +137,8 @@ def test_a_restatement_equals_a_first_run_on_the_changed_folder(spark, tmp_path)
     history.run(write_files(folder, files), categories, "big5")
 
     (folder / "withdrawn.csv").unlink()
-    write_files(folder, {"wrong.csv": delivery(("20250701", 30)), "new.csv": delivery(("20250501", 1))})
+    write_files(folder, {"wrong.csv": delivery(("20250701", 30))})
+    write_files(folder, {"new.csv": delivery(("20250501", 1))})
     # Damaged without a change of size or time, this file shows whether it is opened again.
     before = (folder / "kept.csv").stat()
     (folder / "kept.csv").write_bytes(bytes(before.st_size))

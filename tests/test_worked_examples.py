@@ -31,7 +31,7 @@ def run(spark, tmp_path_factory):
                     for number, (p, on, price, shop, received) in enumerate(feed)
                 ],
             ),
-            "products": arrow_table(schemas.PRODUCTS, [(p, "A", "", "", *pack) for p, *pack in packs]),
+            "products": arrow_table(schemas.PRODUCTS, [(p, "A", "", "", *s) for p, *s in packs]),
         }
         folder = tmp_path_factory.mktemp("example")
         for name, rows in tables.items():
@@ -181,7 +181,10 @@ def test_a_replacement_is_similar_in_the_same_category_and_on_sale(run):
     prices = [("gone", "A", "2026-01-01", 1.0, " ABCD "), ("alone", "A", "2028-02-15", 1.0, "x")]
     prices += sold("best", "A", "2026-01-31", "abce") + sold("weaker", "A", "2026-01-01", "abcef")
     prices += sold("too new", "A", "2026-02-01", "abcd") + sold("other", "B", "2026-01-01", "abcd")
-    wanted = [("gone", "A", day("2026-01-01"), "best", 0.5), ("alone", "A", day("2028-02-15"), None, None)]
+    wanted = [
+        ("gone", "A", day("2026-01-01"), "best", 0.5),
+        ("alone", "A", day("2028-02-15"), None, None),
+    ]
     assert_same_rows(run(products.product_replacements, prices), wanted)
 
 
