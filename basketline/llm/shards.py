@@ -28,7 +28,7 @@ SHARD_BYTES = 6 << 20
 # parcels stay large however many shards there are.
 FAN_OUT = 1_024
 
-_PARCELS = pa.schema({"to": pa.int64(), "parcel": pa.binary()})
+_PARCELS = pa.schema({"to": pa.int32(), "parcel": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,9 @@ class ShardedCorpus:
         rows = docs.select(document_id(), whole_text().alias("text"), F.lit(1).alias("copies"))
         size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(size / shard_bytes), min(cores, math.ceil(32 * size / shard_bytes)), 1)
+        # A small corpus is cut finer, to use the cores.
+        finer = min(cores, math.ceil(32 * size / shard_bytes))
+        count = max(math.ceil(size / shard_bytes), finer, 1)
         self._post = post = _Post(count, FAN_OUT)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,8 @@ class _Post:
             relays = parcels.withColumn("relay", F.spark_partition_id() % stride)
             relays = relays.repartition(self.places, "to", "relay").groupBy("to", "relay")
             parcels = relays.applyInArrow(self._forwarder(leg), from_arrow_schema(_PARCELS))
-        return parcels.repartition(self.places, "to")
+        # Hashing the places would give some tasks several and others none.
+        return parcels.repartitionById(self.places, "to")
 
     def _forwarder(self, leg: int) -> Callable:
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
