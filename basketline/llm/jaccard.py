@@ -5,10 +5,10 @@ Equal sets are merged, and the rest are put in canopies such that every similar
 tasks traverse (`signature_tree.py`); most canopies are one tile. In a crowded canopy, tiles hang
 under branches, and Spark traverses those two levels by joins, pruning in the same way.
 
-For groups, each tile is first joined with itself, with every set of a crowded canopy in two tiles so
-that the tiles interlock. Sets that this connects become one branch, which need not be joined with
-itself again. A family of near copies thus costs work in proportion to its size, not to its pairs,
-and no link that could join two groups is passed over.
+For groups, each tile is first joined with itself, with every set of a crowded canopy in two tiles
+so that the tiles interlock. Sets that this connects become one branch, which need not be joined
+with itself again. A family of near copies thus costs work in proportion to its size, not to its
+pairs, and no link that could join two groups is passed over.
 
 A text's set holds its distinct runs of `width` words, with A-Z lowered; fewer words make one
 shingle. A null text, or one without words, has an empty set and links with nothing. Rows with the
@@ -68,7 +68,7 @@ class JaccardJoin:
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the least id, with all of its columns."""
-        identity, place, loser = (unused_name(docs, name) for name in ("identity", "place", "loser"))
+        identity, place, loser = (unused_name(docs, n) for n in ("identity", "place", "loser"))
         dropped = self._grouped(docs).where(~F.col("kept"))
         dropped = dropped.select(F.concat_ws(" ", "text_md5", "doc_id").alias(loser)).distinct()
         return (
@@ -88,7 +88,7 @@ class JaccardJoin:
         rows, sets = self._distinct_sets(docs)
         members = self._members(sets).withColumn("branch", self._unconnected_branch())
         links = self._traverse(members, sets, _in_order)
-        numbers = Lookup(sets.select("set_key", "set", "copies"), ["set_key"], "copies")
+        numbers = _lookup(sets.select("set_key", "set", "copies"), ["set_key"], "copies")
         return links.distinct(), numbers.join(rows, "left").select("doc_id", "set")
 
     @property
@@ -105,17 +105,18 @@ class JaccardJoin:
             F.count("*").alias("copies"),
             *(F.any_value(name).alias(name) for name in ("n_shingles", "shared", "canopies")),
         )
-        sets = sets.withColumns({"set": F.monotonically_increasing_id(), "n_shared": F.size("shared")})
+        sets = sets.withColumn("set", F.monotonically_increasing_id())
+        sets = sets.withColumn("n_shared", F.size("shared"))
         return rows.drop("shared", "canopies"), materialize(sets)
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         rows, sets = self._distinct_sets(docs)
         labels = self._connect(sets)
-        groups = labels.groupBy("label").agg(F.min("rank").alias("first"), F.count("*").alias("sets"))
-        firsts = Lookup(groups, ["label"], "sets").join(labels).select("set_key", "first", "copies")
+        groups = labels.groupBy("label").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
+        firsts = _lookup(groups, ["label"], "n").join(labels).select("set_key", "first", "copies")
         first = F.coalesce("first", "rank")
         return (
-            Lookup(firsts, ["set_key"], "copies")
+            _lookup(firsts, ["set_key"], "copies")
             .join(rows, "left")
             .withColumns({"component_id": first["doc_id"], "kept": first == F.col("rank")})
         )
@@ -136,7 +137,7 @@ class JaccardJoin:
         families = _weigh(crowded, ["canopy", "label"])
         families = families.where(F.col("weight") * 8 >= self.tile_shingles)
         families = families.select("canopy", "label", "sets", F.col("label").alias("branch"))
-        branched = Lookup(families, ["canopy", "label"], "sets").join(crowded, "left")
+        branched = _lookup(families, ["canopy", "label"], "sets").join(crowded, "left")
         branched = branched.withColumn("branch", F.coalesce("branch", self._unconnected_branch()))
         return _merge_labels(labels, self._traverse(branched, sets, _spanning_forest))
 
@@ -155,7 +156,7 @@ class JaccardJoin:
         """Deal each branch's members over as many `tiles` as its weight needs."""
         branches = _weigh(members, _BRANCH).where(F.col("sets") >= least_sets)
         tiles = F.ceil(F.col("weight") / self.tile_shingles).alias("tiles")
-        dealt = Lookup(branches.select(*_BRANCH, "sets", tiles), _BRANCH, "sets").join(members)
+        dealt = _lookup(branches.select(*_BRANCH, "sets", tiles), _BRANCH, "sets").join(members)
         return dealt.withColumn("tile", F.pmod(F.xxhash64("canopy", "set"), F.col("tiles")))
 
     def _traverse(self, members: DataFrame, sets: DataFrame, report: Callable) -> DataFrame:
@@ -212,6 +213,11 @@ class JaccardJoin:
         return needed.groupBy(*keys).applyInArrow(traverse, "a long, b long")
 
 
+def _lookup(table: DataFrame, keys: list[str], row_count: str) -> Lookup:
+    """Every table here grows with the corpus, so none is broadcast."""
+    return Lookup(table, keys, row_count, may_broadcast=False)
+
+
 def _weigh(members: DataFrame, keys: list[str]) -> DataFrame:
     weight = F.sum(F.greatest("n_shared", F.lit(_LEAST_WEIGHT))).alias("weight")
     return members.groupBy(*keys).agg(weight, F.count("*").alias("sets"))
@@ -222,7 +228,8 @@ def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _as_side(nodes: DataFrame, side: str) -> DataFrame:
-    return nodes.select("canopy", F.col("branch").alias(f"{side}_branch"), F.struct("*").alias(side))
+    branch = F.col("branch").alias(f"{side}_branch")
+    return nodes.select("canopy", branch, F.struct("*").alias(side))
 
 
 def _merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -230,8 +237,8 @@ def _merge_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     links = materialize(links)
     if links.isEmpty():
         return labels
-    merged = connected_components(links).toDF("label", "merged")
-    merged = Lookup(merged.join(labels.groupBy("label").count(), "label"), ["label"], "count")
+    merged = connected_components(links, may_broadcast=False).toDF("label", "merged")
+    merged = _lookup(merged.join(labels.groupBy("label").count(), "label"), ["label"], "count")
     relabelled = merged.join(labels, "left").withColumn("label", F.coalesce("merged", "label"))
     return relabelled.drop("merged")
 
