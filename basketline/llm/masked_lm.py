@@ -1,8 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (after Salazar and others, 2020).
 
 A small network predicts each word from the words on both sides of it, and a document's score is
-the sum of those conditional log-probabilities. The network is trained on the whole corpus: in each
-round every task descends from the same parameters over its part, and the results are averaged.
+the sum of those conditional log-probabilities. The network is trained on the whole corpus, a share
+at a time: all tasks descend from the same parameters, and their results are averaged.
 
 Frequent words are tokens of their own. Any other word is predicted as one of a number of tokens
 for its case and ending, and then pays for its spelling under a model of byte pairs, so no word is
@@ -67,20 +67,20 @@ class MaskedLanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, epochs: int = 1, rounds: int = 4, batch_size: int = 8_192, rate: float = 0.02
+    docs: DataFrame, epochs: int = 1, shares: int = 4, batch_size: int = 8_192, rate: float = 0.02
 ) -> MaskedLanguageModel:
     """Count the words of every `text`, then train on all of them for `epochs`.
 
-    An epoch is cut into `rounds`, each over its own share of the texts. A table without words
+    An epoch takes the texts in `shares`, and averages after each. A table without words
     gives a model to which all tokens are about equally likely. Training is repeatable for the same
     partitioning of the input.
     """
     texts = docs.select(whole_text().alias("text"))
     model = _untrained_model(texts)
-    steps = epochs * rounds
+    steps = epochs * shares
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == step % rounds)
-        model = _train_round(model, share, batch_size, rate * (1 - step / steps), step)
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == step % shares)
+        model = _train_on(model, share, batch_size, rate * (1 - step / steps), step)
     return model
 
 
@@ -109,7 +109,7 @@ def _untrained_model(texts: DataFrame) -> MaskedLanguageModel:
     return MaskedLanguageModel(frequent, spelling, WindowNetwork.from_counts(sums[:TOKENS]))
 
 
-def _train_round(
+def _train_on(
     model: MaskedLanguageModel, texts: DataFrame, batch_size: int, rate: float, seed: int
 ) -> MaskedLanguageModel:
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -44,7 +44,7 @@ def test_the_gradient_matches_finite_differences():
 
 def test_unseen_text_scores_above_its_shuffle_and_above_gibberish(spark):
     training = documents(spark, [(n, " ".join(counting(n))) for n in range(300)]).repartition(2)
-    model = train_language_model(training, rounds=3, batch_size=128)
+    model = train_language_model(training, shares=3, batch_size=128)
     words = counting(1_000, 50)
     texts = [words, random.Random(0).sample(words, 50), [f"qzx{word}" for word in words]]
     scored = model.score(documents(spark, list(enumerate(map(" ".join, texts)))))
@@ -55,7 +55,7 @@ def test_unseen_text_scores_above_its_shuffle_and_above_gibberish(spark):
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_odd_rows_and_an_empty_table(spark, rows):
     docs = documents(spark, rows)
-    scored = train_language_model(docs, rounds=1).score(docs).collect()
+    scored = train_language_model(docs, shares=1).score(docs).collect()
     assert len(scored) == len(rows)
     for row in scored:
         assert row.n_tokens == len(brute_force.words(row.text))
