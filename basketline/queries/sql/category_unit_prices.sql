@@ -4,7 +4,7 @@ WITH named AS (
         regexp_extract(
             lower(name), '(?:^|[^0-9.])([0-9]+(?:\.[0-9]+)?) ?(g|kg|ml|l|pc)(?:[^a-z]|\z)', ['n', 'unit']
         ) AS amount,
-        try_cast(amount.n AS DOUBLE) * if(amount.unit IN ('kg', 'l'), 1000, 1) AS size,
+        try_cast(amount['n'] AS DOUBLE) * if(amount['unit'] IN ('kg', 'l'), 1000, 1) AS size,
         coalesce(isfinite(size) AND size > 0, false) AS is_stated
     FROM commodity_prices
     WHERE category_id IS NOT NULL AND product_id IS NOT NULL AND isfinite(price) AND price > 0
@@ -18,7 +18,7 @@ packs AS (
 sized AS (
     SELECT
         category_id, product_id, month, price / size AS unit_price,
-        CASE amount.unit WHEN 'kg' THEN 'g' WHEN 'l' THEN 'ml' ELSE amount.unit END AS pack_unit
+        CASE amount['unit'] WHEN 'kg' THEN 'g' WHEN 'l' THEN 'ml' ELSE amount['unit'] END AS pack_unit
     FROM named WHERE is_stated
     UNION ALL
     SELECT category_id, product_id, month, price / pack_size, pack_unit
