@@ -27,6 +27,8 @@ SHARD_BYTES = 6 << 20
 # A task splits its rows at most this many ways. More places are reached through relays, so that
 # parcels stay large however many shards there are.
 FAN_OUT = 1_024
+# Beyond this many shards, a task takes several in turn.
+MAX_TASKS = 100_000
 
 _PARCELS = pa.schema({"to": pa.int32(), "parcel": pa.binary()})
 
@@ -158,12 +160,13 @@ class _Post:
         return pa.table([routes[order[firsts]].tolist(), parcels], schema=_PARCELS)
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
+        tasks = min(self.places, MAX_TASKS)
         for leg, stride in enumerate(self.strides()[:-1], start=1):
             relays = parcels.withColumn("relay", F.spark_partition_id() % stride)
-            relays = relays.repartition(self.places, "to", "relay").groupBy("to", "relay")
+            relays = relays.repartition(tasks, "to", "relay").groupBy("to", "relay")
             parcels = relays.applyInArrow(self._forwarder(leg), from_arrow_schema(_PARCELS))
         # Hashing the places would give some tasks several and others none.
-        return parcels.repartitionById(self.places, "to")
+        return parcels.repartitionById(tasks, "to")
 
     def _forwarder(self, leg: int) -> Callable:
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,8 +54,8 @@ def test_dual_traversal_prunes_no_similar_pair(left, right, threshold):
 
 def test_nodes_are_pruned_by_bitmaps_and_by_sizes():
     base, other, larger = (folded_root(as_sets([s])) for s in (range(9), range(5, 14), range(13)))
-    verdicts = [may_link(base, node, Fraction(3, 4))[0] for node in (base, other, larger)]
-    assert verdicts == [True, False, False]
+    promising = [may_link(base, node, Fraction(3, 4))[0] for node in (base, other, larger)]
+    assert promising == [True, False, False]
 
 
 def test_groups_are_exact_in_crowded_canopies_with_hot_keys(spark, monkeypatch):

@@ -34,6 +34,7 @@ def test_dense_overlapping_repeats(spark, window):
 
 def test_odd_rows_and_a_common_passage_through_relays(spark, monkeypatch):
     monkeypatch.setattr(shards, "FAN_OUT", 2)
+    monkeypatch.setattr(shards, "MAX_TASKS", 3)
     common = [(n, f"{prose(n, n % 13)} {prose(500, 25)} {prose(n + 100, 9)}") for n in range(60)]
     assert_like_brute_force(spark, ODD_ROWS + common, 20, shard_bytes=40_000)
 
