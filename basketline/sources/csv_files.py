@@ -56,7 +56,7 @@ _RECORDS_PER_ROW = 128
 
 @dataclass(frozen=True)
 class AuditedFiles:
-    """Decoded pieces of files, each with the verdict on its whole file."""
+    """Decoded pieces of files, each with the status of its whole file."""
 
     pieces: DataFrame
 
@@ -100,17 +100,17 @@ def audit_files(
 ) -> AuditedFiles:
     """Audit the listed files. A damaged file gets a status and never fails the job."""
     pieces, some_are_cut = split_files(listing, encoding, piece_bytes)
-    decoded = materialize(_judge(_decode(pieces), required))
+    decoded = materialize(_with_status(_decode(pieces), required))
     if not some_are_cut:
         return AuditedFiles(decoded)
     whole = F.col("end") - F.col("start") == F.col("size_bytes")
-    cut = _judge(_pool_findings(decoded.where(~whole)), required)
+    cut = _with_status(_pool_findings(decoded.where(~whole)), required)
     return AuditedFiles(decoded.where(whole).unionByName(cut))
 
 
 def audit_archive(archive: DataFrame, required: Sequence[str] = PRICE_COLUMNS) -> AuditedFiles:
     """Audit files that a table holds as `path` and `content`, lazily and without a shuffle."""
-    return AuditedFiles(_judge(_decode(archived_pieces(archive)), required))
+    return AuditedFiles(_with_status(_decode(archived_pieces(archive)), required))
 
 
 def _decode(pieces: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _pool_findings(pieces: DataFrame) -> DataFrame:
     return Lookup(files, ["location"], "rows").join(pieces.drop(*_FINDINGS, "header_start"))
 
 
-def _judge(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
+def _with_status(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add the `status`, `header` and `data_rows` that follow from the findings."""
     header, count = F.col("header"), F.col("record_count")
     fault = (
@@ -151,10 +151,10 @@ def _judge(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
         .when(~F.col("closed") | (F.col("widest") > F.size(header)), "malformed")
     )
     lacking = F.array_except(F.lit(list(required)).cast("array<string>"), header)
-    verdict = F.when(count == 1, NO_ROWS).when(F.size(lacking) > 0, MISSING_COLUMN).otherwise(OK)
+    otherwise = F.when(count == 1, NO_ROWS).when(F.size(lacking) > 0, MISSING_COLUMN).otherwise(OK)
     return pieces.withColumn("header", split_fields(F.col("first_record"))).withColumns(
         {
-            "status": F.coalesce(fault, verdict),
+            "status": F.coalesce(fault, otherwise),
             "header": F.when(fault.isNull(), header),
             "data_rows": F.when(fault.isNull(), count - 1),
         }

@@ -22,6 +22,8 @@ from basketline.sources.listing import LISTING, for_each_file, task_count
 from basketline.sources.storage import open_input
 
 PIECE_BYTES = 32 << 20
+# A record is one value in one task. A quote that stays open for longer counts as never closed.
+LONGEST_RECORD_BYTES = 256 << 20
 
 PIECES = {**LISTING, "start": "bigint", "end": "bigint", "encoding": "string"}
 _BLOCKS = {**PIECES, "open_if_outside": "boolean", "open_if_inside": "boolean"}
@@ -97,12 +99,14 @@ def _cut(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     # apart; the first of them ends inside the quote, which marks the file as malformed.
     closes = F.col("start") <= F.max(F.when(~F.col("ends_open"), F.col("start"))).over(file)
     continues = starts_open & F.coalesce(closes, F.lit(False))
+    span = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("location", "piece"))
     not_utf8 = F.bool_or(F.col("encoding") == FALLBACK_ENCODING).over(file)
     return (
         blocks.withColumn("continues", continues)
         .withColumn("encoding", F.when(not_utf8, FALLBACK_ENCODING).otherwise(F.col("encoding")))
         .withColumn("piece", F.count_if(~F.col("continues")).over(in_order))
-        .groupBy(*LISTING, "encoding", "piece")
+        .withColumn("apart", F.when(span > LONGEST_RECORD_BYTES, F.col("start")))
+        .groupBy(*LISTING, "encoding", "piece", "apart")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .select(*PIECES)
     )

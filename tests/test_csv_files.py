@@ -15,7 +15,7 @@ from basketline.quality.checks import Setting, input_checks, require_passed
 from basketline.queries import audits
 from basketline.queries.expected import expected_sql
 from basketline.schemas import RAW_PRICES
-from basketline.sources import csv_text
+from basketline.sources import csv_text, pieces
 from basketline.sources.csv_files import PRICE_COLUMNS, audit_files
 from basketline.sources.dimensions import read_products
 from basketline.sources.listing import list_files
@@ -109,11 +109,14 @@ def test_files_read_alike_however_they_are_cut(spark, tmp_path, piece_bytes):
     )
 
 
-def test_a_large_file_stays_in_small_pieces_even_if_a_quote_never_closes(spark, tmp_path):
+def test_a_large_file_stays_in_small_pieces_despite_stray_quotes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "LONGEST_RECORD_BYTES", 10_000)
     lines = "1,A,x,1,20260101\n" * 2000
-    files = {"sound.csv": f"{HEADER}\n{lines}".encode(), "open.csv": f'{HEADER}\n"{lines}'.encode()}
+    bodies = {"sound.csv": lines, "open.csv": f'"{lines}', "closed late.csv": f'"{lines}"\n'}
+    files = {name: f"{HEADER}\n{body}".encode() for name, body in bodies.items()}
     audited = audit_files(list_files(spark, write_files(tmp_path, files)), piece_bytes=1000)
     assert max(piece.end - piece.start for piece in audited.pieces.collect()) < 1100
+    assert sorted(row.status for row in audited.files.collect()) == ["malformed", "malformed", "ok"]
 
 
 def test_a_declared_encoding_settles_text_that_is_valid_in_two(spark, tmp_path):
