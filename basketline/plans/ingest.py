@@ -19,7 +19,12 @@ from basketline.sources.csv_files import (
     audit_files,
 )
 from basketline.sources.csv_tables import write_csv_file, write_csv_table
-from basketline.sources.dimensions import BASKET_COLUMNS, read_dimension, read_products
+from basketline.sources.dimensions import (
+    BASKET_COLUMNS,
+    PRODUCT_KEYS,
+    check_dimension,
+    read_dimension,
+)
 from basketline.sources.listing import list_files
 
 log = logging.getLogger(__name__)
@@ -84,7 +89,7 @@ def ingest_files(
     column, or no file has a record.
     """
     spark, category_file = listing.sparkSession, f"{data_folder}/{CATEGORY_FILE}"
-    read_products(spark, f"{data_folder}/{PRODUCT_FILE}")
+    check_dimension(spark, f"{data_folder}/{PRODUCT_FILE}", "products", PRODUCT_KEYS)
     categories = _category_text(spark, category_file)
 
     audited = audit_files(listing, encoding=encoding)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from basketline import schemas
 from basketline.errors import CheckFailedError
-from basketline.sources.csv_files import NO_ROWS, OK, audit_files
+from basketline.sources.csv_files import NO_ROWS, OK, AuditedFiles, audit_files
 from basketline.sources.listing import list_files
 
 PRODUCT_KEYS = ("product_id", "category_id")
 BASKET_COLUMNS = tuple(schemas.INDEX_WEIGHTS)
 
 
-def read_dimension(
+def check_dimension(
     spark: SparkSession, path: str, name: str, required: Sequence[str]
-) -> DataFrame:
-    """Every column of a CSV file, or of a folder of its parts, as text.
+) -> tuple[AuditedFiles, list[str]]:
+    """The audit and the header of a CSV file, or of a folder of its parts.
 
     Unlike a price file, a dimension cannot be skipped: the check called `name` fails if any of it
     is absent or unreadable.
@@ -29,8 +29,13 @@ def read_dimension(
         raise CheckFailedError(name, f"there is no CSV file at {path}")
     if not worst.readable:
         raise CheckFailedError(name, f"{worst.path} cannot be read: {worst.status}")
-    records = audited.records(worst.header)
-    return records.toDF("_file", *worst.header).drop("_file")
+    return audited, worst.header
+
+
+def read_dimension(spark: SparkSession, path: str, name: str, required: Sequence[str]) -> DataFrame:
+    """Every column, as text, of a dimension that passes `check_dimension`."""
+    audited, header = check_dimension(spark, path, name, required)
+    return audited.records(header).toDF("_file", *header).drop("_file")
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
