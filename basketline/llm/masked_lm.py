@@ -5,10 +5,13 @@ the sum of those conditional log-probabilities. The network is trained on the wh
 at a time: all tasks descend from the same parameters, and their results are averaged.
 
 Frequent words are tokens of their own. Any other word is predicted as one of a number of tokens
-for its case and ending, and then pays for its spelling under a model of byte pairs, so no word is
-left out and gibberish is not cheap.
+for its case and ending, and then as one of that token's words, by its count in the lexicon. That is
+a table of every word that recurs, which grows with the corpus and is joined to the texts. Each word
+gives up one use to a model of byte pairs (absolute discounting), by which new words pay for their
+spelling, so no word is left out and gibberish is not cheap.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -16,14 +19,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketline.llm.adam import Adam
-from basketline.llm.frames import per_text, sum_over_tasks, whole_text, with_fields
+from basketline.llm.frames import sum_over_tasks, whole_text
+from basketline.llm.shards import SHARD_BYTES, Shard, ShardedCorpus
 from basketline.llm.window_network import TOKENS, WindowNetwork, contexts_of
 from basketline.llm.words import Words, joined, segment_sums, split_words, text_slices
-from basketline.sources.scratch import materialize
+from basketline.sources.scratch import materialize, release
 
 RESULT = pa.schema(
     {"n_tokens": pa.int64(), "log_likelihood": pa.float64(), "perplexity": pa.float64()}
@@ -32,29 +37,40 @@ RESULT = pa.schema(
 _ENDING_TOKENS = 512
 _BYTE_PAIRS = 256 * 256
 _SCORING_BATCH = 8_192
+# About this many of the lexicon's words, at most, are held by one task.
+_BUCKET_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
-class MaskedLanguageModel:
-    """The `frequent` words, the log-probability of each byte after another, and the network."""
+class Predictor:
+    """The part of a model that has a fixed size, and goes to every task.
+
+    `uses` and `distinct` count each token's words in the corpus, and `spelling` is the
+    log-probability of each byte after another.
+    """
 
     frequent: pa.StringArray
+    uses: np.ndarray
+    distinct: np.ndarray
     spelling: np.ndarray
     network: WindowNetwork
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add `n_tokens`, `log_likelihood` and `perplexity`, replacing columns of those names.
-
-        Only `text` is read, whole. A null text, or one without words, has no tokens, a
-        log-likelihood of 0 and a null perplexity. Repeated rows each get their score.
-        """
-        return with_fields(docs, per_text(self._score_texts, RESULT), RESULT)
-
-    def _score_texts(self, texts: pa.StringArray) -> tuple:
-        words = split_words(texts)
-        tokens = _tokens(words.vocabulary, self.frequent)
-        pairs, bounds = _byte_pairs(words.vocabulary)
-        logs = (segment_sums(self.spelling[pairs], bounds) * (tokens < _ENDING_TOKENS))[words.ids]
+    def log_shares(self, words: pa.StringArray, tokens: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """The log-probability of each word, given its token and its uses in the corpus."""
+        pairs, bounds = _byte_pairs(words)
+        logs = np.log(self.distinct)[tokens] + segment_sums(self.spelling[pairs], bounds)
+        recurs = uses > 1
+        logs[recurs] = np.logaddexp(logs[recurs], np.log(uses[recurs] - 1))
+        return np.where(tokens < _ENDING_TOKENS, logs - np.log(self.uses)[tokens], 0)
+
+    def score(self, shard: Shard, entries: pa.Table | None) -> tuple:
+        """The fields of `RESULT` for a shard, given the lexicon's entries for its words."""
+        words = split_words(shard.texts)
+        tokens, uses = _tokens(words.vocabulary, self.frequent), np.zeros(len(words.vocabulary))
+        if entries is not None:
+            rows = pc.index_in(_keys(words.vocabulary), entries["key"])
+            uses = entries["uses"].take(rows).fill_null(0).to_numpy()
+        logs = self.log_shares(words.vocabulary, tokens, uses)[words.ids]
         targets = tokens[words.ids]
         contexts = contexts_of(targets, words.owners())
         for start in range(0, len(targets), _SCORING_BATCH):
@@ -66,6 +82,25 @@ class MaskedLanguageModel:
         return words.lengths, totals, pa.array(perplexity, mask=words.lengths == 0)
 
 
+@dataclass(frozen=True)
+class MaskedLanguageModel:
+    """A predictor, and the stored `lexicon`: the `key` and `uses` of every word that recurs."""
+
+    predictor: Predictor
+    lexicon: DataFrame
+
+    def score(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+        """Each row's `doc_id`, `n_tokens`, `log_likelihood` and `perplexity`, of its whole `text`.
+
+        A null text, or one without words, has no tokens, a log-likelihood of 0 and a null
+        perplexity. Rows with null or repeated ids are scored like any other, one result each.
+        Other columns are ignored, and an empty table gives an empty result.
+        """
+        corpus = ShardedCorpus(docs, shard_bytes, math.ceil(self.lexicon.count() / _BUCKET_WORDS))
+        entries = corpus.look_up(_wanted_keys, self.lexicon)
+        return corpus.finish(self.predictor.score, entries, RESULT)
+
+
 def train_language_model(
     docs: DataFrame, epochs: int = 1, shares: int = 4, batch_size: int = 8_192, rate: float = 0.02
 ) -> MaskedLanguageModel:
@@ -76,42 +111,54 @@ def train_language_model(
     partitioning of the input.
     """
     texts = docs.select(whole_text().alias("text"))
-    model = _untrained_model(texts)
+    counts = texts.mapInArrow(_count_words, "word string, uses long").groupBy("word")
+    counts = materialize(counts.agg(F.sum("uses").alias("uses")))
+    model, lexicon = _untrained_predictor(counts), _lexicon(counts)
+    release(counts)
     steps = epochs * shares
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == step % shares)
         model = _train_on(model, share, batch_size, rate * (1 - step / steps), step)
-    return model
+    return MaskedLanguageModel(model, lexicon)
 
 
-def _untrained_model(texts: DataFrame) -> MaskedLanguageModel:
-    """A model that knows how frequent the tokens are, and nothing about their order."""
-    counts = texts.mapInArrow(_count_words, "word string, uses long").groupBy("word")
-    counts = materialize(counts.agg(F.sum("uses").alias("uses")))
-    # The model goes to every task, so a long word is spelled out however frequent it is.
+def _lexicon(counts: DataFrame) -> DataFrame:
+    @F.arrow_udf("long")
+    def key_of(words: pa.Array) -> pa.Array:
+        return pa.array(_keys(words))
+
+    return materialize(counts.where(F.col("uses") > 1).select(key_of("word").alias("key"), "uses"))
+
+
+def _untrained_predictor(counts: DataFrame) -> Predictor:
+    """A predictor that knows how frequent the tokens are, and nothing about their order."""
+    # It goes to every task, so a long word is left to the lexicon however frequent it is.
     listed = counts.where((F.col("uses") > 1) & (F.octet_length("word") <= 64))
     listed = listed.orderBy(F.desc("uses"), "word").take(TOKENS - _ENDING_TOKENS)
     frequent = pa.array([row.word for row in listed], pa.string())
+    size, cuts = 2 * TOKENS + _BYTE_PAIRS, [TOKENS, 2 * TOKENS]
 
     def count_parts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(TOKENS + _BYTE_PAIRS)
+        sums = np.zeros(size)
+        uses, distinct, spelled = np.split(sums, cuts)
         for batch in batches:
-            tokens, uses = _tokens(batch["word"], frequent), batch["uses"].to_numpy()
+            tokens = _tokens(batch["word"], frequent)
             pairs, bounds = _byte_pairs(batch["word"])
-            spelled = np.repeat(uses * (tokens < _ENDING_TOKENS), np.diff(bounds))
-            sums[:TOKENS] += np.bincount(tokens, uses, TOKENS)
-            sums[TOKENS:] += np.bincount(pairs, spelled, _BYTE_PAIRS)
+            uses += np.bincount(tokens, batch["uses"].to_numpy(), TOKENS)
+            distinct += np.bincount(tokens, minlength=TOKENS)
+            rare = np.repeat(tokens < _ENDING_TOKENS, np.diff(bounds))
+            spelled += np.bincount(pairs[rare], minlength=_BYTE_PAIRS)
         return sums
 
-    sums = sum_over_tasks(counts, count_parts, [TOKENS + _BYTE_PAIRS]) + 0.01
-    pairs = sums[TOKENS:].reshape(256, 256)
+    uses, distinct, pairs = np.split(sum_over_tasks(counts, count_parts, [size]) + 0.01, cuts)
+    pairs = pairs.reshape(256, 256)
     spelling = np.log(pairs / pairs.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
-    return MaskedLanguageModel(frequent, spelling, WindowNetwork.from_counts(sums[:TOKENS]))
+    return Predictor(frequent, uses, distinct, spelling, WindowNetwork.from_counts(uses))
 
 
 def _train_on(
-    model: MaskedLanguageModel, texts: DataFrame, batch_size: int, rate: float, seed: int
-) -> MaskedLanguageModel:
+    model: Predictor, texts: DataFrame, batch_size: int, rate: float, seed: int
+) -> Predictor:
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         network = WindowNetwork(model.network.parameters.copy())
         optimiser, chance, seen = Adam(network.parameters, rate), np.random.default_rng(seed), 0
@@ -142,6 +189,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.ids)})
 
 
+def _wanted_keys(shard: Shard) -> np.ndarray:
+    return _keys(split_words(shard.texts).vocabulary)
+
+
+def _keys(words: pa.StringArray) -> np.ndarray:
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+
+
 def _tokens(words: pa.StringArray, frequent: pa.StringArray) -> np.ndarray:
     """Each word's token: below `_ENDING_TOKENS` by its case and ending, unless it is frequent."""
     endings = pc.utf8_slice_codeunits(words, -2).dictionary_encode()

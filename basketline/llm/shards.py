@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,13 +47,15 @@ class Shard:
 class ShardedCorpus:
     """The `doc_id` and `text` of a table in shards, with as many buckets of keys as shards."""
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
+    def __init__(
+        self, docs: DataFrame, shard_bytes: int = SHARD_BYTES, least_buckets: int = 1
+    ) -> None:
         rows = docs.select(document_id(), whole_text().alias("text"), F.lit(1).alias("copies"))
         size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         # A small corpus is cut finer, to use the cores.
         finer = min(cores, math.ceil(32 * size / shard_bytes))
-        count = max(math.ceil(size / shard_bytes), finer, 1)
+        count = max(math.ceil(size / shard_bytes), finer, least_buckets, 1)
         self._post = post = _Post(count, FAN_OUT)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,16 +79,33 @@ class ShardedCorpus:
         """
         post = self._post
 
-        def send(shard: Shard, answers: pa.Table | None) -> pa.Table:
-            rows = question(shard, answers)
-            sender = pa.array(np.full(len(rows), shard.number, np.int32))
-            return post.pack(rows.append_column("shard", sender))
-
         def reply(parcels: pa.Table) -> pa.Table:
             return post.pack(answer(_unpack(parcels)))
 
-        questions = post.deliver(self._per_shard(send, known, _PARCELS))
-        return questions.groupBy("to").applyInArrow(reply, from_arrow_schema(_PARCELS))
+        return self._questions(question, known).applyInArrow(reply, from_arrow_schema(_PARCELS))
+
+    def look_up(self, keys_of: Callable[[Shard], np.ndarray], table: DataFrame) -> DataFrame:
+        """Parcels for `finish` with the rows of the table whose 64-bit `key` each shard wants.
+
+        A task holds one bucket of the table, so `least_buckets` must suit the table's size.
+        """
+        post = self._post
+
+        def question(shard: Shard, _: None) -> pa.Table:
+            keys = keys_of(shard)
+            return pa.table({"to": (keys % shard.count).astype(np.int32), "key": keys})
+
+        def reply(parcels: pa.Table, entries: pa.Table) -> pa.Table:
+            if not len(parcels) or not len(entries):
+                return _PARCELS.empty_table()
+            asked = _unpack(parcels)
+            rows = pc.index_in(asked["key"], entries["key"])
+            found = entries.drop_columns("to").take(rows).append_column("to", asked["shard"])
+            return post.pack(found.filter(rows.is_valid()))
+
+        entries = post.gather(table.withColumn("to", F.pmod("key", F.lit(post.places)).cast("int")))
+        both = self._questions(question, None).cogroup(entries.groupBy("to"))
+        return both.applyInArrow(reply, from_arrow_schema(_PARCELS))
 
     def finish(
         self,
@@ -105,6 +124,17 @@ class ShardedCorpus:
         each_copy = F.explode(F.array_repeat(F.lit(True), "copies"))
         return described.withColumn("copies", each_copy).drop("copies")
 
+    def _questions(self, question: Callable, known: DataFrame | None) -> GroupedData:
+        """The parcels of all shards' questions, by bucket."""
+        post = self._post
+
+        def send(shard: Shard, answers: pa.Table | None) -> pa.Table:
+            rows = question(shard, answers)
+            sender = pa.array(np.full(len(rows), shard.number, np.int32))
+            return post.pack(rows.append_column("shard", sender))
+
+        return post.deliver(self._per_shard(send, known, _PARCELS)).groupBy("to")
+
     def _per_shard(self, work: Callable, answers: DataFrame | None, schema: pa.Schema) -> DataFrame:
         count, shards = self._post.places, self._shards.groupBy("to")
 
@@ -165,8 +195,11 @@ class _Post:
             relays = parcels.withColumn("relay", F.spark_partition_id() % stride)
             relays = relays.repartition(tasks, "to", "relay").groupBy("to", "relay")
             parcels = relays.applyInArrow(self._forwarder(leg), from_arrow_schema(_PARCELS))
-        # Hashing the places would give some tasks several and others none.
-        return parcels.repartitionById(tasks, "to")
+        return self.gather(parcels)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """A task for each place. Hashing them would give some tasks several and others none."""
+        return rows.repartitionById(min(self.places, MAX_TASKS), "to")
 
     def _forwarder(self, leg: int) -> Callable:
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,16 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from basketline.llm import queries
+from basketline.llm import masked_lm, queries
 from basketline.llm.masked_lm import train_language_model
 from basketline.llm.window_network import TOKENS, WindowNetwork, contexts_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, documents, pairs_of
+from tests.llm.corpus import ODD_ROWS, documents, pairs_of, prose
+from tests.support import assert_same_rows
 
 
 def counting(seed: int, length: int = 60) -> list[str]:
@@ -52,13 +54,34 @@ def test_unseen_text_scores_above_its_shuffle_and_above_gibberish(spark):
     assert natural < 3 and 30 < shuffled < gibberish
 
 
-@pytest.mark.parametrize("rows", [[], ODD_ROWS])
+def test_words_beyond_the_network_are_scored_by_their_counts(spark, monkeypatch):
+    # Words of one ending, all rarer than the thousands that fill the network's own vocabulary.
+    rare = {"pomegranates": 5, "nectarines": 2, "quinces": 1}
+    texts = [prose(number, 3_000, vocabulary=4_000) for number in range(20)]
+    texts += Counter(rare).elements()
+    model = train_language_model(documents(spark, list(enumerate(texts))), shares=1)
+    counts = Counter(" ".join(texts).split())
+    assert model.lexicon.count() == sum(uses > 1 for uses in counts.values()) > TOKENS
+
+    docs = documents(spark, list(enumerate([*rare, *texts[:3]])))
+    scored = model.score(docs).orderBy("doc_id").collect()
+    five, two, one = (row.log_likelihood for row in scored[:3])
+    assert five - two == pytest.approx(math.log(4), abs=1e-3) and one < two - 5
+
+    monkeypatch.setattr(masked_lm, "_BUCKET_WORDS", 500)
+    spread = model.score(docs).orderBy("doc_id").collect()
+    assert [row.log_likelihood for row in spread] == pytest.approx(
+        [row.log_likelihood for row in scored], rel=1e-5
+    )
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None)], ODD_ROWS])
 def test_odd_rows_and_an_empty_table(spark, rows):
     docs = documents(spark, rows)
     scored = train_language_model(docs, shares=1).score(docs).collect()
-    assert len(scored) == len(rows)
+    wanted = [(doc_id, len(brute_force.words(text))) for doc_id, text in rows]
+    assert_same_rows([(row.doc_id, row.n_tokens) for row in scored], wanted)
     for row in scored:
-        assert row.n_tokens == len(brute_force.words(row.text))
         if row.n_tokens:
             assert row.log_likelihood < 0 and 1 < row.perplexity < math.inf
         else:
