@@ -57,10 +57,14 @@ class Quantiser:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Stored `entries`, the size of each cell, and how many cells a query `probes`."""
+    """Stored `entries`, the size of each cell, and how many cells a query `probes`.
+
+    `repeated` gives the number of its `own` entries for each id that has several.
+    """
 
     quantiser: Quantiser
     entries: DataFrame
+    repeated: Lookup
     sizes: np.ndarray
     probes: int
 
@@ -96,8 +100,11 @@ class MultiIndex:
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                # A query's own entries are no results, so it needs that many more.
+                wanted = 4 * k + batch["own"].fill_null(1).to_numpy()
+                batch = batch.drop_columns("own")
                 for row, halves in enumerate(zip(*quantiser.distances(_matrix(batch["vector"])))):
-                    cells = _probed_cells(*halves, sizes, probes, least_entries=4 * k)
+                    cells = _probed_cells(*halves, sizes, probes, least_entries=wanted[row])
                     slabs, cells = _by_slab(cells, starts, slab_size)
                     visits = batch.take(np.full(len(slabs), row)).append_column("cells", cells)
                     yield visits.add_column(0, "slab", pa.array(slabs))
@@ -109,6 +116,7 @@ class MultiIndex:
 
         cores = queries.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(queries.count() / BLOCK_QUERIES))
+        queries = self.repeated.join(queries, "left").select(*queries.columns, "own")
         visits = materialize(queries.repartition(tasks, "query").mapInArrow(plan, _VISITS))
         demand = visits.groupBy("slab").count()
         blocks = F.ceil(F.col("count") / BLOCK_QUERIES)
@@ -155,8 +163,10 @@ def build_index(
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(quantiser.first) * len(quantiser.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    ids = entries.groupBy(F.col("vec_id").alias("query_id")).count().where(F.col("count") > 1)
+    repeated = Lookup(ids.withColumn("own", F.col("count")), ["query_id"], row_count="count")
     queries = vectors.sparkSession.createDataFrame(sample[:sample_queries])
-    return MultiIndex(quantiser, entries, sizes, len(sizes)).tuned(queries, recall, k)
+    return MultiIndex(quantiser, entries, repeated, sizes, len(sizes)).tuned(queries, recall, k)
 
 
 def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[int]:

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -65,6 +66,13 @@ def test_a_crowded_cell_is_searched_whole(spark, monkeypatch):
     assert [row.vec_id for row in found.collect()] == list(range(3, 33, 3))
 
 
+def test_a_query_whose_cell_holds_only_its_own_copies_looks_further(spark):
+    others = [(n, [float(n % 17), float(n // 17)]) for n in range(1, 300)]
+    vectors = embeddings(spark, [(0, [99.0, 99.0])] * 150 + others)
+    index = replace(build_index(vectors), probes=1)
+    assert index.search(vectors.where("vec_id = 0").limit(1)).count() == 10
+
+
 def test_empty_table(spark):
     vectors = embeddings(spark, [])
     assert build_index(vectors).search(vectors).isEmpty()
