@@ -1,11 +1,11 @@
 """The Adam optimiser (Kingma and Ba, 2015) over parameters that lie in one flat array."""
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from basketline.llm.words import bounds_of
-
 
 class Adam:
     """Changes `parameters` in place, one step for each gradient of a loss."""
@@ -24,10 +24,10 @@ class Adam:
 
 
 def flat_size(shapes: Sequence[tuple[int, ...]]) -> int:
-    return int(sum(map(np.prod, shapes)))
+    return sum(map(math.prod, shapes))
 
 
 def views(flat: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
     """Consecutive parts of the array in the given shapes, sharing its memory."""
-    cuts = bounds_of([np.prod(shape) for shape in shapes])[1:-1]
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, cuts), shapes)]
+    parts = pairwise(accumulate(map(math.prod, shapes), initial=0))
+    return [flat[start:end].reshape(shape) for (start, end), shape in zip(parts, shapes)]

@@ -27,7 +27,7 @@ from basketline.llm.adam import Adam
 from basketline.llm.frames import sum_over_tasks, whole_text
 from basketline.llm.shards import SHARD_BYTES, Shard, ShardedCorpus
 from basketline.llm.window_network import TOKENS, WindowNetwork, contexts_of
-from basketline.llm.words import Words, joined, segment_sums, split_words, text_slices
+from basketline.llm.words import SLICE_BYTES, Words, joined, segment_sums, split_words, text_slices
 from basketline.sources.scratch import materialize, release
 
 RESULT = pa.schema(
@@ -162,7 +162,7 @@ def _train_on(
     def descend(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         network = WindowNetwork(model.network.parameters.copy())
         optimiser, chance, seen = Adam(network.parameters, rate), np.random.default_rng(seed), 0
-        for words in _word_slices(batches):
+        for words in _word_slices(batches, SLICE_BYTES):
             targets = _tokens(words.vocabulary, model.frequent)[words.ids]
             contexts = contexts_of(targets, words.owners())
             order = chance.permutation(len(targets))
@@ -179,13 +179,13 @@ def _train_on(
     return replace(model, network=WindowNetwork((weighted / seen).astype(np.float32)))
 
 
-def _word_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+def _word_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[Words]:
     for batch in batches:
-        yield from map(split_words, text_slices(batch["text"]))
+        yield from map(split_words, text_slices(batch["text"], max_bytes))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _word_slices(batches):
+    for words in _word_slices(batches, SHARD_BYTES):
         yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.ids)})
 
 

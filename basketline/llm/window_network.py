@@ -1,35 +1,45 @@
 """A network that predicts a masked token from a window of tokens on each side of it.
 
-The neighbours' embeddings are laid side by side and pass one hidden layer. The output is factored
-into a class and a member of that class, which takes two softmaxes of 48 instead of one of 2,304.
+The neighbours' embeddings are laid side by side and pass one hidden layer. Tokens are the leaves of
+a tree with a softmax at every fork (after Morin and Bengio, 2005), so a prediction takes 40 outputs
+instead of 2,304.
 """
 
-from collections.abc import Iterator
+import math
+from typing import NamedTuple
 
 import numpy as np
 
 from basketline.llm.adam import flat_size, views
-from basketline.llm.words import bounds_of
 
 REACH = 2
-_CLASSES = _MEMBERS = 48
-TOKENS = _CLASSES * _MEMBERS
+# The branches of a fork on each level of the tree.
+_BRANCHES = (12, 12, 16)
+TOKENS = math.prod(_BRANCHES)
 
 _BEYOND_TEXT = TOKENS
 _EMBEDDING, _HIDDEN = 12, 32
-# Embeddings, hidden weights and bias, and the weights for classes and for each class's members.
+# Embeddings, hidden weights and bias, and per level the weights of its forks.
 # The first hidden unit is always 1, which gives the outputs their bias.
 _SHAPES = (
     (TOKENS + 1, _EMBEDDING),
     (2 * REACH * _EMBEDDING, _HIDDEN),
     (_HIDDEN,),
-    (_HIDDEN, _CLASSES),
-    (_CLASSES, _HIDDEN, _MEMBERS),
+    *((math.prod(_BRANCHES[:level]), _HIDDEN, ways) for level, ways in enumerate(_BRANCHES)),
 )
 
 
+class _Level(NamedTuple):
+    """The rows at each fork, their odds and totals, and where the flattened odds hold the truth."""
+
+    forks: list[tuple[int, slice]]
+    odds: np.ndarray
+    totals: np.ndarray
+    taken: np.ndarray
+
+
 class WindowNetwork:
-    """Token `t` is member `t // _CLASSES` of class `t % _CLASSES`."""
+    """Token `t` is leaf `t` of the tree, so tokens with close numbers share their forks."""
 
     def __init__(self, parameters: np.ndarray) -> None:
         self.parameters = parameters
@@ -38,64 +48,54 @@ class WindowNetwork:
     def from_counts(cls, counts: np.ndarray) -> "WindowNetwork":
         """Small random weights, with biases that predict tokens in proportion to their counts."""
         parameters = np.random.default_rng(0).normal(0, 0.1, flat_size(_SHAPES)).astype(np.float32)
-        _, _, hidden_bias, to_class, to_member = views(parameters, _SHAPES)
-        by_class = counts.reshape(_MEMBERS, _CLASSES).T
+        _, _, hidden_bias, *to_levels = views(parameters, _SHAPES)
         hidden_bias[:] = 0
-        to_class[0] = np.log(by_class.sum(axis=1) / by_class.sum())
-        to_member[:, 0] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        for weights, ways in zip(to_levels, _BRANCHES):
+            by_branch = counts.reshape(len(weights), ways, -1).sum(axis=2)
+            weights[:, 0] = np.log(by_branch / by_branch.sum(axis=1, keepdims=True))
         return cls(parameters)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        order = np.argsort(targets % _CLASSES, kind="stable")
-        *_, outputs = self._forward(contexts.take(order, axis=0), targets[order])
-        logs = np.zeros(len(targets))
-        for odds, totals, wanted in outputs:
-            logs[order] += np.log(odds[np.arange(len(wanted)), wanted]) - np.log(totals)
+        order = np.argsort(targets, kind="stable")
+        *_, levels = self._forward(contexts.take(order, axis=0), targets[order])
+        logs = np.empty(len(targets))
+        shares = (level.odds.take(level.taken).astype(float) / level.totals for level in levels)
+        logs[order] = np.log(math.prod(shares))
         return logs
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the targets' mean negative log-probability, laid out like the parameters."""
-        order = np.argsort(targets % _CLASSES, kind="stable")
-        contexts, targets = contexts.take(order, axis=0), targets[order]
-        inputs, hidden, outputs = self._forward(contexts, targets)
-        for odds, totals, wanted in outputs:
-            odds *= (1 / totals)[:, None]
-            odds[np.arange(len(wanted)), wanted] -= 1
-        class_error, member_error = (odds for odds, _, _ in outputs)
+        order = np.argsort(targets, kind="stable")
+        contexts = contexts.take(order, axis=0)
+        inputs, hidden, levels = self._forward(contexts, targets[order])
 
-        _, to_hidden, _, to_class, to_member = views(self.parameters, _SHAPES)
+        _, to_hidden, _, *to_levels = views(self.parameters, _SHAPES)
         gradient = np.zeros_like(self.parameters)
-        d_embeddings, d_to_hidden, d_bias, d_to_class, d_to_member = views(gradient, _SHAPES)
-        d_to_class[:] = hidden.T @ class_error
-        error = class_error @ to_class.T
-        for number, rows in _class_rows(targets):
-            d_to_member[number] = hidden[rows].T @ member_error[rows]
-            error[rows] += member_error[rows] @ to_member[number].T
-        error *= np.abs(hidden) < 1
-        d_to_hidden[:], d_bias[:] = inputs.T @ error, error.sum(axis=0)
-        neighbours = contexts.ravel().astype(np.intp)
-        for column, values in enumerate((error @ to_hidden.T).reshape(-1, _EMBEDDING).T):
-            d_embeddings[:, column] = np.bincount(neighbours, values, TOKENS + 1)
+        d_embeddings, d_to_hidden, d_bias, *d_to_levels = views(gradient, _SHAPES)
+        error, from_level = np.zeros_like(hidden), np.empty_like(hidden)
+        for (forks, odds, totals, taken), weights, d_weights in zip(levels, to_levels, d_to_levels):
+            odds *= (1 / totals)[:, None]
+            odds.ravel()[taken] -= 1
+            for fork, rows in forks:
+                missed = odds[rows]
+                hidden[rows].T.dot(missed, out=d_weights[fork])
+                missed.dot(weights[fork].T, out=from_level[rows])
+            error += from_level
+        error *= np.abs(hidden, out=hidden) < 1
+        d_to_hidden[:], d_bias[:] = inputs.T @ error, np.ones(len(error), error.dtype) @ error
+        _add_rows(d_embeddings, contexts.ravel(), error.dot(to_hidden.T, out=inputs))
         gradient /= len(targets)
         return gradient
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """Inputs, hidden units, and per softmax its odds, their totals and the wanted columns.
-
-        The rows must be sorted by class.
-        """
-        embeddings, to_hidden, hidden_bias, to_class, to_member = views(self.parameters, _SHAPES)
+        """The inputs, the hidden units and each `_Level`, for rows that are sorted by target."""
+        embeddings, to_hidden, hidden_bias, *to_levels = views(self.parameters, _SHAPES)
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = (inputs @ to_hidden + hidden_bias).clip(-1, 1)
+        hidden = inputs @ to_hidden
+        hidden += hidden_bias
+        hidden.clip(-1, 1, out=hidden)
         hidden[:, 0] = 1
-        members = np.empty((len(targets), _MEMBERS), hidden.dtype)
-        for number, rows in _class_rows(targets):
-            np.matmul(hidden[rows], to_member[number], out=members[rows])
-        outputs = []
-        for logits, wanted in zip((hidden @ to_class, members), np.divmod(targets, _CLASSES)[::-1]):
-            odds = np.exp(logits.clip(-50, 50, out=logits), out=logits)
-            outputs.append((odds, odds @ np.ones(odds.shape[1], odds.dtype), wanted))
-        return inputs, hidden, outputs
+        return inputs, hidden, [_level(hidden, weights, targets) for weights in to_levels]
 
 
 def contexts_of(tokens: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -106,6 +106,22 @@ def contexts_of(tokens: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.column_stack([spaced[places + step] for step in range(-REACH, REACH + 1) if step])
 
 
-def _class_rows(targets: np.ndarray) -> Iterator[tuple[int, slice]]:
-    bounds = bounds_of(np.bincount(targets % _CLASSES)).tolist()
-    return enumerate(map(slice, bounds, bounds[1:]))
+def _level(hidden: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> _Level:
+    count, _, ways = weights.shape
+    leaves = TOKENS // count
+    ends = targets.searchsorted(np.arange(0, TOKENS + 1, leaves, targets.dtype)).tolist()
+    forks = [(n, slice(ends[n], ends[n + 1])) for n in range(count) if ends[n] < ends[n + 1]]
+    logits = np.empty((len(targets), ways), hidden.dtype)
+    for fork, rows in forks:
+        hidden[rows].dot(weights[fork], out=logits[rows])
+    odds = np.exp(logits.clip(-50, 50, out=logits), out=logits)
+    branches = np.arange(TOKENS) // (leaves // ways) % ways
+    taken = np.arange(0, odds.size, ways) + branches.take(targets)
+    return _Level(forks, odds, odds @ np.ones(ways, odds.dtype), taken)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to rows that may repeat. Read as complex numbers, two columns are added at a time."""
+    pairs = table.view(np.result_type(table, np.complex64))
+    places = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
+    np.add.at(pairs.ravel(), places.ravel(), values.view(pairs.dtype).ravel())
