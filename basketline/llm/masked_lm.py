@@ -110,15 +110,15 @@ def train_language_model(
     gives a model to which all tokens are about equally likely. Training is repeatable for the same
     partitioning of the input.
     """
-    texts = docs.select(whole_text().alias("text"))
-    counts = texts.mapInArrow(_count_words, "word string, uses long").groupBy("word")
+    text = whole_text().alias("text")
+    counts = docs.select(text).mapInArrow(_count_words, "word string, uses long").groupBy("word")
     counts = materialize(counts.agg(F.sum("uses").alias("uses")))
     model, lexicon = _untrained_predictor(counts), _lexicon(counts)
     release(counts)
     steps = epochs * shares
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == step % shares)
-        model = _train_on(model, share, batch_size, rate * (1 - step / steps), step)
+        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == step % shares)
+        model = _train_on(model, share.select(text), batch_size, rate * (1 - step / steps), step)
     return MaskedLanguageModel(model, lexicon)
 
 
@@ -190,7 +190,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _wanted_keys(shard: Shard) -> np.ndarray:
-    return _keys(split_words(shard.texts).vocabulary)
+    return _keys(pc.ascii_split_whitespace(shard.texts).flatten().unique())
 
 
 def _keys(words: pa.StringArray) -> np.ndarray:
