@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketline.functions.parsing import DATE_FORMAT
 from basketline.schemas import Schema, ddl
 from basketline.sources import storage
-from basketline.sources.scratch import materialize
+from basketline.sources.scratch import materialize, release
 
 # Quotes are doubled, and text keeps its spaces, backslashes, line breaks and NUL characters.
 DIALECT = {
@@ -20,21 +20,30 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A part is read back by one task. This many prices take about a hundred megabytes.
+PART_ROWS = 1_500_000
+
 _WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a file or a folder of parts. A header that differs from the schema fails the scan."""
+def read_csv_table(
+    spark: SparkSession, path: str, schema: Schema, multi_line: bool = True
+) -> DataFrame:
+    """Read a file or a folder of parts. A header that differs from the schema fails the scan.
+
+    A field may hold line breaks, so one task reads a whole part. For a large file that is known to
+    have none, turn `multi_line` off and Spark splits it over tasks.
+    """
     reader = spark.read.schema(ddl(schema)).options(**DIALECT)
-    return reader.csv(str(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(str(path), multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
 
 
-def write_csv_table(table: DataFrame, path: str) -> str:
+def write_csv_table(table: DataFrame, path: str, part_rows: int = PART_ROWS) -> str:
     """Write a table of any size as a folder of parts, in place of an earlier such table.
 
     The earlier table stays until all new rows are computed and stored, so a failure to compute them
     costs nothing, and they may come from it. Anything else found at the path is someone's data,
-    and stops the write.
+    and stops the write. No part has more than `part_rows` rows, however uneven the partitions are.
     """
     path = storage.qualify(table.sparkSession, path)
     target = storage.describe(path)
@@ -43,7 +52,9 @@ def write_csv_table(table: DataFrame, path: str) -> str:
     if foreign:
         raise FileExistsError(f"will not overwrite {path}: {foreign[0]} is not a part of a table")
     staged = materialize(table) if entries else table
-    staged.write.mode("overwrite").options(**DIALECT).csv(path)
+    staged.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=part_rows).csv(path)
+    if entries:
+        release(staged)
     return path
 
 
