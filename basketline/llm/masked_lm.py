@@ -36,7 +36,7 @@ RESULT = pa.schema(
 
 _ENDING_TOKENS = 512
 _BYTE_PAIRS = 256 * 256
-_SCORING_BATCH = 8_192
+_SCORING_BATCH = 65_536
 # About this many of the lexicon's words, at most, are held by one task.
 _BUCKET_WORDS = 1_000_000
 

@@ -6,6 +6,7 @@ instead of 2,304.
 """
 
 import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ _BRANCHES = (12, 12, 16)
 TOKENS = math.prod(_BRANCHES)
 
 _BEYOND_TEXT = TOKENS
+# The activations of this many rows stay in a core's cache from one layer to the next.
+_BLOCK_ROWS = 1_400
 _EMBEDDING, _HIDDEN = 12, 32
 # Embeddings, hidden weights and bias, and per level the weights of its forks.
 # The first hidden unit is always 1, which gives the outputs their bias.
@@ -56,47 +59,28 @@ class WindowNetwork:
         return cls(parameters)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        order = np.argsort(targets, kind="stable")
-        *_, levels = self._forward(contexts.take(order, axis=0), targets[order])
-        logs = np.empty(len(targets))
-        shares = (level.odds.take(level.taken).astype(float) / level.totals for level in levels)
-        logs[order] = np.log(math.prod(shares))
+        layers, logs = views(self.parameters, _SHAPES), np.empty(len(targets))
+        for rows in _blocks(targets):
+            *_, levels = _forward(layers, contexts.take(rows, axis=0), targets.take(rows))
+            shares = (level.odds.take(level.taken).astype(float) / level.totals for level in levels)
+            logs[rows] = np.log(math.prod(shares))
         return logs
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of the targets' mean negative log-probability, laid out like the parameters."""
-        order = np.argsort(targets, kind="stable")
-        contexts = contexts.take(order, axis=0)
-        inputs, hidden, levels = self._forward(contexts, targets[order])
-
-        _, to_hidden, _, *to_levels = views(self.parameters, _SHAPES)
-        gradient = np.zeros_like(self.parameters)
-        d_embeddings, d_to_hidden, d_bias, *d_to_levels = views(gradient, _SHAPES)
-        error, from_level = np.zeros_like(hidden), np.empty_like(hidden)
-        for (forks, odds, totals, taken), weights, d_weights in zip(levels, to_levels, d_to_levels):
-            odds *= (1 / totals)[:, None]
-            odds.ravel()[taken] -= 1
-            for fork, rows in forks:
-                missed = odds[rows]
-                hidden[rows].T.dot(missed, out=d_weights[fork])
-                missed.dot(weights[fork].T, out=from_level[rows])
-            error += from_level
-        error *= np.abs(hidden, out=hidden) < 1
-        d_to_hidden[:], d_bias[:] = inputs.T @ error, np.ones(len(error), error.dtype) @ error
-        _add_rows(d_embeddings, contexts.ravel(), error.dot(to_hidden.T, out=inputs))
+        layers, gradient = views(self.parameters, _SHAPES), np.zeros_like(self.parameters)
+        d_embeddings, *d_layers = views(gradient, _SHAPES)
+        # Read as complex numbers, two columns of an embedding are added at a time.
+        pairs = d_embeddings.view(np.result_type(gradient, np.complex64))
+        places = np.arange(pairs.size).reshape(pairs.shape)
+        for rows in _blocks(targets):
+            around = contexts.take(rows, axis=0)
+            d_inputs = _backward(layers, d_layers, *_forward(layers, around, targets.take(rows)))
+            used = places.take(around, axis=0).ravel()
+            np.add.at(pairs.ravel(), used, d_inputs.view(pairs.dtype).ravel())
         gradient /= len(targets)
         return gradient
 
-    def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """The inputs, the hidden units and each `_Level`, for rows that are sorted by target."""
-        embeddings, to_hidden, hidden_bias, *to_levels = views(self.parameters, _SHAPES)
-        inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = inputs @ to_hidden
-        hidden += hidden_bias
-        hidden.clip(-1, 1, out=hidden)
-        hidden[:, 0] = 1
-        return inputs, hidden, [_level(hidden, weights, targets) for weights in to_levels]
-
 
 def contexts_of(tokens: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Each token's neighbours within its own text, `REACH` to a side; it is not among them."""
@@ -106,22 +90,60 @@ def contexts_of(tokens: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.column_stack([spaced[places + step] for step in range(-REACH, REACH + 1) if step])
 
 
+def _blocks(targets: np.ndarray) -> list[np.ndarray]:
+    """The rows in order of their targets, so that each block passes few forks."""
+    order = np.argsort(targets, kind="stable")
+    return [order[start : start + _BLOCK_ROWS] for start in range(0, len(order), _BLOCK_ROWS)]
+
+
+def _forward(layers: list[np.ndarray], contexts: np.ndarray, targets: np.ndarray) -> tuple:
+    """The inputs, the hidden units and each `_Level`, for rows that are sorted by target."""
+    embeddings, to_hidden, hidden_bias, *to_levels = layers
+    inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+    hidden = inputs @ to_hidden
+    hidden += hidden_bias
+    hidden.clip(-1, 1, out=hidden)
+    hidden[:, 0] = 1
+    return inputs, hidden, [_level(hidden, weights, targets) for weights in to_levels]
+
+
 def _level(hidden: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> _Level:
     count, _, ways = weights.shape
     leaves = TOKENS // count
-    ends = targets.searchsorted(np.arange(0, TOKENS + 1, leaves, targets.dtype)).tolist()
-    forks = [(n, slice(ends[n], ends[n + 1])) for n in range(count) if ends[n] < ends[n + 1]]
+    first, last = int(targets[0]) // leaves, int(targets[-1]) // leaves
+    ends = targets.searchsorted(np.arange(first, last + 2, dtype=targets.dtype) * leaves).tolist()
+    forks = [(fork, slice(a, b)) for fork, (a, b) in enumerate(pairwise(ends), first) if a < b]
     logits = np.empty((len(targets), ways), hidden.dtype)
     for fork, rows in forks:
         hidden[rows].dot(weights[fork], out=logits[rows])
     odds = np.exp(logits.clip(-50, 50, out=logits), out=logits)
-    branches = np.arange(TOKENS) // (leaves // ways) % ways
-    taken = np.arange(0, odds.size, ways) + branches.take(targets)
+    branches = targets // (leaves // ways) - targets // leaves * ways
+    taken = np.arange(0, odds.size, ways) + branches
     return _Level(forks, odds, odds @ np.ones(ways, odds.dtype), taken)
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. Read as complex numbers, two columns are added at a time."""
-    pairs = table.view(np.result_type(table, np.complex64))
-    places = np.arange(pairs.size).reshape(pairs.shape).take(rows, axis=0)
-    np.add.at(pairs.ravel(), places.ravel(), values.view(pairs.dtype).ravel())
+def _backward(
+    layers: list[np.ndarray],
+    sums: list[np.ndarray],
+    inputs: np.ndarray,
+    hidden: np.ndarray,
+    levels: list[_Level],
+) -> np.ndarray:
+    """Add the gradients of the layers after the embeddings to `sums`; give that of the inputs.
+
+    The activations are overwritten.
+    """
+    (_, to_hidden, _, *to_levels), (d_to_hidden, d_bias, *d_to_levels) = layers, sums
+    error, from_level = np.zeros_like(hidden), np.empty_like(hidden)
+    for (forks, odds, totals, taken), weights, d_weights in zip(levels, to_levels, d_to_levels):
+        odds *= (1 / totals)[:, None]
+        odds.ravel()[taken] -= 1
+        for fork, rows in forks:
+            missed = odds[rows]
+            d_weights[fork] += hidden[rows].T.dot(missed)
+            missed.dot(weights[fork].T, out=from_level[rows])
+        error += from_level
+    error *= np.abs(hidden, out=hidden) < 1
+    d_to_hidden += inputs.T @ error
+    d_bias += np.ones(len(error), error.dtype) @ error
+    return np.matmul(error, to_hidden.T, out=inputs)

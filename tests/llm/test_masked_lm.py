@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from basketline.llm import masked_lm, queries
+from basketline.llm import masked_lm, queries, window_network
 from basketline.llm.masked_lm import train_language_model
 from basketline.llm.window_network import TOKENS, WindowNetwork, contexts_of
 from tests.llm import brute_force
@@ -44,6 +44,16 @@ def test_the_gradient_matches_finite_differences():
         assert slope == pytest.approx((ahead - behind) / 2e-6, rel=1e-4)
 
 
+def test_the_size_of_a_block_changes_neither_scores_nor_gradient(monkeypatch):
+    chance = np.random.default_rng(0)
+    network = WindowNetwork(WindowNetwork.from_counts(np.ones(TOKENS)).parameters.astype(float))
+    batch = chance.integers(TOKENS + 1, size=(500, 4)), chance.integers(TOKENS, size=500)
+    logs, gradient = network.log_probabilities(*batch), network.gradient(*batch)
+    monkeypatch.setattr(window_network, "_BLOCK_ROWS", 7)
+    np.testing.assert_allclose(network.log_probabilities(*batch), logs)
+    np.testing.assert_allclose(network.gradient(*batch), gradient, atol=1e-12)
+
+
 def test_unseen_text_scores_above_its_shuffle_and_above_gibberish(spark):
     training = documents(spark, [(n, " ".join(counting(n))) for n in range(300)]).repartition(2)
     model = train_language_model(training, shares=3, batch_size=128)
