@@ -22,6 +22,12 @@ def ends_in_quotes(text: bytes) -> bool:
     return not _ALL_QUOTES_CLOSED.fullmatch(text)
 
 
+def open_record_end(text: bytes) -> int | None:
+    """Where the record ends that text starting inside a quoted field continues; None if later."""
+    record = _RECORD.match(b'"' + text)[0]
+    return None if ends_in_quotes(record) else len(record) - 1
+
+
 def find_records(text: bytes) -> list[bytes]:
     """The text of each record, as written."""
     return _RECORD.findall(text)

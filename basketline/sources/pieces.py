@@ -6,17 +6,19 @@ what happens in Spark's own CSV reader once quoted fields may hold line breaks.
 
 Whether a line break ends a record depends on all the quotes before it. Each block of a large file
 is therefore read under both assumptions, starting inside and outside quotes, and a window over the
-file's blocks then works out which one was true.
+file's blocks then works out which one was true. A cut that fell inside quotes moves to the end of
+that record.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketline.sources.csv_text import ends_in_quotes
+from basketline.sources.csv_text import ends_in_quotes, open_record_end
 from basketline.sources.encoding import FALLBACK_ENCODING, MARKS, read_mark, to_utf8
 from basketline.sources.listing import LISTING, for_each_file, task_count
 from basketline.sources.storage import open_input
@@ -26,7 +28,12 @@ PIECE_BYTES = 32 << 20
 LONGEST_RECORD_BYTES = 256 << 20
 
 PIECES = {**LISTING, "start": "bigint", "end": "bigint", "encoding": "string"}
-_BLOCKS = {**PIECES, "open_if_outside": "boolean", "open_if_inside": "boolean"}
+_BLOCKS = {
+    **PIECES,
+    "open_if_outside": "boolean",
+    "open_if_inside": "boolean",
+    "cut_if_inside": "bigint",
+}
 _LOOKAHEAD_BYTES = 64 << 10
 
 
@@ -91,6 +98,7 @@ def _cut(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
         "end", F.col("start") + piece_bytes
     )
     blocks = _track_quotes(for_each_file(ranges.repartition(tasks), _probe_block, _BLOCKS))
+    blocks = _split_after_open_records(blocks)
 
     file = Window.partitionBy("location")
     in_order = file.orderBy("start")
@@ -99,7 +107,9 @@ def _cut(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     # apart; the first of them ends inside the quote, which marks the file as malformed.
     closes = F.col("start") <= F.max(F.when(~F.col("ends_open"), F.col("start"))).over(file)
     continues = starts_open & F.coalesce(closes, F.lit(False))
-    span = F.sum(F.col("end") - F.col("start")).over(Window.partitionBy("location", "piece"))
+    # Only the blocks that continue a piece count: they all lie within its last record.
+    continued = F.when(F.col("continues"), F.col("end") - F.col("start"))
+    span = F.sum(continued).over(Window.partitionBy("location", "piece"))
     not_utf8 = F.bool_or(F.col("encoding") == FALLBACK_ENCODING).over(file)
     return (
         blocks.withColumn("continues", continues)
@@ -126,15 +136,38 @@ def _track_quotes(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _split_after_open_records(blocks: DataFrame) -> DataFrame:
+    """Split each block that starts inside quotes where that record ends, if more follows it."""
+
+    def part(start: str, end: str, ends_open: Column) -> Column:
+        edges = F.col(start).alias("start"), F.col(end).alias("end")
+        return F.struct(*edges, ends_open.alias("ends_open"))
+
+    in_order = Window.partitionBy("location").orderBy("start")
+    starts_open = F.lag("ends_open", default=False).over(in_order)
+    blocks = blocks.withColumn("splits", starts_open & (F.col("cut_if_inside") < F.col("end")))
+    head = part("start", "cut_if_inside", F.lit(False))
+    tail, whole = (part(start, "end", F.col("ends_open")) for start in ("cut_if_inside", "start"))
+    parts = F.when(F.col("splits"), F.array(head, tail)).otherwise(F.array(whole))
+    return blocks.select(*LISTING, "encoding", F.inline(parts))
+
+
 def _probe_block(block: dict) -> Iterator[tuple]:
     with open_input(block["location"]) as file:
+        mark = read_mark(file)
         start, end = (_line_start(file, block[edge]) for edge in ("start", "end"))
     if start == end:
         return
     content = piece_content({**block, "start": start, "end": end})
     encoding, _, text = to_utf8(content, block["encoding"])
     endings = ends_in_quotes(text), ends_in_quotes(b'"' + text)
-    yield (*(block[name] for name in LISTING), start, end, encoding, *endings)
+    cut = end
+    if (record_end := open_record_end(text)) is not None:
+        # Decoding shifts positions, but the text has the same line breaks as the content.
+        quoted_breaks = sum(text.count(code, 0, record_end) for code in b"\r\n")
+        line_ends = islice(_line_ends(content, mark), quoted_breaks, None)
+        cut -= len(content) - next(line_ends, len(content))
+    yield (*(block[name] for name in LISTING), start, end, encoding, *endings, cut)
 
 
 def _line_start(file: BinaryIO, offset: int) -> int:
@@ -145,11 +178,19 @@ def _line_start(file: BinaryIO, offset: int) -> int:
     if offset == 0:
         return 0
     mark = read_mark(file)
-    width = 2 if MARKS.get(mark) == "utf-16" else 1
+    for position in range(offset - offset % _unit_bytes(mark), file.size(), _LOOKAHEAD_BYTES):
+        for line_end in _line_ends(file.read_at(_LOOKAHEAD_BYTES, position), mark):
+            return position + line_end
+    return file.size()
+
+
+def _line_ends(content: bytes, mark: bytes) -> Iterator[int]:
+    """The position just after each CR or LF in bytes of a file with this byte-order mark."""
+    width = _unit_bytes(mark)
     order = "big" if mark == b"\xfe\xff" else "little"
     breaks = re.compile(b"|".join(re.escape(code.to_bytes(width, order)) for code in b"\r\n"))
-    for position in range(offset - offset % width, file.size(), _LOOKAHEAD_BYTES):
-        for found in breaks.finditer(file.read_at(_LOOKAHEAD_BYTES, position)):
-            if found.start() % width == 0:
-                return position + found.end()
-    return file.size()
+    return (found.end() for found in breaks.finditer(content) if found.start() % width == 0)
+
+
+def _unit_bytes(mark: bytes) -> int:
+    return 2 if MARKS.get(mark) == "utf-16" else 1

@@ -119,6 +119,22 @@ def test_a_large_file_stays_in_small_pieces_despite_stray_quotes(spark, tmp_path
     assert sorted(row.status for row in audited.files.collect()) == ["malformed", "malformed", "ok"]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_short_multi_line_records_never_add_up_to_a_long_one(
+    spark, tmp_path, monkeypatch, line_end
+):
+    monkeypatch.setattr(pieces, "LONGEST_RECORD_BYTES", 300)
+    names = [f"{'大米' * 20}{line_end * 3}{number}" for number in range(300)]
+    text = line_end.join([HEADER, *(f'1,A,"{name}",1,20260101' for name in names)])
+    files = {f"{code}.csv": text.encode(code) for code in ("utf-8", "utf-8-sig", "gb18030")}
+    files |= {f"{code}.csv": f"\ufeff{text}".encode(code) for code in ("utf-16-le", "utf-16-be")}
+    audited = audit_files(list_files(spark, write_files(tmp_path, files)), piece_bytes=1000)
+    assert [row.status for row in audited.files.collect()] == ["ok"] * len(files)
+    wanted = [(f"{tmp_path.name}/{file}", name) for file in files for name in names]
+    assert_same_rows(audited.records(["name"]), wanted)
+    assert max(piece.end - piece.start for piece in audited.pieces.collect()) < 1300
+
+
 def test_a_declared_encoding_settles_text_that_is_valid_in_two(spark, tmp_path):
     content = f"{HEADER}\n1,A,茅台,1,20260101".encode("gbk")
     listing = list_files(spark, write_files(tmp_path, {"both.csv": content}))
