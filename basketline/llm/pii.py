@@ -34,8 +34,6 @@ CUES = {
     "dot": ("dot",),
 }
 _PUNCTUATION = "!\"#$%&'()*,-./:;<=>?[\\]^_`{|}~"
-# In words. A longer run under one label is a heading or a table, not one name or number.
-_LONGEST_ITEM = 12
 _CORE = re.compile(r"(?:\+|\((?=\d))?[^\W_](?:.*[^\W_])?", re.DOTALL)
 
 
@@ -93,8 +91,7 @@ class PiiTagger:
             firsts = np.flatnonzero(run_starts(kinds) | (own % 2 == 1)).tolist()
             for first, after in zip(firsts, [*firsts[1:], len(own)]):
                 extent = words[first].start(), words[after - 1].end()
-                is_item = own[first] and after - first <= _LONGEST_ITEM
-                if is_item and (core := _CORE.search(text, *extent)):
+                if own[first] and (core := _CORE.search(text, *extent)):
                     tagged[line].append(Span(KINDS[kinds[first]], *core.span()))
         return tagged
 

@@ -90,6 +90,20 @@ def test_the_field_finds_what_rules_cannot_and_leaves_look_alikes(spark, tagger)
     assert_columns_untouched(redacted, docs)
 
 
+@pytest.mark.parametrize("length", [12, 13, 200])
+def test_an_item_of_any_length_is_found_and_masked(spark, length):
+    def signed(words):
+        names = " ".join(["Quill"] * words)
+        return f"signed {names} today", [("name", 7, 7 + len(names))]
+
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    trained = train_tagger(spark.createDataFrame(list(map(signed, range(1, 30))), schema))
+    text, spans = signed(length)
+    docs = documents(spark, [(1, text)])
+    assert trained.find(docs).first().spans == spans
+    assert trained.redact(docs).first().text == "signed [NAME] today"
+
+
 def test_odd_rows_have_no_spans(spark, tagger):
     found = tagger.find(documents(spark, ODD_ROWS)).collect()
     assert [(row.rule_spans, row.spans) for row in found] == [([], [])] * len(ODD_ROWS)
