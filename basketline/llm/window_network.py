@@ -1,8 +1,8 @@
 """A network that predicts a masked token from a window of tokens on each side of it.
 
 The neighbours' embeddings are laid side by side and pass one hidden layer. Tokens are the leaves of
-a tree with a softmax at every fork (after Morin and Bengio, 2005), so a prediction takes 40 outputs
-instead of 2,304.
+a tree with a softmax at every fork (after Morin and Bengio, 2005), so a prediction takes 48 outputs
+instead of 4,096.
 """
 
 import math
@@ -15,7 +15,7 @@ from basketline.llm.adam import flat_size, views
 
 REACH = 2
 # The branches of a fork on each level of the tree.
-_BRANCHES = (12, 12, 16)
+_BRANCHES = (16, 16, 16)
 TOKENS = math.prod(_BRANCHES)
 
 _BEYOND_TEXT = TOKENS

@@ -64,10 +64,16 @@ def test_unseen_text_scores_above_its_shuffle_and_above_gibberish(spark):
     assert natural < 3 and 30 < shuffled < gibberish
 
 
+def test_three_thousand_words_of_one_ending_each_get_their_own_token(spark):
+    words = [f"w{number}ed" for number in range(3_072)]
+    model = train_language_model(documents(spark, [(1, " ".join(words * 2))]), shares=1)
+    assert set(model.predictor.frequent.to_pylist()) == set(words)
+
+
 def test_words_beyond_the_network_are_scored_by_their_counts(spark, monkeypatch):
     # Words of one ending, all rarer than the thousands that fill the network's own vocabulary.
     rare = {"pomegranates": 5, "nectarines": 2, "quinces": 1}
-    texts = [prose(number, 3_000, vocabulary=4_000) for number in range(20)]
+    texts = [prose(number, 3_000, vocabulary=8_000) for number in range(40)]
     texts += Counter(rare).elements()
     model = train_language_model(documents(spark, list(enumerate(texts))), shares=1)
     counts = Counter(" ".join(texts).split())
