@@ -7,6 +7,7 @@ given, whatever else is among them, and an empty table passes through as an empt
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketline.llm.bpe import BytePairCodec
 from basketline.llm.exact_dedup import drop_exact_duplicates
@@ -43,8 +44,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id` and `token_ids`, repeated rows included; a null text has no ids."""
-    return BytePairCodec.load().encode(docs)
+    """Each row's `doc_id`, `token_ids` and the `decoded_sha256` of the bytes that they decode to.
+
+    Repeated rows are included. A null text has no ids, and the digest of an empty text.
+    """
+    codec = BytePairCodec.load()
+    return codec.encode(docs).withColumn("decoded_sha256", F.sha2(codec.decode("token_ids"), 256))
 
 
 STAGES = [

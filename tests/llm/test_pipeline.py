@@ -3,9 +3,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketline.llm.bpe import BytePairCodec
 from basketline.sources.scratch import materialize
+from tests.llm import brute_force
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_columns_untouched,
+    documents,
     edited,
     pairs_of,
     prose,
@@ -35,7 +37,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert_same_rows(results[5].select("doc_id", decoded), pairs_of(results[4]))
 
 
+def test_the_last_stage_decodes_every_row_back_to_its_text(spark):
+    tokenized = corpus_pipeline.tokenize(spark, documents(spark, ODD_ROWS), "unused")
+    wanted = [(doc_id, brute_force.sha256(text or "")) for doc_id, text in ODD_ROWS]
+    assert_same_rows(tokenized.select("doc_id", "decoded_sha256"), wanted)
+
+
 def test_an_empty_folder_runs_through(spark, tmp_path):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "token_ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "token_ids", "decoded_sha256"] and result.isEmpty()
