@@ -11,24 +11,29 @@ import base64
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketline.llm.pretokens import SPLIT_PATTERN, split_pretokens
 from basketline.llm.shards import SHARD_BYTES, Shard, ShardedCorpus
-from basketline.llm.words import Words, bounds_of, run_starts, text_slices
+from basketline.llm.words import bounds_of, run_starts, text_slices
+from basketline.memory import trimmed
 
-# The split pattern that the 50k byte-level rank files were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 RESULT = pa.schema({"token_ids": pa.list_(pa.int32())})
 
+# Merging words side by side takes a pass for each merge, so longer words go through a heap.
+_SHORT_WORD_BYTES = 128
+_NO_MERGE = np.iinfo(np.int32).max
+
 
 @dataclass(frozen=True)
 class BytePairCodec:
@@ -54,7 +59,7 @@ class BytePairCodec:
         one result each. Other columns are ignored, and an empty table gives an empty result.
         """
         corpus = ShardedCorpus(docs, shard_bytes)
-        encoded = corpus.ask(self._distinct_words, self._encode_words)
+        encoded = corpus.ask(self._distinct_words, partial(_encode_words, Merges.of(self.tokens)))
         return corpus.finish(self._reassemble, encoded, RESULT)
 
     def decode(self, token_ids: Column | str) -> Column:
@@ -62,48 +67,25 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def join_tokens(rows: pa.Array) -> pa.Array:
-            bounds = bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy()).astype(np.int32)
-            ids = rows.flatten().fill_null(-1).to_numpy()
-            pieces = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
-            by_row = pa.ListArray.from_arrays(bounds, pieces, mask=rows.is_null())
-            return pc.binary_join(by_row, b"")
+            return trimmed(self._spell(rows))
 
         return join_tokens(token_ids)
 
-    def _explode(self, texts: pa.StringArray) -> Words:
-        """The matches of the split pattern, by position."""
-        find_all = regex.compile(self.pattern).findall
-        lengths, chunks = [], []
-        for part in text_slices(texts, 1 << 18):
-            words = []
-            for matches in map(find_all, part.to_pylist()):
-                lengths.append(len(matches))
-                words += matches
-            chunks.append(pa.array(words, pa.string()))
-        encoded = pa.concat_arrays(chunks).dictionary_encode()
-        return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds_of(lengths))
+    def _spell(self, rows: pa.ListArray) -> pa.BinaryArray:
+        bounds = bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy()).astype(np.int32)
+        ids = rows.flatten().fill_null(-1).to_numpy()
+        pieces = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
+        by_row = pa.ListArray.from_arrays(bounds, pieces, mask=rows.is_null())
+        return pc.binary_join(by_row, b"")
 
     def _distinct_words(self, shard: Shard, _: None) -> pa.Table:
-        words = self._explode(shard.texts).vocabulary
+        words = split_pretokens(shard.texts, self.pattern).vocabulary
         return _by_bucket(words, shard.count).select(["to", "word"])
 
-    def _encode_words(self, asked: pa.Table) -> pa.Table:
-        """The ids of a bucket's words. Each shard gets them in the order in which it asked."""
-        words = asked["word"].combine_chunks().dictionary_encode()
-        ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist())}
-        merged = (merge_pairs(word, ranks) for word in words.dictionary.to_pylist())
-        ids = pa.array(merged, pa.list_(pa.int32()))
-        order = pc.sort_indices(asked, [("shard", "ascending"), ("word", "ascending")])
-        ids = ids.take(words.indices.take(order))
-        owners = pc.list_parent_indices(ids).to_numpy()
-        senders = asked.select(["shard", "to"]).take(order).take(owners)
-        columns = [*senders.columns, ids.flatten(), run_starts(owners)]
-        return pa.table(columns, names=["to", "bucket", "id", "begins_word"])
-
     def _reassemble(self, shard: Shard, encoded: pa.Table | None) -> Sequence[pa.Array]:
         if encoded is None:
             return [pa.array([[]] * len(shard.texts), pa.list_(pa.int32()))]
-        words = self._explode(shard.texts)
+        words = split_pretokens(shard.texts, self.pattern)
         encoded = encoded.sort_by("bucket")
         bounds = np.append(np.flatnonzero(encoded["begins_word"]), len(encoded)).astype(np.int32)
         by_word = pa.ListArray.from_arrays(bounds, encoded["id"].combine_chunks())
@@ -113,6 +95,67 @@ class BytePairCodec:
         return [pa.ListArray.from_arrays(text_bounds, by_position.values)]
 
 
+@dataclass(frozen=True)
+class Merges:
+    """Every pair of ids, as `left << 32 | right`, whose bytes are a token, and that `merged` id."""
+
+    tokens: pa.BinaryArray
+    byte_ids: np.ndarray
+    pairs: np.ndarray
+    merged: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: pa.BinaryArray) -> "Merges":
+        ranks = _ranks(tokens)
+        merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        pairs, merged = np.fromiter(merges, np.int64), np.fromiter(merges.values(), np.int32)
+        return cls(tokens, byte_ids, pairs, merged)
+
+    def encode(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids that `merge_pairs` gives for each word."""
+        # Searching from the end gives a token that is listed twice the same id as `_ranks` does.
+        from_end = pc.index_in(words, self.tokens[::-1]).fill_null(-1).to_numpy()
+        sizes, unknown = pc.binary_length(words).to_numpy(), from_end < 0
+        fits = (sizes > 0) & (sizes <= _SHORT_WORD_BYTES)
+        whole, short, rest = map(np.flatnonzero, (~unknown, unknown & fits, unknown & ~fits))
+
+        parts = [_lists(len(self.tokens) - 1 - from_end[whole], np.ones_like(whole))]
+        pairs = pd.Index(self.pairs)
+        parts += [self._merge(part, pairs) for part in text_slices(words.take(short), 1 << 16)]
+        if len(rest):
+            merge = partial(merge_pairs, ranks=_ranks(self.tokens))
+            parts.append(pa.array(map(merge, words.take(rest).to_pylist()), pa.list_(pa.int32())))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([whole, short, rest])))
+
+    def _merge(self, words: pa.BinaryArray, pairs: pd.Index) -> pa.ListArray:
+        """Merge the best pair of every word at once, until no word has one left."""
+        merged = np.append(self.merged, _NO_MERGE).astype(np.int64)
+        ids = self.byte_ids[np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)]
+        sizes = pc.binary_length(words).to_numpy().copy()
+        # A part's rank is that of its pair with the next part. Only `stale` ones are looked up.
+        ranks, stale = np.empty_like(ids), np.arange(len(ids))
+        while len(stale):
+            bounds = bounds_of(sizes)
+            following = ids.take(stale + 1, mode="clip")
+            ranks[stale] = merged[pairs.get_indexer(ids[stale] << 32 | following)]
+            ranks[bounds[1:] - 1] = _NO_MERGE
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), bounds[:-1])
+            merging = best >> 32 != _NO_MERGE
+            lefts = best[merging] & 0xFFFFFFFF
+            ids[lefts] = ranks[lefts]
+            ids, ranks = np.delete(ids, lefts + 1), np.delete(ranks, lefts + 1)
+            sizes -= merging
+            lefts -= np.arange(len(lefts))
+            stale = np.concatenate([lefts - 1, lefts])
+        return _lists(ids, sizes)
+
+
 def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """A word's ids: its own, or else those left by merging the best-ranked, leftmost pair first.
 
@@ -142,6 +185,24 @@ def merge_pairs(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+def _ranks(tokens: pa.BinaryArray) -> dict[bytes, int]:
+    return {token: rank for rank, token in enumerate(tokens.to_pylist()) if token is not None}
+
+
+def _lists(ids: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), ids.astype(np.int32))
+
+
+def _encode_words(merges: Merges, asked: pa.Table) -> pa.Table:
+    """The ids of a bucket's words. Each shard gets them in the order in which it asked."""
+    words = asked["word"].combine_chunks().dictionary_encode()
+    ids = merges.encode(words.dictionary).take(words.indices)
+    owners = pc.list_parent_indices(ids).to_numpy()
+    senders = asked.select(["shard", "to"]).take(owners)
+    columns = [*senders.columns, ids.flatten(), run_starts(owners)]
+    return pa.table(columns, names=["to", "bucket", "id", "begins_word"])
+
+
 def _by_bucket(words: pa.StringArray, buckets: int) -> pa.Table:
     """Each `word` with its `number` among the words, sorted by its bucket `to` and its bytes."""
     spelled = words.cast(pa.binary())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketline.llm.words import SLICE_BYTES, text_slices
+from basketline.memory import trimmed
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,7 +38,7 @@ def per_text(
             pa.record_batch(list(compute(part)), names=fields.names).cast(fields).to_struct_array()
             for part in text_slices(texts, max_bytes)
         ]
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+        return trimmed(pa.chunked_array(parts, pa.struct(fields)).combine_chunks())
 
     return apply(whole_text())
 
@@ -65,7 +66,7 @@ def sum_over_tasks(
         return pa.record_batch([[block], [team], listed], names=names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = partial(batches).ravel()
+        flat = trimmed(partial(batches)).ravel()
         for start in range(0, len(flat), _SUM_BLOCK):
             if (values := flat[start : start + _SUM_BLOCK]).any():
                 yield row(start, 0, values)

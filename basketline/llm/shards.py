@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from basketline.llm.frames import document_id, whole_text
 from basketline.llm.words import run_starts
+from basketline.memory import trimmed
 
 SHARD_BYTES = 6 << 20
 # A task splits its rows at most this many ways. More places are reached through relays, so that
@@ -60,7 +61,7 @@ class ShardedCorpus:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from post.pack(_merge_copies(pa.table(batch))).to_batches()
+                yield from trimmed(post.pack(_merge_copies(pa.table(batch)))).to_batches()
 
         rows = rows.withColumn("to", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
         self._shards = post.deliver(rows.mapInArrow(pack, from_arrow_schema(_PARCELS)))
@@ -80,7 +81,7 @@ class ShardedCorpus:
         post = self._post
 
         def reply(parcels: pa.Table) -> pa.Table:
-            return post.pack(answer(_unpack(parcels)))
+            return trimmed(post.pack(answer(_unpack(parcels))))
 
         return self._questions(question, known).applyInArrow(reply, from_arrow_schema(_PARCELS))
 
@@ -139,10 +140,11 @@ class ShardedCorpus:
         count, shards = self._post.places, self._shards.groupBy("to")
 
         def alone(documents: pa.Table) -> pa.Table:
-            return work(_open_shard(documents, count), None)
+            return trimmed(work(_open_shard(documents, count), None))
 
         def answered(documents: pa.Table, parcels: pa.Table) -> pa.Table:
-            return work(_open_shard(documents, count), _unpack(parcels) if len(parcels) else None)
+            known = _unpack(parcels) if len(parcels) else None
+            return trimmed(work(_open_shard(documents, count), known))
 
         if answers is None:
             return shards.applyInArrow(alone, from_arrow_schema(schema))
@@ -176,11 +178,15 @@ class _Post:
     fan_out: int
 
     def strides(self) -> list[int]:
-        """How many places share a parcel on each leg of the way."""
-        strides = [1]
-        while strides[0] * self.fan_out < self.places:
-            strides.insert(0, strides[0] * self.fan_out)
-        return strides
+        """How many places share a parcel on each leg of the way.
+
+        All legs split alike, which makes the fewest parcels: 1,600 places are reached 40 by 40.
+        """
+        legs = 1
+        while self.fan_out**legs < self.places:
+            legs += 1
+        ways = next(n for n in range(1, self.fan_out + 1) if n**legs >= self.places)
+        return [ways**leg for leg in reversed(range(legs))]
 
     def pack(self, rows: pa.Table, leg: int = 0) -> pa.Table:
         routes = rows["to"].to_numpy() // self.strides()[leg]
@@ -204,7 +210,7 @@ class _Post:
     def _forwarder(self, leg: int) -> Callable:
         def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from self.pack(_unpack(batch), leg).to_batches()
+                yield from trimmed(self.pack(_unpack(batch), leg)).to_batches()
 
         return forward
 

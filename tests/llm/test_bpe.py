@@ -1,13 +1,14 @@
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketline.llm import queries
-from basketline.llm.bpe import BytePairCodec, merge_pairs
+from basketline.llm import bpe, pretokens, queries
+from basketline.llm.bpe import BytePairCodec, Merges, merge_pairs
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, pairs_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stop
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,17 @@ def ranks(codec):
     return {token: rank for rank, token in enumerate(codec.tokens.to_pylist())}
 
 
+@pytest.fixture(scope="module")
+def merges(codec):
+    return Merges.of(codec.tokens)
+
+
+def pretokens_of(texts, pattern=pretokens.SPLIT_PATTERN):
+    words = pretokens.split_pretokens(pa.array(texts), pattern)
+    spelled = words.vocabulary.take(words.ids).to_pylist()
+    return [spelled[start:end] for start, end in zip(words.bounds, words.bounds[1:])]
+
+
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(text=st.text("aeinrst'l 019.=é中🙂\n\t\x1c\x85  ", max_size=60))
 def test_merging_agrees_with_tiktoken(codec, library, ranks, text):
@@ -33,6 +45,30 @@ def test_merging_agrees_with_tiktoken(codec, library, ranks, text):
     assert ids == library.encode_ordinary(text)
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(texts=st.lists(st.text("strevmld' 1²é中🙂\0\n\x1c\x85\u3000", max_size=20), min_size=1))
+def test_a_batch_is_cut_where_the_pattern_cuts_each_text(texts):
+    texts = [*texts, "we'll've 'd\n're''s'", "s"]
+    for pattern in (pretokens.SPLIT_PATTERN, r"\w+|\W"):
+        assert pretokens_of(texts, pattern) == [regex.findall(pattern, text) for text in texts]
+
+
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(words=st.lists(st.text("aeinrst 0=é中🙂", min_size=1, max_size=80).map(str.encode)))
+def test_words_merge_side_by_side_as_they_do_alone(merges, ranks, words):
+    encoded = merges.encode(pa.array(words, pa.binary()))
+    assert encoded.to_pylist() == [merge_pairs(word, ranks) for word in words]
+
+
+def test_ordinary_text_needs_no_python_call_for_each_word(merges, library, monkeypatch):
+    monkeypatch.setattr(pretokens, "_match", stop)
+    monkeypatch.setattr(bpe, "merge_pairs", stop)
+    text = "They've   repriced 12345 rutabagas,\n\naaaaaaaaa 叶菜!"
+    words = pretokens.split_pretokens(pa.array([text]))
+    ids = merges.encode(words.vocabulary.cast(pa.binary())).take(words.ids)
+    assert ids.flatten().to_pylist() == library.encode_ordinary(text)
+
+
 def test_odd_rows_encode_like_tiktoken_and_come_back(spark, codec, library):
     rows = [*ODD_ROWS, (1, "<|endoftext|>  I'll   pay 1234\n\n")]
     encoded = codec.encode(documents(spark, rows).repartition(3), shard_bytes=50_000)
