@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketline.functions.numeric import finite
 from basketline.functions.periods import month_of
 from basketline.operators.cleaning import clean_prices
+from basketline.operators.key_filter import split_by_keys
 from basketline.operators.lookup import Lookup
 from basketline.plans.compaction import TARGET_BYTES, files_wanted, write_compacted
 from basketline.schemas import PRICES, conform
@@ -55,13 +56,16 @@ class PriceTable:
             table = table.unionByName(rows.withColumn("action", F.lit(action)))
         return table
 
-    def append(self, batch_id: str, prices: DataFrame) -> bool:
-        """Add typed prices, with non-finite ones as null. False if the batch was loaded before."""
+    def append(self, batch_id: str, prices: DataFrame, gather: bool = True) -> bool:
+        """Add typed prices, with non-finite ones as null. False if the batch was loaded before.
+
+        A bulk load sets `gather` to false: its rows stay in their tasks, and make more files.
+        """
         prices = conform(prices, PRICES).withColumn("price", finite(F.col("price")))
         if self._seen(batch_id):
             return False
         with self._store.new_batch(batch_id) as batch:
-            self._months.append(batch, prices)
+            self._months.append(batch, prices, gather)
         return True
 
     def load(self, batch_id: str, raw: DataFrame) -> bool:
@@ -75,7 +79,7 @@ class PriceTable:
         with scratch_scope(self._store.spark), self._store.new_batch(batch_id) as batch:
             winners = materialize(_latest_deliveries(feed))
             months = months_of(winners)
-            self._months.rewrite(batch, _merged(self.read(months), winners), months)
+            self._months.rewrite(batch, _merged(self.read(months), winners), months, gather=False)
         return True
 
     def compact(self, target_bytes: int = TARGET_BYTES) -> set[str]:
@@ -147,9 +151,14 @@ def _latest_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """A count of the stored keys tells both what is replaced and which keys are hot."""
-    counted = winners.join(stored.groupBy(*MERGE_KEY).count(), list(MERGE_KEY), "left")
+    """Only the stored rows that a winner may replace are joined; the others stay where they lie.
+
+    A count of their keys tells both what is replaced and which keys are hot.
+    """
+    at_stake, others = split_by_keys(stored, winners, MERGE_KEY)
+    counted = winners.join(at_stake.groupBy(*MERGE_KEY).count(), list(MERGE_KEY), "left")
     action = F.when(F.col("count").isNull(), "inserted").otherwise("updated")
     incoming = Lookup(counted.withColumn("action", action), MERGE_KEY, row_count="count")
-    kept = incoming.join(stored, "left_anti").withColumn("action", F.lit("kept"))
+    kept = others.unionByName(incoming.join(at_stake, "left_anti"))
+    kept = kept.withColumn("action", F.lit("kept"))
     return kept.unionByName(incoming.table).select(*PRICES, "action")

@@ -79,7 +79,7 @@ def price_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
     """A copy of the price history with the feed merged in, and what happened to each row."""
     tables = Tables(spark, data_folder)
     table = PriceTable(spark, scratch_path(spark, "prices"))
-    table.append("history", tables.prices)
+    table.append("history", tables.prices, gather=False)
     table.merge("feed", tables.feed)
     return table.read_with_actions()
 

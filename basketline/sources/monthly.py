@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketline.schemas import Schema
+from basketline.session import session_setting
 from basketline.sources import storage
 from basketline.sources.batch_store import Batch, BatchStore, read_folders
 
 APPENDED, REWRITTEN = "appended", "rewritten"
+# A task writes this many months side by side, and sorts only the rows that come after that.
+_OPEN_MONTHS = 64
 
 
 class MonthlyTable:
-    """A batch adds files to months, or writes new copies of months that take over from the old."""
+    """A batch adds files to months, or writes new copies of months that take over from the old.
+
+    Rows are gathered by month, which gives the fewest files. With `gather` false, each task writes
+    its own rows, to one file per month, so that a long history is neither shuffled nor sorted.
+    """
 
     def __init__(self, store: BatchStore, schema: Schema) -> None:
         self._store, self._schema = store, schema
@@ -29,12 +36,14 @@ class MonthlyTable:
     def rows_in(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self._store.spark, self._schema, folders)
 
-    def append(self, batch: Batch, rows: DataFrame) -> None:
-        _write_by_month(rows, batch.path(APPENDED))
+    def append(self, batch: Batch, rows: DataFrame, gather: bool = True) -> None:
+        _write_by_month(rows, batch.path(APPENDED), gather)
 
-    def rewrite(self, batch: Batch, rows: DataFrame, months: Collection[str]) -> list[str]:
+    def rewrite(
+        self, batch: Batch, rows: DataFrame, months: Collection[str], gather: bool = True
+    ) -> list[str]:
         """Make these rows all that the months hold, and return the months' new folders."""
-        _write_by_month(rows, batch.path(REWRITTEN))
+        _write_by_month(rows, batch.path(REWRITTEN), gather)
         folders = [f"{batch.path(REWRITTEN)}/month={month}" for month in months]
         for folder in folders:
             storage.make_folder(folder)
@@ -68,7 +77,13 @@ def months_of(rows: DataFrame) -> list[str]:
     return rows.agg(F.collect_set(month_name())).first()[0]
 
 
-def _write_by_month(rows: DataFrame, path: str) -> None:
-    # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-    by_month = rows.withColumn("month", month_name()).hint("rebalance", "month")
-    by_month.write.partitionBy("month").parquet(path)
+def _write_by_month(rows: DataFrame, path: str, gather: bool) -> None:
+    dated = rows.withColumn("month", month_name())
+    if gather:
+        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+        dated.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+        return
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    with session_setting(rows.sparkSession, open_files, str(_OPEN_MONTHS)):
+        # Open files hold their pages in memory, compressed.
+        dated.write.partitionBy("month").parquet(path, compression="zstd")

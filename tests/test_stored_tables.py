@@ -5,11 +5,14 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketline.config import BASE_WINDOW, IndexConfig
 from basketline.errors import MissingColumnsError
 from basketline.functions.parsing import Notation
+from basketline.operators import key_filter
 from basketline.operators.index import price_index
+from basketline.operators.lookup import Lookup
 from basketline.plans.compaction import month_files
 from basketline.plans.file_ledger import FileLedger
 from basketline.plans.price_table import PriceTable
@@ -79,6 +82,54 @@ def test_a_merge_rewrites_only_its_months_and_loses_nothing_when_stopped(spark,
     assert_same_rows(prices.read(), [row[:-1] for row in merged])
 
 
+def long_history(spark):
+    """Four tasks that each hold prices of the same two months."""
+    return spark.range(4_000, numPartitions=4).selectExpr(
+        "string(id) AS product_id",
+        "'A' AS category_id",
+        "'old' AS name",
+        "1d AS price",
+        "make_date(2025, int(6 + id % 2), 1) AS date",
+    )
+
+
+def feed_for(spark, products):
+    received = datetime(2025, 8, 1)
+    lines = [(n, str(n), "A", "new", "2", f"2025-0{6 + n % 2}-01", "s", received) for n in products]
+    return table(spark, FEED, lines)
+
+
+def test_a_bulk_load_leaves_rows_in_their_tasks(spark, tmp_path):
+    prices = PriceTable(spark, tmp_path)
+    prices.append("history", long_history(spark), gather=False)
+    tasks = F.count_distinct(F.expr("int(product_id) div 1000"))
+    files = prices.read().withColumn("file", F.input_file_name()).groupBy("file")
+    assert_same_rows(files.agg(tasks, F.count("*")).drop("file"), [(1, 500)] * 8)
+
+
+def test_a_merge_joins_little_more_than_the_rows_that_it_replaces(spark, tmp_path, monkeypatch):
+    prices, join, joined = PriceTable(spark, tmp_path), Lookup.join, []
+
+    def counted_join(lookup, rows, how):
+        joined.append(rows.count())
+        return join(lookup, rows, how)
+
+    monkeypatch.setattr(Lookup, "join", counted_join)
+    prices.append("history", long_history(spark))
+    prices.merge("feed", feed_for(spark, range(3_800, 4_100)))
+    assert 200 <= sum(joined) < 400
+
+
+@pytest.mark.parametrize("filter_bytes", [1, key_filter.FILTER_BYTES])
+def test_a_merge_is_exact_however_full_its_filter_is(spark, tmp_path, monkeypatch, filter_bytes):
+    monkeypatch.setattr(key_filter, "FILTER_BYTES", filter_bytes)
+    prices = PriceTable(spark, tmp_path)
+    prices.append("history", long_history(spark), gather=False)
+    prices.merge("feed", feed_for(spark, range(3_000, 4_100)))
+    wanted = [("kept", "old", 3_000), ("updated", "new", 1_000), ("inserted", "new", 100)]
+    assert_same_rows(prices.read_with_actions().groupBy("action", "name").count(), wanted)
+
+
 def test_compaction_merges_only_crumbled_months_and_remembers_its_batches(spark, tmp_path):
     PriceTable(spark, tmp_path).append("history", price_table(spark, HISTORY[:1]))
     (from_another_run,) = tmp_path.glob("batch-*")
