@@ -4,7 +4,7 @@ import hashlib
 import io
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from basketline.operators.cleaning import is_clean, parse_prices
 from basketline.operators.lookup import Lookup
 from basketline.sources.csv_files import OK, PRICE_COLUMNS, audit_archive
 from basketline.sources.encoding import detect_encoding, normalized_text
-from basketline.sources.listing import ANY_CASE_CSV, directly_in
+from basketline.sources.listing import ANY_CASE_CSV, directly_in, small_batches
 from basketline.sources.scratch import materialize
 
 _TWO_LINES = re.compile(r"\n*+[^\n]++\n++[^\n]")
@@ -37,15 +37,15 @@ def redelivered_files(archive: DataFrame, folder: str) -> DataFrame:
     Each comes with the `original_path`, the first file to bring that text, and with whether the
     two are the `same_bytes`. Files are compared by SHA-256, so only digests are shuffled.
     """
-    text_digest = F.pandas_udf(_text_digests, "binary")
-    digests = materialize(
-        archive.where(directly_in(folder, ANY_CASE_CSV)).select(
-            "modified_at",
-            "path",
-            F.sha2("content", 256).alias("byte_digest"),
-            text_digest("content").alias("text_digest"),
-        )
-    ).where(F.col("text_digest").isNotNull())
+    text_digest = F.arrow_udf(_text_digests, "binary")
+    digests = archive.where(directly_in(folder, ANY_CASE_CSV)).select(
+        "modified_at",
+        "path",
+        F.sha2("content", 256).alias("byte_digest"),
+        text_digest("content").alias("text_digest"),
+    )
+    with small_batches(archive.sparkSession):
+        digests = materialize(digests).where(F.col("text_digest").isNotNull())
     originals = (
         digests.groupBy("text_digest")
         .agg(
@@ -66,8 +66,8 @@ def redelivered_files(archive: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _text_digests(contents: pd.Series) -> pd.Series:
-    return contents.map(_text_digest)
+def _text_digests(contents: pa.Array) -> pa.Array:
+    return pa.array((_text_digest(content.as_py()) for content in contents), pa.binary())
 
 
 def _text_digest(content: bytes) -> bytes | None:

@@ -10,6 +10,7 @@ import math
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import islice
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from basketline.memory import trimmed
 from basketline.schemas import Schema, ddl, empty_table
 from basketline.session import session_setting
 from basketline.sources import storage
@@ -34,6 +36,7 @@ OPEN_COST_BYTES = 16 << 10
 _NAMES: Schema = {"name": "string", "size_bytes": "bigint", "modified_ms": "bigint"}
 _HIDDEN = "^[._]"
 _BATCH_ROWS = 512
+_BATCH_BYTES = 2 << 20
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -84,7 +87,7 @@ def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of the folder's empty and hidden files, whatever their suffix."""
 
     def sweep(_: dict) -> Iterator[tuple]:
-        for entry in storage.list_folder(folder):
+        for entry in storage.stream_folder(folder):
             if entry.is_file and (entry.size == 0 or re.match(_HIDDEN, entry.base_name)):
                 yield _describe(entry)
 
@@ -130,16 +133,32 @@ def task_count(spark: SparkSession, items: int, total_bytes: int) -> int:
 def for_each_file(
     files: DataFrame, step: Callable[[dict], Iterable[tuple]], schema: Schema
 ) -> DataFrame:
-    """The rows that `step` yields for each input row."""
+    """The rows that `step` yields for each input row.
+
+    A row may hold a whole file, so rows become Python objects one at a time.
+    """
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
 
+    def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in map(trimmed, batches):
+            yield from (row.as_py() for row in batch.to_struct_array())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (found for batch in batches for file in batch.to_pylist() for found in step(file))
+        results = (found for file in each_row(batches) for found in step(file))
         while rows := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return files.mapInArrow(run, ddl(schema))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark hands rows to Python a few megabytes at a time.
+
+    Its usual batches suit small values. With a file in each row they reach 64 MB, of which a
+    worker holds several copies.
+    """
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def _describe(entry: fs.FileInfo) -> tuple:
     return entry.base_name, entry.size, entry.mtime_ns // 1_000_000

@@ -9,7 +9,8 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
+_ENTRIES_AT_ONCE = 1_000
 _filesystems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -63,6 +65,20 @@ def list_folder(folder: str) -> list[fs.FileInfo]:
     return filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
 
 
+def stream_folder(folder: str) -> Iterator[fs.FileInfo]:
+    """The entries of `list_folder`, of which a mounted file system holds only a few at a time.
+
+    Arrow lists other file systems only as a whole.
+    """
+    filesystem, inner = resolve(folder)
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from list_folder(folder)
+        return
+    with suppress(FileNotFoundError), os.scandir(inner) as entries:
+        while paths := [entry.path for entry in islice(entries, _ENTRIES_AT_ONCE)]:
+            yield from filesystem.get_file_info(paths)
+
+
 def make_folder(folder: str) -> None:
     filesystem, inner = resolve(folder)
     filesystem.create_dir(inner)

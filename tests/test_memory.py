@@ -1,11 +1,15 @@
 """What a Python worker holds during a step and after it."""
 
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from basketline.memory import trimmed
+from basketline.quality import files
+from basketline.sources.storage import stream_folder
 
 
 def resident_megabytes() -> int:
@@ -21,3 +25,29 @@ def test_freed_memory_goes_back_to_the_system():
     before = resident_megabytes()
     result = trimmed(step())
     assert len(result) == 20 and resident_megabytes() - before < 30
+
+
+def test_a_large_folder_is_never_held_whole(tmp_path):
+    for number in range(20_000):
+        (tmp_path / f"{number}.csv").touch()
+    tracemalloc.start()
+    found = sum(entry.is_file for entry in stream_folder(f"file:{tmp_path}"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 20_000 and peak < 800_000
+    assert not list(stream_folder(f"file:{tmp_path}/missing"))
+
+
+def test_archived_files_reach_a_worker_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def digests_of_a_small_batch(contents: pa.Array) -> pa.Array:
+        if contents.nbytes > 4 << 20:
+            raise MemoryError(f"a batch of {contents.nbytes} bytes")
+        return pa.array([b"same"] * len(contents))
+
+    monkeypatch.setattr(files, "_text_digests", digests_of_a_small_batch)
+    archive = spark.range(200, numPartitions=1).selectExpr(
+        "concat('in/', id, '.csv') AS path",
+        "timestamp_seconds(id) AS modified_at",
+        "binary(concat(id, repeat('x', 100000))) AS content",
+    )
+    assert files.redelivered_files(archive, "in").count() == 199
